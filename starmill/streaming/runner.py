@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,9 @@ from starmill.sources.store import Load, Store
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 << 30
 
+# Streams copy the session's settings as they start, so they start one at a time.
+_STARTING = Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
@@ -48,7 +52,7 @@ class StreamJob:
                     # Stateful operators save their state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
-        with _defaults(store.spark, _state_settings(store.spark)):
+        with _STARTING, _defaults(store.spark, _state_settings(store.spark)):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(apply)
