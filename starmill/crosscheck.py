@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what the jobs compute, for checking them on data that fits one machine.
+"""DuckDB statements of what the jobs compute, for checking them on data that fits one machine.
 
 Each ``sql/<name>.sql`` file beside the code holds one query over the input tables. A line
 ``-- uses: a, b as c`` makes other files available to it as tables, and ``@helper(column)`` stands
@@ -19,25 +19,47 @@ def _if_matches(text: str, syntax: str, value: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, ' *{syntax} *') THEN {value} END"
 
 
+def _blank(text: str) -> str:
+    return f"(coalesce(trim({text}, ' '), '') = '')"
+
+
+def _folded(text: str) -> str:
+    accented, plain = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
+    return f"nullif(translate(rtrim(lower({text}), ' '), '{accented}', '{plain}'), '')"
+
+
+def _time(text: str) -> str:
+    return _if_matches(text, _TIME_SYNTAX, f"try_strptime(trim({text}), {_TIME_FORMATS})")
+
+
+def _integer(text: str) -> str:
+    return _if_matches(text, "[-+]?[0-9]+", f"try_cast({text} AS INTEGER)")
+
+
+def _amount(text: str) -> str:
+    return _if_matches(text, _DECIMAL_SYNTAX, f"try_cast({text} AS DECIMAL(12, 2))")
+
+
+def _measure(text: str) -> str:
+    rounded = f"try_cast(try_cast({text} AS DECIMAL(18, 0)) AS INTEGER)"
+    return _if_matches(text, _DECIMAL_SYNTAX, rounded)
+
+
 def _ratio(top: str, bottom: str, places: int = 2) -> str:
     """Half away from zero, in integer arithmetic on cents."""
     a, b = (f"(({side})::DECIMAL(30, 2) * 100)::HUGEINT" for side in (top, bottom))
-    units = f"sign({a}) * sign({b}) * ((2 * {10**places} * abs({a}) + abs({b})) // nullif(2 * abs({b}), 0))"
+    size = f"(2 * {10**places} * abs({a}) + abs({b})) // nullif(2 * abs({b}), 0)"
+    units = f"sign({a}) * sign({b}) * ({size})"
     return f"(({units})::DECIMAL(30, 0) * {10**-places})::DECIMAL(18, {places})"
 
 
 _HELPERS = {
-    "blank": lambda text: f"(coalesce(trim({text}, ' '), '') = '')",
-    "folded": lambda text: (
-        f"nullif(translate(rtrim(lower({text}), ' '), "
-        "'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy'), '')"
-    ),
-    "time": lambda text: _if_matches(text, _TIME_SYNTAX, f"try_strptime(trim({text}), {_TIME_FORMATS})"),
-    "integer": lambda text: _if_matches(text, "[-+]?[0-9]+", f"try_cast({text} AS INTEGER)"),
-    "amount": lambda text: _if_matches(text, _DECIMAL_SYNTAX, f"try_cast({text} AS DECIMAL(12, 2))"),
-    "measure": lambda text: _if_matches(
-        text, _DECIMAL_SYNTAX, f"try_cast(try_cast({text} AS DECIMAL(18, 0)) AS INTEGER)"
-    ),
+    "blank": _blank,
+    "folded": _folded,
+    "time": _time,
+    "integer": _integer,
+    "amount": _amount,
+    "measure": _measure,
     "ratio": _ratio,
     "ratio_to_tenths": lambda top, bottom: _ratio(top, bottom, places=1),
     "growth": lambda value, base: _ratio(f"100 * ({value} - {base})", base),

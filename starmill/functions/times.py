@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmill.functions.numbers import quotient
 from starmill.functions.text import as_column
 from starmill.schemas import TIME
 
@@ -25,3 +26,9 @@ def time_literal(moment: date | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint")
+
+
+def hour_number(moment: Column | str) -> Column:
+    """A count of hours that never decreases as time goes on; a null time comes before all."""
+    hours = quotient(seconds_between(time_literal(date.min), moment), 3600)
+    return F.greatest(hours, F.lit(0))

@@ -5,26 +5,32 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import is_filled
-from starmill.functions.times import time_literal
-from starmill.incremental.stored_fact import with_unused_keys
-from starmill.operators.changes import DELETE, POSITION, newer_changes, position_ledger
+from starmill.functions.times import hour_number, time_literal
+from starmill.operators import windows
+from starmill.operators.as_of import as_of
+from starmill.operators.changes import (
+    DELETE,
+    POSITION,
+    before_any_change,
+    newer_changes,
+    position_ledger,
+)
 from starmill.operators.constraints import ConstraintViolation
 from starmill.operators.joins import lookup, with_stored
-from starmill.operators.keys import with_surrogate_key
-from starmill.operators.windows import max_before, min_after, slices_if_hot, sum_before, with_running
+from starmill.operators.keys import with_surrogate_key, with_unused_keys
 from starmill.schemas import DIM_CUSTOMER, GRAIN, ID, TIME, Table
-from starmill.session import concurrently, stack
+from starmill.session import concurrently
 from starmill.sources.scratch import materialize
 from starmill.sources.store import Load, Store
 from starmill.star.dimensions import CUSTOMER_ATTRIBUTES, customer_attributes
 from starmill.star.sales import Sales
 
-ACCOUNT = ["customer_id"]
-APPLIED_CHANGES = position_ledger("dim_customer_applied_changes", "customer_id")
+ACCOUNT = "customer_id"
+APPLIED_CHANGES = position_ledger("dim_customer_applied_changes", ACCOUNT)
 HISTORY = Table(
     "dim_customer_history",
     dict(
@@ -37,7 +43,7 @@ HISTORY = Table(
         is_current="boolean",
     ),
     primary_key="customer_key",
-    natural_key=("customer_id", "version_no"),
+    natural_key=(ACCOUNT, "version_no"),
 )
 
 
@@ -46,33 +52,35 @@ def upsert_customers(store: Store, changes: DataFrame) -> None:
 
     Deletes are ignored, because stored facts point to the members.
     """
-    writes = changes.where(f"op != '{DELETE}'").select(*ACCOUNT, *POSITION, *customer_attributes())
+    writes = changes.where(f"op != '{DELETE}'").select(ACCOUNT, *POSITION, *customer_attributes())
     with store.load() as load:
-        deciding = materialize(newer_changes(writes, load.read(APPLIED_CHANGES), "customer_id"))
+        deciding = materialize(newer_changes(writes, load.read(APPLIED_CHANGES), ACCOUNT))
         if deciding.isEmpty():
             return
-        keys = load.read(DIM_CUSTOMER).select(*ACCOUNT, "customer_key")
-        members = with_unused_keys(load, DIM_CUSTOMER, with_stored(deciding, keys, ACCOUNT))
+        keys = load.read(DIM_CUSTOMER).select(ACCOUNT, "customer_key")
+        members = with_unused_keys(with_stored(deciding, [ACCOUNT], keys), DIM_CUSTOMER, load.notes)
         concurrently(
             load.spark,
-            [partial(load.upsert, DIM_CUSTOMER, members), partial(load.upsert, APPLIED_CHANGES, deciding)],
+            [
+                partial(load.upsert, DIM_CUSTOMER, members),
+                partial(load.upsert, APPLIED_CHANGES, deciding),
+            ],
         )
 
 
 def initial_states(members: DataFrame) -> DataFrame:
     """Dimension members as states that hold from the beginning, marked by a null time."""
-    unset = [F.lit(None).cast(kind).alias(column) for column, kind in POSITION.items()]
-    return members.select(*ACCOUNT, *unset, F.struct(*CUSTOMER_ATTRIBUTES).alias("state"))
+    return before_any_change(members.select(ACCOUNT, F.struct(*CUSTOMER_ATTRIBUTES).alias("state")))
 
 
 def changed_states(changes: DataFrame) -> DataFrame:
     """The cleaned state in which each change leaves its account; null after a delete."""
     state = F.when(F.col("op") != DELETE, F.struct(*customer_attributes()))
-    return changes.where(is_filled("customer_id")).select(*ACCOUNT, *POSITION, state.alias("state"))
+    return changes.where(is_filled(ACCOUNT)).select(ACCOUNT, *POSITION, state.alias("state"))
 
 
 def all_states(members: DataFrame, changes: DataFrame) -> DataFrame:
-    return materialize(initial_states(members).unionByName(changed_states(changes)))
+    return initial_states(members).unionByName(changed_states(changes))
 
 
 def dated_versions(states: DataFrame) -> DataFrame:
@@ -81,19 +89,28 @@ def dated_versions(states: DataFrame) -> DataFrame:
     Of the states at one instant the last counts, and one that repeats the state before it
     changes nothing. Every other one ends a version and, unless it is a delete, starts the next.
     """
-    by_day = slices_if_hot(states, ACCOUNT, _day("valid_from"))
-    running = partial(with_running, group=ACCOUNT, order=["valid_from"], slice_by=by_day)
-    instants = states.groupBy(*ACCOUNT, F.col("changed_at").alias("valid_from")).agg(
+    changes = states.where("changed_at IS NOT NULL")
+    running = partial(
+        windows.with_running,
+        group=[ACCOUNT],
+        order=["valid_from"],
+        slice_by=windows.slices_if_hot(changes, [ACCOUNT], hour_number("valid_from")),
+    )
+    instants = states.groupBy(ACCOUNT, F.col("changed_at").alias("valid_from")).agg(
         F.expr("max(struct(change_id, state)).state AS state")
     )
-    turns = running(instants, previous=max_before(F.struct("valid_from", "state")))
-    turns = turns.where("state IS DISTINCT FROM previous.state").drop("previous")
+    turns = (
+        running(instants, previous=windows.max_before(F.struct("valid_from", "state")))
+        .where("state IS DISTINCT FROM previous.state")
+        .drop("previous")
+    )
     opens = F.isnotnull("state")
+    n_earlier = windows.sum_before(opens.cast("int"))
     return (
-        running(turns, valid_to=min_after("valid_from"), n_earlier=sum_before(opens.cast("int")))
+        running(turns, n_earlier=n_earlier, valid_to=windows.min_after("valid_from"))
         .where(opens)
         .selectExpr(
-            *ACCOUNT,
+            ACCOUNT,
             "int(n_earlier + 1) AS version_no",
             "state.*",
             "valid_from",
@@ -111,59 +128,37 @@ def write_history(load: Load, members: DataFrame, changes: DataFrame) -> None:
 
 def check_history(history: DataFrame) -> None:
     """Raise ``ConstraintViolation`` if an account's versions overlap or several are current."""
-    ordered = with_running(
+    ordered = windows.with_running(
         history,
-        ACCOUNT,
+        [ACCOUNT],
         ["valid_from"],
-        slices_if_hot(history, ACCOUNT, _day("valid_from")),
-        covered_until=max_before(F.coalesce("valid_to", time_literal(date.max))),
-        n_current=sum_before(F.col("is_current").cast("int")),
+        windows.slices_if_hot(history, [ACCOUNT], hour_number("valid_from")),
+        covered_until=windows.max_before(F.coalesce("valid_to", time_literal(date.max))),
+        n_current=windows.sum_before(F.col("is_current").cast("int")),
     )
     starts = F.coalesce("valid_from", time_literal(date.min))
     found = ordered.agg(
         F.count_if(starts < F.col("covered_until")).alias("overlapping versions"),
-        F.count_if(F.col("is_current") & (F.col("n_current") > 0)).alias("several current versions"),
+        F.expr("count_if(is_current AND n_current > 0)").alias("several current versions"),
     ).first()
-    if any(found):
-        raise ConstraintViolation({f"{HISTORY.name} {what}": n for what, n in found.asDict().items() if n})
+    if broken := {f"{HISTORY.name} {what}": n for what, n in found.asDict().items() if n}:
+        raise ConstraintViolation(broken)
 
 
 def sales_as_of(sales: Sales, history: DataFrame) -> DataFrame:
-    """Each sale with the customer's version at the time of purchase, and their state today.
-
-    A join on the validity range would compare every sale of an account with all its versions.
-    Instead both go onto one timeline, and a sale takes the last version that started before it.
-    """
-    current = history.where("is_current").selectExpr(*ACCOUNT, "etat AS etat_actuel")
-    versions = lookup(history, current, ACCOUNT, "left").selectExpr(
-        *ACCOUNT,
-        "valid_from AS moment",
-        "false AS is_sale",
-        "struct(version_no, valid_to, ville, etat, etat_actuel) AS version",
+    """Each sale with the customer's version at the time of purchase, and their state today."""
+    shown = ("version_no", "ville", "etat")
+    inputs = (
+        sales.lines(*GRAIN, ACCOUNT, "purchased_at", "montant_total"),
+        history.selectExpr(ACCOUNT, "valid_from AS purchased_at", "valid_to", *shown),
     )
-    lines = sales.select(*GRAIN, *ACCOUNT, "purchased_at", "montant_total")
-    lines = lines.withColumnRenamed("purchased_at", "moment").withColumn("is_sale", F.lit(True))
-    timeline = materialize(stack([lines, versions]))
-    valid = "version.valid_to IS NULL OR version.valid_to > moment"
-    return (
-        with_running(
-            timeline,
-            ACCOUNT,
-            ["moment", "is_sale"],
-            slices_if_hot(timeline, ACCOUNT, _day("moment")),
-            latest=max_before("version"),
-        )
-        .where("is_sale")
-        .withColumn("version", F.col("latest"))
-        .selectExpr(
-            *GRAIN,
-            *ACCOUNT,
-            *[f"IF({valid}, version.{name}, NULL) AS {name}" for name in ("version_no", "ville", "etat")],
-            "version.etat_actuel",
-            "montant_total",
-        )
+    lines, versions = concurrently(history.sparkSession, [partial(materialize, t) for t in inputs])
+    current = versions.where("valid_to IS NULL").selectExpr(ACCOUNT, "etat AS etat_actuel")
+    versions = lookup(versions, current, ACCOUNT, "left")
+    return as_of(lines, versions, ACCOUNT, "purchased_at").selectExpr(
+        *GRAIN,
+        ACCOUNT,
+        *[f"IF(valid_to <= purchased_at, NULL, {name}) AS {name}" for name in shown],
+        "etat_actuel",
+        "montant_total",
     )
-
-
-def _day(moment: str) -> Column:
-    return F.coalesce(F.col(moment).cast("date"), F.lit(str(date.min)).cast("date"))

@@ -7,25 +7,30 @@ together with its bookmark, so a stop at any point neither loses nor doubles a l
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import parse_time, time_literal
 from starmill.incremental import stored_fact
 from starmill.incremental.orders import surviving
 from starmill.operators.changes import newer_changes, position_ledger
-from starmill.operators.joins import lookup
-from starmill.schemas import DIM_STATUS, FACT_SALES, GRAIN, STG_ORDERS
+from starmill.operators.joins import lookup, narrowed
+from starmill.operators.keys import with_unused_keys
+from starmill.schemas import DIM_STATUS, FACT_SALES, GRAIN, STG_ORDERS, TIME, Table
+from starmill.session import concurrently
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
 from starmill.sources.store import Load, Snapshot, Store
-from starmill.star.dimensions import order_statuses
+from starmill.star.calendar import IN_CALENDAR
+from starmill.star.dimensions import MEMBERS
 from starmill.star.fact import LINE_COLUMNS, accepted, keyed_lines
-from starmill.star.orders import best_reviews
+from starmill.star.orders import ORDER_TIMES, best_reviews
 
 APPLIED_CHANGES = position_ledger("fact_sales_applied_changes", "order_id")
+_OWN_KEYS = replace(FACT_SALES, parents=())
 
 
 def watermark(star: Snapshot) -> datetime | None:
@@ -34,20 +39,36 @@ def watermark(star: Snapshot) -> datetime | None:
     return datetime.fromisoformat(stored) if stored else None
 
 
-def load_increment(store: Store, staging: Staging, before: date | None = None) -> int:
-    """Append the lines of orders purchased after the watermark; return how many there were."""
+def add_members(load: Load, staging: Staging, dimension: Table) -> None:
+    """Append the staged members that a stored dimension lacks. Stored ones stay as they are."""
+    staged = MEMBERS[dimension](staging)
+    unknown = staged.join(load.read(dimension), list(dimension.natural_key), "anti")
+    if not unknown.isEmpty():
+        load.append(dimension, with_unused_keys(unknown, dimension, load.notes))
+
+
+def load_increment(store: Store, staging: Staging, before: date = date.max) -> int:
+    """Append the lines of orders purchased after the watermark; return how many there were.
+
+    A full load leaves no watermark, so the first increment after it skips the stored lines.
+    """
     with store.load() as load:
-        purchased = parse_time("order_purchase_timestamp")
-        is_new = purchased > time_literal(watermark(load) or date.min)
-        if before:
-            is_new &= purchased < time_literal(before)
-        lines = accepted(keyed_lines(_orders_where(staging, is_new), load))
+        since = watermark(load)
+        period = f"purchased_at > '{since or date.min}' AND purchased_at < '{before}'"
+        orders, lines = _purchased(load, staging, period)
+        if orders.isEmpty():
+            return 0
         lines = materialize(lines.selectExpr(*LINE_COLUMNS, "purchased_at"))
-        n_lines, latest = lines.selectExpr("count(*)", "string(max(purchased_at))").first()
-        if n_lines:
-            stored_fact.append_lines(load, lines)
-            load.notes["watermark"] = latest
-    return n_lines
+        (latest,) = lines.selectExpr("string(max(purchased_at))").first()
+        if latest is None:
+            return 0
+        if since is None:
+            lines = lines.join(load.read(FACT_SALES), list(GRAIN), "anti")
+        added = load.append(FACT_SALES, stored_fact.with_sales_keys(load, lines))
+        load.notes["watermark"] = latest
+        check = partial(stored_fact.check_fact, load, orders, _OWN_KEYS)
+        n_added, _ = concurrently(load.spark, [added.count, check])
+    return n_added
 
 
 def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> None:
@@ -57,23 +78,37 @@ def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> N
         if deciding.isEmpty():
             return
         changed = staging.for_orders(deciding).replacing({STG_ORDERS: surviving(deciding)})
-        _add_statuses(load, changed[STG_ORDERS])
-        old = lookup(load.read(FACT_SALES), deciding.select("order_id"), "order_id", "semi")
+        stored = load.read(FACT_SALES).select(*GRAIN, "date_key", "sales_key")
+        old, *_ = concurrently(
+            load.spark,
+            [
+                partial(materialize, stored.join(deciding, "order_id", "semi")),
+                partial(add_members, load, changed, DIM_STATUS),
+                partial(load.upsert, APPLIED_CHANGES, deciding),
+            ],
+        )
         new = stored_fact.with_sales_keys(load, accepted(keyed_lines(changed, load)), old)
-        stored_fact.replace_lines(load, deciding, ["order_id"], new)
-        load.upsert(APPLIED_CHANGES, deciding)
+        stored_fact.replace_lines(load, old, new)
         stored_fact.check_fact(load, deciding)
 
 
-def merge_reviews(store: Store, reviews: DataFrame) -> None:
-    """Raise stored scores to those of newly arrived reviews, rewriting only months that change."""
+def merge_reviews(store: Store, reviews: DataFrame) -> DataFrame:
+    """Raise stored scores to those of newly arrived reviews, rewriting only months that change.
+
+    Returns the lines whose score rose, with the former one as ``note_avant``.
+    """
     scores = materialize(best_reviews(reviews))
     best = F.greatest("note_avis", "review_score")
     with store.load() as load:
-        reviewed = lookup(load.read(FACT_SALES), scores, "order_id")
-        if months := stored_fact.months_of(reviewed.where(~best.eqNullSafe(F.col("note_avis")))):
+        raised = materialize(
+            lookup(load.read(FACT_SALES), scores, "order_id")
+            .where(~best.eqNullSafe(F.col("note_avis")))
+            .selectExpr(*GRAIN, "date_key", "note_avis AS note_avant")
+        )
+        if months := stored_fact.months_of(raised):
             rows = lookup(load.read_partitions(FACT_SALES, months), scores, "order_id", "left")
             load.append(FACT_SALES, rows.withColumn("note_avis", best), replacing=months)
+    return raised.drop("date_key")
 
 
 def reload_months(store: Store, staging: Staging, months: Collection[int]) -> None:
@@ -81,32 +116,32 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
 
     A line that is still stored under another month is not loaded a second time.
     """
-    purchase_month = F.trunc(parse_time("order_purchase_timestamp"), "month")
-    chosen = _orders_where(staging, purchase_month.isin([date(*divmod(m, 100), 1) for m in months]))
+    if not months:
+        return
+    chosen = f"IN ({', '.join(str(int(month)) for month in months)})"
     with store.load() as load:
-        _add_statuses(load, chosen[STG_ORDERS])
-        lines = materialize(accepted(keyed_lines(chosen, load)).selectExpr(*LINE_COLUMNS))
-        stored = load.read(FACT_SALES).join(lines, list(GRAIN), "left_semi")
-        elsewhere = stored.where(~F.expr(stored_fact.PURCHASE_MONTH).isin(list(months)))
-        rows = stored_fact.with_sales_keys(
-            load,
-            lines.join(elsewhere, list(GRAIN), "left_anti"),
-            replaced=load.read_partitions(FACT_SALES, months),
-        )
+        add_members(load, staging, DIM_STATUS)
+        period = f"year(purchased_at) * 100 + month(purchased_at) {chosen}"
+        orders, lines = _purchased(load, staging, period)
+        stored = narrowed(load.read(FACT_SALES), orders, "order_id")
+        stored = materialize(stored.select(*GRAIN, "date_key", "sales_key"))
+        elsewhere = stored.where(f"{stored_fact.PURCHASE_MONTH} NOT {chosen}")
+        rows = stored_fact.with_sales_keys(load, lines.join(elsewhere, list(GRAIN), "anti"), stored)
         load.append(FACT_SALES, rows, replacing=months)
-        stored_fact.check_fact(load, lines)
+        stored_fact.check_fact(load, orders)
 
 
-def _orders_where(staging: Staging, condition: Column) -> Staging:
-    """Staging for the orders with a row that meets the condition.
+def _purchased(star: Snapshot, staging: Staging, period: str) -> tuple[DataFrame, DataFrame]:
+    """The orders that may be purchased in ``period``, and the accepted lines of those that are.
 
-    All rows of such an order are kept, so that a conflict between them is still seen.
+    The orders are found by a quick, lenient reading of ``purchased_at``. All their rows are then
+    judged, so that a conflict with a row outside the period is still seen.
     """
-    ids = staging[STG_ORDERS].where(condition).select("order_id").distinct()
-    return staging.for_orders(materialize(ids))
-
-
-def _add_statuses(load: Load, orders: DataFrame) -> None:
-    unknown = order_statuses(orders).join(load.read(DIM_STATUS), "statut", "left_anti")
-    if not unknown.isEmpty():
-        load.append(DIM_STATUS, stored_fact.with_unused_keys(load, DIM_STATUS, unknown))
+    orders = materialize(
+        staging[STG_ORDERS]
+        .withColumn("purchased_at", F.trim(ORDER_TIMES["purchased_at"]).try_cast(TIME))
+        .where(f"{period} AND date(purchased_at) {IN_CALENDAR}")
+        .select("order_id")
+        .distinct()
+    )
+    return orders, accepted(keyed_lines(staging.for_orders(orders), star)).where(period)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.functions.times import parse_time
-from starmill.incremental import customers, fact_loads, orders
+from starmill.incremental import customers, fact_loads, orders, summaries
 from starmill.incremental.stored_fact import DuplicateLoad, append_lines
-from starmill.incremental.summaries import MONTHLY_REVENUE, MonthlyRevenue
+from starmill.operators.diff import differences
 from starmill.plans import star_load
-from starmill.reports.measures import line_count, revenue
-from starmill.reports.standard import reconciliation
+from starmill.reports.measures import control_totals, line_count, revenue
 from starmill.schemas import DIM_CUSTOMER, FACT_SALES, GRAIN, TIME, TOTAL
-from starmill.session import small_frame, stack
+from starmill.session import concurrently, small_frame, stack
 from starmill.sources.replay import in_batches
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
@@ -30,14 +29,14 @@ _CONTROL_TOTALS = f"lignes_fait bigint, ca_total {TOTAL}"
 
 
 def _stored_star(staging: Staging) -> Store:
-    store = Store.scratch(staging.spark)
+    store = Store(staging.spark)
     with store.load() as load:
         star_load.write_star(load, staging)
     return store
 
 
 def _stored_dimensions(staging: Staging) -> Store:
-    store = Store.scratch(staging.spark)
+    store = Store(staging.spark)
     with store.load() as load:
         star_load.write_dimensions(load, staging)
     return store
@@ -49,22 +48,8 @@ def _with_redelivery(changes: DataFrame) -> list[DataFrame]:
     return [*batches, batches[-1]]
 
 
-def _compare(before: DataFrame, after: DataFrame, key: Collection[str], on: Collection[str]) -> DataFrame:
-    """Each key of either table with its ``old`` and ``new`` row, and the ``action`` between them."""
-    same = " AND ".join(f"old.{column} <=> new.{column}" for column in on)
-    return (
-        before.select(*key, F.struct("*").alias("old"))
-        .join(after.select(*key, F.struct("*").alias("new")), list(key), "full")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
-                     WHEN {same} THEN 'unchanged' ELSE 'updated' END AS action""",
-        )
-    )
-
-
 def guarded_appends(spark: SparkSession, data_dir: str, split: int = 20180101) -> DataFrame:
-    """Offer the fact its early lines twice, then all, then the rest; overlapping loads must fail."""
+    """Offer the fact its early lines twice, then all, then the rest; overlaps must fail."""
     staging = Staging.from_parquet(spark, data_dir)
     store = _stored_dimensions(staging)
     lines = materialize(accepted(keyed_lines(staging, store.snapshot())).selectExpr(*LINE_COLUMNS))
@@ -78,8 +63,9 @@ def guarded_appends(spark: SparkSession, data_dir: str, split: int = 20180101) -
             n_conflicts = 0
         except DuplicateLoad as refusal:
             n_conflicts = refusal.n_conflicts
-        stored = reconciliation(store.read(FACT_SALES)).first()
-        attempts.append((attempt, offer.count(), n_conflicts, n_conflicts == 0, *stored))
+        stored = control_totals(store.read(FACT_SALES))
+        n_offered, totals = concurrently(spark, [offer.count, stored.first])
+        attempts.append((attempt, n_offered, n_conflicts, n_conflicts == 0, *totals))
     outcome = "attempt int, n_offered bigint, n_conflicts bigint, accepted boolean"
     return small_frame(spark, attempts, f"{outcome}, {_CONTROL_TOTALS}")
 
@@ -88,19 +74,21 @@ def watermark_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact in four runs on a watermark of purchase time; the last finds nothing new."""
     staging = Staging.from_parquet(spark, data_dir)
     store = _stored_dimensions(staging)
+    horizons = (date(2017, 7, 1), date(2018, 1, 1), date.max, date.max)
     runs = []
-    for run_no, before in enumerate([date(2017, 7, 1), date(2018, 1, 1), None, None], start=1):
+    for run_no, before in enumerate(horizons, start=1):
         n_added = fact_loads.load_increment(store, staging, before)
         star = store.snapshot()
-        stored = reconciliation(star.read(FACT_SALES)).first()
+        stored = control_totals(star.read(FACT_SALES)).first()
         runs.append((run_no, n_added, *stored, fact_loads.watermark(star)))
-    return small_frame(spark, runs, f"run_no int, n_added bigint, {_CONTROL_TOTALS}, watermark {TIME}")
+    schema = f"run_no int, n_added bigint, {_CONTROL_TOTALS}, watermark {TIME}"
+    return small_frame(spark, runs, schema)
 
 
 def merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order change log into the stored orders, batch by batch."""
     staging = Staging.from_parquet(spark, data_dir)
-    store = Store.scratch(spark)
+    store = Store(spark)
     orders.store_orders(store, staging[schemas.STG_ORDERS])
     for batch in _with_redelivery(staging[schemas.CDC_ORDERS]):
         orders.merge_order_changes(store, batch)
@@ -111,15 +99,20 @@ def merged_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order change log into the stored fact, and tell what happened to each line."""
     staging = Staging.from_parquet(spark, data_dir)
     store = _stored_star(staging)
-    before = store.snapshot()
+    before = store.read(FACT_SALES)
     fact_loads.merge_order_changes(store, staging, staging[schemas.CDC_ORDERS])
 
-    compared = ("date_key", "customer_id", "statut", "delai_livraison", "retard_livraison")
-    shown = (*compared, "montant_total")
-    old, new = (StoredSales(star).select(*GRAIN, *shown) for star in (before, store.snapshot()))
-    return _compare(old, new, GRAIN, on=compared).selectExpr(
-        *GRAIN, "action", *[f"coalesce(new, old).{column} AS {column}" for column in shown]
+    after = store.snapshot()
+    delays = ("delai_livraison", "retard_livraison")
+    compared = ("date_key", "customer_key", "status_key", *delays)
+    kept = (*GRAIN, *compared, "montant_total")
+    lines = (
+        differences(before.select(*kept), after.read(FACT_SALES).select(*kept), GRAIN, compared)
+        .selectExpr(*GRAIN, "action", "coalesce(new, old) AS line")
+        .select(*GRAIN, "action", "line.*")
     )
+    shown = ("action", "date_key", "customer_id", "statut", *delays, "montant_total")
+    return StoredSales(after).described(lines, *GRAIN, *shown)
 
 
 def late_reviews(spark: SparkSession, data_dir: str, grace_days: int = 7) -> DataFrame:
@@ -129,10 +122,8 @@ def late_reviews(spark: SparkSession, data_dir: str, grace_days: int = 7) -> Dat
     wait = F.datediff(parse_time("review_answer_timestamp"), parse_time("review_creation_date"))
     is_late = (wait > grace_days).eqNullSafe(True)
     store = _stored_star(staging.replacing({schemas.STG_REVIEWS: reviews.where(~is_late)}))
-    before = store.read(FACT_SALES).selectExpr(*GRAIN, "note_avis AS note_avant")
-    fact_loads.merge_reviews(store, reviews.where(is_late))
-    after = store.read(FACT_SALES).select(*GRAIN, "note_avis")
-    return before.join(after, list(GRAIN)).where("note_avant IS DISTINCT FROM note_avis")
+    raised = fact_loads.merge_reviews(store, reviews.where(is_late))
+    return raised.join(store.read(FACT_SALES).select(*GRAIN, "note_avis"), list(GRAIN))
 
 
 def reloaded_months(
@@ -142,10 +133,11 @@ def reloaded_months(
     staging = Staging.from_parquet(spark, data_dir)
     store = _stored_star(staging)
     corrected = orders.corrected_orders(staging[schemas.STG_ORDERS], staging[schemas.CDC_ORDERS])
-    fact_loads.reload_months(store, staging.replacing({schemas.STG_ORDERS: corrected}), months)
+    staging = staging.replacing({schemas.STG_ORDERS: materialize(corrected)})
+    fact_loads.reload_months(store, staging, months)
     return (
         StoredSales(store.snapshot())
-        .select("annee", "mois", "est_livree", "montant_total")
+        .lines("annee", "mois", "est_livree", "montant_total")
         .groupBy("annee", "mois")
         .agg(
             F.expr("annee * 100 + mois").isin(list(months)).alias("reloaded"),
@@ -159,29 +151,29 @@ def reloaded_months(
 def adjusted_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue by month and status current from order changes; return it after each batch."""
     staging = Staging.from_parquet(spark, data_dir)
-    store = Store.scratch(spark)
-    summary = MonthlyRevenue.over(store, staging)
-    summary.start(staging[schemas.STG_ORDERS])
+    store = Store(spark)
+    summaries.start_monthly_revenue(store, staging)
     batches = in_batches(staging[schemas.CDC_ORDERS])
     states = []
     for batch in batches:
-        states.append(store.read(MONTHLY_REVENUE))
-        summary.apply(batch)
-    summary.apply(batches[-1])
-    states.append(store.read(MONTHLY_REVENUE))
+        states.append(store.read(summaries.MONTHLY_REVENUE))
+        summaries.adjust_monthly_revenue(store, batch)
+    summaries.adjust_monthly_revenue(store, batches[-1])
+    states.append(store.read(summaries.MONTHLY_REVENUE))
     return stack(state.selectExpr(f"{n} AS batch_no", "*") for n, state in enumerate(states))
 
 
 def upserted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the customer dimension from its change log, and tell what happened to each member."""
+    """Overwrite the customer dimension from its change log; tell what became of each member."""
     staging = Staging.from_parquet(spark, data_dir)
-    store = Store.scratch(spark)
+    store = Store(spark)
     with store.load() as load:
         star_load.write_dimension(load, staging, DIM_CUSTOMER)
     first = store.read(DIM_CUSTOMER)
     for batch in _with_redelivery(staging[schemas.CDC_CUSTOMERS]):
         customers.upsert_customers(store, batch)
-    return _compare(first, store.read(DIM_CUSTOMER), ["customer_id"], on=CUSTOMER_ATTRIBUTES).selectExpr(
+    last = store.read(DIM_CUSTOMER)
+    return differences(first, last, ["customer_id"], CUSTOMER_ATTRIBUTES).selectExpr(
         "new.customer_key",
         "old.customer_key AS first_key",
         "customer_id",
@@ -193,8 +185,9 @@ def upserted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every account's addresses as dated versions."""
     staging = Staging.from_parquet(spark, data_dir)
-    with Store.scratch(spark).load() as load:
-        customers.write_history(load, MEMBERS[DIM_CUSTOMER](staging), staging[schemas.CDC_CUSTOMERS])
+    members = MEMBERS[DIM_CUSTOMER](staging)
+    with Store(spark).load() as load:
+        customers.write_history(load, members, staging[schemas.CDC_CUSTOMERS])
     return load.read(customers.HISTORY)
 
 
@@ -202,4 +195,4 @@ def sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each sale to the place where its customer lived when buying."""
     staging = Staging.from_parquet(spark, data_dir)
     states = customers.all_states(MEMBERS[DIM_CUSTOMER](staging), staging[schemas.CDC_CUSTOMERS])
-    return customers.sales_as_of(StagedSales(staging), materialize(customers.dated_versions(states)))
+    return customers.sales_as_of(StagedSales(staging), customers.dated_versions(states))

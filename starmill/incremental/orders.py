@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmill.operators.changes import DELETE, POSITION, latest_changes, newer_changes
+from starmill.operators.changes import (
+    DELETE,
+    POSITION,
+    before_any_change,
+    latest_changes,
+    newer_changes,
+)
 from starmill.operators.joins import lookup
 from starmill.schemas import STG_ORDERS, Table
 from starmill.sources.store import Snapshot, Store
 from starmill.star.orders import usable_orders
 
 # A deleted order stays as its delete change, so that an older change cannot revive it.
-ORDERS = Table("orders", {**STG_ORDERS.declared, **POSITION, "op": "string"}, natural_key=("order_id",))
+ORDERS = Table(
+    "orders", {**STG_ORDERS.declared, **POSITION, "op": "string"}, natural_key=("order_id",)
+)
 
 
 def store_orders(store: Store, staged: DataFrame) -> None:
     """Start the stored orders from staging. They have no position, so any change beats them."""
-    unchanged = [f"NULL AS {column}" for column in (*POSITION, "op")]
+    orders = before_any_change(usable_orders(staged)).selectExpr("*", "NULL AS op")
     with store.load() as load:
-        load.replace(ORDERS, usable_orders(staged).selectExpr("*", *unchanged))
+        load.replace(ORDERS, orders)
 
 
 def merge_order_changes(store: Store, changes: DataFrame) -> None:
@@ -39,4 +47,5 @@ def surviving(changes: DataFrame, *extra: str) -> DataFrame:
 def corrected_orders(staged: DataFrame, changes: DataFrame) -> DataFrame:
     """Staged orders with a whole change log applied, without storing anything."""
     latest = latest_changes(changes, "order_id")
-    return lookup(staged, latest.select("order_id"), "order_id", "anti").unionByName(surviving(latest))
+    unchanged = lookup(staged, latest.select("order_id"), "order_id", "anti")
+    return unchanged.unionByName(surviving(latest))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import ConstraintViolation, enforce
-from starmill.operators.joins import lookup
-from starmill.operators.keys import with_surrogate_key
+from starmill.operators.joins import narrowed
+from starmill.operators.keys import with_unused_keys
 from starmill.schemas import FACT_SALES, GRAIN, Table
 from starmill.sources.store import Load
 from starmill.star.fact import LINE_COLUMNS
@@ -19,29 +16,19 @@ PURCHASE_MONTH = FACT_SALES.folders["annee_mois"]
 
 
 class DuplicateLoad(ConstraintViolation):
-    """An append offered lines that are already stored."""
+    """An append offered lines that are already stored, or offered a line twice."""
 
     def __init__(self, n_conflicts: int, example: tuple):
         self.n_conflicts = n_conflicts
         super().__init__({f"{FACT_SALES.name} unique key {GRAIN}, such as {example}": n_conflicts})
 
 
-def with_unused_keys(load: Load, table: Table, rows: DataFrame) -> DataFrame:
-    """Give surrogate keys to rows that have none, above any key the table has ever held."""
-    key, note = table.primary_key, f"last_{table.name}_key"
-    stored = load.read(table).agg(F.max(key)).first()[0] if table.name in load.tables else None
-    load.notes[note] = max(load.notes.get(note, 0), stored or 0)
-    if key not in rows.columns:
-        return with_surrogate_key(rows, table, after=load.notes[note])
-    offered = with_surrogate_key(rows.withColumnRenamed(key, "_kept"), table, after=load.notes[note])
-    return offered.withColumn(key, F.coalesce("_kept", key)).drop("_kept")
-
-
-def with_sales_keys(load: Load, lines: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Fact rows from accepted lines; one that takes the place of a ``replaced`` row keeps its key."""
-    known = replaced.select(*GRAIN, "sales_key")
-    lines = lines.selectExpr(*LINE_COLUMNS).join(known, list(GRAIN), "left")
-    return with_unused_keys(load, FACT_SALES, lines)
+def with_sales_keys(load: Load, lines: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+    """Fact rows from accepted lines. One that succeeds a ``replaced`` row keeps that row's key."""
+    lines = lines.selectExpr(*LINE_COLUMNS)
+    if replaced is not None:
+        lines = lines.join(replaced.select(*GRAIN, "sales_key"), list(GRAIN), "left")
+    return with_unused_keys(lines, FACT_SALES, load.notes)
 
 
 def months_of(rows: DataFrame) -> list[int]:
@@ -50,29 +37,33 @@ def months_of(rows: DataFrame) -> list[int]:
 
 
 def append_lines(load: Load, lines: DataFrame) -> None:
-    """Append accepted lines, or raise ``DuplicateLoad`` before writing if any is already stored."""
-    stored_already = load.read(FACT_SALES).join(lines, list(GRAIN), "left_semi")
-    n_conflicts, example = stored_already.agg(F.count("*"), F.min(F.struct(*GRAIN))).first()
+    """Append accepted lines, or raise ``DuplicateLoad`` before writing if that breaks the grain."""
+    offered = lines.select(*GRAIN)
+    stored = load.read(FACT_SALES).select(*GRAIN).join(offered, list(GRAIN), "semi")
+    n_conflicts, example = (
+        offered.unionByName(stored)
+        .groupBy(*GRAIN)
+        .count()
+        .where("count > 1")
+        .agg(F.count("*"), F.min(F.struct(*GRAIN)))
+        .first()
+    )
     if n_conflicts:
         raise DuplicateLoad(n_conflicts, tuple(example))
-    load.append(FACT_SALES, with_unused_keys(load, FACT_SALES, lines.selectExpr(*LINE_COLUMNS)))
-    check_fact(load, lines, foreign_keys=False)
-
+    load.append(FACT_SALES, with_sales_keys(load, lines))
 
-def replace_lines(load: Load, stale: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
-    """Drop the stored rows that match a row of ``stale`` and add ``rows``.
 
-    Only the months that lose a row are rewritten.
-    """
-    stale = stale.select(*on)
-    months = months_of(lookup(load.read(FACT_SALES), stale, on, "semi"))
-    kept = lookup(load.read_partitions(FACT_SALES, months), stale, on, "anti")
+def replace_lines(load: Load, stale: DataFrame, rows: DataFrame) -> None:
+    """Drop the stored lines in ``stale`` and add ``rows``, rewriting only months that lose one."""
+    months = months_of(stale)
+    kept = load.read_partitions(FACT_SALES, months).join(stale, list(GRAIN), "anti")
     load.append(FACT_SALES, kept.unionByName(rows), replacing=months)
 
 
-def check_fact(load: Load, touched: DataFrame, foreign_keys: bool = True) -> None:
-    """Enforce the fact's constraints on all stored rows of the orders in ``touched``."""
-    orders = touched.select("order_id").distinct()
-    rows = lookup(load.read(FACT_SALES), orders, "order_id", "semi")
-    checked = FACT_SALES if foreign_keys else replace(FACT_SALES, parents=())
-    enforce(lambda table: rows if table is checked else load.read(table), [checked])
+def check_fact(load: Load, orders: DataFrame, table: Table = FACT_SALES) -> None:
+    """Enforce the fact's constraints on all stored rows of the given distinct orders.
+
+    New surrogate keys come from a range of their own, so they cannot clash with other rows.
+    """
+    rows = narrowed(load.read(FACT_SALES), orders, "order_id")
+    enforce(lambda wanted: rows if wanted is table else load.read(wanted), [table])

@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import total
-from starmill.incremental.orders import surviving
-from starmill.operators.changes import POSITION, newer_changes
-from starmill.operators.joins import lookup
-from starmill.reports.measures import line_count, revenue
-from starmill.schemas import DIM_CUSTOMER, ID, STG_ITEMS, TOTAL, Table
+from starmill.operators.changes import DELETE, POSITION, before_any_change, newer_changes
+from starmill.schemas import DIM_CUSTOMER, ID, TOTAL, Table
 from starmill.session import concurrently, stack
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star import fact
-from starmill.star.orders import order_headers
-from starmill.star.sales import StagedSales
+from starmill.star.dimensions import MEMBERS
+from starmill.star.orders import typed_orders, with_order_days
+from starmill.star.sales import StagedSales, line_totals
 
 LINE_TOTALS = dict(nb_lignes="bigint", ca=TOTAL)
+ORDER_TOTALS = dict(nb_commandes="bigint", **LINE_TOTALS)
+
 _GROUP = dict(annee="int", mois="int", statut="string")
-MONTHLY_REVENUE = Table("monthly_status_revenue", {**_GROUP, "nb_commandes": "bigint", **LINE_TOTALS})
-# What each order last added to the summary; nulls for a changed order that adds nothing.
+MONTHLY_REVENUE = Table("monthly_status_revenue", _GROUP | ORDER_TOTALS)
+# Each order that has acceptable lines: their totals, and the group they count in now, if any.
 CONTRIBUTIONS = Table(
     "monthly_status_contributions",
     {"order_id": ID, **POSITION, **_GROUP, **LINE_TOTALS},
     natural_key=("order_id",),
 )
+KNOWN_ACCOUNTS = Table("monthly_status_accounts", dict(customer_id=ID))
 
 
-def adjusted(summary: DataFrame, group: Sequence[str], added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+def adjusted(
+    summary: DataFrame, group: Collection[str], added: DataFrame, withdrawn: DataFrame | None = None
+) -> DataFrame:
     """A summary of orders, lines and revenue, after adding some orders and withdrawing others."""
 
     def signed(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.where("nb_lignes IS NOT NULL").selectExpr(
-            *group, f"{sign}L AS nb_commandes", *[f"{sign} * {name} AS {name}" for name in LINE_TOTALS]
-        )
+        totals = [f"{sign} * {name} AS {name}" for name in LINE_TOTALS]
+        return orders.selectExpr(*group, f"{sign}L AS nb_commandes", *totals)
 
+    entries = [summary, signed(added, 1)]
+    if withdrawn is not None:
+        entries.append(signed(withdrawn, -1))
     return (
-        stack([summary, signed(added, 1), signed(withdrawn, -1)])
+        stack(entries)
         .groupBy(*group)
         .agg(
             F.sum("nb_commandes").alias("nb_commandes"),
@@ -54,48 +58,50 @@ def adjusted(summary: DataFrame, group: Sequence[str], added: DataFrame, withdra
     )
 
 
-@dataclass(frozen=True)
-class MonthlyRevenue:
-    """Revenue by purchase month and status, kept current from order changes.
-
-    ``line_totals`` holds the acceptable lines of each order, and ``customers`` the known accounts.
-    """
-
-    store: Store
-    line_totals: DataFrame
-    customers: DataFrame
-
-    @classmethod
-    def over(cls, store: Store, staging: Staging) -> MonthlyRevenue:
-        members = StagedSales(staging).members()
-        items = fact.accepted(fact.candidate_items(staging[STG_ITEMS], members))
-        inputs = items.groupBy("order_id").agg(line_count(), revenue()), members[DIM_CUSTOMER]
-        return cls(store, *concurrently(store.spark, [partial(materialize, rows) for rows in inputs]))
-
-    def start(self, orders: DataFrame) -> None:
-        """Compute the summary afresh from raw orders."""
-        unchanged = [f"NULL AS {column}" for column in POSITION]
-        with self.store.load() as load:
-            load.replace(CONTRIBUTIONS, self._contributions(orders).selectExpr("*", *unchanged))
-            groups = load.read(CONTRIBUTIONS).groupBy(*_GROUP)
-            sums = [F.sum(name).alias(name) for name in LINE_TOTALS]
-            load.replace(MONTHLY_REVENUE, groups.agg(F.count("*").alias("nb_commandes"), *sums))
-
-    def apply(self, changes: DataFrame) -> None:
-        """Move each order that the batch decides out of its old group and into its new one."""
-        with self.store.load() as load:
-            stored = load.read(CONTRIBUTIONS)
-            deciding = materialize(newer_changes(changes, stored, "order_id"))
-            if deciding.isEmpty():
-                return
-            old = stored.join(deciding, "order_id", "left_semi")
-            new = materialize(deciding.join(self._contributions(surviving(deciding)), "order_id", "left").select(*CONTRIBUTIONS.columns))
-            summary = adjusted(load.read(MONTHLY_REVENUE), _GROUP, added=new, withdrawn=old)
-            concurrently(
-                load.spark,
-                [partial(load.replace, MONTHLY_REVENUE, summary), partial(load.upsert, CONTRIBUTIONS, new)],
+def start_monthly_revenue(store: Store, staging: Staging) -> None:
+    """Compute revenue by purchase month and status afresh, and store what adjusting it needs."""
+    items, orders = map(fact.accepted, StagedSales(staging).candidates())
+    contributions = items.groupBy("order_id").agg(*line_totals()).join(orders, "order_id", "left")
+    with store.load() as load:
+        concurrently(
+            load.spark,
+            [
+                partial(load.replace, CONTRIBUTIONS, before_any_change(contributions)),
+                partial(load.replace, KNOWN_ACCOUNTS, MEMBERS[DIM_CUSTOMER](staging)),
+            ],
+        )
+        nothing = load.read(MONTHLY_REVENUE).where("false")
+        load.replace(MONTHLY_REVENUE, adjusted(nothing, _GROUP, _counted(load.read(CONTRIBUTIONS))))
+
+
+def adjust_monthly_revenue(store: Store, changes: DataFrame) -> None:
+    """Move each order that a batch of changes decides from its old group into its new one."""
+    with store.load() as load:
+        deciding = newer_changes(changes, load.read(CONTRIBUTIONS), "order_id")
+        orders = with_order_days(typed_orders(deciding.where("stored IS NOT NULL")))
+        orders = fact.with_members(orders, {DIM_CUSTOMER: load.read(KNOWN_ACCOUNTS)}, DIM_CUSTOMER)
+        counts = fact.passes_gate(orders.columns) & (F.col("op") != DELETE)
+        moves = materialize(
+            orders.select(
+                "order_id",
+                *POSITION,
+                *[F.when(counts, F.col(column)).alias(column) for column in _GROUP],
+                *[f"stored.{name}" for name in LINE_TOTALS],
+                "stored",
             )
+        )
+        if moves.isEmpty():
+            return
+        added, withdrawn = _counted(moves), _counted(moves.select("stored.*"))
+        summary = adjusted(load.read(MONTHLY_REVENUE), _GROUP, added, withdrawn)
+        concurrently(
+            load.spark,
+            [
+                partial(load.replace, MONTHLY_REVENUE, summary),
+                partial(load.upsert, CONTRIBUTIONS, moves),
+            ],
+        )
+
 
-    def _contributions(self, orders: DataFrame) -> DataFrame:
-        headers = lookup(fact.accepted(order_headers(orders)), self.customers, "customer_id")
-        return headers.join(self.line_totals, "order_id").select("order_id", *_GROUP, *LINE_TOTALS)
+def _counted(contributions: DataFrame) -> DataFrame:
+    return contributions.where("statut IS NOT NULL")

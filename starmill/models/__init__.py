@@ -1 +1 @@
-"""Statistical models on the warehouse. Whatever grows with the data is fitted and kept in tables."""
+"""Statistical models on the warehouse. Whatever grows with the data is kept in tables."""

@@ -31,12 +31,20 @@ def suggest_categories(products: DataFrame, held_out_percent: int = 20) -> DataF
     shown = ("product_id", "categorie", "held_out")
     trains = "categorie IS NOT NULL AND NOT held_out"
 
-    n_examples, *averages = products.where(trains).agg(F.count("*"), *map(F.avg, PRODUCT_MEASURES)).first()
-    if not n_examples:
+    examples = products.where(trains)
+    typical = examples.agg(
+        F.count("*").alias("n"), *[F.zeroifnull(F.avg(m)).alias(m) for m in PRODUCT_MEASURES]
+    ).first()
+    if not typical.n:
         return products.selectExpr(*shown, "string(NULL) AS categorie_prevue")
-    filled = [F.coalesce(m, F.lit(average or 0.0)) for m, average in zip(PRODUCT_MEASURES, averages, strict=True)]
-    products = products.withColumn("features", array_to_vector(F.array(*filled)))
-    stages = [StringIndexer(inputCol="categorie", outputCol="label", handleInvalid="skip"), NaiveBayes(modelType="gaussian")]
-    indexer, classifier = Pipeline(stages=stages).fit(products.where(trains)).stages
-    naming = IndexToString(inputCol="prediction", outputCol="categorie_prevue", labels=indexer.labels)
-    return naming.transform(classifier.setProbabilityCol("").transform(products)).select(*shown, "categorie_prevue")
+    filled = [F.coalesce(measure, F.lit(typical[measure])) for measure in PRODUCT_MEASURES]
+    features = array_to_vector(F.array(*filled)).alias("features")
+
+    stages = [
+        StringIndexer(inputCol="categorie", outputCol="label", handleInvalid="skip"),
+        NaiveBayes(modelType="gaussian"),
+    ]
+    indexer, classifier = Pipeline(stages=stages).fit(examples.select("categorie", features)).stages
+    predicted = classifier.setProbabilityCol("").transform(products.select(*shown, features))
+    naming = IndexToString(inputCol="prediction", outputCol="categorie_prevue")
+    return naming.setLabels(indexer.labels).transform(predicted).select(*shown, "categorie_prevue")

@@ -45,7 +45,7 @@ def order_facts(sales: Sales) -> DataFrame:
     outcome = ("delai_livraison", "retard_livraison")
     sender = ("order_item_id", "seller_id", "etat_vendeur")
     return (
-        sales.select(*shared, *outcome, *sender)
+        sales.lines(*shared, *outcome, *sender)
         .groupBy(*shared, *outcome)
         .agg(F.min(F.struct(*sender)).alias("sender"))
         .selectExpr(
@@ -68,7 +68,7 @@ def split_at(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class DeliveryModel:
-    """Paces by trait, and a regression on them; no regression if there was nothing to learn from."""
+    """Paces by trait, and a regression on them unless there was nothing to learn from."""
 
     paces: DataFrame
     regression: Model | None
@@ -94,7 +94,9 @@ class DeliveryModel:
         each outcome in its own features and trust rare sellers too much.
         """
         orders = orders.selectExpr(
-            "*", "log1p(greatest(delai_livraison, 0)) AS pace", f"pmod(hash(order_id), {_FOLDS}) AS fold"
+            "*",
+            "log1p(greatest(delai_livraison, 0)) AS pace",
+            f"pmod(hash(order_id), {_FOLDS}) AS fold",
         )
         usual = orders.agg(F.avg("pace")).first()[0]
 
@@ -109,7 +111,8 @@ class DeliveryModel:
         )
         if usual is None:
             return cls(paces, None)
-        examples = materialize(_with_features(orders, paces, "fold").selectExpr("features", f"{cls.label} AS label"))
+        described = _with_features(orders, paces, "fold")
+        examples = materialize(described.selectExpr("features", f"{cls.label} AS label"))
         return cls(paces, cls.estimator().fit(_vectorized(examples)))
 
     def predict(self, orders: DataFrame) -> DataFrame:
@@ -165,8 +168,8 @@ class LateRisk(DeliveryModel):
 
 def _with_features(orders: DataFrame, paces: DataFrame, without_fold: str | int) -> DataFrame:
     for trait in _TRAITS:
-        levels = paces.where(f"trait = '{trait}'").selectExpr(f"level AS {trait}", f"paces AS {trait}_paces")
-        orders = lookup(orders, levels, trait, "left")
+        levels = paces.where(f"trait = '{trait}'").select("level", "paces")
+        orders = lookup(orders, levels.toDF(trait, f"{trait}_paces"), trait, "left")
     # A promise beyond a year is a typing error, and must not be extrapolated from.
     features = [
         "log1p(least(greatest(promised_days, 0), 365))",

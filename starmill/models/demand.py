@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.reports.measures import line_count
 from starmill.sources.scratch import materialize
 from starmill.star.calendar import calendar
 from starmill.star.sales import Sales
@@ -24,19 +23,19 @@ def forecast_demand(sales: Sales, cutoff: date = CUTOFF, horizon_days: int = 28)
     Most categories sell too little for a model of their own. So the shop's total is forecast,
     and divided by each category's recent share of it.
     """
-    daily = materialize(
-        sales.select("categorie_en", "full_date").groupBy("categorie_en", "full_date").agg(line_count("units"))
-    )
+    cell = ["categorie_en", "full_date"]
+    daily = materialize(sales.totals(*cell).selectExpr(*cell, "nb_lignes AS units"))
     start = f"DATE '{cutoff}'"
     past = daily.where(f"full_date < {start}")
-    recent_units = F.expr(f"sum(units * pow(0.5, datediff({start}, full_date) / {_MIX_HALF_LIFE_DAYS}))")
+    half_lives = f"datediff({start}, full_date) / {_MIX_HALF_LIFE_DAYS}"
+    recent_units = F.expr(f"sum(units * pow(0.5, {half_lives}))")
     return (
         past.groupBy("categorie_en")
         .agg(recent_units.alias("recent"))
         .withColumn("share", F.col("recent") / past.agg(recent_units).scalar())
         .selectExpr("*", f"explode(sequence({start}, {start} + {horizon_days - 1})) AS full_date")
         .join(_totals_by_weekday(past, cutoff), F.dayofweek("full_date") == F.col("jour_semaine"))
-        .join(daily, ["categorie_en", "full_date"], "left")
+        .join(daily, cell, "left")
         .selectExpr(
             "categorie_en",
             "full_date",
@@ -53,13 +52,15 @@ def _totals_by_weekday(past: DataFrame, cutoff: date) -> DataFrame:
     """
     days = calendar(past.sparkSession, cutoff - timedelta(_RHYTHM_DAYS), cutoff - timedelta(1))
     everything = Window.partitionBy()
-    is_recent = F.expr(f"full_date >= DATE '{cutoff}' - {_LEVEL_DAYS}")
+    recent_units = F.expr(f"IF(full_date >= DATE '{cutoff}' - {_LEVEL_DAYS}, units, NULL)")
+    cap = F.greatest(F.percentile("units", 0.9).over(everything), F.lit(1))
+    level = F.avg("recent").over(everything)
     rhythm = F.try_divide("usual", F.avg("usual").over(everything))
     return (
         days.join(past.groupBy("full_date").agg(F.sum("units").alias("units")), "full_date", "left")
         .fillna(0, "units")
-        .withColumn("units", F.least("units", F.greatest(F.percentile("units", 0.9).over(everything), F.lit(1))))
+        .withColumn("units", F.least("units", cap))
         .groupBy("jour_semaine")
-        .agg(F.avg("units").alias("usual"), F.avg(F.when(is_recent, F.col("units"))).alias("recent"))
-        .select("jour_semaine", F.zeroifnull(F.avg("recent").over(everything) * rhythm).alias("expected"))
+        .agg(F.avg("units").alias("usual"), F.avg(recent_units).alias("recent"))
+        .select("jour_semaine", F.zeroifnull(level * rhythm).alias("expected"))
     )

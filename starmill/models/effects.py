@@ -18,9 +18,9 @@ from starmill.star.sales import Sales
 _SCORE_TERMS = {
     "est_en_retard": ("int(retard_livraison > 0)", 1),
     "jours_de_retard": ("greatest(retard_livraison, 0)", 1),
-    "nb_articles": ("count(*)", 1),
-    "total_prix": ("sum(prix_unitaire) * 100", 100),
-    "total_port": ("sum(frais_port) * 100", 100),
+    "nb_articles": ("nb_lignes", 1),
+    "total_prix": ("total_prix * 100", 100),
+    "total_port": ("total_port * 100", 100),
 }
 
 
@@ -30,7 +30,7 @@ def delay_effects(sales: Sales, penalty: float = 10.0) -> DataFrame:
     The penalty pulls members with few lines towards the overall mean.
     """
     cells = materialize(
-        sales.select("seller_id", "etat_client", "delai_livraison")
+        sales.lines("seller_id", "etat_client", "delai_livraison")
         .toDF("a", "b", "days")
         .where("days >= 0 AND b IS NOT NULL")
         .groupBy("a", "b")
@@ -38,7 +38,8 @@ def delay_effects(sales: Sales, penalty: float = 10.0) -> DataFrame:
     )
     mean_days = F.sum("days") / F.sum("n")
     overall = cells.agg(mean_days).first()[0] or 0.0
-    effects = two_way_ridge(cells.withColumn("total", F.col("days") - overall * F.col("n")), penalty)
+    centred = cells.withColumn("total", F.col("days") - overall * F.col("n"))
+    effects = two_way_ridge(centred, penalty)
     return stack(
         cells.groupBy(factor)
         .agg(F.sum("n").alias("nb_lignes"), mean_days.alias("raw_days"))
@@ -63,15 +64,15 @@ def score_factors(sales: Sales) -> DataFrame:
     values = [*(value for value, _ in _SCORE_TERMS.values()), "note_avis"]
     variables = range(len(values))
     orders = (
-        sales.select("order_id", "note_avis", "retard_livraison", "prix_unitaire", "frais_port")
+        sales.orders("note_avis", "retard_livraison", "nb_lignes", "total_prix", "total_port")
         .where("note_avis BETWEEN 1 AND 5 AND retard_livraison IS NOT NULL")
-        .groupBy("order_id", "note_avis", "retard_livraison")
-        .agg(*[F.expr(f"CAST({values[i]} AS decimal(18,0)) AS x{i}") for i in variables])
+        .selectExpr(*[f"CAST({values[i]} AS decimal(18,0)) AS x{i}" for i in variables])
     )
+    pairs = combinations_with_replacement(variables, 2)
     moments = orders.selectExpr(
         "count(*) AS n",
         *[f"coalesce(sum(x{i}), 0) AS x{i}" for i in variables],
-        *[f"coalesce(sum(x{i} * x{j}), 0) AS x{i}_{j}" for i, j in combinations_with_replacement(variables, 2)],
+        *[f"coalesce(sum(x{i} * x{j}), 0) AS x{i}_{j}" for i, j in pairs],
     ).first()
     n, sums = moments.n, [int(moments[f"x{i}"]) for i in variables]
     scatter = [
@@ -90,8 +91,8 @@ def score_factors(sales: Sales) -> DataFrame:
         for i, (term, (_, unit)) in enumerate(_SCORE_TERMS.items()):
             standardized = float(slopes[i]) * sqrt(scatter[i][i] / variance)
             rows.append((term, float(slopes[i] * unit), standardized, r_squared, n))
-    schema = "term string, coefficient double, standardized double, r_squared double, n_orders bigint"
-    return small_frame(orders.sparkSession, rows, schema)
+    fit = "coefficient double, standardized double, r_squared double"
+    return small_frame(orders.sparkSession, rows, f"term string, {fit}, n_orders bigint")
 
 
 def _solve_exactly(equations: list[list[int]]) -> list[Fraction] | None:

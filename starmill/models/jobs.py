@@ -1,4 +1,7 @@
-"""Model jobs over a folder of staged Parquet tables. Fitted models go to the shared folder."""
+"""Model jobs over a folder of staged Parquet tables.
+
+A fitted model is saved to ``output``, by default a new place in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -15,35 +18,37 @@ from starmill.star.sales import StagedSales
 
 
 def _backtest(
-    spark: SparkSession, data_dir: str, kind: type[delivery.DeliveryModel], known: str, folder: str | None
+    kind: type[delivery.DeliveryModel], orders: DataFrame, output: str | None
 ) -> DataFrame:
-    orders = materialize(delivery.order_facts(StagedSales.from_parquet(spark, data_dir)).where(known))
-    settled, later = delivery.split_at(orders, delivery.CUTOFF)
+    """Fit on the orders settled before the cutoff, save the model, and score the later ones."""
+    settled, later = delivery.split_at(materialize(orders), delivery.CUTOFF)
     model = kind.fit(settled)
-    model.save(folder or new_folder(spark, "model"))
+    model.save(output or new_folder(orders.sparkSession, "model"))
     return model.predict(later)
 
 
-def late_risk(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def late_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from early orders the risk of a late delivery, and score the later ones."""
-    scored = _backtest(spark, data_dir, delivery.LateRisk, "retard_livraison IS NOT NULL", model_folder)
+    orders = delivery.order_facts(StagedSales.from_parquet(spark, data_dir))
+    scored = _backtest(delivery.LateRisk, orders.where("retard_livraison IS NOT NULL"), output)
     return scored.select("order_id", "est_en_retard", "p_retard")
 
 
-def delivery_days(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def delivery_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from early orders how long a delivery takes, and estimate it for the later ones."""
-    scored = _backtest(spark, data_dir, delivery.DeliveryDays, "delai_livraison >= 0", model_folder)
+    orders = delivery.order_facts(StagedSales.from_parquet(spark, data_dir))
+    scored = _backtest(delivery.DeliveryDays, orders.where("delai_livraison >= 0"), output)
     return scored.select("order_id", "delai_livraison", "delai_prevu")
 
 
-def dissatisfaction(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def dissatisfaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from early reviews which texts are complaints, and score the later ones."""
     staged = Staging.from_parquet(spark, data_dir)[schemas.STG_REVIEWS]
     reviews = materialize(review_text.labelled_reviews(staged))
     is_early = f"created_on < DATE '{review_text.CUTOFF}'"
     model = review_text.fit(reviews.where(is_early))
     if model is not None:
-        model.save(model_folder or new_folder(spark, "model"))
+        model.save(output or new_folder(spark, "model"))
     scored = review_text.score(model, reviews.where(f"NOT {is_early}"))
     return scored.select("review_id", "order_id", "mecontent", "p_mecontent")
 
@@ -54,11 +59,11 @@ def suggested_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.suggest_categories(materialize(products))
 
 
-def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster buyers into five segments, and store each segment's centre and size."""
     habits = buying_habits(StagedSales.from_parquet(spark, data_dir))
     segmented = segments.segment_buyers(habits)
-    Store.scratch(spark).save("segment_centres", segments.segment_centres(segmented))
+    Store(spark, output).save("segment_centres", segments.segment_centres(segmented))
     return segmented.select(*habits.columns, "segment")
 
 

@@ -16,10 +16,11 @@ from starmill.functions.times import parse_time
 
 CUTOFF = date(2018, 6, 1)
 _HASHED_TERMS = 1 << 16
+_WORD_OR_EMOJI = r"[\p{L}\p{N}]+|\p{So}"
 
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
-    """Distinct dated reviews with a message and a clear verdict; ``mecontent`` for scores 1 and 2."""
+    """Distinct dated reviews with a message and a clear verdict; 1 and 2 are ``mecontent``."""
     return (
         reviews.where(F.col("review_score").isin(1, 2, 4, 5) & is_filled("review_comment_message"))
         .distinct()
@@ -60,7 +61,8 @@ def score(model: PipelineModel | None, reviews: DataFrame) -> DataFrame:
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
     """The folded words of the whole text, and their neighbouring pairs, which carry negations."""
-    text = F.coalesce(folded(F.concat_ws(" ", "review_comment_title", "review_comment_message")), F.lit(""))
-    words = reviews.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0))
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    text = folded(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD_OR_EMOJI), 0)
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    paired = pairing.transform(reviews.withColumn("words", words))
     return paired.withColumn("terms", F.concat("words", "pairs"))

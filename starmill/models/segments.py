@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +19,31 @@ def segment_buyers(habits: DataFrame, n_segments: int = 5, n_starts: int = 3) ->
 
     K-means can settle in a poor local optimum, so the best of several starts is kept.
     """
+    placed = _with_position(habits)
+    if placed.isEmpty():
+        return placed.withColumn("segment", F.lit(0))
+    points = placed.withColumn("features", array_to_vector(F.array(*_AXES)))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+
+    models = concurrently(habits.sparkSession, [partial(fit, seed) for seed in range(n_starts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
+
+
+def _with_position(habits: DataFrame) -> DataFrame:
+    """Add each axis with mean 0 and variance 1, or as 0 if it is the same for everybody."""
     logs = {axis: F.expr(f"log1p({value})") for axis, value in _AXES.items()}
     scales = habits.agg(
-        F.count("*").alias("n"),
-        *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)).alias(axis) for axis, x in logs.items()],
+        *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs.values()]
     ).first()
-
-    def standardised(axis: str):
-        mean, deviation, varies = scales[axis]
-        return (logs[axis] - mean) / deviation if varies else F.lit(0.0)
-
-    placed = habits.withColumns({axis: standardised(axis) for axis in _AXES})
-    if not scales.n:
-        return placed.withColumn("segment", F.lit(0))
-    points = placed.withColumn("features", array_to_vector(F.array(*_AXES)))
-    starts = [KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(n_starts)]
-    models = concurrently(habits.sparkSession, [partial(start.fit, points) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    return habits.withColumns(
+        {
+            axis: (logs[axis] - mean) / deviation if varies else F.lit(0.0)
+            for axis, (mean, deviation, varies) in zip(logs, scales, strict=True)
+        }
+    )
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

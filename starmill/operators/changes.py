@@ -22,6 +22,11 @@ def position_ledger(name: str, key: str) -> Table:
     return Table(name, {key: ID, **POSITION}, natural_key=(key,))
 
 
+def before_any_change(rows: DataFrame) -> DataFrame:
+    """Give rows a null position, which every change comes after."""
+    return rows.selectExpr("*", *[f"CAST(NULL AS {kind}) AS {c}" for c, kind in POSITION.items()])
+
+
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     """The last change of each non-blank key."""
     rest = [column for column in changes.columns if column not in (key, *POSITION)]
@@ -34,10 +39,14 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """The last change of each key, where it comes after the position that ``applied`` holds."""
-    position = F.struct(*POSITION)
+    """The last change of each key, where it comes after the position that ``applied`` holds.
+
+    The key's row of ``applied``, if it has one, comes along as ``stored``.
+    """
+    position = f"struct({', '.join(POSITION)})"
+    stored = applied.selectExpr(key, f"{position} AS _applied", "struct(*) AS stored")
     return (
-        with_stored(latest_changes(changes, key), applied.select(key, position.alias("_applied")), [key])
-        .where(F.isnull("_applied") | (position > F.col("_applied")))
+        with_stored(latest_changes(changes, key), [key], stored)
+        .where(f"_applied IS NULL OR {position} > _applied")
         .drop("_applied")
     )

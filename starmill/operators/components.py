@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Point each node two steps along the path of lowest-ranking neighbours."""
-    lower_end = f"least(struct(xxhash64({seed}, a), a AS node), struct(xxhash64({seed}, b), b AS node))"
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}), {end} AS node)" for end in ("a", "b"))
     step = (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS neighbour")
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS neighbour")
         .groupBy("node")
         .agg(F.min("neighbour")["node"].alias("component"))
     )

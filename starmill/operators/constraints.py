@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class ConstraintViolation(Exception):
 
 @dataclass(frozen=True)
 class KeyCounts:
-    """What was counted for one key of one table."""
+    """What was counted for one constraint of one table."""
 
     n_rows: int = 0
     n_keys: int = 0
@@ -33,51 +34,54 @@ class KeyCounts:
     n_orphans: int = 0
 
 
-Census = dict[tuple[Table, str], KeyCounts]
+Check = tuple[Table, str]
+Census = dict[Check, KeyCounts]
+
+
+class _Entry(NamedTuple):
+    """What a row reports to a check, in SQL: a key of two numbers, which it owns or mentions."""
+
+    check: Check
+    key: tuple[str, str] = ("0", "0")
+    when: str = "true"
+    owned: bool = True
 
 
 def key_census(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> Census:
     """Count the keys of ``tables``, and the uses of their parents' keys, in one aggregation.
 
-    Each table is scanned once. A row declares its own keys and mentions those of its parents;
-    grouping all of that by key shows repeats and orphans together. A hot foreign key shrinks to
-    one row per task before the shuffle.
+    Each table is scanned once. A row owns its keys and mentions those of its parents; grouping
+    all of that by key shows repeats and orphans together. A hot foreign key shrinks to one row
+    per task before the shuffle. Natural keys travel as 128-bit hashes, which hide no repeat.
     """
-    everything = list(dict.fromkeys([*tables, *(p for table in tables for p in table.parents)]))
-    checks = [(table, kind) for table in everything for kind in (PRIMARY, UNIQUE, REQUIRED)]
-
-    def entry(table, kind, when="true", number="NULL", text="NULL", declared=1) -> str:
-        return (
-            f"IF({when}, struct({checks.index((table, kind))} AS check_no, "
-            f"CAST({number} AS bigint) AS number, CAST({text} AS array<string>) AS text, "
-            f"{declared} AS declared), NULL)"
-        )
-
-    def entries(table: Table) -> Iterable[str]:
-        if table.primary_key:
-            yield entry(table, PRIMARY, number=table.primary_key)
-        if table not in tables:
-            return
-        if table.natural_key:
-            parts = ", ".join(f"string({column})" for column in table.natural_key)
-            yield entry(table, UNIQUE, text=f"array({parts})")
-        yield entry(table, REQUIRED, " OR ".join(f"{c} IS NULL" for c in _required(table)))
-        for parent in table.parents:
-            key = parent.primary_key
-            yield entry(parent, PRIMARY, f"{key} IS NOT NULL", number=key, declared=0)
+    entries = {
+        parent: [_Entry((parent, PRIMARY), (parent.primary_key, "0"))]
+        for table in tables
+        for parent in table.parents
+    }
+    entries |= {table: list(_entries(table)) for table in tables}
+    checks = [(table, kind) for table in entries for kind in (PRIMARY, UNIQUE, REQUIRED)]
+
+    def reported(table: Table) -> DataFrame:
+        rows = [
+            f"IF({when}, {checks.index(check)}, NULL), bigint({high}), bigint({low}), {int(owned)}"
+            for check, (high, low), when, owned in entries[table]
+        ]
+        stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (check_no, high, low, owned)"
+        return read(table).selectExpr(stacked)
 
     counted = (
-        stack(read(t).selectExpr(f"inline(array({', '.join(entries(t))}))") for t in everything)
+        stack(map(reported, entries))
         .where("check_no IS NOT NULL")
-        .groupBy("check_no", "number", "text")
-        .agg(F.expr("sum(declared) AS declared"), F.expr("sum(1 - declared) AS mentioned"))
+        .groupBy("check_no", "high", "low")
+        .agg(F.expr("sum(owned) AS owners"), F.expr("sum(1 - owned) AS mentions"))
         .groupBy("check_no")
         .agg(
-            F.expr("sum(declared) AS n_rows"),
-            F.expr("count_if(declared > 0) AS n_keys"),
-            F.expr("count_if(declared > 1) AS n_repeated"),
-            F.expr("count_if(declared > 0 AND mentioned > 0) AS n_used"),
-            F.expr("sum(IF(declared = 0, mentioned, 0)) AS n_orphans"),
+            F.expr("sum(owners) AS n_rows"),
+            F.expr("count_if(owners > 0) AS n_keys"),
+            F.expr("count_if(owners > 1) AS n_repeated"),
+            F.expr("count_if(owners > 0 AND mentions > 0) AS n_used"),
+            F.expr("sum(IF(owners = 0, mentions, 0)) AS n_orphans"),
         )
         .collect()
     )
@@ -102,5 +106,18 @@ def enforce(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> Cens
     return census
 
 
+def _entries(table: Table) -> Iterator[_Entry]:
+    if table.primary_key:
+        yield _Entry((table, PRIMARY), (table.primary_key, "0"))
+    if table.natural_key:
+        columns = ", ".join(table.natural_key)
+        yield _Entry((table, UNIQUE), (f"xxhash64(1, {columns})", f"xxhash64(2, {columns})"))
+    if required := _required(table):
+        yield _Entry((table, REQUIRED), when=" OR ".join(f"{c} IS NULL" for c in required))
+    for parent in table.parents:
+        key = parent.primary_key
+        yield _Entry((parent, PRIMARY), (key, "0"), when=f"{key} IS NOT NULL", owned=False)
+
+
 def _required(table: Table) -> list[str]:
     return [column for column in (table.primary_key, *table.natural_key, *table.required) if column]

@@ -7,33 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FINGERPRINT = "fingerprint"
 
-def one_per_key(
-    rows: DataFrame, key: Sequence[str], derived: Sequence[str] = ()
-) -> DataFrame:
-    """Collapse each key to one row, adding ``n_rows`` and ``conflicting``.
 
-    A key is conflicting if any two of its rows differ, null equalling null; its other columns
-    are then meaningless. That is so exactly when its smallest and largest row differ, which
-    each task can work out before the shuffle, however many rows the key has.
+def with_fingerprint(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a 64-bit hash of all other columns, in which null differs from every value.
 
-    ``derived`` names columns that follow from the others. They are not compared, so Spark
-    computes only those that are read later.
+    Fingerprints are compared only between rows of the same key. The chance that two differing
+    rows pass for copies is thus one in 2^64, however large the table is.
     """
-    compared = [column for column in rows.columns if column not in (*key, *derived)]
-    row = F.struct(*compared)
-    return (
-        rows.groupBy(*key)
-        .agg(
-            F.min(row).alias("_smallest"),
-            F.max(row).alias("_largest"),
-            F.count("*").alias("n_rows"),
-            *[F.max(column).alias(column) for column in derived],
-        )
-        .selectExpr(*key, "_smallest.*", *derived, "n_rows", "_smallest != _largest AS conflicting")
+    fields = [f"{column}, isnull({column})" for column in rows.columns if column not in key]
+    return rows.selectExpr("*", f"xxhash64({', '.join(fields)}) AS {FINGERPRINT}")
+
+
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Collapse fingerprinted rows to one per key, adding ``n_rows`` and ``conflicting``.
+
+    A key is conflicting if its rows differ, and its other columns are then meaningless. Each task
+    collapses its own rows first, so a hot key costs one row per task. Only the columns that are
+    read later enter the shuffle; if none of them is text, nothing has to be sorted either.
+    """
+    carried = [column for column in rows.columns if column not in (*key, FINGERPRINT)]
+    return rows.groupBy(*key).agg(
+        *[F.expr(f"max({column}) AS {column}") for column in carried],
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"min({FINGERPRINT}) != max({FINGERPRINT}) AS conflicting"),
     )
 
 
-def undisputed(rows: DataFrame, key: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
+def undisputed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key whose rows all agree. Conflicting keys are left out entirely."""
-    return one_per_key(rows, key, derived).where("NOT conflicting").selectExpr(*rows.columns)
+    keys = one_per_key(with_fingerprint(rows, key), key)
+    return keys.where("NOT conflicting").selectExpr(*rows.columns)

@@ -21,16 +21,27 @@ def lookup(
     """
     aliases = {key: f"_member_{key}" for key in ([on] if isinstance(on, str) else on)}
     match = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(members.withColumnsRenamed(aliases), F.expr(match), how).drop(
-        *aliases.values()
-    )
+    joined = rows.join(members.withColumnsRenamed(aliases), F.expr(match), how)
+    return joined.drop(*aliases.values())
 
 
-def with_stored(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a batch to a much larger stored table; both hold each key once.
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of the keys in ``wanted``, which holds each once, and very rarely of another key.
 
-    The kept side of an outer join cannot be broadcast, so a plain left join would shuffle the
+    This is a filter to put before exact work. It compares hashes, so that many more keys fit
+    under Spark's broadcast threshold, and the large side is then never shuffled.
+    """
+    hashes = wanted.selectExpr(f"xxhash64({key}) AS _wanted")
+    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "semi")
+
+
+def with_stored(batch: DataFrame, on: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Left-join a batch to much larger stored tables; all of them hold each key once.
+
+    The kept side of an outer join cannot be broadcast, so a plain left join would shuffle a
     whole table. Narrowing it to the batch's keys first only scans it while those are few.
     """
-    matching = stored.join(batch.select(*on), list(on), "left_semi")
-    return batch.join(matching, list(on), "left")
+    keys = batch.select(*on)
+    for table in tables:
+        batch = batch.join(table.join(keys, list(on), "semi"), list(on), "left")
+    return batch

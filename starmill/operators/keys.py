@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.schemas import Table
 
 LANES = 1 << 16
+# Room for four trillion rows in each of two million ranges.
+KEYS_PER_RANGE = 1 << 42
 
 
-def with_surrogate_key(rows: DataFrame, table: Table, after: int = 0) -> DataFrame:
-    """Give each row, unique by the table's natural key, a unique primary key above ``after``.
+def surrogate_key(table: Table, key_range: int = 0) -> Column:
+    """A unique positive number within ``key_range``, for rows that are unique by natural key.
 
     Rows are dealt into lanes by a hash of their natural key and numbered within the lane; lane
     ``l`` owns the keys ``l, l + LANES, l + 2 * LANES, ...``. The keys depend only on the set of
@@ -20,4 +22,21 @@ def with_surrogate_key(rows: DataFrame, table: Table, after: int = 0) -> DataFra
     """
     lane = F.pmod(F.xxhash64(*table.natural_key), F.lit(LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*table.natural_key)) - 1
-    return rows.withColumn(table.primary_key, turn.cast("bigint") * LANES + lane + (after + 1))
+    return turn.cast("bigint") * LANES + lane + (key_range * KEYS_PER_RANGE + 1)
+
+
+def with_surrogate_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Number the rows of a table that is written from scratch."""
+    return rows.withColumn(table.primary_key, surrogate_key(table))
+
+
+def with_unused_keys(rows: DataFrame, table: Table, notes: dict) -> DataFrame:
+    """Give the rows that have no surrogate key one that the table has never held.
+
+    Each call takes the next range of keys and records that in ``notes``, which are to be
+    published with the rows. So the stored table is never searched for its highest key.
+    """
+    key, note = table.primary_key, f"{table.name}_key_range"
+    notes[note] = notes.get(note, 0) + 1
+    unused = surrogate_key(table, notes[note])
+    return rows.withColumn(key, F.coalesce(key, unused) if key in rows.columns else unused)

@@ -40,7 +40,7 @@ def recurring_pairs(members: DataFrame, min_baskets: int, tile: int = 64) -> Dat
     to_check = (
         _proposed_pairs(proposing, tile)
         .selectExpr("*", "explode_outer(array_union(deferred_a, deferred_b)) AS basket")
-        .selectExpr(*_PAIR, "n_proposed", "basket", "IF(array_contains(deferred_a, basket), b, a) AS item")
+        .selectExpr("*", "IF(array_contains(deferred_a, basket), b, a) AS item")
     )
     return (
         lookup(to_check, in_large, ["basket", "item"], "left")

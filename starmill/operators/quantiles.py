@@ -35,7 +35,8 @@ def order_statistics(
         return f"({name} > _before AND {name} <= _before + _n)"
 
     by_bin = Window.partitionBy(*group).orderBy("_bin")
-    size = F.sum("_n").over(by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_group = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.sum("_n").over(whole_group)
     wanted_bins = (
         binned.groupBy(*cell)
         .agg(count)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from starmill.session import stack
+
 
 class ReconciliationError(Exception):
     """Rows or money went missing, or were doubled, between two steps."""
@@ -10,3 +14,10 @@ class ReconciliationError(Exception):
 def reconcile(what: str, expected: object, found: object) -> None:
     if expected != found:
         raise ReconciliationError(f"{what}: expected {expected}, found {found}")
+
+
+def row_counts(*tables: DataFrame) -> list[int]:
+    """The number of rows in each table, counted in one query."""
+    numbered = stack(rows.selectExpr(f"{n} AS table_no") for n, rows in enumerate(tables))
+    counts = dict(numbered.groupBy("table_no").count().collect())
+    return [counts.get(n, 0) for n in range(len(tables))]

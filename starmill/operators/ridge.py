@@ -17,7 +17,7 @@ _TOLERANCE = 1e-10
 def two_way_ridge(
     cells: DataFrame, penalty: float, max_direct_levels: int = MAX_DIRECT_LEVELS
 ) -> tuple[DataFrame, DataFrame]:
-    """The effects of ``a`` and of ``b`` that minimise squared error plus ``penalty`` on their squares.
+    """The effects of ``a`` and ``b`` with least squared error plus ``penalty`` on their squares.
 
     ``cells`` holds ``a, b``, the number ``n`` of their observations and the ``total`` of those.
     Given the effects of ``b``, those of ``a`` are shrunken means, so ``a`` is eliminated first;
@@ -33,11 +33,14 @@ def two_way_ridge(
 
 
 def _a_effects(cells: DataFrame, unexplained: str, penalty: float) -> DataFrame:
-    return cells.groupBy("a").agg((F.sum(F.expr(unexplained)) / (F.sum("n") + penalty)).alias("effect"))
+    shrunken_mean = F.sum(F.expr(unexplained)) / (F.sum("n") + penalty)
+    return cells.groupBy("a").agg(shrunken_mean.alias("effect"))
 
 
 def _solve_directly(cells: DataFrame, penalty: float, levels: list[str]) -> DataFrame:
+    """Sum the normal equations of the few ``levels`` in one pass, and solve them."""
     spark = cells.sparkSession
+    overlaps = [f"sum(cell.n / weight * coalesce(met[{n}].n, 0))" for n in range(len(levels))]
     numbers = small_frame(spark, enumerate(levels), "level int, b string")
     equations = (
         cells.join(numbers, "b")
@@ -52,7 +55,7 @@ def _solve_directly(cells: DataFrame, penalty: float, levels: list[str]) -> Data
         .agg(
             F.expr("sum(cell.n)"),
             F.expr("sum(cell.total - cell.n * a_total / weight)"),
-            *[F.expr(f"sum(cell.n / weight * coalesce(met[{other}].n, 0))") for other in range(len(levels))],
+            *map(F.expr, overlaps),
         )
         .collect()
     )
@@ -62,6 +65,8 @@ def _solve_directly(cells: DataFrame, penalty: float, levels: list[str]) -> Data
 
 
 def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
+    """Preconditioned conjugate gradients, with each vector as a column of a table by level."""
+
     def unexplained_by_a(rows: DataFrame, value: str, name: str) -> DataFrame:
         fitted = lookup(rows, _a_effects(rows, value, penalty), "a")
         return fitted.groupBy("b").agg(F.expr(f"sum({value} - n * effect) AS {name}"))
@@ -88,5 +93,6 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
             }
         ).drop("response")
         previous, error = error, state.agg(squared_residual).first()[0]
-        state = state.withColumn("direction", F.expr("residual / weight") + error / previous * F.col("direction"))
+        direction = F.expr("residual / weight") + error / previous * F.col("direction")
+        state = state.withColumn("direction", direction)
     return state.selectExpr("b", "solution AS effect")

@@ -72,14 +72,13 @@ def with_running(
     task, such as the day of a timestamp. ``None`` is for groups that are known to be small.
     """
 
-    def within(partition: Sequence[str], carry: Callable[[str], Column]) -> list[Column]:
-        return [
-            spec.combine(spec.aggregate(spec.value).over(spec.over(partition, order)), carry(name)).alias(name)
-            for name, spec in running.items()
-        ]
+    def within(partition: Sequence[str], name: str, carry: Column) -> Column:
+        spec = running[name]
+        near = spec.aggregate(spec.value).over(spec.over(partition, order))
+        return spec.combine(near, carry).alias(name)
 
     if slice_by is None:
-        return rows.select("*", *within(group, lambda name: F.lit(None)))
+        return rows.select("*", *[within(group, name, F.lit(None)) for name in running])
 
     sliced = rows.withColumn(SLICE, slice_by)
     cell = [*group, SLICE]
@@ -96,7 +95,7 @@ def with_running(
         .where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in running))
     )
     return sliced.join(carried, cell, "left").select(
-        *rows.columns, *within(cell, lambda name: F.col(f"_carried_{name}"))
+        *rows.columns, *[within(cell, name, F.col(f"_carried_{name}")) for name in running]
     )
 
 

@@ -1,4 +1,7 @@
-"""End-to-end jobs over a folder of Parquet tables, each into a new store of its own."""
+"""End-to-end jobs over a folder of Parquet tables.
+
+Tables are published under ``output``, by default a new place in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,10 @@ from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.plans import publish, refresh, star_load
 from starmill.plans.resumable import load_star_in_stages
-from starmill.reports.measures import line_count, order_count, revenue
+from starmill.reports.revenue import sales_by_day
 from starmill.sources.jobs import delivered_files
 from starmill.sources.scratch import new_folder
 from starmill.sources.staging import Staging
@@ -18,39 +20,39 @@ from starmill.sources.store import Store
 from starmill.star.sales import StoredSales
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the delivered CSV files and summarise it by month."""
     csv_folder = delivered_files(spark, data_dir).folder
-    warehouse = refresh.refresh_warehouse(spark, csv_folder, new_folder(spark, "warehouse"))
-    return refresh.monthly_overview(warehouse)
+    output = output or new_folder(spark, "warehouse")
+    return refresh.monthly_overview(refresh.refresh_warehouse(spark, csv_folder, output))
 
 
-def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load and check the star; return each table's rows, keys and members in use."""
-    with Store.scratch(spark).load() as load:
+    with Store(spark, output).load(fresh=True) as load:
         star_load.load_star(load, Staging.from_parquet(spark, data_dir))
     return load.read(star_load.STAR_COUNTS)
 
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine reports from one stored star; return the rows and revenue of each."""
-    with Store.scratch(spark).load() as load:
+    with Store(spark, output).load(fresh=True) as load:
         star_load.write_star(load, Staging.from_parquet(spark, data_dir))
         publish.publish_reports(load)
     return load.read(publish.REPORT_TOTALS)
 
 
-def sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fact with all its dimensions' attributes as one flat table."""
-    with Store.scratch(spark).load() as load:
+    with Store(spark, output).load(fresh=True) as load:
         star_load.write_star(load, Staging.from_parquet(spark, data_dir))
         publish.export_sales(load)
     return load.read(publish.SALES_EXPORT)
 
 
 def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load after the dimensions and inside the fact stage; return the restarted star by day."""
-    store = Store.scratch(spark)
+    """Stop a load after the dimensions and inside the fact; return the restarted star by day."""
+    store = Store(spark)
     run = partial(load_star_in_stages, store, Staging.from_parquet(spark, data_dir), "drill")
 
     def stop_at(moment: str, event: str) -> None:
@@ -61,9 +63,4 @@ def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(InterruptedError):
             run(partial(stop_at, moment))
     run()
-    return (
-        StoredSales(store.snapshot())
-        .select("date_key", "order_id", "customer_id", "montant_total")
-        .groupBy("date_key")
-        .agg(line_count(), order_count(), F.count_distinct("customer_id").alias("nb_clients"), revenue())
-    )
+    return sales_by_day(StoredSales(store.snapshot()))

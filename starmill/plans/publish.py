@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from starmill.operators.reconcile import reconcile
 from starmill.reports import standard
-from starmill.schemas import TOTAL, Table
+from starmill.reports.measures import control_totals
+from starmill.schemas import FACT_SALES, TOTAL, Table
 from starmill.session import concurrently, small_frame, stack
 from starmill.sources.store import Load
 from starmill.star.sales import StoredSales, payment_mode
@@ -76,10 +77,10 @@ def export_sales(load: Load) -> None:
     """Replace the flat sales table, in folders by year and month, and check it against the fact."""
     sales = StoredSales(load)
     flat = (
-        sales.select(*EXPORT_COLUMNS)
+        sales.lines(*EXPORT_COLUMNS)
         .withColumn("type_paiement", payment_mode())
         .withColumnRenamed("type_paiement", "mode_paiement")
     )
     load.replace(Table.like(SALES_EXPORT, flat, folders=dict(year="annee", month="mois")), flat)
-    controls = [standard.reconciliation(rows).first for rows in (sales, load.read(SALES_EXPORT))]
+    controls = [control_totals(load.read(table)).first for table in (FACT_SALES, SALES_EXPORT)]
     reconcile("exported rows and revenue", *concurrently(load.spark, controls))

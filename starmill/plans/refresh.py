@@ -27,6 +27,18 @@ def layers(spark: SparkSession, output: str) -> tuple[Store, Store]:
     return Store(spark, f"{output}/staging"), Store(spark, f"{output}/warehouse")
 
 
+def refresh_staging(layer: Store, csv_folder: str) -> Staging:
+    """Replace the staging layer by the files' records, then profile and clean them."""
+    with layer.load(fresh=True) as load:
+        land_all(load, Landing(layer.spark, csv_folder).cut_large_files())
+
+    raw = Staging.from_store(layer.snapshot())
+    with layer.load() as load:
+        write_profile = partial(load.replace_all, {"staging_profile": staging_profile(raw)})
+        concurrently(layer.spark, [write_profile, partial(write_cleaned, load, raw)])
+    return Staging.from_store(layer.snapshot())
+
+
 def refresh_warehouse(
     spark: SparkSession, csv_folder: str, output: str, strict: bool = False
 ) -> Snapshot:
@@ -37,18 +49,10 @@ def refresh_warehouse(
     constraint stops the refresh instead of being quarantined.
     """
     staging_layer, warehouse = layers(spark, output)
-    with staging_layer.load() as load:
-        land_all(load, Landing(spark, csv_folder).cut_large_files())
-
-    raw = Staging.from_store(staging_layer.snapshot())
-    with staging_layer.load() as load:
-        write_profile = partial(load.replace_all, {"staging_profile": staging_profile(raw)})
-        concurrently(spark, [write_profile, partial(write_cleaned, load, raw)])
-
-    staging = Staging.from_store(staging_layer.snapshot())
+    staging = refresh_staging(staging_layer, csv_folder)
     if strict:
         audit_staging(staging_layer, staging, strict=True)
-    with warehouse.load() as load:
+    with warehouse.load(fresh=True) as load:
         load_star(load, staging)
         publish_reports(load)
     return warehouse.snapshot()
@@ -59,7 +63,7 @@ def monthly_overview(warehouse: Snapshot) -> DataFrame:
     month = ["annee", "mois"]
     completeness = (
         StoredSales(warehouse)
-        .select(*month, "payment_key", "note_avis", "categorie_en")
+        .lines(*month, "payment_key", "note_avis", "categorie_en")
         .groupBy(*month)
         .agg(
             line_count(),

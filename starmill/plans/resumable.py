@@ -33,8 +33,8 @@ def load_star_in_stages(
             load.notes.setdefault("finished", []).append(name)
         report(f"{name} finished")
 
-    with store.load() as load:
-        published = load.notes.setdefault("published_runs", [])
-        if run_id not in published:
+    published = store.snapshot().notes.get("published_runs", [])
+    if run_id not in published:
+        with store.load(fresh=True) as load:
             load.adopt(draft.snapshot())
-            published.append(run_id)
+            load.notes["published_runs"] = [*published, run_id]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmill.operators.constraints import PRIMARY, Census, enforce
 from starmill.operators.keys import with_surrogate_key
-from starmill.operators.reconcile import reconcile
+from starmill.operators.reconcile import reconcile, row_counts
 from starmill.quality.cleaning import cleaned
 from starmill.schemas import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES, STAR, STG_ITEMS, Table
 from starmill.session import cached, concurrently, small_frame
@@ -22,6 +22,41 @@ STAR_COUNTS = Table(
 )
 
 
+def load_star(load: Load, staging: Staging) -> None:
+    """Rebuild the whole star from raw staging. A failed check raises, so nothing is published."""
+    staging = cleaned(staging)
+    write_dimensions(load, staging)
+    load_fact(load, staging)
+
+
+def load_fact(load: Load, staging: Staging) -> None:
+    """With the dimensions in place: write the fact and all quarantines, and check the star."""
+    concurrently(
+        load.spark,
+        [
+            partial(_write_fact_and_rejects, load, staging),
+            *[partial(write_dimension_rejects, load, staging, d) for d in dimensions.STAGED_IN],
+        ],
+    )
+    lines = staging[STG_ITEMS], load.read(FACT_SALES), load.read(fact.FACT_REJECTS)
+    census, (n_staged, n_accepted, n_rejected) = concurrently(
+        load.spark, [partial(enforce, load.read, STAR), partial(row_counts, *lines)]
+    )
+    reconcile("lines accepted or rejected", n_staged, n_accepted + n_rejected)
+    counts = [_key_counts(census, table) for table in STAR]
+    load.replace(STAR_COUNTS, small_frame(load.spark, counts, STAR_COUNTS.schema))
+
+
+def write_star(load: Load, staging: Staging) -> None:
+    """Write the seven tables of the star, without quarantine tables or checks."""
+    write_dimensions(load, staging)
+    _write_fact(load, fact.accepted(fact.keyed_lines(staging, load)))
+
+
+def write_dimensions(load: Load, staging: Staging) -> None:
+    concurrently(load.spark, [partial(write_dimension, load, staging, d) for d in DIMENSIONS])
+
+
 def write_dimension(load: Load, staging: Staging, dimension: Table) -> None:
     if dimension is DIM_DATE:
         load.replace(DIM_DATE, calendar(load.spark))
@@ -30,10 +65,6 @@ def write_dimension(load: Load, staging: Staging, dimension: Table) -> None:
         load.replace(dimension, with_surrogate_key(members, dimension))
 
 
-def write_dimensions(load: Load, staging: Staging) -> None:
-    concurrently(load.spark, [partial(write_dimension, load, staging, d) for d in DIMENSIONS])
-
-
 def write_dimension_rejects(load: Load, staging: Staging, dimension: Table) -> None:
     """Record what a written dimension left out: rejected rows, and numbers it could not read."""
     staged = staging[dimensions.STAGED_IN[dimension]]
@@ -43,61 +74,25 @@ def write_dimension_rejects(load: Load, staging: Staging, dimension: Table) -> N
     load.replace_all({f"{dimension.name}_{name}": rows for name, rows in findings.items()})
 
 
-def write_fact(load: Load, lines: DataFrame) -> None:
-    """Replace the fact by accepted lines that carry the keys of the load's dimensions."""
+def _write_fact(load: Load, lines: DataFrame) -> None:
     load.replace(FACT_SALES, with_surrogate_key(lines.selectExpr(*fact.LINE_COLUMNS), FACT_SALES))
 
 
-def write_star(load: Load, staging: Staging) -> None:
-    """Write the seven tables of the star, without quarantine tables or checks."""
-    write_dimensions(load, staging)
-    write_fact(load, fact.accepted(fact.keyed_lines(staging, load)))
-
-
-def write_fact_and_rejects(load: Load, staging: Staging) -> None:
+def _write_fact_and_rejects(load: Load, staging: Staging) -> None:
     """Judge each line once, and write it to the fact or to the quarantine."""
-    kept = dict.fromkeys([*fact.LINE_COLUMNS, *STG_ITEMS.columns, "n_rows", "reason"])
-    with cached(fact.with_reason(fact.keyed_lines(staging, load)).selectExpr(*kept)) as judged:
-        rejects = fact.rejected_lines(staging[STG_ITEMS], judged)
-        concurrently(
-            load.spark,
-            [
-                partial(write_fact, load, judged.where("reason IS NULL")),
-                partial(load.replace, fact.FACT_REJECTS, rejects),
-            ],
-        )
 
+    def write_rejects(judged: DataFrame) -> None:
+        load.replace(fact.FACT_REJECTS, fact.rejected_lines(staging[STG_ITEMS], judged))
 
-def reconcile_lines(staged: DataFrame, accepted: DataFrame, rejected: DataFrame) -> None:
-    counts = concurrently(staged.sparkSession, [staged.count, accepted.count, rejected.count])
-    reconcile("order lines accepted or rejected", counts[0], counts[1] + counts[2])
-
-
-def load_fact(load: Load, staging: Staging) -> Census:
-    """With the dimensions in place: write the fact and all quarantines, and check the star."""
-    concurrently(
-        load.spark,
-        [
-            partial(write_fact_and_rejects, load, staging),
-            *[partial(write_dimension_rejects, load, staging, d) for d in dimensions.STAGED_IN],
-        ],
-    )
-    lines = staging[STG_ITEMS], load.read(FACT_SALES), load.read(fact.FACT_REJECTS)
-    census, _ = concurrently(
-        load.spark, [partial(enforce, load.read, STAR), partial(reconcile_lines, *lines)]
-    )
-    return census
+    lines = fact.with_reason(fact.keyed_lines(staging, load))
+    with cached(lines.selectExpr(*fact.LINE_COLUMNS, "n_rows", "reason")) as judged:
+        write_fact = partial(_write_fact, load, judged.where("reason IS NULL"))
+        concurrently(load.spark, [write_fact, partial(write_rejects, judged)])
 
 
-def load_star(load: Load, staging: Staging) -> None:
-    """Rebuild the whole star from raw staging. A failed check raises, so nothing is published."""
-    staging = cleaned(staging)
-    write_dimensions(load, staging)
-    census = load_fact(load, staging)
-    counts = []
-    for table in STAR:
-        keys = census[table, PRIMARY]
-        orphans = sum(census[parent, PRIMARY].n_orphans for parent in table.parents)
-        n_used = keys.n_rows - orphans if table.parents else keys.n_used
-        counts.append((table.name, keys.n_rows, keys.n_keys, n_used))
-    load.replace(STAR_COUNTS, small_frame(load.spark, counts, STAR_COUNTS.schema))
+def _key_counts(census: Census, table: Table) -> tuple[str, int, int, int]:
+    """A table's rows, its keys, and its members in use or, for the fact, rows that find theirs."""
+    keys = census[table, PRIMARY]
+    n_orphans = sum(census[parent, PRIMARY].n_orphans for parent in table.parents)
+    n_used = keys.n_rows - n_orphans if table.parents else keys.n_used
+    return table.name, keys.n_rows, keys.n_keys, n_used

@@ -10,10 +10,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import total
+from starmill.functions.numbers import ratio, total
 from starmill.functions.text import folded, is_blank, is_filled
 from starmill.functions.times import parse_time
-from starmill.schemas import DIM_DATE, STG_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_REVIEWS, TOTAL
+from starmill.operators.joins import lookup
+from starmill.operators.quantiles import at_fraction, order_statistics
+from starmill.operators.windows import max_before, with_running
+from starmill.schemas import (
+    DIM_DATE,
+    GRAIN,
+    STG_ITEMS,
+    STG_ORDERS,
+    STG_PRODUCTS,
+    STG_REVIEWS,
+    TOTAL,
+)
 from starmill.session import stack
 from starmill.sources.staging import Staging
 from starmill.star.calendar import calendar
@@ -77,17 +88,60 @@ def city_spellings(addresses: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(items: DataFrame, factor: int = 20) -> DataFrame:
+    """Raw lines priced at ``factor`` times their product's median price or more.
+
+    A slipped decimal point passes every other check and inflates revenue. The median is exact,
+    the lower one for an even count, and taken over positive prices.
+    """
+    priced = items.where(is_filled("product_id") & (F.col("price") > 0))
+    usual = order_statistics(
+        priced,
+        ["product_id"],
+        "price",
+        bin_by=F.expr("price DIV 1000"),
+        usual_price=at_fraction(1, 2),
+    )
+    return (
+        lookup(priced.select(*GRAIN, "product_id", "seller_id", "price"), usual, "product_id")
+        .where(F.col("price") >= F.col("usual_price") * factor)
+        .withColumn("times_usual", ratio("price", "usual_price"))
+    )
+
+
+def change_log_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The runs of positions that each named change log skips: changes that were never captured."""
+    positions = stack(
+        log.select(F.lit(name).alias("log_name"), "change_id") for name, log in logs.items()
+    )
+    return (
+        with_running(
+            positions.distinct(),
+            ["log_name"],
+            ["change_id"],
+            F.shiftright("change_id", 16),
+            previous=max_before("change_id"),
+        )
+        .selectExpr(
+            "log_name",
+            "previous + 1 AS first_missing",
+            "change_id - 1 AS last_missing",
+            "change_id - previous - 1 AS n_missing",
+        )
+        .where("n_missing > 0")
+    )
+
+
 def payment_mismatches(sales: Sales, payments: DataFrame) -> DataFrame:
-    """Orders whose payments differ from their revenue, found in one shuffle over both."""
-    amounts = stack(
-        [
-            sales.select("order_id", "montant_total"),
-            payments.where(is_filled("order_id")).select("order_id", "payment_value"),
-        ]
+    """Orders whose payments differ from their revenue, even by a cent."""
+    paid = (
+        payments.where(is_filled("order_id"))
+        .groupBy("order_id")
+        .agg(total("payment_value").alias("paid"))
     )
     return (
-        amounts.groupBy("order_id")
-        .agg(total("montant_total").alias("ca"), total("payment_value").alias("paid"))
+        sales.orders("order_id", "ca")
+        .join(paid, "order_id", "full")
         .where("ca IS DISTINCT FROM paid")
         .selectExpr(
             "*",

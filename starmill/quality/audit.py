@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill.functions.text import is_blank, is_filled
 from starmill.functions.times import parse_time
 from starmill.operators.constraints import ConstraintViolation
-from starmill.operators.dedup import one_per_key
+from starmill.operators.dedup import one_per_key, with_fingerprint
 from starmill.operators.joins import lookup
 from starmill.schemas import (
     AMOUNT,
@@ -41,20 +41,21 @@ def audit_staging(store: Store, staging: Staging, strict: bool = False) -> DataF
 def require_passed(audit: DataFrame) -> None:
     """Raise ``ConstraintViolation`` naming every check of the audit that failed."""
     failed = audit.where("NOT passed").collect()
-    if failed:
-        raise ConstraintViolation({f"{c.table_name} {c.check_name}": c.n_violations for c in failed})
+    if broken := {f"{c.table_name} {c.check_name}": c.n_violations for c in failed}:
+        raise ConstraintViolation(broken)
 
 
 def constraint_audit(staging: Staging) -> DataFrame:
+    """One row for each constraint, with the number of staged rows or keys that would break it."""
     candidates = {
         DIM_CUSTOMER: dimensions.customer_candidates(staging),
         DIM_SELLER: dimensions.seller_candidates(staging),
         DIM_PRODUCT: dimensions.product_candidates(staging),
     }
-    ids = {
-        dimension: one_per_key(rows.where(is_filled(*dimension.natural_key)), dimension.natural_key)
-        for dimension, rows in candidates.items()
-    }
+    ids = {}
+    for dimension, rows in candidates.items():
+        key = dimension.natural_key
+        ids[dimension] = one_per_key(with_fingerprint(rows.where(is_filled(*key)), key), key)
     nameless_products = candidates[DIM_PRODUCT].where(is_blank("product_id")).distinct()
     counts = [_count(rows, dimension, unique="int(conflicting)") for dimension, rows in ids.items()]
     counts.append(_count(nameless_products, DIM_PRODUCT, not_null="1"))

@@ -1,4 +1,7 @@
-"""Quality jobs. Each takes a folder of staged Parquet tables and leaves it unchanged."""
+"""Quality jobs. Each takes a folder of staged Parquet tables and leaves it unchanged.
+
+Tables are published in the store at ``output``, by default a new one in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +16,10 @@ from starmill.star.dimensions import MEMBERS
 from starmill.star.sales import StagedSales
 
 
-def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the thirteen pre-load checks as one table."""
     checks = profile.staging_profile(Staging.from_parquet(spark, data_dir))
-    return Store.scratch(spark).save("staging_profile", checks)
+    return Store(spark, output).save("staging_profile", checks)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +83,10 @@ def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.heavy_keys(items, ["seller_id", "product_id"])
 
 
-def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row for each raw row and business rule that it breaks."""
     violations = anomalies.rule_violations(Staging.from_parquet(spark, data_dir))
-    return Store.scratch(spark).save("rule_violations", violations)
+    return Store(spark, output).save("rule_violations", violations)
 
 
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +107,29 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.calendar_coverage(Staging.from_parquet(spark, data_dir)[schemas.STG_ORDERS])
 
 
-def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store which constraints of the star a load without rejects would break."""
-    return audit.audit_staging(Store.scratch(spark), Staging.from_parquet(spark, data_dir))
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find order lines that cost many times their product's usual price."""
+    return anomalies.price_outliers(Staging.from_parquet(spark, data_dir)[schemas.STG_ITEMS])
+
+
+def change_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the positions that the two change logs skip, so that they can be asked for again."""
+    staging = Staging.from_parquet(spark, data_dir)
+    logs = (schemas.CDC_ORDERS, schemas.CDC_CUSTOMERS)
+    return anomalies.change_log_gaps({log.name: staging[log] for log in logs})
+
+
+def constraint_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store which constraints a load without rejects would break; if ``strict``, fail on any."""
+    return audit.audit_staging(Store(spark, output), Staging.from_parquet(spark, data_dir), strict)
 
 
-def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store cleaned customers, sellers and products; return each value before and after."""
     staging = Staging.from_parquet(spark, data_dir)
-    with Store.scratch(spark).load() as load:
+    with Store(spark, output).load() as load:
         cleaning.write_cleaned(load, staging)
     return cleaning.cleaning_log(staging)
 

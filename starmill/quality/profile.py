@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import blank_to_null, is_blank, is_filled
+from starmill.operators.dedup import FINGERPRINT, with_fingerprint
 from starmill.schemas import (
     DATASETS,
     STG_CUSTOMERS,
@@ -74,14 +75,16 @@ def orphans(staging: Staging, relation: str) -> DataFrame:
 
 
 def tally(findings: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per name with its number of rows ``n``; a row with ``n_rows`` stands for that many."""
-    spark = next(iter(findings.values())).sparkSession
-    zeros = small_frame(spark, [(name, 0) for name in findings], f"{label} string, n bigint")
-    found = [
-        rows.selectExpr(f"'{name}' AS {label}", f"{'n_rows' if 'n_rows' in rows.columns else '1L'} AS n")
-        for name, rows in findings.items()
-    ]
-    return stack([zeros, *found]).groupBy(label).agg(F.sum("n").alias("n"))
+    """Each name with its number of rows ``n``; a row with ``n_rows`` stands for that many."""
+
+    def labelled(name: str, rows: DataFrame) -> DataFrame:
+        weight = "n_rows" if "n_rows" in rows.columns else "1L"
+        return rows.selectExpr(f"'{name}' AS {label}", f"{weight} AS n")
+
+    found = stack(labelled(name, rows) for name, rows in findings.items())
+    zeros = [(name, 0) for name in findings]
+    nothing = small_frame(found.sparkSession, zeros, f"{label} string, n bigint")
+    return found.unionByName(nothing).groupBy(label).agg(F.sum("n").alias("n"))
 
 
 def staging_profile(staging: Staging) -> DataFrame:
@@ -100,17 +103,13 @@ def duplicate_keys(staging: Staging) -> DataFrame:
 
     def versions(table: Table) -> DataFrame:
         key_id, key_no = (*table.natural_key, "int(NULL)")[:2]
-        return (
-            staging[table]
-            .groupBy(*table.columns)
-            .count()
-            .selectExpr(f"'{table.name}' AS table_name", f"{key_id} AS key_id", f"{key_no} AS key_no", "count")
-        )
+        key = f"'{table.name}' AS table_name", f"{key_id} AS key_id", f"{key_no} AS key_no"
+        return with_fingerprint(staging[table], table.natural_key).selectExpr(*key, FINGERPRINT)
 
     return (
         stack(versions(table) for table in DATASETS.values() if table.natural_key)
         .groupBy("table_name", "key_id", "key_no")
-        .agg(F.sum("count").alias("n"), F.count("*").alias("n_versions"))
+        .agg(F.count("*").alias("n"), F.count_distinct(FINGERPRINT).alias("n_versions"))
         .where("n > 1")
     )
 
@@ -132,13 +131,15 @@ def column_profile(staging: Staging) -> DataFrame:
 
     def cells(table: Table) -> DataFrame:
         pairs = ", ".join(f"{columns.index((table, c))}, string({c})" for c in table.columns)
-        return staging[table].selectExpr(f"stack({len(table.columns)}, {pairs}) AS (column_no, value)")
+        stacked = f"stack({len(table.columns)}, {pairs}) AS (column_no, value)"
+        return staging[table].selectExpr(stacked)
 
+    shape = F.length("value").alias("length"), (~is_filled("value")).alias("blank")
     by_length = (
         stack(map(cells, DATASETS.values()))
         .groupBy("column_no", "value")
         .count()
-        .groupBy("column_no", F.length("value").alias("length"), (~is_filled("value")).alias("blank"))
+        .groupBy("column_no", *shape)
         .agg(F.sum("count").alias("n"), F.count("value").alias("n_values"))
     )
 

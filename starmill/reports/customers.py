@@ -10,7 +10,7 @@ from starmill.functions.text import blank_to_null, is_filled
 from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import at_fraction, order_statistics
-from starmill.reports.measures import line_count, order_count, revenue
+from starmill.reports.measures import orders_and_revenue
 from starmill.sources.scratch import materialize
 from starmill.star.sales import Sales
 
@@ -24,10 +24,10 @@ def cohorts(sales: Sales) -> DataFrame:
     """How many people of each first-purchase month buy again in each later month."""
     by_cohort = Window.partitionBy("cohorte").orderBy("mois_ecoules")
     return (
-        sales.select(PERSON, "full_date", "montant_total")
+        sales.orders(PERSON, "full_date", "ca")
         .where(F.isnotnull(PERSON))
         .groupBy(PERSON, F.trunc("full_date", "month").alias("month"))
-        .agg(revenue())
+        .agg(total("ca").alias("ca"))
         .withColumn("cohorte", F.min("month").over(Window.partitionBy(PERSON)))
         .groupBy("cohorte", F.months_between("month", "cohorte").cast("int").alias("mois_ecoules"))
         .agg(F.count("*").alias("nb_personnes"), total("ca").alias("ca"))
@@ -40,9 +40,9 @@ def cohorts(sales: Sales) -> DataFrame:
 def buying_habits(sales: Sales) -> DataFrame:
     """Each person's days since their last purchase, number of orders and spending."""
     people = materialize(
-        sales.select(PERSON, "full_date", "order_id", "montant_total")
+        sales.orders(PERSON, "full_date", "ca")
         .groupBy(PERSON)
-        .agg(F.max("full_date").alias("last_day"), order_count(), revenue())
+        .agg(F.max("full_date").alias("last_day"), *orders_and_revenue())
     )
     today = F.lit(people.agg(F.max("last_day")).first()[0]).cast("date")
     recency = F.datediff(today, "last_day").alias("recence_jours")
@@ -75,11 +75,12 @@ def rfm_scores(habits: DataFrame) -> DataFrame:
 
 def buyer_sketches(sales: Sales) -> DataFrame:
     """Fixed-size, mergeable sketches of the orders and people of each month and state."""
+    month = F.trunc("full_date", "month").alias("mois_achat")
     return (
-        sales.select("full_date", "etat_client", "order_id", PERSON)
-        .groupBy(F.trunc("full_date", "month").alias("mois_achat"), F.col("etat_client").alias("etat"))
+        sales.orders("full_date", "etat_client", "order_id", PERSON, "nb_lignes")
+        .groupBy(month, F.col("etat_client").alias("etat"))
         .agg(
-            line_count(),
+            F.sum("nb_lignes").alias("nb_lignes"),
             F.hll_sketch_agg("order_id", _SKETCH_BITS).alias("commandes"),
             F.hll_sketch_agg(PERSON, _SKETCH_BITS).alias("personnes"),
         )
@@ -124,4 +125,5 @@ def identity_groups(account_rows: DataFrame) -> DataFrame:
     groups = accounts.groupBy("buyer").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("n_accounts")
     )
-    return lookup(accounts, groups, "buyer").select("customer_id", "group_id", "n_accounts", "n_person_ids")
+    grouped = lookup(accounts, groups, "buyer")
+    return grouped.select("customer_id", "group_id", "n_accounts", "n_person_ids")

@@ -9,10 +9,10 @@ from starmill.functions.numbers import mean
 from starmill.functions.times import seconds_between
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import at_fraction, order_statistics
-from starmill.reports.measures import late_rate, line_count, mean_delivery_days, revenue
+from starmill.reports.measures import late_rate, line_count, mean_delivery_days
 from starmill.schemas import TOTAL
 from starmill.star.calendar import IN_CALENDAR, LAST_DAY, calendar
-from starmill.star.orders import CLOSED_STATUSES, order_headers
+from starmill.star.orders import CLOSED_STATUSES, order_headers, typed_orders
 from starmill.star.sales import Sales
 
 EARTH_RADIUS_KM = 6371
@@ -28,7 +28,7 @@ def stage_times(orders: DataFrame) -> DataFrame:
     """Exact median and 90th percentile, in seconds, of each stage in each purchase month."""
     group = ["annee", "mois", "stage"]
     durations = (
-        order_headers(orders)
+        order_headers(typed_orders(orders))
         .where(f"NOT order_conflicting AND full_date {IN_CALENDAR}")
         .unpivot(
             ["annee", "mois"],
@@ -66,20 +66,21 @@ def route_quantiles(sales: Sales) -> DataFrame:
         for p in (50, 90, 99)
     ]
     return (
-        sales.select(*route, "delai_livraison")
+        sales.lines(*route, "delai_livraison")
         .where("delai_livraison IS NOT NULL")
         .groupBy(*route, "delai_livraison")
         .count()
-        .withColumns({"reached": F.sum("count").over(by_days), "n": F.sum("count").over(whole_route)})
+        .withColumn("reached", F.sum("count").over(by_days))
+        .withColumn("n", F.sum("count").over(whole_route))
         .groupBy(*route, "n")
         .agg(*quantiles)
     )
 
 
 def by_distance(sales: Sales, centres: DataFrame, band_km: int = 250) -> DataFrame:
-    """Freight, speed and lateness by distance band; lines that cannot be located form a null band."""
+    """Freight, speed and lateness by distance band; unlocated lines form a null band."""
     measures = ("frais_port", "delai_livraison", "retard_livraison")
-    lines = sales.select("code_postal_vendeur", "code_postal_client", *measures)
+    lines = sales.lines("code_postal_vendeur", "code_postal_client", *measures)
     for end in ("vendeur", "client"):
         located = centres.selectExpr(
             f"code_postal AS code_postal_{end}",
@@ -110,12 +111,9 @@ def open_orders_by_day(sales: Sales) -> DataFrame:
     An order is not expanded to all its days. It gives three events (opened, overdue, closed),
     and a running sum of the events over the calendar gives each day's stock.
     """
-    times = ("full_date", "delivered_at", "estimated_at")
     orders = (
-        sales.select("order_id", "statut", *times, "montant_total")
+        sales.orders("statut", "full_date", "delivered_at", "estimated_at", "ca")
         .where(F.isnotnull("delivered_at") | ~F.col("statut").isin(*CLOSED_STATUSES))
-        .groupBy("order_id", *times)
-        .agg(revenue())
         .selectExpr(
             "ca",
             "full_date AS opened",

@@ -86,6 +86,11 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.payment_allocation(StagedSales(staging), staging[schemas.STG_PAYMENTS])
 
 
+def instalment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the value of each payment type divides by number of instalments."""
+    return orders.instalment_mix(Staging.from_parquet(spark, data_dir)[schemas.STG_PAYMENTS])
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat purchasing by month of first purchase."""
     return customers.cohorts(StagedSales.from_parquet(spark, data_dir))
@@ -99,7 +104,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders and buyers by month and state, estimated from stored sketches."""
     sketches = customers.buyer_sketches(StagedSales.from_parquet(spark, data_dir))
-    return customers.distinct_buyers(Store.scratch(spark).save("buyer_sketches", sketches))
+    return customers.distinct_buyers(Store(spark).save("buyer_sketches", sketches))
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

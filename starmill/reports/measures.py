@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import mean, percent, total
@@ -16,8 +16,14 @@ def line_count(name: str = "nb_lignes") -> Column:
     return F.count("*").alias(name)
 
 
-def order_count() -> Column:
-    return F.count_distinct("order_id").alias("nb_commandes")
+def control_totals(lines: DataFrame) -> DataFrame:
+    """The number of lines and their revenue, in one row."""
+    return lines.agg(line_count("lignes_fait"), revenue("ca_total"))
+
+
+def orders_and_revenue() -> list[Column]:
+    """For rows that are one order each: how many they are, and the sum of their ``ca``."""
+    return [F.count("*").alias("nb_commandes"), total("ca").alias("ca")]
 
 
 def mean_delivery_days() -> Column:

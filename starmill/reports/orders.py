@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import quotient, total
+from starmill.functions.numbers import percent, quotient, ratio, total
+from starmill.functions.text import folded
 from starmill.operators.joins import lookup
 from starmill.operators.windows import slices_if_hot, sum_before, with_running
-from starmill.reports.measures import line_count, revenue
+from starmill.reports.measures import line_count
 from starmill.schemas import GRAIN, TOTAL
 from starmill.sources.scratch import materialize
 from starmill.star.orders import payments_by_type
-from starmill.star.sales import Sales
+from starmill.star.sales import Sales, payment_mode
 
 _SHARED_BY_LINES = (
     "order_id",
@@ -28,18 +29,24 @@ _SHARED_BY_LINES = (
 
 def order_summary(sales: Sales) -> DataFrame:
     """One row per order: what its lines share, and what they add up to."""
-    amounts = ("prix_unitaire", "frais_port", "montant_total")
+    totals = ("nb_lignes", "nb_produits", "nb_vendeurs", "total_prix", "total_port", "ca")
+    return sales.orders(*_SHARED_BY_LINES, *totals).withColumnRenamed("nb_lignes", "nb_articles")
+
+
+def instalment_mix(payments: DataFrame) -> DataFrame:
+    """How each payment type's value divides by number of instalments, which delay the cash.
+
+    Every payment with a value counts. A missing or impossible number of instalments is null.
+    """
+    instalments = F.expr("IF(payment_installments > 0, payment_installments, NULL) AS nb_echeances")
+    of_the_type = F.sum("montant").over(Window.partitionBy("mode_paiement"))
     return (
-        sales.select(*_SHARED_BY_LINES, "product_id", "seller_id", *amounts)
-        .groupBy(*_SHARED_BY_LINES)
-        .agg(
-            line_count("nb_articles"),
-            F.count_distinct("product_id").alias("nb_produits"),
-            F.count_distinct("seller_id").alias("nb_vendeurs"),
-            total("prix_unitaire").alias("total_prix"),
-            total("frais_port").alias("total_port"),
-            revenue(),
-        )
+        payments.where("payment_value IS NOT NULL")
+        .withColumn("type_paiement", folded("payment_type"))
+        .groupBy(payment_mode(), instalments)
+        .agg(F.count("*").alias("nb_paiements"), total("payment_value").alias("montant"))
+        .withColumn("montant_moyen", ratio("montant", "nb_paiements"))
+        .withColumn("part_pct", percent("montant", of_the_type))
     )
 
 
@@ -51,7 +58,7 @@ def payment_allocation(sales: Sales, payments: DataFrame) -> DataFrame:
     Negative lines weigh nothing; if no line weighs anything, all weigh the same.
     """
     lines = materialize(
-        sales.select(*GRAIN, "montant_total").selectExpr(
+        sales.lines(*GRAIN, "montant_total").selectExpr(
             *GRAIN, "bigint(greatest(montant_total, 0) * 100) AS weight"
         )
     )

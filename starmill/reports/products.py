@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import percent
 from starmill.operators.pairs import recurring_pairs
-from starmill.reports.measures import line_count, revenue
 from starmill.sources.scratch import materialize
 from starmill.star.sales import Sales
 
@@ -19,15 +18,13 @@ def top_products(sales: Sales, limit: int = 10) -> DataFrame:
     sends on only a few rows per task.
     """
     shelf = ["annee", "categorie_en"]
-    products = materialize(
-        sales.select(*shelf, "product_id", "montant_total")
-        .groupBy(*shelf, "product_id")
-        .agg(line_count("articles_vendus"), revenue())
-    )
+    sold = sales.totals(*shelf, "product_id").withColumnRenamed("nb_lignes", "articles_vendus")
+    products = materialize(sold.select(*shelf, "product_id", "articles_vendus", "ca"))
     shelves = products.groupBy(*shelf).agg(F.sum("ca").alias("whole"))
     by_shelf = Window.partitionBy(*shelf)
+    place = F.row_number().over(by_shelf.orderBy(F.desc("ca"), "product_id"))
     return (
-        products.withColumn("place", F.row_number().over(by_shelf.orderBy(F.desc("ca"), "product_id")))
+        products.withColumn("place", place)
         .where(f"place <= {limit}")
         .withColumn("rang", F.rank().over(by_shelf.orderBy(F.desc("ca"))).cast("bigint"))
         .join(shelves, shelf)
@@ -37,7 +34,7 @@ def top_products(sales: Sales, limit: int = 10) -> DataFrame:
 
 def bought_together(sales: Sales, min_orders: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with their lift."""
-    baskets = materialize(sales.select("order_id", "product_id").toDF("basket", "item").distinct())
+    baskets = materialize(sales.lines("order_id", "product_id").toDF("basket", "item").distinct())
     n_baskets = baskets.agg(F.count_distinct("basket").cast("double")).scalar()
     return (
         recurring_pairs(baskets, min_orders)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import growth, ratio, total
-from starmill.reports.measures import line_count, order_count, revenue
+from starmill.reports.measures import line_count, orders_and_revenue, revenue
 from starmill.reports.standard import revenue_by_month
 from starmill.schemas import TOTAL
 from starmill.star.calendar import calendar
@@ -21,6 +21,7 @@ def trend_without_test_months(sales: Sales, min_share: float = 0.01) -> DataFram
     floor = F.max("nb_commandes").over(Window.partitionBy()) * Decimal(str(min_share))
     timeline = Window.orderBy(F.col("annee") * 12 + F.col("mois"))
     year_before = F.max("ca").over(timeline.rangeBetween(-12, -12))
+    orders_before = F.lag("nb_commandes").over(timeline)
     return (
         revenue_by_month(sales)
         .withColumn("floor", floor)
@@ -29,20 +30,30 @@ def trend_without_test_months(sales: Sales, min_share: float = 0.01) -> DataFram
         .withColumns(
             {
                 "croissance_pct": growth("ca", F.lag("ca").over(timeline)),
-                "croissance_commandes_pct": growth("nb_commandes", F.lag("nb_commandes").over(timeline)),
+                "croissance_commandes_pct": growth("nb_commandes", orders_before),
                 "croissance_annuelle_pct": growth("ca", year_before),
             }
         )
     )
 
 
-def daily_revenue(sales: Sales) -> DataFrame:
-    """Every calendar day, with a moving week of revenue and its orders against the prior 28 days."""
-    sold = (
-        sales.select("full_date", "order_id", "montant_total")
-        .groupBy("full_date")
-        .agg(order_count(), revenue())
+def sales_by_day(sales: Sales) -> DataFrame:
+    """Lines, orders, buying accounts and revenue of each day with sales."""
+    return (
+        sales.orders("date_key", "customer_id", "nb_lignes", "ca")
+        .groupBy("date_key")
+        .agg(
+            F.sum("nb_lignes").alias("nb_lignes"),
+            F.count("*").alias("nb_commandes"),
+            F.count_distinct("customer_id").alias("nb_clients"),
+            total("ca").alias("ca"),
+        )
     )
+
+
+def daily_revenue(sales: Sales) -> DataFrame:
+    """Every calendar day, with a moving week of revenue, and orders against the prior 28 days."""
+    sold = sales.orders("full_date", "ca").groupBy("full_date").agg(*orders_and_revenue())
     days = calendar(sold.sparkSession).select("full_date", "est_weekend")
     timeline = Window.orderBy("full_date")
     prior = timeline.rowsBetween(-28, -1)
@@ -68,13 +79,14 @@ def revenue_cube(sales: Sales) -> DataFrame:
     """
     additive = ("annee", "etat", "mode_paiement")
     attributes = ("annee", "etat", "categorie_en", "mode_paiement")
+    of_the_order = ("order_id", "annee", "etat_client", "type_paiement")
     cells = (
-        sales.select("order_id", "annee", "etat_client", "categorie_en", "type_paiement", "montant_total")
+        sales.lines(*of_the_order, "categorie_en", "montant_total")
         .withColumn("categorie_en", F.explode(F.array("categorie_en", F.lit(None))))
         .groupBy("annee", F.col("etat_client").alias("etat"), "categorie_en", payment_mode())
-        .agg(line_count(), order_count(), revenue())
+        .agg(line_count(), F.count_distinct("order_id").alias("nb_commandes"), revenue())
     )
-    subsets = [[*kept, "categorie_en"] for size in range(4) for kept in combinations(additive, size)]
+    subsets = [[*kept, "categorie_en"] for n in range(4) for kept in combinations(additive, n)]
     in_subset = [
         1 - F.grouping(name) if name in additive else F.isnotnull(name).cast("int")
         for name in attributes

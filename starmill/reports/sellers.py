@@ -19,7 +19,7 @@ def cumulative_share(sales: Sales) -> DataFrame:
     The ranking is cut into even ranges, which also splits a large group of tied sellers. Running
     totals go over the distinct revenues; a seller adds only its place among its equals.
     """
-    sellers = sales.select("seller_id", "montant_total").groupBy("seller_id").agg(revenue())
+    sellers = sales.totals("seller_id").select("seller_id", "ca")
     sellers = range_slices(sellers.selectExpr("*", "-ca AS standing"), ["standing", "seller_id"])
     tie = [SLICE, "standing"]
     levels = with_running(
@@ -36,7 +36,8 @@ def cumulative_share(sales: Sales) -> DataFrame:
         sellers.join(levels, tie)
         .withColumn("ca_cumule", (F.col("ca_ahead") + F.col("ca") * place).cast(TOTAL))
         .select("seller_id", "ca", "rang", "ca_cumule")
-        .withColumns({"part_pct": percent("ca", whole), "part_cumulee_pct": percent("ca_cumule", whole)})
+        .withColumn("part_pct", percent("ca", whole))
+        .withColumn("part_cumulee_pct", percent("ca_cumule", whole))
     )
 
 
@@ -48,7 +49,7 @@ def scorecard(sales: Sales, sellers: DataFrame) -> DataFrame:
     per_order = ("seller_id", "order_id", "retard_livraison", "note_avis")
     missed_deadline = F.col("shipped_at") > parse_time("shipping_limit_date")
     rated = (
-        sales.select(*per_order, "montant_total", "shipped_at", "shipping_limit_date")
+        sales.lines(*per_order, "montant_total", "shipped_at", "shipping_limit_date")
         .groupBy(*per_order)
         .agg(line_count(), revenue(), F.count_if(missed_deadline).alias("n_missed"))
         .groupBy("seller_id")

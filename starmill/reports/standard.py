@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import growth, mean, percent
-from starmill.reports.measures import late_rate, line_count, mean_delivery_days, order_count, revenue
+from starmill.functions.numbers import growth, mean, percent, ratio, total
+from starmill.reports.measures import (
+    control_totals,
+    late_rate,
+    line_count,
+    mean_delivery_days,
+    orders_and_revenue,
+    revenue,
+)
 from starmill.schemas import TOTAL
 from starmill.star.sales import Sales, payment_mode
 
@@ -16,25 +23,26 @@ ON_TIME, LATE, VERY_LATE = "A l heure", "Retard 1-7j", "Retard > 7j"
 
 def reconciliation(sales: Sales) -> DataFrame:
     """The control totals of a load: its rows and its revenue."""
-    return sales.select("montant_total").agg(line_count("lignes_fait"), revenue("ca_total"))
+    return control_totals(sales.lines("montant_total"))
 
 
 def revenue_by_month(sales: Sales) -> DataFrame:
+    """Orders and revenue of each purchase month that has any."""
     month_name = F.date_format(F.make_date("annee", "mois", F.lit(1)), "MMMM")
     return (
-        sales.select("annee", "mois", "order_id", "montant_total")
+        sales.orders("annee", "mois", "ca")
         .groupBy("annee", "mois")
-        .agg(month_name.alias("nom_mois"), order_count(), revenue())
+        .agg(month_name.alias("nom_mois"), *orders_and_revenue())
         .orderBy("annee", "mois")
     )
 
 
 def top_categories(sales: Sales, limit: int = 10) -> DataFrame:
-    mean_price = mean("prix_unitaire").alias("panier_moyen_article")
+    """The categories with the highest revenue; the mean price leaves out freight."""
+    mean_price = ratio("total_prix", "nb_lignes").alias("panier_moyen_article")
     return (
-        sales.select("categorie_en", "prix_unitaire", "montant_total")
-        .groupBy("categorie_en")
-        .agg(line_count("articles_vendus"), revenue(), mean_price)
+        sales.totals("categorie_en")
+        .select("categorie_en", F.col("nb_lignes").alias("articles_vendus"), "ca", mean_price)
         .orderBy(F.desc("ca"), "categorie_en")
         .limit(limit)
     )
@@ -43,9 +51,9 @@ def top_categories(sales: Sales, limit: int = 10) -> DataFrame:
 def revenue_by_state(sales: Sales) -> DataFrame:
     """Revenue by the customer's state; ``nb_clients`` counts accounts, not people."""
     return (
-        sales.select("etat_client", "customer_id", "montant_total")
+        sales.totals("customer_id", "etat_client")
         .groupBy(F.col("etat_client").alias("etat"))
-        .agg(F.count_distinct("customer_id").alias("nb_clients"), revenue())
+        .agg(F.count("*").alias("nb_clients"), total("ca").alias("ca"))
         .orderBy(F.desc("ca"), "etat")
     )
 
@@ -53,7 +61,7 @@ def revenue_by_state(sales: Sales) -> DataFrame:
 def delivery_by_state(sales: Sales) -> DataFrame:
     """Speed and lateness of delivered lines. One without a promised day counts as on time."""
     return (
-        sales.select("etat_client", "delai_livraison", "retard_livraison")
+        sales.lines("etat_client", "delai_livraison", "retard_livraison")
         .where(F.isnotnull("delai_livraison"))
         .groupBy(F.col("etat_client").alias("etat"))
         .agg(mean_delivery_days(), late_rate(among="delai_livraison"))
@@ -66,7 +74,7 @@ def score_by_lateness(sales: Sales) -> DataFrame:
     days_late = F.col("retard_livraison")
     segment = F.when(days_late > 7, VERY_LATE).when(days_late > 0, LATE).otherwise(ON_TIME)
     return (
-        sales.select("retard_livraison", "note_avis")
+        sales.lines("retard_livraison", "note_avis")
         .where(days_late.isNotNull() & F.isnotnull("note_avis"))
         .groupBy(segment.alias("segment_livraison"))
         .agg(line_count("nb"), mean("note_avis").alias("note_moyenne"))
@@ -76,7 +84,7 @@ def score_by_lateness(sales: Sales) -> DataFrame:
 def revenue_by_payment(sales: Sales) -> DataFrame:
     """Revenue by main payment type. The total comes from the groups, not from a second scan."""
     return (
-        sales.select("type_paiement", "montant_total")
+        sales.lines("type_paiement", "montant_total")
         .groupBy(payment_mode())
         .agg(line_count(), revenue())
         .withColumn("part_pct", percent("ca", F.sum("ca").over(Window.partitionBy())))
@@ -87,9 +95,8 @@ def revenue_by_payment(sales: Sales) -> DataFrame:
 def top_sellers(sales: Sales, limit: int = 10) -> DataFrame:
     """The best sellers. Whoever outranks one of them is among them, so only they are ranked."""
     return (
-        sales.select("seller_id", "etat_vendeur", "montant_total")
-        .groupBy("seller_id", F.col("etat_vendeur").alias("etat"))
-        .agg(revenue())
+        sales.totals("seller_id", "etat_vendeur")
+        .selectExpr("seller_id", "etat_vendeur AS etat", "ca")
         .orderBy(F.desc("ca"), "seller_id")
         .limit(limit)
         .withColumn("rang", F.rank().over(Window.orderBy(F.desc("ca"))).cast("bigint"))
@@ -98,14 +105,18 @@ def top_sellers(sales: Sales, limit: int = 10) -> DataFrame:
 
 
 def monthly_trend(sales: Sales) -> DataFrame:
-    """Revenue by month, its running total in the year, and its growth on the last month with sales."""
-    months = sales.select("annee", "mois", "montant_total").groupBy("annee", "mois").agg(revenue())
-    return months.withColumns(
-        {
-            "ca_cumule": F.sum("ca").over(Window.partitionBy("annee").orderBy("mois")).cast(TOTAL),
-            "croissance_pct": growth("ca", F.lag("ca").over(Window.orderBy("annee", "mois"))),
-        }
-    ).orderBy("annee", "mois")
+    """Revenue by month, its running total in the year, and growth on the last month with sales."""
+    previous = F.lag("ca").over(Window.orderBy("annee", "mois"))
+    year_to_date = F.sum("ca").over(Window.partitionBy("annee").orderBy("mois"))
+    return (
+        sales.lines("annee", "mois", "montant_total")
+        .groupBy("annee", "mois")
+        .agg(revenue())
+        .withColumn("croissance_pct", growth("ca", previous))
+        .withColumn("ca_cumule", year_to_date.cast(TOTAL))
+        .select("annee", "mois", "ca", "ca_cumule", "croissance_pct")
+        .orderBy("annee", "mois")
+    )
 
 
 # The published tables, under the names that the dashboards read.

@@ -27,7 +27,10 @@ def build_session(app_name: str = "starmill", settings: dict | None = None) -> S
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # A load runs hundreds of similar stages: compile each once, and share the code with streams.
+        # Hash instead of sort wherever a join's smaller side is measured to fit in memory.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # A load runs hundreds of similar stages: compile each once, also for streams.
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -34,6 +34,7 @@ _DIALECT = dict(
     columnNameOfCorruptRecord="_misfit",
     recursiveFileLookup=True,
 )
+_AS_WRITTEN = dict(escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 def csv_reader(reader: DataFrameReader | DataStreamReader, dataset: str):
@@ -43,7 +44,9 @@ def csv_reader(reader: DataFrameReader | DataStreamReader, dataset: str):
 
 
 def read_records(landing: Landing, dataset: str) -> DataFrame:
-    return judge_records(landing.scan(dataset, csv_reader(landing.spark.read, dataset).csv), dataset)
+    """The records of a dataset's files, as ``judge_records`` gives them."""
+    reader = csv_reader(landing.spark.read, dataset)
+    return judge_records(landing.scan(dataset, reader.csv), dataset)
 
 
 def judge_records(fields: DataFrame, dataset: str) -> DataFrame:
@@ -70,14 +73,12 @@ def judge_records(fields: DataFrame, dataset: str) -> DataFrame:
         reduce(or_, unreadable, F.lit(False)), BAD_NUMBER
     )
     every_field = ", ".join(table.columns)
-    as_csv = """map('escape', '"', 'ignoreLeadingWhiteSpace', 'false',
-                    'ignoreTrailingWhiteSpace', 'false')"""
+    as_text = F.to_csv(F.expr(f"struct({every_field})"), _AS_WRITTEN)
     return text.withColumn("reason", reason).select(
-        delivered_name(dataset).alias("file_name"),
-        *[numbers[column].alias(column) if column in numbers else column for column in table.columns],
+        "file_path",
+        delivered_name(F.lit(dataset)).alias("file_name"),
+        *[numbers[name].alias(name) if name in numbers else name for name in table.columns],
         F.expr(rf"contains(coalesce(_misfit, concat_ws('', {every_field})), '\n') AS multiline"),
         "reason",
-        F.expr(
-            f"IF(reason = '{BAD_NUMBER}', to_csv(struct({every_field}), {as_csv}), _misfit) AS record"
-        ),
+        F.when(F.col("reason") == BAD_NUMBER, as_text).otherwise(F.col("_misfit")).alias("record"),
     )

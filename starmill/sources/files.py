@@ -15,6 +15,10 @@ class Files:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 

@@ -4,88 +4,123 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmill.operators.reconcile import reconcile
+from starmill.operators.joins import lookup
+from starmill.operators.reconcile import reconcile, row_counts
 from starmill.schemas import DATASETS, Table
 from starmill.session import concurrently, small_frame, stack
 from starmill.sources.delimited import BAD_NUMBER, BAD_WIDTH, read_records
 from starmill.sources.landing import Landing, delivered_name, is_continuation
+from starmill.sources.scratch import materialize
 from starmill.sources.store import Load
 
 LOAD_COUNTS = Table(
     "staging_load_counts",
-    dict(dataset="string", n_files="bigint", n_records="bigint", n_loaded="bigint", n_rejected="bigint"),
+    dict(
+        dataset="string",
+        n_files="bigint",
+        n_records="bigint",
+        n_loaded="bigint",
+        n_rejected="bigint",
+    ),
 )
+_REJECTED_RECORD = dict(file_name="string", reason="string", record="string")
 QUARANTINE = {
-    dataset: Table(f"{table.name}_rejects", dict(file_name="string", reason="string", record="string"))
-    for dataset, table in DATASETS.items()
+    dataset: Table(f"{table.name}_rejects", _REJECTED_RECORD) for dataset, table in DATASETS.items()
 }
 
 
-def land_records(load: Load, records: DataFrame, dataset: str) -> None:
-    """Replace a dataset's staging table and its quarantine, in one pass over the records."""
-    table = DATASETS[dataset]
+def land_dataset(load: Load, landing: Landing, dataset: str) -> int:
+    """Replace a staging table and its quarantine in one pass; return how many records were read."""
+    table, parsed = DATASETS[dataset], Observation()
+    records = read_records(landing, dataset).selectExpr(
+        *table.columns, "IF(reason IS NULL, NULL, file_name) AS file_name", "reason", "record"
+    )
     load.route(
-        records.selectExpr(
-            *table.columns, "IF(reason IS NULL, NULL, file_name) AS file_name", "reason", "record"
-        ),
+        records.observe(parsed, F.count("*").alias("n_records")),
         {table: F.isnull("reason"), QUARANTINE[dataset]: F.isnotnull("reason")},
     )
+    return parsed.get["n_records"]
 
 
 def land_all(load: Load, landing: Landing) -> None:
     """Replace all eight staging tables, and fail unless they account for every record."""
 
-    def land(dataset: str) -> tuple:
-        records = read_records(landing, dataset)
-        land_records(load, records, dataset)
-        counted = {
-            "n_files": landing.files(dataset).select(delivered_name(dataset)).distinct(),
-            "n_records": records,
-            "n_loaded": load.read(DATASETS[dataset]),
-            "n_rejected": load.read(QUARANTINE[dataset]),
-        }
-        counts = (
-            stack(rows.selectExpr(f"'{name}' AS counted") for name, rows in counted.items())
-            .selectExpr(*[f"count_if(counted = '{name}') AS {name}" for name in counted])
-            .first()
-        )
-        reconcile(f"{dataset} records", counts.n_records, counts.n_loaded + counts.n_rejected)
-        return dataset, *counts
+    def count_files() -> dict[str, int]:
+        names = F.count_distinct("file_name")
+        return dict(landing.files().groupBy("dataset").agg(names).collect())
 
-    counts = concurrently(load.spark, [partial(land, dataset) for dataset in DATASETS])
+    n_files, *n_records = concurrently(
+        load.spark, [count_files, *[partial(land_dataset, load, landing, d) for d in DATASETS]]
+    )
+    n_loaded, n_rejected = concurrently(
+        load.spark,
+        [partial(row_counts, *map(load.read, layer.values())) for layer in (DATASETS, QUARANTINE)],
+    )
+    counts = []
+    for dataset, read, loaded, rejected in zip(DATASETS, n_records, n_loaded, n_rejected):
+        reconcile(f"{dataset} records", read, loaded + rejected)
+        counts.append((dataset, n_files.get(dataset, 0), read, loaded, rejected))
     load.replace(LOAD_COUNTS, small_frame(load.spark, counts, LOAD_COUNTS.schema))
 
 
 def audit_files(landing: Landing) -> DataFrame:
     """For each delivered file: its lines, its records, and what became of them."""
 
-    def per_stored_file(dataset: str) -> DataFrame:
-        lines = (
-            landing.lines(dataset)
-            .groupBy("file_path")
-            .count()
-            .select(
-                delivered_name(dataset).alias("file_name"),
-                (F.col("count") - is_continuation().cast("int")).alias("n_lines"),
-            )
-        )
-        records = read_records(landing, dataset).selectExpr(
-            "file_name", "multiline", "coalesce(reason, 'loaded') AS outcome"
-        )
-        return stack([lines, records]).withColumn("dataset", F.lit(dataset))
+    def lines(dataset: str) -> DataFrame:
+        return landing.lines(dataset).selectExpr(f"'{dataset}' AS dataset", "file_path")
+
+    def records(dataset: str) -> DataFrame:
+        outcome = "coalesce(reason, 'loaded') AS outcome"
+        judged = read_records(landing, dataset)
+        return judged.selectExpr(f"'{dataset}' AS dataset", "file_path", "multiline", outcome)
 
     return (
-        stack(map(per_stored_file, DATASETS))
-        .groupBy("dataset", "file_name")
+        stack([*map(lines, DATASETS), *map(records, DATASETS)])
+        .groupBy("dataset", "file_path", "outcome", "multiline")
+        .agg(F.count("*").alias("n"))
+        .withColumn("n_added", is_continuation().cast("int"))
+        .groupBy("dataset", delivered_name(F.col("dataset")).alias("file_name"))
         .agg(
-            F.expr("sum(n_lines) AS n_lines"),
-            F.expr("count(outcome) AS n_records"),
-            F.expr("count_if(multiline) AS n_multiline"),
-            F.expr(f"count_if(outcome = '{BAD_WIDTH}') AS n_bad_width"),
-            F.expr(f"count_if(outcome = '{BAD_NUMBER}') AS n_bad_number"),
-            F.expr("count_if(outcome = 'loaded') AS n_loaded"),
+            F.expr("sum(IF(outcome IS NULL, n - n_added, 0)) AS n_lines"),
+            F.expr("sum(IF(outcome IS NOT NULL, n, 0)) AS n_records"),
+            F.expr("sum(IF(multiline, n, 0)) AS n_multiline"),
+            F.expr(f"sum(IF(outcome = '{BAD_WIDTH}', n, 0)) AS n_bad_width"),
+            F.expr(f"sum(IF(outcome = '{BAD_NUMBER}', n, 0)) AS n_bad_number"),
+            F.expr("sum(IF(outcome = 'loaded', n, 0)) AS n_loaded"),
+        )
+    )
+
+
+def redeliveries(landing: Landing) -> DataFrame:
+    """For each file, how many of its loadable records an earlier file already held, and which.
+
+    Files count as earlier by name. Records are compared by value, whatever their quoting.
+    """
+
+    def records(dataset: str) -> DataFrame:
+        return (
+            read_records(landing, dataset)
+            .where("reason IS NULL")
+            .selectExpr(
+                f"'{dataset}' AS dataset",
+                "file_name",
+                f"unhex(sha1(to_json(struct({', '.join(DATASETS[dataset].columns)})))) AS digest",
+            )
         )
+
+    record = ["dataset", "digest"]
+    held = materialize(stack(map(records, DATASETS)))
+    shared = (
+        held.groupBy(*record)
+        .agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
+        .where("first_file != last_file")
+    )
+    return (
+        lookup(held, shared, record)
+        .where("file_name != first_file")
+        .groupBy("dataset", "file_name", "first_file")
+        .agg(F.count("*").alias("n_records"))
     )

@@ -1,4 +1,7 @@
-"""Ingestion jobs. Each takes a folder whose ``csv_lines`` table holds the delivered files."""
+"""Ingestion jobs. Each takes a folder whose ``csv_lines`` table holds the delivered files.
+
+Tables are published in the store at ``output``, by default a new one in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.schemas import CSV_LINES, DATASETS
-from starmill.sources.delimited import read_records
-from starmill.sources.ingest import LOAD_COUNTS, audit_files, land_all, land_records
+from starmill.sources import ingest
 from starmill.sources.landing import Landing, lay_out
 from starmill.sources.recovery import recover_reviews
 from starmill.sources.scratch import new_folder
@@ -19,67 +21,73 @@ from starmill.sources.store import Store
 def delivered_files(
     spark: SparkSession, data_dir: str, datasets: Collection[str] = tuple(DATASETS)
 ) -> Landing:
+    """A new landing folder with the files that ``csv_lines`` records."""
     lines = Staging.from_parquet(spark, data_dir)[CSV_LINES]
     return lay_out(lines, new_folder(spark, "landing"), datasets)
 
 
-def _ingest(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    landing = delivered_files(spark, data_dir, [dataset])
-    with Store.scratch(spark).load() as load:
-        land_records(load, read_records(landing, dataset), dataset)
+def _ingest(store: Store, data_dir: str, dataset: str) -> DataFrame:
+    with store.load() as load:
+        ingest.land_dataset(load, delivered_files(store.spark, data_dir, [dataset]), dataset)
     return load.read(DATASETS[dataset])
 
 
-def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all eight datasets in staging and count the files, loaded and rejected records."""
-    with Store.scratch(spark).load() as load:
-        land_all(load, delivered_files(spark, data_dir))
-    return load.read(LOAD_COUNTS)
+    with Store(spark, output).load(fresh=True) as load:
+        ingest.land_all(load, delivered_files(spark, data_dir))
+    return load.read(ingest.LOAD_COUNTS)
 
 
-def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reconcile each delivered file, from physical lines to loaded rows."""
-    return Store.scratch(spark).save("file_audit", audit_files(delivered_files(spark, data_dir)))
+    audit = ingest.audit_files(delivered_files(spark, data_dir))
+    return Store(spark, output).save("file_audit", audit)
+
+
+def redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that deliver again the records of an earlier file."""
+    return ingest.redeliveries(delivered_files(spark, data_dir))
 
 
-def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the customer files; zip prefixes keep their leading zeros."""
-    return _ingest(spark, data_dir, "customers")
+    return _ingest(Store(spark, output), data_dir, "customers")
 
 
-def ingest_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sellers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the seller files; zip prefixes keep their leading zeros."""
-    return _ingest(spark, data_dir, "sellers")
+    return _ingest(Store(spark, output), data_dir, "sellers")
 
 
-def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the product files; sizes and counts stay text until the dimension load."""
-    return _ingest(spark, data_dir, "products")
+    return _ingest(Store(spark, output), data_dir, "products")
 
 
-def ingest_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_translations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the English names of the product categories."""
-    return _ingest(spark, data_dir, "category_translation")
+    return _ingest(Store(spark, output), data_dir, "category_translation")
 
 
-def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the order files; times stay text, so an unreadable one rejects nothing."""
-    return _ingest(spark, data_dir, "orders")
+    return _ingest(Store(spark, output), data_dir, "orders")
 
 
-def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the order line files, with typed positions and exact amounts."""
-    return _ingest(spark, data_dir, "order_items")
+    return _ingest(Store(spark, output), data_dir, "order_items")
 
 
-def ingest_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the payment files, with typed counts and exact amounts."""
-    return _ingest(spark, data_dir, "order_payments")
+    return _ingest(Store(spark, output), data_dir, "order_payments")
 
 
-def ingest_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the review files, keeping comments whole across line breaks, quotes and commas."""
-    return _ingest(spark, data_dir, "order_reviews")
+    return _ingest(Store(spark, output), data_dir, "order_reviews")
 
 
 def recovered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,14 @@ class Landing:
         whole = rows.where(f"_metadata.file_size <= {self.max_file_bytes}")
         return whole.selectExpr("*", "_metadata.file_path").union(self.parts.scan(dataset, read))
 
-    def files(self, dataset: str) -> DataFrame:
-        """The ``file_path`` and ``length`` of each stored file, without reading any."""
+    def files(self) -> DataFrame:
+        """The ``dataset``, ``file_name`` and ``length`` of each stored file, without reading it."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self.scan(dataset, reader.load).select("file_path", "length")
+        listed = stack(
+            self.scan(name, reader.load).selectExpr(f"'{name}' AS dataset", "file_path", "length")
+            for name in DATASETS
+        )
+        return listed.withColumn("file_name", delivered_name(F.col("dataset"))).drop("file_path")
 
     def lines(self, dataset: str) -> DataFrame:
         return self.scan(dataset, self._read_lines)
@@ -64,8 +68,8 @@ class Landing:
     def cut_large_files(self, max_file_bytes: int = MAX_FILE_BYTES) -> Landing:
         """This landing, with files above the limit read from parts in the shared folder."""
         large = f"_metadata.file_size > {max_file_bytes}"
-        sizes = stack(self.files(name).selectExpr(f"'{name}' AS dataset", "length") for name in DATASETS)
-        affected = sizes.where(f"length > {max_file_bytes}").select("dataset").distinct().collect()
+        too_large = self.files().where(f"length > {max_file_bytes}")
+        affected = too_large.select("dataset").distinct().collect()
         if not affected:
             return self
         lines = stack(
@@ -74,7 +78,7 @@ class Landing:
             .selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS block")
             .select(
                 F.lit(dataset).alias("dataset"),
-                delivered_name(dataset).alias("file_name"),
+                delivered_name(F.lit(dataset)).alias("file_name"),
                 "block",
                 F.monotonically_increasing_id().alias("line_no"),
                 F.col("value").alias("line_text"),
@@ -102,15 +106,18 @@ def lay_out(
     return _write_parts(_whole_records(blocks), folder)
 
 
-def delivered_name(dataset: str) -> Column:
-    """The name under which the file at ``file_path`` was delivered."""
-    part_name = r"regexp_extract(file_path, r'/part=[a-z]+--?\d+-([^/]*)/[^/]*$', 1)"
-    below_dataset = f"substring_index(substring_index(file_path, '/{dataset}/', -1), '={dataset}/', -1)"
-    own_name = f"coalesce(nullif({below_dataset}, file_path), substring_index(file_path, '/', -1))"
-    return F.expr(
-        f"""url_decode(IF(contains(file_path, '/part=start-') OR contains(file_path, '/part=more-'),
-                          replace({part_name}, '~', '%'), replace({own_name}, '+', '%2B')))"""
-    )
+def delivered_name(dataset: Column) -> Column:
+    """The name under which the file at ``file_path`` was delivered.
+
+    That is the name encoded in a part's folder, or else the path below the dataset's folder, or
+    else the file's own name.
+    """
+    of_part = r"regexp_extract(file_path, r'/part=(?:start|more)--?\d+-([^/]*)/[^/]*$', 1)"
+    is_part = F.expr("contains(file_path, '/part=start-')") | is_continuation()
+    above = F.concat(F.lit(r"\A(?:.*[/=]"), dataset, F.lit("|.*)/"))
+    own_name = F.regexp_replace(F.expr("replace(file_path, '+', '%2B')"), above, "")
+    encoded = F.when(is_part, F.expr(f"replace({of_part}, '~', '%')")).otherwise(own_name)
+    return F.url_decode(encoded)
 
 
 def is_continuation() -> Column:
@@ -132,7 +139,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"count_if({flips}) AS n_flips"),
             F.expr(f"min(IF({flips}, line_no, NULL)) AS first_flip"),
-            F.expr(r"any(trim(BOTH '\r﻿' FROM line_text) != '') AS has_text"),
+            F.expr(r"any(trim(BOTH '\r\uFEFF' FROM line_text) != '') AS has_text"),
         )
         .withColumn("after_header", F.max("has_text").over(earlier))
         .withColumn("part", F.expr("concat(IF(after_header, 'more-', 'start-'), block)"))

@@ -42,14 +42,14 @@ def recover_reviews(lines: DataFrame) -> DataFrame:
     or lost. A lost record has no fields, but keeps its text in ``record`` for a person to read.
     """
     record = F.col("record")
-    intact = record.rlike(_WELL_FORMED)
-    raw = _records(lines).withColumn("intact", intact)
-    fields = {
-        column: F.when(F.col("intact"), _unquoted(F.regexp_extract(record, _WELL_FORMED, n))).otherwise(
-            _mended(F.regexp_extract(record, _BY_SHAPE, n))
-        )
-        for n, column in enumerate(STG_REVIEWS.columns, start=1)
-    }
+    raw = _records(lines).withColumn("intact", record.rlike(_WELL_FORMED))
+
+    def field(number: int) -> Column:
+        as_written = _unquoted(F.regexp_extract(record, _WELL_FORMED, number))
+        by_shape = _mended(F.regexp_extract(record, _BY_SHAPE, number))
+        return F.when(F.col("intact"), as_written).otherwise(by_shape)
+
+    fields = {column: field(number) for number, column in enumerate(STG_REVIEWS.columns, start=1)}
     score = parse_integer("review_score")
     mendable = record.rlike(_BY_SHAPE) & ~F.col("review_comment_message").rlike(_ENDS_IN_A_TIME)
     outcome = (
@@ -75,10 +75,9 @@ def recover_reviews(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame) -> DataFrame:
     """Join each line that looks like the start of a review with the lines that follow it."""
-    text = F.regexp_replace("line_text", r"\A﻿|\r\z", "")
-    marked = lines.select(
-        "file_name", "line_no", text.alias("text"), F.when(text.rlike(_RECORD_START), F.col("line_no")).alias("start")
-    )
+    text = F.regexp_replace("line_text", r"\A\uFEFF|\r\z", "")
+    start = F.when(text.rlike(_RECORD_START), F.col("line_no"))
+    marked = lines.select("file_name", "line_no", text.alias("text"), start.alias("start"))
     placed = with_running(
         marked,
         ["file_name"],
@@ -87,11 +86,11 @@ def _records(lines: DataFrame) -> DataFrame:
         last_start=max_before("start"),
         after_header=max_before(F.col("text") != ""),
     )
-    first_line = f"IF(start IS NULL AND line_no - last_start < {MAX_RECORD_LINES}, last_start, line_no)"
+    continues = f"start IS NULL AND line_no - last_start < {MAX_RECORD_LINES}"
     in_order = "sort_array(collect_list(struct(line_no, text))).text"
     return (
         placed.where("after_header")
-        .groupBy("file_name", F.expr(f"{first_line} AS first_line"))
+        .groupBy("file_name", F.expr(f"IF({continues}, last_start, line_no) AS first_line"))
         .agg(F.expr(rf"trim(TRAILING '\n' FROM array_join({in_order}, '\n')) AS record"))
         .where("record != ''")
         .withColumnRenamed("first_line", "line_no")
@@ -108,6 +107,6 @@ def _mended(field: Column) -> Column:
     A doubled backslash is taken as an escape only in a field that also escapes a quote so.
     """
     quotes = r'\A"|\\(")(?!\z)|"(")|"\z'
-    return F.when(field.rlike(r'\\"(?!\z)'), F.regexp_replace(field, quotes + r"|\\(\\)", "$1$2$3")).otherwise(
-        F.regexp_replace(field, quotes, "$1$2")
-    )
+    with_backslashes = F.regexp_replace(field, quotes + r"|\\(\\)", "$1$2$3")
+    without = F.regexp_replace(field, quotes, "$1$2")
+    return F.when(field.rlike(r'\\"(?!\z)'), with_backslashes).otherwise(without)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import narrowed
 from starmill.schemas import Table
 from starmill.sources.store import Snapshot
 
@@ -22,7 +22,11 @@ class Staging:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Staging:
         """Tables kept as ``<folder>/<table name>.parquet``."""
-        return cls(spark, lambda t: spark.read.schema(t.schema).parquet(f"{folder}/{t.name}.parquet"))
+
+        def read(table: Table) -> DataFrame:
+            return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+
+        return cls(spark, read)
 
     @classmethod
     def from_store(cls, snapshot: Snapshot) -> Staging:
@@ -35,11 +39,13 @@ class Staging:
         return Staging(self.spark, lambda table: tables[table] if table in tables else self[table])
 
     def for_orders(self, orders: DataFrame) -> Staging:
-        """Only what belongs to the given distinct orders, so that later shuffles stay small."""
-        ids = orders.select("order_id")
+        """Staging narrowed to the given distinct orders, so that later shuffles stay small.
+
+        Very rarely another order gets through as well, with all its rows.
+        """
 
         def read(table: Table) -> DataFrame:
             rows = self[table]
-            return lookup(rows, ids, "order_id", "semi") if "order_id" in table.columns else rows
+            return narrowed(rows, orders, "order_id") if "order_id" in table.columns else rows
 
         return Staging(self.spark, read)

@@ -20,7 +20,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
 from starmill.schemas import Table
 from starmill.session import concurrently, small_frame
 from starmill.sources.files import Files
@@ -31,18 +30,13 @@ MAX_PENDING_UPSERTS = 8
 
 
 class Store:
-    """The tables under one folder."""
+    """The tables under ``root``, by default a new folder in the cluster's shared one."""
 
-    def __init__(self, spark: SparkSession, root: str, manifests: str = "_published"):
+    def __init__(self, spark: SparkSession, root: str | None = None, manifests: str = "_published"):
         self.spark = spark
-        self.files = Files(spark, root)
+        self.files = Files(spark, root or new_folder(spark, "store"))
         self._manifests = manifests
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
-        """A new, empty store in the cluster's shared working folder."""
-        return cls(spark, new_folder(spark, "store"))
-
     def draft(self, name: str) -> Store:
         """A private line of manifests over the same folder, for work that spans several loads."""
         return Store(self.spark, self.files.root, f"_drafts/{name}")
@@ -58,10 +52,14 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def load(self) -> Iterator[Load]:
-        """Collect writes, and publish them together if the block ends without an error."""
+    def load(self, fresh: bool = False) -> Iterator[Load]:
+        """Collect writes, and publish them together if the block ends without an error.
+
+        A ``fresh`` load starts without tables and notes, so it replaces all that was published.
+        """
         base = self.snapshot()
-        load = Load(self, base.version + 1, deepcopy(base.tables), deepcopy(base.notes))
+        tables, notes = ({}, {}) if fresh else deepcopy((base.tables, base.notes))
+        load = Load(self, base.version + 1, tables, notes)
         yield load
         if (load.tables, load.notes) != (base.tables, base.notes):
             manifest = dict(version=load.version, tables=load.tables, notes=load.notes)
@@ -103,7 +101,7 @@ class Snapshot:
             return rows
         key = entry["key"]
         upserts = self._scan(entry["upserts"], f"{entry['schema']}, {REMOVED} boolean, _turn int")
-        untouched = lookup(rows, upserts.selectExpr(*key), key, "anti")
+        untouched = rows.join(upserts, key, "anti")
         if len(entry["upserts"]) > 1:
             latest = F.max_by(F.struct("*"), "_turn").alias("latest")
             upserts = upserts.groupBy(*key).agg(latest).select("latest.*")
@@ -132,22 +130,30 @@ class Load(Snapshot):
     """Unpublished writes on top of a snapshot. Reading a load shows its own writes."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows``, cast to the declared columns, the table's only contents."""
         self.tables[table.name] = _describe(table, self._write(table, rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several derived tables, given by name, side by side."""
-        writes = [partial(self.replace, Table.like(name, rows), rows) for name, rows in tables.items()]
-        concurrently(self.spark, writes)
+        concurrently(
+            self.spark,
+            [partial(self.replace, Table.like(name, rows), rows) for name, rows in tables.items()],
+        )
+
+    def append(self, table: Table, rows: DataFrame, replacing: Collection = ()) -> DataFrame:
+        """Add rows in place of the partitions in ``replacing``, and return them as stored.
 
-    def append(self, table: Table, rows: DataFrame, replacing: Collection = ()) -> None:
-        """Add rows, dropping the partitions in ``replacing``. All other files stay untouched."""
+        The files of all other partitions stay untouched.
+        """
         if self._entry(table)["upserts"]:
             self.compact(table)
         kept = [f for f in self._entry(table)["folders"] if not _in_partitions(f, replacing)]
-        self.tables[table.name] = _describe(table, kept + self._write(table, rows))
+        written = self._write(table, rows)
+        self.tables[table.name] = _describe(table, kept + written)
+        return self._scan(written, table.schema)
 
     def upsert(self, table: Table, rows: DataFrame, removed: str = "false") -> None:
-        """Insert or overwrite rows by natural key, or drop those that meet ``removed``.
+        """Insert or overwrite rows by non-null natural key, or drop those that meet ``removed``.
 
         Only these rows are written, so the cost follows the batch and not the table. Reads lay
         them over the stored rows until enough have gathered to be worth a rewrite.

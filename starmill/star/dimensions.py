@@ -66,21 +66,21 @@ def seller_candidates(staging: Staging) -> DataFrame:
     return staging[STG_SELLERS].select("seller_id", *address("seller"))
 
 
-def product_candidates(staging: Staging, translated: bool = True) -> DataFrame:
-    """Cleaned products; ``translated=False`` saves the join when no English name is needed."""
-    products = staging[STG_PRODUCTS]
-    category = clean_category("product_category_name")
-    names = [F.coalesce(category, F.lit(NO_CATEGORY)).alias("categorie_pt")]
-    if translated:
-        spelling = folded("product_category_name").alias("spelling")
-        english = F.min(blank_to_null("product_category_name_english")).alias("english")
-        translations = staging[STG_TRANSLATIONS].groupBy(spelling).agg(english)
-        products = lookup(
-            products.select("*", spelling), translations.dropna(), "spelling", "left"
+def product_candidates(staging: Staging) -> DataFrame:
+    """Cleaned products. Of several English names for a category, the first in text order counts."""
+    spelling = folded("product_category_name").alias("spelling")
+    english = F.min(blank_to_null("product_category_name_english")).alias("categorie_en")
+    translations = staging[STG_TRANSLATIONS].groupBy(spelling).agg(english).dropna()
+    return (
+        lookup(staging[STG_PRODUCTS].select("*", spelling), translations, "spelling", "left")
+        .select(
+            "product_id",
+            clean_category("product_category_name").alias("categorie_pt"),
+            "categorie_en",
+            *[parse_measure(text).alias(name) for name, text in PRODUCT_MEASURES.items()],
         )
-        names.append(F.coalesce("english", F.lit(NO_TRANSLATION)).alias("categorie_en"))
-    measures = [parse_measure(text).alias(name) for name, text in PRODUCT_MEASURES.items()]
-    return products.select("product_id", *names, *measures)
+        .fillna({"categorie_pt": NO_CATEGORY, "categorie_en": NO_TRANSLATION})
+    )
 
 
 def members(candidates: DataFrame) -> DataFrame:
@@ -128,4 +128,5 @@ def unreadable_measures() -> dict[str, Column]:
 
 
 def count_unreadable_measures(products: DataFrame) -> DataFrame:
-    return products.agg(*[F.count_if(bad).alias(name) for name, bad in unreadable_measures().items()])
+    unreadable = unreadable_measures()
+    return products.agg(*[F.count_if(unreadable[name]).alias(name) for name in unreadable])

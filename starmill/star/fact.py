@@ -1,19 +1,20 @@
 """The sales fact: one row per order line that passes the quality gate.
 
-Whatever belongs to the order (times, customer, payment, review) is joined at order grain first.
-The lines, which are the largest table, meet products and sellers while they are still narrow,
-and the finished order last.
+Raw lines and orders look up their dimensions first. That trades their long text ids for numbers,
+so repeated rows are then collapsed by a narrow hash aggregation. Payments and reviews are
+resolved to one row per order, so they cannot multiply lines, and join the orders without another
+shuffle. The lines meet the finished orders last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import is_blank
-from starmill.operators.dedup import one_per_key
+from starmill.operators.dedup import one_per_key, with_fingerprint
 from starmill.operators.joins import lookup
 from starmill.operators.repeat import repeat_rows
 from starmill.schemas import (
@@ -31,34 +32,32 @@ from starmill.schemas import (
     STG_REVIEWS,
     Table,
 )
-from starmill.session import stack
+from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot
 from starmill.star.calendar import IN_CALENDAR
-from starmill.star.orders import best_reviews, main_payments, order_headers
+from starmill.star.orders import best_reviews, main_payments, order_headers, typed_orders
 
 FACT_REJECTS = Table("fact_sales_rejects", {**STG_ITEMS.declared, "reason": "string"})
 LINE_COLUMNS = [column for column in FACT_SALES.columns if column != FACT_SALES.primary_key]
-MISSING_KEY, CONFLICTING_LINE, EXACT_COPY = "missing_key", "conflicting_line", "exact_copy"
+MISSING_KEY, EXACT_COPY = "missing_key", "exact_copy"
 
 # Each reason to reject a line, most telling first, with the column and the test it must pass.
 QUALITY_GATE = {
-    CONFLICTING_LINE: ("line_conflicting", "= false"),
+    "conflicting_line": ("line_conflicting", "= false"),
     "bad_amount": ("montant_total", "IS NOT NULL"),
     "no_order": ("order_conflicting", "IS NOT NULL"),
     "conflicting_order": ("order_conflicting", "= false"),
     "bad_purchase_time": ("full_date", "IS NOT NULL"),
     "outside_calendar": ("full_date", IN_CALENDAR),
-    "no_customer": ("in_dim_customer", "IS NOT NULL"),
-    "no_product": ("in_dim_product", "IS NOT NULL"),
-    "no_seller": ("in_dim_seller", "IS NOT NULL"),
-    "no_status": ("statut", "IS NOT NULL"),
+    "no_customer": ("in_dim_customer", "IS TRUE"),
+    "no_product": ("in_dim_product", "IS TRUE"),
+    "no_seller": ("in_dim_seller", "IS TRUE"),
+    "no_status": ("has_status", "IS TRUE"),
 }
 
 # Dimension members by dimension: the natural key, and whichever columns the lines should get.
 Members = Mapping[Table, DataFrame]
-_OF_THE_ITEM = (DIM_PRODUCT, DIM_SELLER)
-_OF_THE_ORDER = (DIM_STATUS, DIM_PAYMENT, DIM_CUSTOMER)
 
 
 def lacks_key() -> Column:
@@ -69,42 +68,52 @@ def stored_members(star: Snapshot) -> Members:
     """The natural and surrogate keys of the stored dimensions."""
     return {
         dimension: star.read(dimension).selectExpr(dimension.primary_key, *dimension.natural_key)
-        for dimension in (*_OF_THE_ITEM, *_OF_THE_ORDER)
+        for dimension in (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT, DIM_STATUS, DIM_PAYMENT)
     }
 
 
+def with_members(rows: DataFrame, members: Members, *dimensions: Table) -> DataFrame:
+    """Look up those of the dimensions that ``members`` has; ``in_<dimension>`` marks a match."""
+    for dimension in dimensions:
+        if dimension in members:
+            marked = members[dimension].selectExpr("*", f"true AS in_{dimension.name}")
+            rows = lookup(rows, marked, dimension.natural_key, "left")
+    return rows
+
+
 def candidate_items(items: DataFrame, members: Members) -> DataFrame:
     """One row per order and position, with its amounts, product and seller."""
-    lines = one_per_key(items.where(~lacks_key()), GRAIN).selectExpr(
-        *STG_ITEMS.columns,
-        "n_rows",
-        "conflicting AS line_conflicting",
-        "1 AS quantite",
-        "price AS prix_unitaire",
-        "freight_value AS frais_port",
-        f"try_cast(price + freight_value AS {AMOUNT}) AS montant_total",
+    raw = with_fingerprint(items.where(~lacks_key()), GRAIN)
+    names = dict(conflicting="line_conflicting", price="prix_unitaire", freight_value="frais_port")
+    return (
+        one_per_key(with_members(raw, members, DIM_SELLER, DIM_PRODUCT), GRAIN)
+        .selectExpr(
+            "*", "1 AS quantite", f"try_cast(price + freight_value AS {AMOUNT}) AS montant_total"
+        )
+        .withColumnsRenamed(names)
     )
-    return _attach(lines, members, _OF_THE_ITEM)
 
 
 def candidate_orders(
     staging: Staging, members: Members, payments: bool = True, reviews: bool = True
 ) -> DataFrame:
     """One row per order, with its times, customer, main payment and best review."""
-    orders = order_headers(staging[STG_ORDERS])
-    if payments:
-        orders = orders.join(main_payments(staging[STG_PAYMENTS]), "order_id", "left")
+    typed = typed_orders(staging[STG_ORDERS])
+    orders = order_headers(with_members(typed, members, DIM_STATUS, DIM_CUSTOMER))
     if reviews:
         scores = best_reviews(staging[STG_REVIEWS]).withColumnRenamed("review_score", "note_avis")
         orders = orders.join(scores, "order_id", "left")
-    return _attach(orders, members, _OF_THE_ORDER)
+    if payments:
+        paid = orders.join(main_payments(staging[STG_PAYMENTS]), "order_id", "left")
+        orders = with_members(paid, members, DIM_PAYMENT)
+    return orders
 
 
 def candidate_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Candidate items with their candidate orders.
 
     Every join up to here keeps unmatched rows, so that the gate can name what is missing.
-    Under ``accepted`` the optimizer turns them into inner joins.
+    Under ``accepted`` the optimizer turns this one into an inner join of filtered sides.
     """
     return lookup(items, orders, "order_id", "left")
 
@@ -117,18 +126,15 @@ def keyed_lines(staging: Staging, star: Snapshot) -> DataFrame:
     )
 
 
-def _attach(rows: DataFrame, members: Members, dimensions: Sequence[Table]) -> DataFrame:
-    for dimension in filter(members.__contains__, dimensions):
-        marked = members[dimension].selectExpr("*", f"true AS in_{dimension.name}")
-        rows = lookup(rows, marked, dimension.natural_key, "left")
-    return rows
+def passes_gate(columns: Collection[str]) -> Column:
+    """Whether a candidate with these columns passes every check that applies to it."""
+    tests = [f"{column} {test}" for column, test in QUALITY_GATE.values() if column in columns]
+    return F.expr(" AND ".join(tests))
 
 
 def accepted(candidates: DataFrame) -> DataFrame:
-    """The candidate lines, items or orders that pass every check which applies to them."""
-    columns = candidates.columns
-    tests = [f"{column} {test}" for column, test in QUALITY_GATE.values() if column in columns]
-    return candidates.where(" AND ".join(tests))
+    """The candidate lines, items or orders that pass the gate."""
+    return candidates.where(passes_gate(candidates.columns))
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
@@ -143,19 +149,15 @@ def with_reason(lines: DataFrame) -> DataFrame:
 def rejected_lines(items: DataFrame, judged: DataFrame) -> DataFrame:
     """Every raw row of ``items`` that gives no fact row, given the lines ``with_reason``.
 
-    The rows of a key that is not in conflict are all alike, so they are rebuilt from their
-    count. Only the few conflicting keys are looked up in the raw rows again.
+    The rejected and repeated keys are written down first. Spark then knows how few they are,
+    and can find their raw rows without shuffling all the others.
     """
-    conflicts = judged.where(f"reason = '{CONFLICTING_LINE}'").select(*GRAIN, "reason")
-    alike = judged.where(f"NOT reason <=> '{CONFLICTING_LINE}'").selectExpr(
-        *STG_ITEMS.columns,
-        f"coalesce(reason, '{EXACT_COPY}') AS reason",
-        "IF(reason IS NULL, n_rows - 1, n_rows) AS n_rejected",
-    )
-    return stack(
-        [
-            items.where(lacks_key()).withColumn("reason", F.lit(MISSING_KEY)),
-            lookup(items, conflicts, GRAIN),
-            repeat_rows(alike, "n_rejected"),
-        ]
+    troubled = judged.where("reason IS NOT NULL OR n_rows > 1").select(*GRAIN, "reason")
+    counted = (
+        lookup(items, materialize(troubled), GRAIN)
+        .groupBy(*FACT_REJECTS.columns)
+        .agg(F.expr("count(*) - int(reason IS NULL) AS n_rejected"))
+        .fillna(EXACT_COPY, "reason")
     )
+    keyless = items.where(lacks_key()).withColumn("reason", F.lit(MISSING_KEY))
+    return keyless.unionByName(repeat_rows(counted, "n_rejected"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import quotient
@@ -45,7 +45,8 @@ def address_points(geolocation: DataFrame) -> DataFrame:
 
 def prefix_centres(points: DataFrame) -> DataFrame:
     """The median latitude and longitude of each prefix, which stray points cannot drag away."""
-    coordinates = points.where("located").unpivot("code_postal", ["lat", "lng"], "axis", "degrees")
+    axes = ["lat", "lng"]
+    coordinates = points.where("located").unpivot("code_postal", axes, "axis", "degrees")
     middles = order_statistics(
         coordinates,
         ["code_postal", "axis"],
@@ -55,7 +56,7 @@ def prefix_centres(points: DataFrame) -> DataFrame:
         high=lambda size: quotient(size, 2) + 1,
     )
     return middles.groupBy("code_postal").agg(
-        *[F.expr(f"max(IF(axis = '{axis}', (low + high) / 2, NULL)) AS {axis}") for axis in ("lat", "lng")]
+        *[F.expr(f"max(IF(axis = '{axis}', (low + high) / 2, NULL)) AS {axis}") for axis in axes]
     )
 
 
@@ -63,7 +64,7 @@ def conform_geography(geolocation: DataFrame) -> DataFrame:
     """One row per prefix with its centre and its most frequent city and state."""
     points = address_points(geolocation)
 
-    def most_frequent(field: str):
+    def most_frequent(field: str) -> Column:
         counted = f"IF(field = '{field}' AND name IS NOT NULL, struct(-n_rows, name), NULL)"
         return F.expr(f"min({counted}).name AS {field}")
 

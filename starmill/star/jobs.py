@@ -1,15 +1,20 @@
-"""Jobs that build one table of the star from a folder of staged Parquet tables."""
+"""Jobs that build one table of the star from a folder of staged Parquet tables.
+
+Tables are published in the store at ``output``, by default a new one in the shared folder.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.operators.constraints import enforce
+from starmill.operators.reconcile import reconcile, row_counts
 from starmill.plans import star_load
-from starmill.session import cached, concurrently
+from starmill.session import concurrently
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star import dimensions, fact, orders
@@ -17,46 +22,48 @@ from starmill.star.geography import DIM_GEOGRAPHY, conform_geography
 from starmill.star.sales import StagedSales, StoredSales
 
 
-def _load_dimension(spark: SparkSession, data_dir: str, dimension: schemas.Table) -> DataFrame:
-    staging = Staging.from_parquet(spark, data_dir)
-    with Store.scratch(spark).load() as load:
+def _load_dimension(store: Store, data_dir: str, dimension: schemas.Table) -> DataFrame:
+    staging = Staging.from_parquet(store.spark, data_dir)
+    with store.load() as load:
+        if schemas.FACT_SALES.name in load.tables:
+            raise ValueError(f"A stored fact points to {dimension.name}: reload the whole star")
         star_load.write_dimension(load, staging, dimension)
         steps = [partial(enforce, load.read, [dimension])]
         if dimension in dimensions.STAGED_IN:
             steps.append(partial(star_load.write_dimension_rejects, load, staging, dimension))
-        concurrently(spark, steps)
+        concurrently(store.spark, steps)
     return load.read(dimension)
 
 
-def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one cleaned member per buyer account, quarantining blank and conflicting ids."""
-    return _load_dimension(spark, data_dir, schemas.DIM_CUSTOMER)
+    return _load_dimension(Store(spark, output), data_dir, schemas.DIM_CUSTOMER)
 
 
-def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_seller(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one cleaned member per seller, quarantining blank and conflicting ids."""
-    return _load_dimension(spark, data_dir, schemas.DIM_SELLER)
+    return _load_dimension(Store(spark, output), data_dir, schemas.DIM_SELLER)
 
 
-def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one member per product, with its category in two languages and numeric sizes."""
-    return _load_dimension(spark, data_dir, schemas.DIM_PRODUCT)
+    return _load_dimension(Store(spark, output), data_dir, schemas.DIM_PRODUCT)
 
 
-def dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_order_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one member per order status, however it is spelled, with the delivered flag."""
-    return _load_dimension(spark, data_dir, schemas.DIM_STATUS)
+    return _load_dimension(Store(spark, output), data_dir, schemas.DIM_STATUS)
 
 
-def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_payment_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one member per payment type, however it is spelled."""
-    return _load_dimension(spark, data_dir, schemas.DIM_PAYMENT)
+    return _load_dimension(Store(spark, output), data_dir, schemas.DIM_PAYMENT)
 
 
-def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_geography(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load one row per zip prefix, with its median position and usual city and state."""
     points = Staging.from_parquet(spark, data_dir)[schemas.STG_GEOLOCATION]
-    with Store.scratch(spark).load() as load:
+    with Store(spark, output).load() as load:
         load.replace(DIM_GEOGRAPHY, conform_geography(points))
         enforce(load.read, [DIM_GEOGRAPHY])
     return load.read(DIM_GEOGRAPHY)
@@ -78,23 +85,26 @@ def best_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.best_reviews(Staging.from_parquet(spark, data_dir)[schemas.STG_REVIEWS])
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load and check the fact; return it with the natural ids that its keys point to."""
-    with Store.scratch(spark).load() as load:
+    with Store(spark, output).load(fresh=True) as load:
         star_load.write_star(load, Staging.from_parquet(spark, data_dir))
         enforce(load.read, [schemas.FACT_SALES])
     labels = ("customer_id", "product_id", "seller_id", "statut", "type_paiement")
-    return StoredSales(load).select(*schemas.FACT_SALES.columns, *labels)
+    return StoredSales(load).lines(*schemas.FACT_SALES.columns, *labels)
 
 
-def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every staged order line that gives no fact row, with its reason."""
     staging = Staging.from_parquet(spark, data_dir)
-    items = staging[schemas.STG_ITEMS]
-    lines = fact.with_reason(StagedSales(staging).candidates())
-    with cached(lines.selectExpr(*items.columns, "n_rows", "reason")) as judged:
-        with Store.scratch(spark).load() as load:
-            load.replace(fact.FACT_REJECTS, fact.rejected_lines(items, judged))
-            rejects = load.read(fact.FACT_REJECTS)
-            star_load.reconcile_lines(items, judged.where("reason IS NULL"), rejects)
-    return rejects
+    items, gate = staging[schemas.STG_ITEMS], Observation()
+    judged = (
+        fact.with_reason(fact.candidate_lines(*StagedSales(staging).candidates()))
+        .select(*schemas.GRAIN, "n_rows", "reason")
+        .observe(gate, F.expr("count_if(reason IS NULL) AS n_accepted"))
+    )
+    with Store(spark, output).load() as load:
+        load.replace(fact.FACT_REJECTS, fact.rejected_lines(items, judged))
+        n_staged, n_rejected = row_counts(items, load.read(fact.FACT_REJECTS))
+        reconcile("lines accepted or rejected", n_staged, gate.get["n_accepted"] + n_rejected)
+    return load.read(fact.FACT_REJECTS)

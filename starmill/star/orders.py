@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.numbers import total
 from starmill.functions.text import folded, is_filled
 from starmill.functions.times import parse_time
-from starmill.operators.dedup import one_per_key, undisputed
+from starmill.operators.dedup import one_per_key, undisputed, with_fingerprint
 from starmill.star.calendar import with_day_attributes
 from starmill.star.dimensions import DELIVERED
 
@@ -29,8 +29,10 @@ def order_times() -> dict[str, Column]:
 
 def with_parsed_times(orders: DataFrame) -> DataFrame:
     """Add the five times as timestamps, and how many were filled in but unreadable."""
-    unreadable = [f"IF(trim({text}) != '' AND {name} IS NULL, 1, 0)" for name, text in ORDER_TIMES.items()]
-    return orders.withColumns(order_times()).selectExpr("*", f"{' + '.join(unreadable)} AS n_unreadable")
+    n_unreadable = " + ".join(
+        f"IF(trim({text}) != '' AND {name} IS NULL, 1, 0)" for name, text in ORDER_TIMES.items()
+    )
+    return orders.withColumns(order_times()).selectExpr("*", f"{n_unreadable} AS n_unreadable")
 
 
 def usable_orders(orders: DataFrame) -> DataFrame:
@@ -38,27 +40,34 @@ def usable_orders(orders: DataFrame) -> DataFrame:
     return undisputed(orders.where(is_filled("order_id")), ["order_id"])
 
 
-def order_headers(orders: DataFrame) -> DataFrame:
-    """One typed row per order id, with its purchase day, delays and ``order_conflicting``.
+def typed_orders(orders: DataFrame) -> DataFrame:
+    """Raw rows with an id, with their status and times read and a fingerprint of the raw text."""
+    status = {"statut": folded("order_status"), "has_status": is_filled("order_status")}
+    return (
+        with_fingerprint(orders.where(is_filled("order_id")), ["order_id"])
+        .withColumns(status | order_times())
+        .drop("order_status", *ORDER_TIMES.values())
+    )
 
-    Times are parsed before the rows are grouped. A filter on them then cannot be pushed into
-    the scan, where it would repeat the parsing for each of its conditions.
-    """
-    derived = {"statut": folded("order_status"), **order_times()}
-    typed = orders.where(is_filled("order_id")).withColumns(derived)
+
+def with_order_days(typed: DataFrame) -> DataFrame:
+    """Add the purchase day with its attributes, and the calendar days that the delivery took."""
     return with_day_attributes(
-        one_per_key(typed, ["order_id"], list(derived)).selectExpr(
-            "order_id",
-            "customer_id",
-            *derived,
+        typed.selectExpr(
+            "*",
             "date(purchased_at) AS full_date",
             "datediff(delivered_at, purchased_at) AS delai_livraison",
             "datediff(delivered_at, estimated_at) AS retard_livraison",
-            "conflicting AS order_conflicting",
         )
     )
 
 
+def order_headers(typed: DataFrame) -> DataFrame:
+    """One row per id of ``typed_orders``, with its days and ``order_conflicting``."""
+    orders = one_per_key(typed, ["order_id"]).withColumnRenamed("conflicting", "order_conflicting")
+    return with_order_days(orders.drop("n_rows"))
+
+
 def payments_by_type(payments: DataFrame) -> DataFrame:
     """What each order was paid with each type; blank types form one group with a null type."""
     return (
@@ -73,11 +82,11 @@ def main_payments(payments: DataFrame) -> DataFrame:
 
     Ties go to the first type in text order. Null sums and the null type come last.
     """
-    preference = "struct(isnull(montant), -montant AS negated, isnull(type_paiement), type_paiement)"
+    preference = "isnull(montant), -montant AS negated, isnull(type_paiement), type_paiement"
     return (
         payments_by_type(payments)
         .groupBy("order_id")
-        .agg(F.expr(f"min({preference}) AS main"))
+        .agg(F.expr(f"min(struct({preference})) AS main"))
         .selectExpr("order_id", "main.type_paiement", "-main.negated AS montant")
     )
 

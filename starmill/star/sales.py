@@ -1,11 +1,12 @@
-"""The fact with its dimensions' attributes as one flat table, which is what reports read.
+"""The fact with its dimensions' attributes, which is what reports read.
 
-A report asks for the columns it needs, and only the dimensions that hold them are joined. The
-same report runs on a stored star, straight on staging, or on any DataFrame with those columns.
+A report asks for the columns it needs, at the grain it needs, and only the dimensions that hold
+them are joined. The same report runs on a stored star or straight on staging.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -19,36 +20,63 @@ from starmill.schemas import (
     DIMENSIONS,
     FACT_SALES,
     STG_ITEMS,
+    TOTAL,
     Table,
 )
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot
-from starmill.star import dimensions, fact
+from starmill.star import fact
+from starmill.star.dimensions import MEMBERS
 
 # The label that reports give to lines without a payment type.
 NO_PAYMENT = "non renseigne"
 
+# Each sum over lines, and the amount that it adds up.
+_SUMS = {"total_prix": "prix_unitaire", "total_port": "frais_port", "ca": "montant_total"}
 # Customers and sellers both have an address; a suffix tells them apart, as in ``etat_client``.
 _ADDRESS_SUFFIX = {DIM_CUSTOMER: "_client", DIM_SELLER: "_vendeur"}
 
 
 class Sales(Protocol):
-    def select(self, *columns: str) -> DataFrame:
+    def lines(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named fact columns and dimension attributes."""
 
+    def totals(self, *by: str) -> DataFrame:
+        """``nb_lignes``, ``total_prix``, ``total_port`` and ``ca`` of each group of lines."""
+
+    def orders(self, *columns: str) -> DataFrame:
+        """One row per order, with the named ones of what its lines share and what they add up to.
+
+        The latter are the ``totals``, and the distinct ``nb_produits`` and ``nb_vendeurs``.
+        """
+
 
 @dataclass(frozen=True)
 class StoredSales:
-    """Sales from a stored star, joined through its surrogate keys."""
+    """Sales from a stored star. Lines are added up by surrogate key before any join."""
 
     star: Snapshot
 
-    def select(self, *columns: str) -> DataFrame:
-        rows = self.star.read(FACT_SALES)
-        for dimension in DIMENSIONS:
-            if attributes := _wanted(dimension, columns, but=dimension.primary_key):
-                members = self.star.read(dimension).selectExpr(dimension.primary_key, *attributes)
-                rows = rows.join(members, dimension.primary_key, "left")
+    def lines(self, *columns: str) -> DataFrame:
+        return self.described(self.star.read(FACT_SALES), *columns)
+
+    def totals(self, *by: str) -> DataFrame:
+        by_key = self.star.read(FACT_SALES).groupBy(*_fact_columns(by)).agg(*line_totals())
+        groups = self.described(by_key, *by, "nb_lignes", *_SUMS)
+        if all(set(dimension.natural_key) <= set(by) for dimension in _joined(by)):
+            return groups
+        sums = [F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in _SUMS]
+        return groups.groupBy(*by).agg(F.expr("sum(nb_lignes) AS nb_lignes"), *sums)
+
+    def orders(self, *columns: str) -> DataFrame:
+        by_order = self.star.read(FACT_SALES).groupBy(*_fact_columns(("order_id", *columns)))
+        return self.described(by_order.agg(*_order_totals("product_key", "seller_key")), *columns)
+
+    def described(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The named columns of ``rows``, and of the members that their surrogate keys point to."""
+        for dimension, attributes in _joined(columns).items():
+            members = self.star.read(dimension).selectExpr(dimension.primary_key, *attributes)
+            rows = rows.join(members, dimension.primary_key, "left")
         return rows.selectExpr(*columns)
 
 
@@ -66,37 +94,63 @@ class StagedSales:
     def from_parquet(cls, spark: SparkSession, folder: str) -> StagedSales:
         return cls(Staging.from_parquet(spark, folder))
 
-    def select(self, *columns: str) -> DataFrame:
-        return fact.accepted(self.candidates(*columns)).selectExpr(*columns)
+    def lines(self, *columns: str) -> DataFrame:
+        return fact.accepted(fact.candidate_lines(*self.candidates(*columns))).selectExpr(*columns)
 
-    def candidates(self, *columns: str) -> DataFrame:
-        """The lines before the quality gate, with at least the given columns."""
-        members = self.members(*columns)
-        orders = fact.candidate_orders(
-            self.staging, members, payments="type_paiement" in columns, reviews="note_avis" in columns
-        )
-        return fact.candidate_lines(fact.candidate_items(self.staging[STG_ITEMS], members), orders)
-
-    def members(self, *columns: str) -> fact.Members:
-        """The customers, sellers and products, each with those of the columns that it holds."""
-        candidates = {
-            DIM_CUSTOMER: dimensions.customer_candidates(self.staging),
-            DIM_SELLER: dimensions.seller_candidates(self.staging),
-            DIM_PRODUCT: dimensions.product_candidates(self.staging, "categorie_en" in columns),
-        }
+    def totals(self, *by: str) -> DataFrame:
+        return self.lines(*by, *_SUMS.values()).groupBy(*by).agg(*line_totals())
+
+    def orders(self, *columns: str) -> DataFrame:
+        items, orders = map(fact.accepted, self.candidates(*columns))
+        by_order = items.groupBy("order_id").agg(*_order_totals("product_id", "seller_id"))
+        return orders.join(by_order, "order_id").selectExpr(*columns)
+
+    def candidates(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The items and the orders before the quality gate, which together hold the columns."""
         members = {}
-        for dimension, rows in candidates.items():
+        for dimension in (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT):
             (key,) = dimension.natural_key
             attributes = _wanted(dimension, columns, but=key)
-            members[dimension] = dimensions.members(rows).selectExpr(key, *attributes)
-        return members
+            members[dimension] = MEMBERS[dimension](self.staging).selectExpr(key, *attributes)
+        extras = dict(payments="type_paiement" in columns, reviews="note_avis" in columns)
+        return (
+            fact.candidate_items(self.staging[STG_ITEMS], members),
+            fact.candidate_orders(self.staging, members, **extras),
+        )
 
 
 def payment_mode() -> Column:
     return F.coalesce("type_paiement", F.lit(NO_PAYMENT)).alias("mode_paiement")
 
 
-def _wanted(dimension: Table, columns: tuple[str, ...], but: str) -> list[str]:
+def line_totals() -> list[Column]:
+    """The number of lines in a group, and the exact sums of their amounts."""
+    sums = [f"CAST(sum({amount}) AS {TOTAL}) AS {name}" for name, amount in _SUMS.items()]
+    return [F.expr("count(*) AS nb_lignes"), *map(F.expr, sums)]
+
+
+def _order_totals(product: str, seller: str) -> list[Column]:
+    """Spark computes only those that are read, so the distinct counts cost nothing otherwise."""
+    return [
+        *line_totals(),
+        F.expr(f"count(DISTINCT {product}) AS nb_produits"),
+        F.expr(f"count(DISTINCT {seller}) AS nb_vendeurs"),
+    ]
+
+
+def _joined(columns: Sequence[str]) -> dict[Table, list[str]]:
+    """The stored dimensions that hold some of the columns, and how to select those."""
+    wanted = {d: _wanted(d, columns, but=d.primary_key) for d in DIMENSIONS}
+    return {dimension: attributes for dimension, attributes in wanted.items() if attributes}
+
+
+def _fact_columns(columns: Sequence[str]) -> list[str]:
+    """The columns of the stored fact from which all the given ones follow."""
+    keys = [dimension.primary_key for dimension in _joined(columns)]
+    return [column for column in FACT_SALES.columns if column in (*columns, *keys)]
+
+
+def _wanted(dimension: Table, columns: Sequence[str], but: str) -> list[str]:
     def flat_name(column: str) -> str:
         is_address = column in ("code_postal", "ville", "etat")
         return column + _ADDRESS_SUFFIX[dimension] if is_address else column

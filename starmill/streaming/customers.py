@@ -6,11 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmill.incremental.customers import ACCOUNT, HISTORY, changed_states, dated_versions, initial_states
-from starmill.incremental.stored_fact import with_unused_keys
+from starmill.incremental.customers import (
+    ACCOUNT,
+    HISTORY,
+    changed_states,
+    dated_versions,
+    initial_states,
+)
 from starmill.operators.changes import POSITION
-from starmill.operators.joins import lookup
-from starmill.operators.keys import with_surrogate_key
+from starmill.operators.joins import lookup, narrowed
+from starmill.operators.keys import with_surrogate_key, with_unused_keys
 from starmill.schemas import ID, Table
 from starmill.session import concurrently
 from starmill.sources.scratch import materialize
@@ -32,9 +37,8 @@ STATES = Table(
 def start_history(load: Load, members: DataFrame) -> None:
     """Give each member of the dimension one open version."""
     load.replace(STATES, initial_states(members))
-    versions = load.read(STATES).selectExpr(
-        *ACCOUNT, "1 AS version_no", "state.*", "NULL AS valid_from", "NULL AS valid_to", "true AS is_current"
-    )
+    always = ("NULL AS valid_from", "NULL AS valid_to", "true AS is_current")
+    versions = load.read(STATES).selectExpr(ACCOUNT, "1 AS version_no", "state.*", *always)
     load.replace(HISTORY, with_surrogate_key(versions, HISTORY))
 
 
@@ -47,18 +51,11 @@ def customer_history(changes: DataFrame) -> StreamJob:
 
 
 def _merge_states(load: Load, batch: DataFrame) -> None:
-    accounts = batch.select(*ACCOUNT).distinct()
-    known = lookup(load.read(STATES), accounts, ACCOUNT, "semi").unionByName(batch)
-    states, old, _ = concurrently(
-        load.spark,
-        [
-            partial(materialize, known),
-            partial(materialize, lookup(load.read(HISTORY), accounts, ACCOUNT, "semi")),
-            partial(load.append, STATES, batch.distinct()),
-        ],
-    )
-    start = [*ACCOUNT, "valid_from"]
+    accounts = load.append(STATES, batch).select(ACCOUNT).distinct()
+    touched = [narrowed(load.read(table), accounts, ACCOUNT) for table in (STATES, HISTORY)]
+    states, old = concurrently(load.spark, [partial(materialize, rows) for rows in touched])
+
+    start, slot = [ACCOUNT, "valid_from"], list(HISTORY.natural_key)
     new = lookup(dated_versions(states), old.select(*start, "customer_key"), start, "left")
-    slots = list(HISTORY.natural_key)
-    versions = with_unused_keys(load, HISTORY, new).join(old.select(*slots), slots, "full")
+    versions = with_unused_keys(new, HISTORY, load.notes).join(old.select(*slot), slot, "full")
     load.upsert(HISTORY, versions, removed="customer_key IS NULL")

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmill.incremental.stored_fact import replace_lines, with_unused_keys
-from starmill.operators.joins import lookup, with_stored
+from starmill.incremental.stored_fact import replace_lines, with_sales_keys
+from starmill.operators.joins import lookup
 from starmill.schemas import FACT_SALES, GRAIN, STG_ITEMS, Table
 from starmill.session import concurrently
 from starmill.sources.scratch import materialize
@@ -25,7 +22,8 @@ def write_resolved_orders(load: Load, staging: Staging) -> None:
     """Store the orders with their keys, payment and review, so that batches need not redo that."""
     orders = fact.candidate_orders(staging, fact.stored_members(load))
     needed = {*fact.LINE_COLUMNS, *(column for column, _ in fact.QUALITY_GATE.values())}
-    load.replace_all({RESOLVED_ORDERS: orders.selectExpr(*filter(needed.__contains__, orders.columns))})
+    columns = [column for column in orders.columns if column in needed]
+    load.replace_all({RESOLVED_ORDERS: orders.selectExpr(*columns)})
 
 
 def fact_load(items: DataFrame) -> StreamJob:
@@ -39,32 +37,28 @@ def fact_load(items: DataFrame) -> StreamJob:
 
 
 def _merge_items(load: Load, batch: DataFrame) -> None:
-    batch = materialize(batch, load.spark)
-    arrivals = batch.where(~fact.lacks_key()).groupBy(*GRAIN).agg(F.count("*").alias("n_new"))
-    earlier = lookup(load.read(RECEIVED_ITEMS), arrivals, GRAIN, "semi")
+    """Judge the batch's keys on all their rows so far, and store the difference that makes."""
+    received = load.read(RECEIVED_ITEMS)
+    batch = load.append(RECEIVED_ITEMS, batch)
+    keys = batch.where(~fact.lacks_key()).select(*GRAIN).distinct()
+    earlier = materialize(lookup(received, keys, GRAIN, "semi").distinct())
+
+    stored = load.read(FACT_SALES).join(earlier.select(*GRAIN).distinct(), list(GRAIN), "semi")
     items = fact.candidate_items(batch.unionByName(earlier), fact.stored_members(load))
-    stored = load.read(FACT_SALES).select(*GRAIN, "sales_key")
+    items = items.join(stored.selectExpr(*GRAIN, "true AS loaded"), list(GRAIN), "left")
     judged = materialize(
-        fact.with_reason(fact.candidate_lines(items, load.read(RESOLVED_ORDERS)))
-        .join(with_stored(arrivals, stored, GRAIN), list(GRAIN))
-        .selectExpr(
-            *dict.fromkeys([*fact.LINE_COLUMNS, *STG_ITEMS.columns, "reason"]),
-            "sales_key IS NOT NULL AS loaded",
-            "n_new + int(loaded) AS n_rows",
+        fact.with_reason(fact.candidate_lines(items, load.read(RESOLVED_ORDERS))).selectExpr(
+            *fact.LINE_COLUMNS, "n_rows", "reason", "loaded IS TRUE AS loaded"
         )
     )
-    withdrawn = judged.where("loaded AND reason IS NOT NULL").select(*GRAIN)
+    loaded = judged.where("loaded")
 
     def update_fact() -> None:
-        new = judged.where("NOT loaded AND reason IS NULL").selectExpr(*fact.LINE_COLUMNS)
-        replace_lines(load, withdrawn, GRAIN, with_unused_keys(load, FACT_SALES, new))
+        new = with_sales_keys(load, judged.where("NOT loaded AND reason IS NULL"))
+        replace_lines(load, loaded.where("reason IS NOT NULL"), new)
 
-    undecided = batch.unionByName(lookup(earlier, withdrawn, GRAIN, "semi").distinct())
-    concurrently(
-        load.spark,
-        [
-            update_fact,
-            partial(load.append, fact.FACT_REJECTS, fact.rejected_lines(undecided, judged)),
-            partial(load.append, RECEIVED_ITEMS, batch),
-        ],
-    )
+    def update_quarantine() -> None:
+        unsettled = batch.unionByName(earlier.join(loaded, list(GRAIN), "semi"))
+        load.append(fact.FACT_REJECTS, fact.rejected_lines(unsettled, judged))
+
+    concurrently(load.spark, [update_fact, update_quarantine])

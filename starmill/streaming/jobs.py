@@ -1,4 +1,4 @@
-"""Streaming jobs. Each replays a folder's recorded input in deliveries, restarting between them."""
+"""Streaming jobs. Each replays a folder's recorded input in deliveries, with one restart."""
 
 from __future__ import annotations
 
@@ -33,23 +33,29 @@ def _replay(
     store: Store | None = None,
     arrival: Column | str = "captured_at",
 ) -> Snapshot:
-    """Deliver ``source`` to a watched folder in batches, and let the job catch up after each."""
+    """Deliver ``source`` to a watched folder in batches; stop the job after the first one."""
     spark = staging.spark
-    store = store or Store.scratch(spark)
+    store = store or Store(spark)
     inbox = new_folder(spark, "inbox")
-    for delivery in in_batches(staging[source], arrival):
-        delivery.write.mode("append").parquet(inbox)
-        job(watch_folder(spark, inbox, source)).catch_up(store)
+    first, *later = in_batches(staging[source], arrival)
+    first.write.parquet(inbox)
+    stream = job(watch_folder(spark, inbox, source))
+    stream.catch_up(store)
+    with stream.running(store) as restarted:
+        for delivery in later:
+            delivery.write.mode("append").parquet(inbox)
+            restarted.processAllAvailable()
     return store.snapshot()
 
 
 def csv_landing(spark: SparkSession, data_dir: str, dataset: str = "order_items") -> DataFrame:
     """Land CSV files as they arrive in two deliveries, each file exactly once."""
-    lines = Staging.from_parquet(spark, data_dir)[schemas.CSV_LINES].where(F.col("dataset") == dataset)
+    staging = Staging.from_parquet(spark, data_dir)
+    lines = staging[schemas.CSV_LINES].where(F.col("dataset") == dataset)
     lot = F.hash("file_name").cast("bigint")
     middle = lines.agg((F.min(lot) + F.max(lot)) / 2).first()[0] or 0
 
-    store, inbox = Store.scratch(spark), Files(spark, new_folder(spark, "inbox"))
+    store, inbox = Store(spark), Files(spark, new_folder(spark, "inbox"))
     inbox.make_folder(f"dataset={dataset}")
     for delivery in (lot <= middle, lot > middle):
         lay_out(lines.where(delivery), inbox.root, [dataset])
@@ -59,15 +65,17 @@ def csv_landing(spark: SparkSession, data_dir: str, dataset: str = "order_items"
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact from a stream of order lines, which arrive by their shipping deadline."""
-    staging, store = Staging.from_parquet(spark, data_dir), Store.scratch(spark)
+    staging, store = Staging.from_parquet(spark, data_dir), Store(spark)
     with store.load() as load:
         write_dimensions(load, staging)
         fact.write_resolved_orders(load, staging)
-    star = _replay(staging, schemas.STG_ITEMS, fact.fact_load, store, parse_time("shipping_limit_date"))
+    deadline = parse_time("shipping_limit_date")
+    star = _replay(staging, schemas.STG_ITEMS, fact.fact_load, store, arrival=deadline)
+    keys = ("sales_key", *schemas.GRAIN, "date_key")
     labels = ("customer_id", "product_id", "seller_id", "statut", "type_paiement")
     amounts = ("prix_unitaire", "frais_port", "montant_total")
     outcomes = ("delai_livraison", "retard_livraison", "note_avis")
-    return StoredSales(star).select("sales_key", *schemas.GRAIN, "date_key", *labels, *amounts, *outcomes)
+    return StoredSales(star).lines(*keys, *labels, *amounts, *outcomes)
 
 
 def order_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,10 @@ def overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep booked revenue by day and customer state from newly placed orders."""
     staging = Staging.from_parquet(spark, data_dir)
-    stored = revenue.order_values(staging[schemas.STG_ITEMS]), MEMBERS[schemas.DIM_CUSTOMER](staging)
+    stored = (
+        revenue.order_values(staging[schemas.STG_ITEMS]),
+        MEMBERS[schemas.DIM_CUSTOMER](staging).select("customer_id", "etat"),
+    )
     values, members = concurrently(spark, [partial(materialize, rows) for rows in stored])
     job = partial(revenue.booked_revenue, values=values, customers=members)
     return _replay(staging, CDC_ORDERS, job).read(revenue.BOOKED_REVENUE)
@@ -105,7 +116,7 @@ def booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dated customer history from the change stream, repairing it for late changes."""
-    staging, store = Staging.from_parquet(spark, data_dir), Store.scratch(spark)
+    staging, store = Staging.from_parquet(spark, data_dir), Store(spark)
     with store.load() as load:
         customers.start_history(load, MEMBERS[schemas.DIM_CUSTOMER](staging))
     return _replay(staging, schemas.CDC_CUSTOMERS, customers.customer_history, store).read(HISTORY)

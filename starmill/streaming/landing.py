@@ -24,7 +24,7 @@ def csv_landing(spark: SparkSession, folder: str, dataset: str) -> StreamJob:
     records = judge_records(reader.csv(folder).selectExpr("*", "_metadata.file_path"), dataset)
 
     def merge(load: Load, batch: DataFrame) -> None:
-        routes = {landed_table(dataset): F.isnull("reason"), QUARANTINE[dataset]: F.isnotnull("reason")}
-        load.route(batch, routes, append=True)
+        good = F.isnull("reason")
+        load.route(batch, {landed_table(dataset): good, QUARANTINE[dataset]: ~good}, append=True)
 
-    return StreamJob(f"{dataset}_landing", records.drop("multiline"), merge)
+    return StreamJob(f"{dataset}_landing", records.drop("file_path", "multiline"), merge)

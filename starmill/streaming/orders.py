@@ -40,7 +40,6 @@ DAILY_CHANGES = Table(
         n_late="bigint",
         last_captured_at=TIME,
     ),
-    natural_key=("change_date", "op", "statut"),
 )
 LEAD_TIMES = Table(
     "lead_times",
@@ -62,7 +61,8 @@ AWAITED = Table("awaited_orders", dict(order_id=ID, estimated_date="date"))
 
 
 def _envelopes(changes: DataFrame) -> DataFrame:
-    return changes.select("order_id", *POSITION, "captured_at", "op", folded("order_status").alias("statut"))
+    status = folded("order_status").alias("statut")
+    return changes.select("order_id", *POSITION, "captured_at", "op", status)
 
 
 def order_states(changes: DataFrame) -> StreamJob:
@@ -79,7 +79,9 @@ def order_states(changes: DataFrame) -> StreamJob:
         .selectExpr("*", "latest.*", f"latest.op = '{DELETE}' AS deleted")
         .withColumn("statut", F.expr("IF(deleted, NULL, statut)"))
     )
-    return StreamJob("order_states", states, lambda load, batch: load.upsert(ORDER_STATES, batch), "update")
+    return StreamJob(
+        "order_states", states, lambda load, batch: load.upsert(ORDER_STATES, batch), "update"
+    )
 
 
 def daily_changes(changes: DataFrame, late_after_hours: int = 24) -> StreamJob:
@@ -95,7 +97,9 @@ def daily_changes(changes: DataFrame, late_after_hours: int = 24) -> StreamJob:
             F.max("captured_at").alias("last_captured_at"),
         )
     )
-    return StreamJob("daily_changes", counts, lambda load, batch: load.upsert(DAILY_CHANGES, batch), "update")
+    return StreamJob(
+        "daily_changes", counts, lambda load, batch: load.replace(DAILY_CHANGES, batch), "complete"
+    )
 
 
 def lead_times(changes: DataFrame, max_days: int = 60) -> StreamJob:
@@ -108,19 +112,17 @@ def lead_times(changes: DataFrame, max_days: int = 60) -> StreamJob:
     period = f"floor(unix_date(date(changed_at)) / {max(max_days, 1)})"
 
     def side(name: str, condition: str, periods: str) -> DataFrame:
-        return (
-            events.where(condition)
-            .dropDuplicates(["change_id"])
-            .selectExpr("order_id", f"change_id AS {name}_id", f"changed_at AS {name}_at", f"{periods} AS period")
-        )
+        columns = (f"change_id AS {name}_id", f"changed_at AS {name}_at", f"{periods} AS period")
+        once = events.where(condition).dropDuplicates(["change_id"])
+        return once.selectExpr("order_id", *columns)
 
+    is_delivery = f"op = '{UPDATE}' AND statut = '{DELIVERED}'"
     placed = side("placed", f"op = '{INSERT}'", period)
-    delivered = side(
-        "delivered", f"op = '{UPDATE}' AND statut = '{DELIVERED}'", f"explode(array({period}, {period} - 1))"
-    )
+    delivered = side("delivered", is_delivery, f"explode(array({period}, {period} - 1))")
+    deadline = f"placed_at + INTERVAL {max_days} DAYS"
     pairs = (
         placed.join(delivered, ["order_id", "period"])
-        .where(f"delivered_at >= placed_at AND delivered_at <= placed_at + INTERVAL {max_days} DAYS")
+        .where(f"delivered_at >= placed_at AND delivered_at <= {deadline}")
         .withColumn("lead_days", F.datediff("delivered_at", "placed_at"))
     )
     return StreamJob("lead_times", pairs, lambda load, batch: load.append(LEAD_TIMES, batch))
@@ -140,7 +142,8 @@ def overdue_alerts(changes: DataFrame) -> StreamJob:
         times["delivered_at"].cast("date").alias("delivered_date"),
         folded("order_status").isin(*CLOSED_STATUSES).alias("closed"),
     )
-    return StreamJob("overdue_alerts", latest_changes(verdicts, "order_id"), _merge_alerts, "update")
+    latest = latest_changes(verdicts, "order_id")
+    return StreamJob("overdue_alerts", latest, _merge_alerts, "update")
 
 
 def _merge_alerts(load: Load, batch: DataFrame) -> None:

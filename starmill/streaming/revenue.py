@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import total
 from starmill.functions.text import is_filled
-from starmill.incremental.summaries import LINE_TOTALS, adjusted
+from starmill.incremental.summaries import LINE_TOTALS, ORDER_TOTALS, adjusted
 from starmill.operators.changes import INSERT, POSITION
 from starmill.operators.dedup import undisputed
 from starmill.operators.joins import lookup, with_stored
@@ -22,8 +22,10 @@ from starmill.star.fact import lacks_key
 from starmill.streaming.runner import StreamJob
 
 _GROUP = dict(booking_date="date", etat="string")
-BOOKED_REVENUE = Table("booked_revenue", {**_GROUP, "nb_commandes": "bigint", **LINE_TOTALS})
-BOOKINGS = Table("bookings", {"order_id": ID, **POSITION, **_GROUP, **LINE_TOTALS}, natural_key=("order_id",))
+BOOKED_REVENUE = Table("booked_revenue", _GROUP | ORDER_TOTALS)
+BOOKINGS = Table(
+    "bookings", {"order_id": ID, **POSITION, **_GROUP, **LINE_TOTALS}, natural_key=("order_id",)
+)
 
 
 def order_values(items: DataFrame) -> DataFrame:
@@ -42,8 +44,6 @@ def booked_revenue(changes: DataFrame, values: DataFrame, customers: DataFrame)
 
     When an earlier insert turns up late, the stored booking is taken back and made again.
     """
-    inserts = changes.where((F.col("op") == INSERT) & is_filled("order_id"))
-    states = customers.select("customer_id", "etat")
 
     def merge(load: Load, batch: DataFrame) -> None:
         earliest = (
@@ -51,16 +51,23 @@ def booked_revenue(changes: DataFrame, values: DataFrame, customers: DataFrame)
             .agg(F.min(F.struct(*POSITION, "customer_id")).alias("first"))
             .selectExpr("order_id", "first.*", "date(first.changed_at) AS booking_date")
         )
-        booked = load.read(BOOKINGS).select("order_id", F.struct("*").alias("old"))
-        earlier = with_stored(earliest, booked, ["order_id"]).where(
-            "old IS NULL OR (changed_at, change_id) < (old.changed_at, old.change_id)"
+        booked = load.read(BOOKINGS).selectExpr("order_id", "struct(*) AS old")
+        valued = (
+            with_stored(earliest, ["order_id"], booked, values)
+            .where("old IS NULL OR (changed_at, change_id) < (old.changed_at, old.change_id)")
+            .fillna(0, list(LINE_TOTALS))
         )
-        valued = with_stored(earlier, values, ["order_id"]).fillna(0, list(LINE_TOTALS))
+        states = customers.select("customer_id", "etat")
         bookings = materialize(lookup(valued, states, "customer_id", "left"), load.spark)
-        revenue = adjusted(load.read(BOOKED_REVENUE), _GROUP, added=bookings, withdrawn=bookings.select("old.*"))
+        withdrawn = bookings.where("old IS NOT NULL").select("old.*")
+        revenue = adjusted(load.read(BOOKED_REVENUE), _GROUP, bookings, withdrawn)
         concurrently(
             load.spark,
-            [partial(load.replace, BOOKED_REVENUE, revenue), partial(load.upsert, BOOKINGS, bookings)],
+            [
+                partial(load.replace, BOOKED_REVENUE, revenue),
+                partial(load.upsert, BOOKINGS, bookings),
+            ],
         )
 
+    inserts = changes.where((F.col("op") == INSERT) & is_filled("order_id"))
     return StreamJob("booked_revenue", inserts.select("order_id", *POSITION, "customer_id"), merge)

@@ -52,7 +52,7 @@ class StreamJob:
                     # Stateful operators save their state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
-        with _STARTING, _defaults(store.spark, _state_settings(store.spark)):
+        with _STARTING, _defaults(store.spark, _state_settings(store)):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(apply)
@@ -65,17 +65,31 @@ class StreamJob:
         """Process all that has arrived since the last run, then stop."""
         self.start(store).awaitTermination()
 
+    @contextmanager
+    def running(self, store: Store, interval: str = "100 milliseconds") -> Iterator[StreamingQuery]:
+        """Keep the job running for the length of the block, looking for input at each interval."""
+        query = self.start(store, processingTime=interval)
+        try:
+            yield query
+        finally:
+            query.stop()
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+
+def _state_settings(store: Store) -> dict[str, str]:
     """State on disk, in one partition per core. A stream keeps these from its first start."""
-    state_store = "spark.sql.streaming.stateStore"
-    return {
-        f"{state_store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    streaming, classes = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
+    settings = {
+        f"{streaming}.stateStore.providerClass": f"{classes}.state.RocksDBStateStoreProvider",
+        f"{streaming}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{streaming}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
     }
+    if store.files.is_local:
+        # Hadoop checksums local files itself, and Spark's default way to rename one forks a shell.
+        manager = f"{classes}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings[f"{streaming}.checkpointFileManagerClass"] = manager
+        settings[f"{streaming}.checkpoint.fileChecksum.enabled"] = "false"
+    return settings
 
 
 @contextmanager

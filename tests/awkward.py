@@ -14,7 +14,8 @@ CITIES = ["São João", "sao joao", " SÃO JOÃO ", "Vila, \"Alta\"", "\tporto",
 STATES = ["AA", "aa", " AA ", "BB", "CC"]
 PREFIXES = ["01001", " 01001", "1001", "02002", "03003", "99999"]
 CATEGORIES = ["livros", "LIVROS ", "lívros", " livros", "jogos", "casa", "sem_nome", "inconnu"]
-MEASURES = ["1", "20", "300", "225.5", "-0.5", " 40 ", "+7", "12,5", "1e3", "5.", "2147483647.5", "0"]
+MEASURES = ["1", "20", "300", "225.5", "-0.5", " 40 ", "+7"]
+MEASURES += ["12,5", "1e3", "5.", "2147483647.5", "0"]
 STATUSES = ["delivered"] * 5 + ["DELIVERED ", "délivered", " delivered", "shipped", "canceled"]
 PAYMENT_TYPES = ["cartao", "CARTÃO ", "vale", " vale", "non renseigne"]
 AMOUNTS = ["10.00"] * 4 + ["0.00", "0.01", "-10.00", "33.33", "250.55"]
@@ -33,6 +34,7 @@ ODD_TIMES = [
     "2017-03-05 24:00:00",
     "2017-03-05\n",
 ]
+ODD_DEGREES = [0.0, -0.0, -10.0001, -10.0002, 90.0, 181.0, float("nan")]
 FILE_NAMES = ["plain.csv", "_hidden 100%+é*.csv", "a/b=c.csv"]
 
 
@@ -75,15 +77,17 @@ def tables(seed: int) -> dict:
         sent = moment()
         message = pick(["bom", "ruim, \"muito\"", "a\r\n\r\nb\n", "fim :\\", "\"", "📦 " * 3000])
         score = pick([1, 2, 3, 4, 5, 5, 0, 9])
-        return some("r", 200), some("o", 150), score, "título", message, time_text(sent, 0), time_text(sent, 1, 7, 8)
+        ids = some("r", 200), some("o", 150)
+        return *ids, score, "título", message, time_text(sent, 0), time_text(sent, 1, 7, 8)
 
     def point() -> tuple:
-        degrees = [rng.uniform(-30, 0)] * 6 + [0.0, -0.0, -10.0001, -10.0002, 90.0, 181.0, float("nan")]
+        degrees = [rng.uniform(-30, 0)] * 6 + ODD_DEGREES
         return pick(PREFIXES[:-1]), pick(degrees), pick(degrees), pick(CITIES), pick(STATES)
 
     def blanked(row: tuple, rate: float) -> tuple:
         return tuple(
-            (pick(BLANKS) if isinstance(v, str) else None) if rng.random() < rate else v for v in row
+            (pick(BLANKS) if isinstance(v, str) else None) if rng.random() < rate else v
+            for v in row
         )
 
     def soiled(rows: list) -> list:
@@ -99,7 +103,8 @@ def tables(seed: int) -> dict:
             changed_at = moment() + timedelta(microseconds=pick([0, 0, 0, 1]))
             captured_at = changed_at + timedelta(hours=pick([0, 24, 25, 6000, -6000]))
             key = pick(["", " "]) if rng.random() < 0.02 else key
-            log.append((change_id, pick("IIUUUUDd"), changed_at, captured_at, key, *blanked(rest, 0.05)))
+            envelope = change_id, pick("IIUUUUDd"), changed_at, captured_at
+            log.append((*envelope, key, *blanked(rest, 0.05)))
         return log + rng.sample(log, len(log) // 5)
 
     moves = [customer(some("c", 45)) for _ in range(60)]
@@ -108,7 +113,9 @@ def tables(seed: int) -> dict:
     staged = {
         schemas.STG_CUSTOMERS: soiled([customer(f"c{n}") for n in range(40)]),
         schemas.STG_SELLERS: soiled([(f"s{n}", *address()) for n in range(14)]),
-        schemas.STG_PRODUCTS: soiled([(f"p{n}", pick(CATEGORIES), *rng.choices(MEASURES, k=7)) for n in range(25)]),
+        schemas.STG_PRODUCTS: soiled(
+            [(f"p{n}", pick(CATEGORIES), *rng.choices(MEASURES, k=7)) for n in range(25)]
+        ),
         schemas.STG_TRANSLATIONS: [
             ("livros", "books"),
             ("Livros ", "Books"),
@@ -119,7 +126,9 @@ def tables(seed: int) -> dict:
         ],
         schemas.STG_ORDERS: soiled([order(f"o{n}") for n in range(150)]),
         schemas.STG_ITEMS: soiled(lines),
-        schemas.STG_PAYMENTS: soiled([(some("o", 150), 1, pick(PAYMENT_TYPES), 1, amount()) for _ in range(300)]),
+        schemas.STG_PAYMENTS: soiled(
+            [(some("o", 150), 1, pick(PAYMENT_TYPES), n % 4, amount()) for n in range(300)]
+        ),
         schemas.STG_REVIEWS: soiled([review() for _ in range(200)]),
     }
     return {
@@ -144,7 +153,7 @@ def _as_csv_lines(staged: dict, rng: Random) -> list:
     lines = [("not_a_dataset", "plain.csv", 1, "a,b"), ("orders", "only_header.csv", 1, "x")]
     for dataset, table in schemas.DATASETS.items():
         for number, name in enumerate(FILE_NAMES):
-            text = rng.choice(["", "﻿", "\r\n"])
+            text = rng.choice(["", "\ufeff", "\r\n", "\ufeff\r\n"])
             for row in [table.columns, *staged[table][number :: len(FILE_NAMES)]]:
                 row = rng.choices([row, row[:-1], (*row, "one\nmore")], [40, 1, 1])[0]
                 text += ",".join(map(field, row)) + rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])

@@ -47,7 +47,9 @@ def frame(spark, table, rows):
 def bag(rows) -> Counter:
     """Rows, or a DataFrame's rows, regardless of order and of the last digits of floats."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
-    return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(
+        tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows
+    )
 
 
 def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -64,7 +66,14 @@ def sql_records(name: str, data_dir: str) -> list[dict]:
     return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
-def order(order_id, purchased="2017-03-05 10:00:00", status="delivered", customer="c1", delivered=None, promised=None):
+def order(
+    order_id,
+    purchased="2017-03-05 10:00:00",
+    status="delivered",
+    customer="c1",
+    delivered=None,
+    promised=None,
+):
     return (order_id, customer, status, purchased, None, None, delivered, promised)
 
 
