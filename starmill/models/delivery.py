@@ -131,7 +131,7 @@ class DeliveryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        fitted = Files(spark, folder).last("regression")
+        fitted = Files(spark, folder).exists("regression")
         regression = cls.regression_type.load(f"{folder}/regression") if fitted else None
         return cls(spark.read.parquet(f"{folder}/paces"), regression)
 

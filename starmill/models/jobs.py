@@ -1,6 +1,7 @@
 """Model jobs over a folder of staged Parquet tables.
 
-A fitted model is saved to ``output``, by default a new place in the shared folder.
+A fitted model is saved to ``output``, by default a new place in the shared folder. Scoring uses
+the saved copy: unlike a fresh fit, it holds no session that tasks would have to serialise.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ def _backtest(
 ) -> DataFrame:
     """Fit on the orders settled before the cutoff, save the model, and score the later ones."""
     settled, later = delivery.split_at(materialize(orders), delivery.CUTOFF)
-    model = kind.fit(settled)
-    model.save(output or new_folder(orders.sparkSession, "model"))
-    return model.predict(later)
+    folder = output or new_folder(orders.sparkSession, "model")
+    kind.fit(settled).save(folder)
+    return kind.load(orders.sparkSession, folder).predict(later)
 
 
 def late_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,7 +49,9 @@ def dissatisfaction(spark: SparkSession, data_dir: str, output: str | None = Non
     is_early = f"created_on < DATE '{review_text.CUTOFF}'"
     model = review_text.fit(reviews.where(is_early))
     if model is not None:
-        model.save(output or new_folder(spark, "model"))
+        folder = output or new_folder(spark, "model")
+        model.save(folder)
+        model = review_text.load(folder)
     scored = review_text.score(model, reviews.where(f"NOT {is_early}"))
     return scored.select("review_id", "order_id", "mecontent", "p_mecontent")
 

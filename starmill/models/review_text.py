@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -34,35 +33,41 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fit(reviews: DataFrame) -> PipelineModel | None:
-    """Fit on labelled reviews, or give ``None`` if there are none.
-
-    Terms are hashed, so the model's size is fixed however large the vocabulary grows.
-    """
+def fit(reviews: DataFrame) -> LogisticRegressionModel | None:
+    """Fit on labelled reviews, or give ``None`` if there are none."""
     if reviews.isEmpty():
         return None
-    stages = [
-        HashingTF(inputCol="terms", outputCol="present", numFeatures=_HASHED_TERMS, binary=True),
-        Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(
-            labelCol="mecontent", family="binomial", regParam=1e-3, standardization=False, tol=1e-3
-        ),
-    ]
-    return Pipeline(stages=stages).fit(_with_terms(reviews))
+    regression = LogisticRegression(
+        labelCol="mecontent", family="binomial", regParam=1e-3, standardization=False, tol=1e-3
+    )
+    return regression.fit(_with_features(reviews))
+
+
+def load(folder: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(folder)
 
 
-def score(model: PipelineModel | None, reviews: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel | None, reviews: DataFrame) -> DataFrame:
     """Add ``p_mecontent``, which depends on nothing but title and message."""
     if model is None:
         return reviews.withColumn("p_mecontent", F.lit(0.5))
     probability = vector_to_array("probability")[1].alias("p_mecontent")
-    return model.transform(_with_terms(reviews)).select(*reviews.columns, probability)
+    return model.transform(_with_features(reviews)).select(*reviews.columns, probability)
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """The folded words of the whole text, and their neighbouring pairs, which carry negations."""
+def _with_features(reviews: DataFrame) -> DataFrame:
+    """The folded words of the whole text, and their neighbouring pairs, which carry negations.
+
+    Terms are hashed, so the model's size is fixed however large the vocabulary grows.
+    """
     text = folded(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD_OR_EMOJI), 0)
     pairing = NGram(n=2, inputCol="words", outputCol="pairs")
-    paired = pairing.transform(reviews.withColumn("words", words))
-    return paired.withColumn("terms", F.concat("words", "pairs"))
+    hashing = HashingTF(inputCol="terms", outputCol="seen", numFeatures=_HASHED_TERMS, binary=True)
+    return (
+        reviews.withColumn("words", words)
+        .transform(pairing.transform)
+        .withColumn("terms", F.concat("words", "pairs"))
+        .transform(hashing.transform)
+        .transform(Normalizer(inputCol="seen", outputCol="features").transform)
+    )

@@ -14,6 +14,7 @@ from starmill.quality.cleaning import write_cleaned
 from starmill.quality.profile import staging_profile
 from starmill.reports.measures import line_count
 from starmill.session import concurrently
+from starmill.sources.files import Files
 from starmill.sources.ingest import land_all
 from starmill.sources.landing import Landing
 from starmill.sources.staging import Staging
@@ -29,6 +30,8 @@ def layers(spark: SparkSession, output: str) -> tuple[Store, Store]:
 
 def refresh_staging(layer: Store, csv_folder: str) -> Staging:
     """Replace the staging layer by the files' records, then profile and clean them."""
+    if not Files(layer.spark, csv_folder).exists():
+        raise FileNotFoundError(f"There is no folder {csv_folder}")
     with layer.load(fresh=True) as load:
         land_all(load, Landing(layer.spark, csv_folder).cut_large_files())
 

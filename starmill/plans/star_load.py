@@ -39,10 +39,9 @@ def load_fact(load: Load, staging: Staging) -> None:
         ],
     )
     lines = staging[STG_ITEMS], load.read(FACT_SALES), load.read(fact.FACT_REJECTS)
-    census, (n_staged, n_accepted, n_rejected) = concurrently(
-        load.spark, [partial(enforce, load.read, STAR), partial(row_counts, *lines)]
+    census, _ = concurrently(
+        load.spark, [partial(enforce, load.read, STAR), partial(reconcile_lines, *lines)]
     )
-    reconcile("lines accepted or rejected", n_staged, n_accepted + n_rejected)
     counts = [_key_counts(census, table) for table in STAR]
     load.replace(STAR_COUNTS, small_frame(load.spark, counts, STAR_COUNTS.schema))
 
@@ -74,6 +73,11 @@ def write_dimension_rejects(load: Load, staging: Staging, dimension: Table) -> N
     load.replace_all({f"{dimension.name}_{name}": rows for name, rows in findings.items()})
 
 
+def reconcile_lines(staged: DataFrame, accepted: DataFrame, rejected: DataFrame) -> None:
+    n_staged, n_accepted, n_rejected = row_counts(staged, accepted, rejected)
+    reconcile("lines accepted or rejected", n_staged, n_accepted + n_rejected)
+
+
 def _write_fact(load: Load, lines: DataFrame) -> None:
     load.replace(FACT_SALES, with_surrogate_key(lines.selectExpr(*fact.LINE_COLUMNS), FACT_SALES))
 

@@ -1,4 +1,4 @@
--- Each line's unrounded share of each payment type of its order.
+-- Each line's share of each payment type of its order, as its weight and the order's.
 -- uses: sales
 WITH weighted AS (
     SELECT order_id, order_item_id,
@@ -7,5 +7,5 @@ WITH weighted AS (
     FROM sales
 )
 SELECT order_id, order_item_id, type_paiement, montant AS total_paye,
-       montant::DOUBLE * weight / sum(weight) OVER (PARTITION BY order_id, type_paiement) AS share
+       weight, sum(weight) OVER (PARTITION BY order_id, type_paiement) AS order_weight
 FROM weighted JOIN payments_by_type USING (order_id) WHERE montant IS NOT NULL

@@ -43,10 +43,14 @@ def csv_reader(reader: DataFrameReader | DataStreamReader, dataset: str):
     return reader.schema(", ".join(f"{field} string" for field in fields)).options(**_DIALECT)
 
 
+def read_fields(landing: Landing, dataset: str) -> DataFrame:
+    """The records of a dataset's files, as the parser splits them."""
+    return landing.scan(dataset, csv_reader(landing.spark.read, dataset).csv)
+
+
 def read_records(landing: Landing, dataset: str) -> DataFrame:
-    """The records of a dataset's files, as ``judge_records`` gives them."""
-    reader = csv_reader(landing.spark.read, dataset)
-    return judge_records(landing.scan(dataset, reader.csv), dataset)
+    """The records of a dataset's files, typed and judged."""
+    return judge_records(read_fields(landing, dataset), dataset)
 
 
 def judge_records(fields: DataFrame, dataset: str) -> DataFrame:

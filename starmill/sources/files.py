@@ -32,6 +32,9 @@ class Files:
     def _relative(status, pattern: str) -> str:
         return "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])
 
+    def exists(self, relative: str = "") -> bool:
+        return self._system.exists(self._at(relative))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, in sorted order."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]

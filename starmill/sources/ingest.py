@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
 from starmill.operators.reconcile import reconcile, row_counts
 from starmill.schemas import DATASETS, Table
 from starmill.session import concurrently, small_frame, stack
-from starmill.sources.delimited import BAD_NUMBER, BAD_WIDTH, read_records
+from starmill.sources.delimited import BAD_NUMBER, BAD_WIDTH, read_fields, read_records
 from starmill.sources.landing import Landing, delivered_name, is_continuation
 from starmill.sources.scratch import materialize
 from starmill.sources.store import Load
@@ -32,17 +32,13 @@ QUARANTINE = {
 }
 
 
-def land_dataset(load: Load, landing: Landing, dataset: str) -> int:
-    """Replace a staging table and its quarantine in one pass; return how many records were read."""
-    table, parsed = DATASETS[dataset], Observation()
+def land_dataset(load: Load, landing: Landing, dataset: str) -> None:
+    """Replace a dataset's staging table and its quarantine, in one pass over the files."""
+    table = DATASETS[dataset]
     records = read_records(landing, dataset).selectExpr(
         *table.columns, "IF(reason IS NULL, NULL, file_name) AS file_name", "reason", "record"
     )
-    load.route(
-        records.observe(parsed, F.count("*").alias("n_records")),
-        {table: F.isnull("reason"), QUARANTINE[dataset]: F.isnotnull("reason")},
-    )
-    return parsed.get["n_records"]
+    load.route(records, {table: F.isnull("reason"), QUARANTINE[dataset]: F.isnotnull("reason")})
 
 
 def land_all(load: Load, landing: Landing) -> None:
@@ -52,17 +48,18 @@ def land_all(load: Load, landing: Landing) -> None:
         names = F.count_distinct("file_name")
         return dict(landing.files().groupBy("dataset").agg(names).collect())
 
-    n_files, *n_records = concurrently(
-        load.spark, [count_files, *[partial(land_dataset, load, landing, d) for d in DATASETS]]
-    )
-    n_loaded, n_rejected = concurrently(
-        load.spark,
-        [partial(row_counts, *map(load.read, layer.values())) for layer in (DATASETS, QUARANTINE)],
-    )
+    def count_records() -> list[int]:
+        return row_counts(*[read_fields(landing, dataset) for dataset in DATASETS])
+
+    landings = [partial(land_dataset, load, landing, dataset) for dataset in DATASETS]
+    n_files, n_records, *_ = concurrently(load.spark, [count_files, count_records, *landings])
+    written = [*DATASETS.values(), *QUARANTINE.values()]
+    n_rows = dict(zip(written, row_counts(*map(load.read, written)), strict=True))
     counts = []
-    for dataset, read, loaded, rejected in zip(DATASETS, n_records, n_loaded, n_rejected):
-        reconcile(f"{dataset} records", read, loaded + rejected)
-        counts.append((dataset, n_files.get(dataset, 0), read, loaded, rejected))
+    for dataset, n_read in zip(DATASETS, n_records, strict=True):
+        n_loaded, n_rejected = n_rows[DATASETS[dataset]], n_rows[QUARANTINE[dataset]]
+        reconcile(f"{dataset} records", n_read, n_loaded + n_rejected)
+        counts.append((dataset, n_files.get(dataset, 0), n_read, n_loaded, n_rejected))
     load.replace(LOAD_COUNTS, small_frame(load.spark, counts, LOAD_COUNTS.schema))
 
 

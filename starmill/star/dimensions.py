@@ -66,21 +66,27 @@ def seller_candidates(staging: Staging) -> DataFrame:
     return staging[STG_SELLERS].select("seller_id", *address("seller"))
 
 
-def product_candidates(staging: Staging) -> DataFrame:
-    """Cleaned products. Of several English names for a category, the first in text order counts."""
-    spelling = folded("product_category_name").alias("spelling")
+def product_candidates(staging: Staging, translated: bool = True) -> DataFrame:
+    """Cleaned products. Of several English names for a category, the first in text order counts.
+
+    ``translated=False`` saves the join where it only matters which ids are members. One name is
+    still looked up then, as it can tell a category spelled like ``NO_CATEGORY`` from a blank one.
+    """
+    products, translations = staging[STG_PRODUCTS], staging[STG_TRANSLATIONS]
+    category, spelling = F.col("product_category_name"), folded("product_category_name")
     english = F.min(blank_to_null("product_category_name_english")).alias("categorie_en")
-    translations = staging[STG_TRANSLATIONS].groupBy(spelling).agg(english).dropna()
-    return (
-        lookup(staging[STG_PRODUCTS].select("*", spelling), translations, "spelling", "left")
-        .select(
-            "product_id",
-            clean_category("product_category_name").alias("categorie_pt"),
-            "categorie_en",
-            *[parse_measure(text).alias(name) for name, text in PRODUCT_MEASURES.items()],
-        )
-        .fillna({"categorie_pt": NO_CATEGORY, "categorie_en": NO_TRANSLATION})
-    )
+    if translated:
+        names = translations.groupBy(spelling.alias("spelling")).agg(english).dropna()
+        products = lookup(products.withColumn("spelling", spelling), names, "spelling", "left")
+    else:
+        name = translations.where(spelling == NO_CATEGORY).agg(english).scalar()
+        products = products.withColumn("categorie_en", F.when(category == NO_CATEGORY, name))
+    return products.select(
+        "product_id",
+        clean_category("product_category_name").alias("categorie_pt"),
+        "categorie_en",
+        *[parse_measure(text).alias(measure) for measure, text in PRODUCT_MEASURES.items()],
+    ).fillna({"categorie_pt": NO_CATEGORY, "categorie_en": NO_TRANSLATION})
 
 
 def members(candidates: DataFrame) -> DataFrame:

@@ -7,14 +7,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
 from starmill.operators.constraints import enforce
-from starmill.operators.reconcile import reconcile, row_counts
 from starmill.plans import star_load
-from starmill.session import concurrently
+from starmill.session import cached, concurrently
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star import dimensions, fact, orders
@@ -97,14 +95,11 @@ def fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def fact_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every staged order line that gives no fact row, with its reason."""
     staging = Staging.from_parquet(spark, data_dir)
-    items, gate = staging[schemas.STG_ITEMS], Observation()
-    judged = (
-        fact.with_reason(fact.candidate_lines(*StagedSales(staging).candidates()))
-        .select(*schemas.GRAIN, "n_rows", "reason")
-        .observe(gate, F.expr("count_if(reason IS NULL) AS n_accepted"))
-    )
-    with Store(spark, output).load() as load:
+    items = staging[schemas.STG_ITEMS]
+    lines = fact.with_reason(fact.candidate_lines(*StagedSales(staging).candidates()))
+    verdicts = lines.select(*schemas.GRAIN, "n_rows", "reason")
+    with cached(verdicts) as judged, Store(spark, output).load() as load:
         load.replace(fact.FACT_REJECTS, fact.rejected_lines(items, judged))
-        n_staged, n_rejected = row_counts(items, load.read(fact.FACT_REJECTS))
-        reconcile("lines accepted or rejected", n_staged, gate.get["n_accepted"] + n_rejected)
-    return load.read(fact.FACT_REJECTS)
+        rejects = load.read(fact.FACT_REJECTS)
+        star_load.reconcile_lines(items, judged.where("reason IS NULL"), rejects)
+    return rejects

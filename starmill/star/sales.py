@@ -25,8 +25,7 @@ from starmill.schemas import (
 )
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot
-from starmill.star import fact
-from starmill.star.dimensions import MEMBERS
+from starmill.star import dimensions, fact
 
 # The label that reports give to lines without a payment type.
 NO_PAYMENT = "non renseigne"
@@ -107,11 +106,16 @@ class StagedSales:
 
     def candidates(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The items and the orders before the quality gate, which together hold the columns."""
+        cleaned = {
+            DIM_CUSTOMER: dimensions.customer_candidates(self.staging),
+            DIM_SELLER: dimensions.seller_candidates(self.staging),
+            DIM_PRODUCT: dimensions.product_candidates(self.staging, "categorie_en" in columns),
+        }
         members = {}
-        for dimension in (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT):
+        for dimension, rows in cleaned.items():
             (key,) = dimension.natural_key
             attributes = _wanted(dimension, columns, but=key)
-            members[dimension] = MEMBERS[dimension](self.staging).selectExpr(key, *attributes)
+            members[dimension] = dimensions.members(rows).selectExpr(key, *attributes)
         extras = dict(payments="type_paiement" in columns, reviews="note_avis" in columns)
         return (
             fact.candidate_items(self.staging[STG_ITEMS], members),

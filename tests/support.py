@@ -1,8 +1,11 @@
 """Building small inputs, and comparing results as bags of rows."""
 
+import csv
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -87,9 +90,9 @@ def change(change_id, op, changed_at, row):
     return (change_id, op, moment, moment, *row)
 
 
-def shop(spark, orders=(), items=(), payments=(), reviews=()) -> Staging:
-    """Staging with the given rows, and one valid customer, seller and product."""
-    tables = {
+def shop_tables(orders=(), items=(), payments=(), reviews=()) -> dict:
+    """The given rows, and one valid customer, seller and product."""
+    return {
         schemas.STG_CUSTOMERS: [("c1", "u1", "01001", "Vila Alta", "AA")],
         schemas.STG_SELLERS: [("s1", "02002", "Porto Baixo", "BB")],
         schemas.STG_PRODUCTS: [("p1", "livros", *["1"] * 7)],
@@ -98,4 +101,40 @@ def shop(spark, orders=(), items=(), payments=(), reviews=()) -> Staging:
         schemas.STG_PAYMENTS: payments,
         schemas.STG_REVIEWS: reviews,
     }
+
+
+def shop(spark, *rows, **named_rows) -> Staging:
+    return staged(spark, shop_tables(*rows, **named_rows))
+
+
+def staged(spark, tables: dict) -> Staging:
     return Staging(spark, lambda table: frame(spark, table, tables.get(table, [])))
+
+
+def write_csv_files(folder: Path, tables: dict) -> str:
+    """Write one CSV file for each dataset, side by side as an extract would deliver them."""
+    folder.mkdir()
+    for dataset, table in schemas.DATASETS.items():
+        with open(folder / f"shop_{dataset}_2018.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([table.columns, *tables.get(table, [])])
+    return str(folder)
+
+
+@contextmanager
+def settings(spark, values: dict):
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows) -> str:
+    """The physical plan; once the rows were collected, as adaptive execution finished it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
