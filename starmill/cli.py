@@ -82,7 +82,8 @@ def increment(spark: SparkSession, location: str) -> None:
     """Add staged members that the star lacks, then the orders purchased after its watermark."""
     staging, warehouse = _open(spark, location)
     with warehouse.load() as update:
-        star_load.write_dimension(update, staging, schemas.DIM_DATE)
+        if schemas.DIM_DATE.name not in update.tables:
+            star_load.write_dimension(update, staging, schemas.DIM_DATE)
         for dimension in MEMBERS:
             fact_loads.add_members(update, staging, dimension)
     print(f"{fact_loads.load_increment(warehouse, staging)} line(s) added")
@@ -119,9 +120,9 @@ def report(spark: SparkSession, location: str, export: bool) -> DataFrame:
     """Publish the nine reports again from the star as it is now."""
     _, warehouse = _open(spark, location)
     with warehouse.load() as update:
-        publish.publish_reports(update)
+        publish.publish_reports(update, star=update)
         if export:
-            publish.export_sales(update)
+            publish.export_sales(update, star=update)
     return warehouse.read(publish.REPORT_TOTALS)
 
 

@@ -28,13 +28,6 @@ from starmill.star.sales import StagedSales, StoredSales
 _CONTROL_TOTALS = f"lignes_fait bigint, ca_total {TOTAL}"
 
 
-def _stored_star(staging: Staging) -> Store:
-    store = Store(staging.spark)
-    with store.load() as load:
-        star_load.write_star(load, staging)
-    return store
-
-
 def _stored_dimensions(staging: Staging) -> Store:
     store = Store(staging.spark)
     with store.load() as load:
@@ -98,7 +91,7 @@ def merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order change log into the stored fact, and tell what happened to each line."""
     staging = Staging.from_parquet(spark, data_dir)
-    store = _stored_star(staging)
+    store = star_load.working_star(staging)
     before = store.read(FACT_SALES)
     fact_loads.merge_order_changes(store, staging, staging[schemas.CDC_ORDERS])
 
@@ -121,7 +114,8 @@ def late_reviews(spark: SparkSession, data_dir: str, grace_days: int = 7) -> Dat
     reviews = staging[schemas.STG_REVIEWS]
     wait = F.datediff(parse_time("review_answer_timestamp"), parse_time("review_creation_date"))
     is_late = (wait > grace_days).eqNullSafe(True)
-    store = _stored_star(staging.replacing({schemas.STG_REVIEWS: reviews.where(~is_late)}))
+    at_first = staging.replacing({schemas.STG_REVIEWS: reviews.where(~is_late)})
+    store = star_load.working_star(at_first)
     raised = fact_loads.merge_reviews(store, reviews.where(is_late))
     return raised.join(store.read(FACT_SALES).select(*GRAIN, "note_avis"), list(GRAIN))
 
@@ -131,7 +125,7 @@ def reloaded_months(
 ) -> DataFrame:
     """Backfill some months of the stored fact from corrected orders; return all months."""
     staging = Staging.from_parquet(spark, data_dir)
-    store = _stored_star(staging)
+    store = star_load.working_star(staging)
     corrected = orders.corrected_orders(staging[schemas.STG_ORDERS], staging[schemas.CDC_ORDERS])
     staging = staging.replacing({schemas.STG_ORDERS: materialize(corrected)})
     fact_loads.reload_months(store, staging, months)

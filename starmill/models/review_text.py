@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from starmill.functions.times import parse_time
 
 CUTOFF = date(2018, 6, 1)
 _HASHED_TERMS = 1 << 16
+# Small, because it is added to every hashed term and most of those never occur.
+_SMOOTHING = 0.01
 _WORD_OR_EMOJI = r"[\p{L}\p{N}]+|\p{So}"
 
 
@@ -33,21 +35,21 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fit(reviews: DataFrame) -> LogisticRegressionModel | None:
-    """Fit on labelled reviews, or give ``None`` if there are none."""
-    if reviews.isEmpty():
+def fit(reviews: DataFrame) -> NaiveBayesModel | None:
+    """Fit on labelled reviews, or give ``None`` unless they show both verdicts.
+
+    Naive Bayes needs one pass over the texts, where a regression needs dozens.
+    """
+    if reviews.select("mecontent").distinct().count() < 2:
         return None
-    regression = LogisticRegression(
-        labelCol="mecontent", family="binomial", regParam=1e-3, standardization=False, tol=1e-3
-    )
-    return regression.fit(_with_features(reviews))
+    return NaiveBayes(labelCol="mecontent", smoothing=_SMOOTHING).fit(_with_features(reviews))
 
 
-def load(folder: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(folder)
+def load(folder: str) -> NaiveBayesModel:
+    return NaiveBayesModel.load(folder)
 
 
-def score(model: LogisticRegressionModel | None, reviews: DataFrame) -> DataFrame:
+def score(model: NaiveBayesModel | None, reviews: DataFrame) -> DataFrame:
     """Add ``p_mecontent``, which depends on nothing but title and message."""
     if model is None:
         return reviews.withColumn("p_mecontent", F.lit(0.5))

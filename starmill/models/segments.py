@@ -6,30 +6,46 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.session import concurrently
+from starmill.sources.scratch import materialize
 
 _AXES = {"recency": "recence_jours", "frequency": "nb_commandes", "spending": "greatest(ca, 0)"}
+_CELL_WIDTH = 0.05
+_MIN_CELLS = 100
 
 
 def segment_buyers(habits: DataFrame, n_segments: int = 5, n_starts: int = 3) -> DataFrame:
     """Add each buyer's position, in standardised logarithms, and their k-means ``segment``.
 
-    K-means can settle in a poor local optimum, so the best of several starts is kept.
+    Buyers are first pooled into the cells of a fine grid, so the iterations read weighted cells
+    and not people. K-means can settle in a poor optimum, so the best of several starts is kept.
     """
     placed = _with_position(habits)
-    if placed.isEmpty():
+    cells = _pooled(placed, [F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES])
+    n_cells = cells.count()
+    if not n_cells:
         return placed.withColumn("segment", F.lit(0))
-    points = placed.withColumn("features", array_to_vector(F.array(*_AXES)))
+    if n_cells < _MIN_CELLS:
+        cells = _pooled(placed, [F.struct(*_AXES)])
+    features = array_to_vector(F.array(*_AXES))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        k_means = KMeans(k=n_segments, seed=seed, tol=0.01, weightCol="n", predictionCol="segment")
+        return k_means.fit(cells.withColumn("features", features))
 
     models = concurrently(habits.sparkSession, [partial(fit, seed) for seed in range(n_starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.transform(placed.withColumn("features", features)).drop("features")
+
+
+def _pooled(placed: DataFrame, cell: list[Column]) -> DataFrame:
+    """The mean position and the number ``n`` of the buyers in each cell."""
+    means = [F.avg(axis).alias(axis) for axis in _AXES]
+    cells = placed.groupBy(*cell).agg(*means, F.count("*").alias("n"))
+    return materialize(cells.select(*_AXES, "n"))
 
 
 def _with_position(habits: DataFrame) -> DataFrame:

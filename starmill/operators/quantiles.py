@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import quotient
 from starmill.operators.joins import lookup
+from starmill.sources.scratch import materialize
 
 Position = Callable[[Column], Column]
+MAX_SORTED_ROWS = 100_000
 
 
 def at_fraction(numerator: int, denominator: int) -> Position:
@@ -19,42 +21,39 @@ def at_fraction(numerator: int, denominator: int) -> Position:
 
 
 def order_statistics(
-    rows: DataFrame, group: Sequence[str], value: str, bin_by: Column, **positions: Position
+    rows: DataFrame, group: Sequence[str], value: str, bins: Sequence[Column], **positions: Position
 ) -> DataFrame:
     """Per group, the values at the given positions (from 1) of its sorted non-null values.
 
-    ``bin_by`` is a coarse, order-preserving bin of the value. A histogram of the bins tells
-    which bin holds each wanted position; only the distinct values of those bins are then
-    sorted. No task holds a group, unlike with Spark's exact ``percentile``.
+    ``bins`` are ever finer, order-preserving bins of the value. A histogram tells which bin holds
+    each wanted position, and while such a bin is large the next histogram looks inside it. Only
+    the distinct values of the last bins are sorted, so no task holds a group, unlike with Spark's
+    exact ``percentile``. ``rows`` are read several times and should be a stored table.
     """
-    binned = rows.where(F.isnotnull(value)).select(*group, value, bin_by.alias("_bin"))
-    cell = [*group, "_bin"]
-    count = F.count("*").alias("_n")
-
-    def holds(name: str) -> str:
-        return f"({name} > _before AND {name} <= _before + _n)"
-
-    by_bin = Window.partitionBy(*group).orderBy("_bin")
-    whole_group = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.sum("_n").over(whole_group)
-    wanted_bins = (
-        binned.groupBy(*cell)
-        .agg(count)
-        .withColumns(
-            {
-                "_before": F.sum("_n").over(by_bin) - F.col("_n"),
-                **{name: position(size) for name, position in positions.items()},
-            }
-        )
-        .where(" OR ".join(map(holds, positions)))
-        .selectExpr(*cell, *[f"{name} - _before AS {name}" for name in positions])
-    )
-    by_value = Window.partitionBy(*cell).orderBy(value)
-    return (
-        lookup(binned, wanted_bins, cell)
-        .groupBy(*cell, *positions, value)
-        .agg(count)
-        .withColumn("_before", F.sum("_n").over(by_value) - F.col("_n"))
-        .groupBy(*group)
-        .agg(*[F.expr(f"max(IF({holds(name)}, {value}, NULL)) AS {name}") for name in positions])
-    )
+    rows, cell = rows.where(F.isnotnull(value)).select(*group, value), list(group)
+    for depth, bin_of in enumerate(bins, start=1):
+        level = f"_bin{depth}"
+        rows = rows.withColumn(level, bin_of)
+        counts = _histogram(rows.drop(value), cell, level)
+        if depth == 1:
+            size = F.sum("_n").over(Window.partitionBy(*group))
+            counts = counts.withColumns({name: place(size) for name, place in positions.items()})
+        cell.append(level)
+        wanted = materialize(counts.where(" OR ".join(map(_holds, positions))))
+        within = wanted.selectExpr(*cell, *[f"{name} - _before AS {name}" for name in positions])
+        rows = lookup(rows.drop(*positions), within, cell)
+        if depth == len(bins) or wanted.where(f"_n > {MAX_SORTED_ROWS}").isEmpty():
+            break
+    picks = [F.expr(f"max(IF({_holds(name)}, {value}, NULL)) AS {name}") for name in positions]
+    return _histogram(rows, cell, value).groupBy(*group).agg(*picks)
+
+
+def _histogram(rows: DataFrame, cell: Sequence[str], level: str) -> DataFrame:
+    """For each ``level`` in a cell: its number of rows ``_n``, and how many come ``_before``."""
+    up_to_here = F.sum("_n").over(Window.partitionBy(*cell).orderBy(level))
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    return counts.withColumn("_before", up_to_here - F.col("_n"))
+
+
+def _holds(position: str) -> str:
+    return f"({position} > _before AND {position} <= _before + _n)"

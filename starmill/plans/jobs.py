@@ -36,17 +36,17 @@ def load_star(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine reports from one stored star; return the rows and revenue of each."""
-    with Store(spark, output).load(fresh=True) as load:
-        star_load.write_star(load, Staging.from_parquet(spark, data_dir))
-        publish.publish_reports(load)
+    star = star_load.working_star(Staging.from_parquet(spark, data_dir))
+    with Store(spark, output).load() as load:
+        publish.publish_reports(load, star.snapshot())
     return load.read(publish.REPORT_TOTALS)
 
 
 def sales_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fact with all its dimensions' attributes as one flat table."""
-    with Store(spark, output).load(fresh=True) as load:
-        star_load.write_star(load, Staging.from_parquet(spark, data_dir))
-        publish.export_sales(load)
+    star = star_load.working_star(Staging.from_parquet(spark, data_dir))
+    with Store(spark, output).load() as load:
+        publish.export_sales(load, star.snapshot())
     return load.read(publish.SALES_EXPORT)
 
 

@@ -9,7 +9,7 @@ from starmill.reports import standard
 from starmill.reports.measures import control_totals
 from starmill.schemas import FACT_SALES, TOTAL, Table
 from starmill.session import concurrently, small_frame, stack
-from starmill.sources.store import Load
+from starmill.sources.store import Load, Snapshot
 from starmill.star.sales import StoredSales, payment_mode
 
 REPORT_TOTALS = Table("report_totals", dict(report="string", n_rows="bigint", ca=TOTAL))
@@ -52,9 +52,9 @@ _COMPLETE = (
 )
 
 
-def publish_reports(load: Load) -> None:
+def publish_reports(load: Load, star: Snapshot) -> None:
     """Replace the nine standard reports, and fail unless their totals agree with the fact."""
-    sales = StoredSales(load)
+    sales = StoredSales(star)
     reports = standard.STANDARD_REPORTS
     load.replace_all({name: report(sales) for name, report in reports.items()})
 
@@ -73,14 +73,15 @@ def _totals(name: str, report: DataFrame) -> DataFrame:
     )
 
 
-def export_sales(load: Load) -> None:
+def export_sales(load: Load, star: Snapshot) -> None:
     """Replace the flat sales table, in folders by year and month, and check it against the fact."""
-    sales = StoredSales(load)
     flat = (
-        sales.lines(*EXPORT_COLUMNS)
+        StoredSales(star)
+        .lines(*EXPORT_COLUMNS)
         .withColumn("type_paiement", payment_mode())
         .withColumnRenamed("type_paiement", "mode_paiement")
     )
     load.replace(Table.like(SALES_EXPORT, flat, folders=dict(year="annee", month="mois")), flat)
-    controls = [control_totals(load.read(table)).first for table in (FACT_SALES, SALES_EXPORT)]
+    both = star.read(FACT_SALES), load.read(SALES_EXPORT)
+    controls = [control_totals(lines).first for lines in both]
     reconcile("exported rows and revenue", *concurrently(load.spark, controls))

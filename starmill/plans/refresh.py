@@ -57,7 +57,7 @@ def refresh_warehouse(
         audit_staging(staging_layer, staging, strict=True)
     with warehouse.load(fresh=True) as load:
         load_star(load, staging)
-        publish_reports(load)
+        publish_reports(load, star=load)
     return warehouse.snapshot()
 
 

@@ -13,7 +13,7 @@ from starmill.quality.cleaning import cleaned
 from starmill.schemas import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES, STAR, STG_ITEMS, Table
 from starmill.session import cached, concurrently, small_frame
 from starmill.sources.staging import Staging
-from starmill.sources.store import Load
+from starmill.sources.store import Load, Store
 from starmill.star import dimensions, fact
 from starmill.star.calendar import calendar
 
@@ -52,6 +52,14 @@ def write_star(load: Load, staging: Staging) -> None:
     _write_fact(load, fact.accepted(fact.keyed_lines(staging, load)))
 
 
+def working_star(staging: Staging) -> Store:
+    """A new store in the shared folder with just the star, for a job that starts from one."""
+    store = Store(staging.spark)
+    with store.load() as load:
+        write_star(load, staging)
+    return store
+
+
 def write_dimensions(load: Load, staging: Staging) -> None:
     concurrently(load.spark, [partial(write_dimension, load, staging, d) for d in DIMENSIONS])
 

@@ -99,7 +99,7 @@ def price_outliers(items: DataFrame, factor: int = 20) -> DataFrame:
         priced,
         ["product_id"],
         "price",
-        bin_by=F.expr("price DIV 1000"),
+        bins=[F.expr("price DIV 1000")],
         usual_price=at_fraction(1, 2),
     )
     return (

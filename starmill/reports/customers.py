@@ -61,7 +61,7 @@ def rfm_scores(habits: DataFrame) -> DataFrame:
         habits.selectExpr(f"stack({len(merits)}, {values}) AS (score, merit)"),
         ["score"],
         "merit",
-        bin_by=F.shiftright("merit", 12),
+        bins=[F.shiftright("merit", 12)],
         **{f"quintile_{k}": at_fraction(k, 5) for k in range(1, 5)},
     )
     boundaries = {score: values for score, *values in quintiles.collect()}

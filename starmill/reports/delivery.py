@@ -11,6 +11,7 @@ from starmill.operators.joins import lookup
 from starmill.operators.quantiles import at_fraction, order_statistics
 from starmill.reports.measures import late_rate, line_count, mean_delivery_days
 from starmill.schemas import TOTAL
+from starmill.sources.scratch import materialize
 from starmill.star.calendar import IN_CALENDAR, LAST_DAY, calendar
 from starmill.star.orders import CLOSED_STATUSES, order_headers, typed_orders
 from starmill.star.sales import Sales
@@ -27,17 +28,13 @@ STAGES = {
 def stage_times(orders: DataFrame) -> DataFrame:
     """Exact median and 90th percentile, in seconds, of each stage in each purchase month."""
     group = ["annee", "mois", "stage"]
-    durations = (
+    spans = materialize(
         order_headers(typed_orders(orders))
         .where(f"NOT order_conflicting AND full_date {IN_CALENDAR}")
-        .unpivot(
-            ["annee", "mois"],
-            [seconds_between(*ends).alias(stage) for stage, ends in STAGES.items()],
-            "stage",
-            "seconds",
-        )
-        .where("seconds IS NOT NULL")
+        .withColumns({stage: seconds_between(*ends) for stage, ends in STAGES.items()})
+        .select("annee", "mois", *STAGES)
     )
+    durations = spans.unpivot(["annee", "mois"], list(STAGES), "stage", "seconds").dropna()
     counts = durations.groupBy(*group).agg(
         F.expr("count_if(seconds >= 0) AS n"), F.expr("count_if(seconds < 0) AS n_negative")
     )
@@ -45,7 +42,7 @@ def stage_times(orders: DataFrame) -> DataFrame:
         durations.where("seconds >= 0"),
         group,
         "seconds",
-        bin_by=F.expr("seconds DIV 3600"),
+        bins=[F.expr("seconds DIV 3600")],
         median_s=at_fraction(1, 2),
         p90_s=at_fraction(9, 10),
     )

@@ -35,6 +35,10 @@ class Files:
     def exists(self, relative: str = "") -> bool:
         return self._system.exists(self._at(relative))
 
+    def size(self, relative: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._at(relative)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, in sorted order."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]

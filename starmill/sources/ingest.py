@@ -66,16 +66,13 @@ def land_all(load: Load, landing: Landing) -> None:
 def audit_files(landing: Landing) -> DataFrame:
     """For each delivered file: its lines, its records, and what became of them."""
 
-    def lines(dataset: str) -> DataFrame:
-        return landing.lines(dataset).selectExpr(f"'{dataset}' AS dataset", "file_path")
-
-    def records(dataset: str) -> DataFrame:
+    def lines_and_records(dataset: str) -> DataFrame:
         outcome = "coalesce(reason, 'loaded') AS outcome"
-        judged = read_records(landing, dataset)
-        return judged.selectExpr(f"'{dataset}' AS dataset", "file_path", "multiline", outcome)
+        records = read_records(landing, dataset).selectExpr("file_path", "multiline", outcome)
+        return stack([landing.lines(dataset).select("file_path"), records])
 
     return (
-        stack([*map(lines, DATASETS), *map(records, DATASETS)])
+        landing.over_datasets(lines_and_records)
         .groupBy("dataset", "file_path", "outcome", "multiline")
         .agg(F.count("*").alias("n"))
         .withColumn("n_added", is_continuation().cast("int"))
@@ -97,19 +94,13 @@ def redeliveries(landing: Landing) -> DataFrame:
     Files count as earlier by name. Records are compared by value, whatever their quoting.
     """
 
-    def records(dataset: str) -> DataFrame:
-        return (
-            read_records(landing, dataset)
-            .where("reason IS NULL")
-            .selectExpr(
-                f"'{dataset}' AS dataset",
-                "file_name",
-                f"unhex(sha1(to_json(struct({', '.join(DATASETS[dataset].columns)})))) AS digest",
-            )
-        )
+    def digests(dataset: str) -> DataFrame:
+        digest = f"unhex(sha1(to_json(struct({', '.join(DATASETS[dataset].columns)}))))"
+        loadable = read_records(landing, dataset).where("reason IS NULL")
+        return loadable.selectExpr("file_name", f"{digest} AS digest")
 
     record = ["dataset", "digest"]
-    held = materialize(stack(map(records, DATASETS)))
+    held = materialize(landing.over_datasets(digests))
     shared = (
         held.groupBy(*record)
         .agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.schemas import DATASETS
-from starmill.session import stack
+from starmill.session import concurrently, stack
 from starmill.sources.files import Files
 from starmill.sources.scratch import materialize, new_folder
 
@@ -55,12 +56,21 @@ class Landing:
 
     def files(self) -> DataFrame:
         """The ``dataset``, ``file_name`` and ``length`` of each stored file, without reading it."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listed = stack(
-            self.scan(name, reader.load).selectExpr(f"'{name}' AS dataset", "file_path", "length")
-            for name in DATASETS
+
+        def listing(dataset: str) -> DataFrame:
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            return self.scan(dataset, reader.load).select("file_path", "length")
+
+        file_name = delivered_name(F.col("dataset")).alias("file_name")
+        return self.over_datasets(listing).select("dataset", file_name, "length")
+
+    def over_datasets(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        """Stack what ``read`` gives for each ``dataset``, listing their files side by side."""
+        frames = concurrently(self.spark, [partial(read, dataset) for dataset in DATASETS])
+        return stack(
+            rows.selectExpr(f"'{dataset}' AS dataset", "*")
+            for dataset, rows in zip(DATASETS, frames, strict=True)
         )
-        return listed.withColumn("file_name", delivered_name(F.col("dataset"))).drop("file_path")
 
     def lines(self, dataset: str) -> DataFrame:
         return self.scan(dataset, self._read_lines)

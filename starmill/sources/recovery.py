@@ -42,10 +42,11 @@ def recover_reviews(lines: DataFrame) -> DataFrame:
     or lost. A lost record has no fields, but keeps its text in ``record`` for a person to read.
     """
     record = F.col("record")
-    raw = _records(lines).withColumn("intact", record.rlike(_WELL_FORMED))
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+    raw = _records(lines).withColumns({"intact": record.rlike(_WELL_FORMED), "written": written})
 
     def field(number: int) -> Column:
-        as_written = _unquoted(F.regexp_extract(record, _WELL_FORMED, number))
+        as_written = _unquoted(F.get("written", number - 1))
         by_shape = _mended(F.regexp_extract(record, _BY_SHAPE, number))
         return F.when(F.col("intact"), as_written).otherwise(by_shape)
 
@@ -98,7 +99,8 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    return F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _mended(field: Column) -> Column:

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.sources.files import Files
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_IN_SCOPE: ContextVar[list[_WorkingFolder]] = ContextVar("working_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without naming one."""
@@ -31,10 +38,41 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
 
     Unlike ``checkpoint()``, Parquet lets later readers skip columns and tells Spark the size.
+    The files last until the enclosing ``working_scope`` ends, or else the application.
+
     Pass ``spark`` to take a micro-batch out of its stream's session, which plans without
     adaptive execution when the stream has state.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _WorkingFolder(spark)
+    rows.write.parquet(folder.root)
+    folder.expire_with_application()
+    _IN_SCOPE.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.root)
+
+
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Remove what the block materialized when it ends, so that endless jobs leave nothing."""
+    made: list[_WorkingFolder] = []
+    token = _IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _IN_SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+class _WorkingFolder(Files):
+    """A folder under a new name of its own, and so the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "rows"))
+
+    def expire_with_application(self) -> None:
+        self._system.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._at(""))
+        self._system.delete(self._at(""), True)

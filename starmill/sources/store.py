@@ -27,6 +27,7 @@ from starmill.sources.scratch import new_folder
 
 REMOVED = "_removed"
 MAX_PENDING_UPSERTS = 8
+REWRITE_SHARE = 0.1
 
 
 class Store:
@@ -73,7 +74,7 @@ class Store:
         return load.read(name)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed loads that no published table reads any more."""
+        """Folders that no published table reads: those of earlier, failed or unfinished loads."""
         snapshot = self.snapshot()
         in_use = {
             "/".join(folder.split("/")[:2])
@@ -99,13 +100,9 @@ class Snapshot:
         rows = self._scan(entry["folders"], entry["schema"])
         if not entry["upserts"]:
             return rows
-        key = entry["key"]
-        upserts = self._scan(entry["upserts"], f"{entry['schema']}, {REMOVED} boolean, _turn int")
-        untouched = rows.join(upserts, key, "anti")
-        if len(entry["upserts"]) > 1:
-            latest = F.max_by(F.struct("*"), "_turn").alias("latest")
-            upserts = upserts.groupBy(*key).agg(latest).select("latest.*")
-        return upserts.where(f"NOT {REMOVED}").selectExpr(*rows.columns).unionByName(untouched)
+        untouched = rows.join(self._upserts(entry), entry["key"], "anti")
+        current = self._latest_upserts(entry).where(f"NOT {REMOVED}")
+        return current.selectExpr(*rows.columns).unionByName(untouched)
 
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
         """The rows in the partition folders with the given values."""
@@ -120,6 +117,15 @@ class Snapshot:
     def _entry(self, table: Table) -> dict:
         return self.tables.get(table.name) or _describe(table, [])
 
+    def _upserts(self, entry: dict) -> DataFrame:
+        return self._scan(entry["upserts"], f"{entry['schema']}, {REMOVED} boolean, _turn int")
+
+    def _latest_upserts(self, entry: dict) -> DataFrame:
+        if len(entry["upserts"]) == 1:
+            return self._upserts(entry)
+        latest = F.max_by(F.struct("*"), "_turn").alias("latest")
+        return self._upserts(entry).groupBy(*entry["key"]).agg(latest).select("latest.*")
+
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
@@ -165,7 +171,7 @@ class Load(Snapshot):
         upserts = entry["upserts"] + self._write(table, rows, *marks)
         self.tables[table.name] = {**entry, "upserts": upserts}
         if len(upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(table)
+            self._settle_upserts(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends or upserts have left in small files."""
@@ -185,6 +191,16 @@ class Load(Snapshot):
         """Take over the tables of a draft of the same store, without copying their files."""
         self.tables.update(draft.tables)
 
+    def _settle_upserts(self, table: Table) -> None:
+        """Fold the upserts into the table if they are a fair share of it, else into each other."""
+        entry = self._entry(table)
+        stored, pending = (sum(map(self.files.size, entry[k])) for k in ("folders", "upserts"))
+        if pending >= REWRITE_SHARE * stored:
+            self.compact(table)
+        else:
+            folded = self._write(table, self._latest_upserts(entry), REMOVED, "0 AS _turn")
+            self.tables[table.name] = {**entry, "upserts": folded}
+
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/load-{self.version:06d}-{uuid4().hex[:12]}"
 

@@ -9,6 +9,7 @@ from starmill.functions.numbers import quotient
 from starmill.functions.text import is_filled
 from starmill.operators.quantiles import at_fraction, order_statistics
 from starmill.schemas import Table
+from starmill.sources.scratch import materialize
 from starmill.star.dimensions import address
 
 DIM_GEOGRAPHY = Table(
@@ -25,13 +26,13 @@ DIM_GEOGRAPHY = Table(
     natural_key=("code_postal",),
 )
 
-# Medians are first narrowed down to a strip of this many degrees, about 110 m.
-_STRIP_DEGREES = 0.001
+# Medians are narrowed down to a strip of about 110 m, and further if that is still crowded.
+_STRIP_DEGREES = (1e-3, 1e-8, 1e-13)
 
 
 def address_points(geolocation: DataFrame) -> DataFrame:
     """Distinct cleaned points; ``located`` marks those whose coordinates lie on the globe."""
-    return (
+    return materialize(
         geolocation.where(is_filled("geolocation_zip_code_prefix"))
         .distinct()
         .select(
@@ -51,7 +52,7 @@ def prefix_centres(points: DataFrame) -> DataFrame:
         coordinates,
         ["code_postal", "axis"],
         "degrees",
-        bin_by=F.floor(F.col("degrees") / _STRIP_DEGREES),
+        bins=[F.floor(F.col("degrees") / width) for width in _STRIP_DEGREES],
         low=at_fraction(1, 2),
         high=lambda size: quotient(size, 2) + 1,
     )

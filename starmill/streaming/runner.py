@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.schemas import Table
+from starmill.sources.scratch import working_scope
 from starmill.sources.store import Load, Store
 
 # A backlog is worked off in micro-batches of about this size.
@@ -44,7 +45,7 @@ class StreamJob:
         note = f"last_batch_of_{self.name}"
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            with store.load() as load:
+            with working_scope(), store.load() as load:
                 if batch_id > load.notes.get(note, -1):
                     self.merge(load, batch)
                     load.notes[note] = batch_id

@@ -7,7 +7,14 @@ import pytest
 from starmill.incremental import customers, fact_loads, orders, stored_fact
 from starmill.operators.constraints import ConstraintViolation
 from starmill.plans import star_load
-from starmill.schemas import CDC_CUSTOMERS, CDC_ORDERS, DIM_CUSTOMER, FACT_SALES, STG_ORDERS
+from starmill.schemas import (
+    CDC_CUSTOMERS,
+    CDC_ORDERS,
+    DIM_CUSTOMER,
+    FACT_SALES,
+    STG_ORDERS,
+    STG_REVIEWS,
+)
 from starmill.session import small_frame
 from starmill.sources.store import Store
 from starmill.star.sales import StoredSales
@@ -23,11 +30,8 @@ def staging(spark):
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, staging):
-    store = Store(spark)
-    with store.load() as load:
-        star_load.write_star(load, staging)
-    return store
+def loaded(staging):
+    return star_load.working_star(staging)
 
 
 @pytest.fixture
@@ -95,6 +99,19 @@ def test_merged_changes_keep_keys_and_are_applied_once(spark, store, staging):
     assert store.snapshot().version == merged.version
 
 
+def test_merged_reviews_only_raise_scores(spark, store):
+    def merge(score):
+        reviews = [("r", name, score, None, None, None, None) for name in ("march", "unknown")]
+        return bag(fact_loads.merge_reviews(store, frame(spark, STG_REVIEWS, reviews)))
+
+    before = bag(store.read(FACT_SALES).drop("note_avis"))
+    assert merge(4) == bag([("march", 1, None)])
+    version = store.snapshot().version
+    assert not merge(2) and store.snapshot().version == version
+    assert bag(store.read(FACT_SALES).drop("note_avis")) == before
+    assert bag(store.read(FACT_SALES).select("note_avis")) == {(4,): 1, (None,): 2}
+
+
 def test_a_reload_empties_months_and_skips_lines_stored_elsewhere(spark, store):
     corrected = shop(spark, [order("march"), order("may"), order("june")], ITEMS)
     before, states = sales_keys(store), []

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators import keys, windows
+from starmill.operators import keys, quantiles, windows
 from starmill.operators.as_of import as_of
 from starmill.operators.components import connected_components
 from starmill.operators.constraints import ConstraintViolation, enforce
@@ -146,14 +146,16 @@ def test_as_of_takes_the_last_version_at_or_before(spark, rng, monkeypatch, max_
     assert bag(found.select("n", "value")) == bag((n, in_force(key, at)) for key, at, n in rows)
 
 
-def test_order_statistics_equal_sorting(spark, rng):
+@pytest.mark.parametrize("max_sorted_rows", [5, 1000])
+def test_order_statistics_equal_sorting(spark, rng, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", max_sorted_rows)
     rows = [(skewed(rng, 5), rng.choice([None, 7, rng.randrange(-99, 99)])) for _ in range(300)]
     rows += [(None, 3), (8, None)]
     found = order_statistics(
         small_frame(spark, rows, "g int, x int"),
         ["g"],
         "x",
-        bin_by=F.shiftright("x", 4),
+        bins=[F.shiftright("x", 6), F.shiftright("x", 3)],
         median=at_fraction(1, 2),
         tail=at_fraction(9, 10),
     )

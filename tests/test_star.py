@@ -72,9 +72,8 @@ def test_reports_on_a_stored_star_match_their_statements(spark, awkward_dir):
         "customer_cohorts": customers.cohorts,
         "top_products": products.top_products,
     }
-    with Store(spark).load() as load:
-        star_load.write_star(load, Staging.from_parquet(spark, awkward_dir))
-    found = concurrently(spark, [report(StoredSales(load)).collect for report in reports.values()])
+    star = star_load.working_star(Staging.from_parquet(spark, awkward_dir)).snapshot()
+    found = concurrently(spark, [report(StoredSales(star)).collect for report in reports.values()])
     for name, rows in zip(reports, found, strict=True):
         assert bag(rows) == bag(run_sql(name, awkward_dir)[1]), name
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from starmill.schemas import Table
+from starmill.session import concurrently
 from starmill.sources import scratch
 from starmill.sources.store import MAX_PENDING_UPSERTS, Store
 from tests.support import bag, frame
@@ -50,15 +51,19 @@ def test_the_slower_of_two_writers_fails(store):
     assert store.snapshot().notes == {"bookmark": "fast"}
 
 
-def test_upserts_apply_in_order_before_and_after_compaction(spark, store):
-    expected = {"a": 1, "b": 2}
+@pytest.mark.parametrize("rewritten", [True, False])
+def test_upserts_apply_in_order_before_and_after_they_settle(spark, store, monkeypatch, rewritten):
+    monkeypatch.setattr("starmill.sources.store.REWRITE_SHARE", 0 if rewritten else 1000)
+    expected, first_folders = {"a": 1, "b": 2}, store.snapshot().tables["stock"]["folders"]
     for turn in range(MAX_PENDING_UPSERTS + 1):
         batch = {"a": None if turn % 2 else turn, f"new {turn % 3}": turn}
         with store.load() as load:
             load.upsert(STOCK, frame(spark, STOCK, batch.items()), removed="n IS NULL")
         expected = {key: n for key, n in (expected | batch).items() if n is not None}
         assert bag(store.read(STOCK)) == bag(expected.items())
-    assert len(store.snapshot().tables["stock"]["upserts"]) == 1
+    entry = store.snapshot().tables["stock"]
+    assert len(entry["upserts"]) == (1 if rewritten else 2)
+    assert (entry["folders"] != first_folders) == rewritten
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, store):
@@ -76,6 +81,18 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scope_removes_only_its_own_working_tables(spark):
+    def working_file() -> Path:
+        (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    outside = working_file()
+    with scratch.working_scope():
+        (inside,) = concurrently(spark, [working_file])
+        assert inside.exists()
+    assert outside.exists() and not inside.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
