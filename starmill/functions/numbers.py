@@ -43,6 +43,12 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def share_of(units: Column, part: Column, whole: Column) -> Column:
+    """``units * part / whole`` towards zero, also where the product overflows 64 bits."""
+    wide = units.cast("decimal(19,0)") * part.cast("decimal(19,0)")
+    return F.coalesce(quotient(F.try_multiply(units, part), whole), quotient(wide, whole))
+
+
 def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """The quotient of two counts or amounts, rounded half away from zero; null for zero divisors.
 

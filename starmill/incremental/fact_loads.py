@@ -7,7 +7,6 @@ together with its bookmark, so a stop at any point neither loses nor doubles a l
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -30,7 +29,6 @@ from starmill.star.fact import LINE_COLUMNS, accepted, keyed_lines
 from starmill.star.orders import ORDER_TIMES, best_reviews
 
 APPLIED_CHANGES = position_ledger("fact_sales_applied_changes", "order_id")
-_OWN_KEYS = replace(FACT_SALES, parents=())
 
 
 def watermark(star: Snapshot) -> datetime | None:
@@ -66,7 +64,7 @@ def load_increment(store: Store, staging: Staging, before: date = date.max) -> i
             lines = lines.join(load.read(FACT_SALES), list(GRAIN), "anti")
         added = load.append(FACT_SALES, stored_fact.with_sales_keys(load, lines))
         load.notes["watermark"] = latest
-        check = partial(stored_fact.check_fact, load, orders, _OWN_KEYS)
+        check = partial(stored_fact.check_fact, load, orders, foreign_keys=False)
         n_added, _ = concurrently(load.spark, [added.count, check])
     return n_added
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import ConstraintViolation, enforce
 from starmill.operators.joins import narrowed
 from starmill.operators.keys import with_unused_keys
-from starmill.schemas import FACT_SALES, GRAIN, Table
+from starmill.schemas import FACT_SALES, GRAIN
 from starmill.sources.store import Load
 from starmill.star.fact import LINE_COLUMNS
 
@@ -60,10 +62,11 @@ def replace_lines(load: Load, stale: DataFrame, rows: DataFrame) -> None:
     load.append(FACT_SALES, kept.unionByName(rows), replacing=months)
 
 
-def check_fact(load: Load, orders: DataFrame, table: Table = FACT_SALES) -> None:
+def check_fact(load: Load, orders: DataFrame, foreign_keys: bool = True) -> None:
     """Enforce the fact's constraints on all stored rows of the given distinct orders.
 
     New surrogate keys come from a range of their own, so they cannot clash with other rows.
     """
     rows = narrowed(load.read(FACT_SALES), orders, "order_id")
-    enforce(lambda wanted: rows if wanted is table else load.read(wanted), [table])
+    checked = FACT_SALES if foreign_keys else replace(FACT_SALES, parents=())
+    enforce(lambda table: rows if table is checked else load.read(table), [checked])

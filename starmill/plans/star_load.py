@@ -11,7 +11,8 @@ from starmill.operators.keys import with_surrogate_key
 from starmill.operators.reconcile import reconcile, row_counts
 from starmill.quality.cleaning import cleaned
 from starmill.schemas import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES, STAR, STG_ITEMS, Table
-from starmill.session import cached, concurrently, small_frame
+from starmill.session import concurrently, small_frame
+from starmill.sources.scratch import materialize, working_scope
 from starmill.sources.staging import Staging
 from starmill.sources.store import Load, Store
 from starmill.star import dimensions, fact
@@ -90,16 +91,17 @@ def _write_fact(load: Load, lines: DataFrame) -> None:
     load.replace(FACT_SALES, with_surrogate_key(lines.selectExpr(*fact.LINE_COLUMNS), FACT_SALES))
 
 
+@working_scope()
 def _write_fact_and_rejects(load: Load, staging: Staging) -> None:
     """Judge each line once, and write it to the fact or to the quarantine."""
+    lines = fact.with_reason(fact.keyed_lines(staging, load))
+    judged = materialize(lines.selectExpr(*fact.LINE_COLUMNS, "n_rows", "reason"))
 
-    def write_rejects(judged: DataFrame) -> None:
+    def write_rejects() -> None:
         load.replace(fact.FACT_REJECTS, fact.rejected_lines(staging[STG_ITEMS], judged))
 
-    lines = fact.with_reason(fact.keyed_lines(staging, load))
-    with cached(lines.selectExpr(*fact.LINE_COLUMNS, "n_rows", "reason")) as judged:
-        write_fact = partial(_write_fact, load, judged.where("reason IS NULL"))
-        concurrently(load.spark, [write_fact, partial(write_rejects, judged)])
+    write_fact = partial(_write_fact, load, judged.where("reason IS NULL"))
+    concurrently(load.spark, [write_fact, write_rejects])
 
 
 def _key_counts(census: Census, table: Table) -> tuple[str, int, int, int]:

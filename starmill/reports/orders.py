@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import percent, quotient, ratio, total
+from starmill.functions.numbers import percent, ratio, share_of, total
 from starmill.functions.text import folded
 from starmill.operators.joins import lookup
 from starmill.operators.windows import slices_if_hot, sum_before, with_running
@@ -62,28 +65,30 @@ def payment_allocation(sales: Sales, payments: DataFrame) -> DataFrame:
             *GRAIN, "bigint(greatest(montant_total, 0) * 100) AS weight"
         )
     )
-    positioned = with_running(
-        lines,
-        ["order_id"],
-        ["order_item_id"],
-        slices_if_hot(lines, ["order_id"], F.shiftright("order_item_id", 16)),
-        weight_before=sum_before("weight"),
-        lines_before=sum_before(F.lit(1)),
-    )
+    slice_by = slices_if_hot(lines, ["order_id"], F.shiftright("order_item_id", 16))
+    running = dict(weight_before=sum_before("weight"), lines_before=sum_before(F.lit(1)))
+    positioned = with_running(lines, ["order_id"], ["order_item_id"], slice_by, **running)
     orders = lines.groupBy("order_id").agg(F.sum("weight").alias("order_weight"), line_count())
-    paid = payments_by_type(payments).where("montant IS NOT NULL").join(orders, "order_id")
+    paid = (
+        payments_by_type(payments)
+        .where("montant IS NOT NULL")
+        .selectExpr("*", "bigint(montant * 100) AS cents")
+        .join(orders, "order_id")
+    )
 
     def cents_up_to(weight: Column, n_lines: Column) -> Column:
         weighted = F.col("order_weight") > 0
-        part = F.when(weighted, weight).otherwise(n_lines).cast("decimal(19,0)")
+        part = F.when(weighted, weight).otherwise(n_lines)
         whole = F.when(weighted, F.col("order_weight")).otherwise(F.col("nb_lignes"))
-        return quotient((F.col("montant") * 100).cast("decimal(18,0)") * part, whole)
+        return share_of(F.col("cents"), part, whole)
 
     weight, n_lines = F.col("weight_before"), F.col("lines_before")
     cents = cents_up_to(weight + F.col("weight"), n_lines + 1) - cents_up_to(weight, n_lines)
-    return lookup(positioned, paid, "order_id").select(
+    # Without a hot order, a plain join can reuse the partitioning of the window.
+    join = positioned.join if slice_by is None else partial(lookup, positioned)
+    return join(paid, "order_id").select(
         *GRAIN,
         "type_paiement",
         F.col("montant").alias("total_paye"),
-        (cents.cast("decimal(18,0)") / 100).cast(TOTAL).alias("montant_alloue"),
+        (cents * Decimal("0.01")).cast(TOTAL).alias("montant_alloue"),
     )

@@ -14,7 +14,8 @@ class Table:
 
     A ``varchar(n)`` column is stored as a string; its width is profiled, never enforced.
     ``parents`` are the tables whose primary keys this one holds as foreign keys, and ``folders``
-    maps each level of partition folders to the SQL expression that fills it.
+    maps each level of partition folders to the SQL expression that fills it. ``defaults`` fill
+    the columns that written rows lack altogether; they do not replace nulls.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     required: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **constraints) -> Table:
@@ -247,6 +249,7 @@ DIM_STATUS = Table(
     primary_key="status_key",
     natural_key=("statut",),
     required=("est_livree",),
+    defaults={"est_livree": 0},
 )
 DIM_PAYMENT = Table(
     "dim_payment_type",
@@ -291,5 +294,6 @@ FACT_SALES = Table(
     ),
     parents=DIMENSIONS,
     folders={"annee_mois": "date_key DIV 100"},
+    defaults={"quantite": 1, "frais_port": 0},
 )
 STAR = (*DIMENSIONS, FACT_SALES)

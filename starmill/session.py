@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
@@ -17,6 +16,22 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Fixed when the session starts. A load runs hundreds of similar stages: compile each once.
+_START_UP = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_TUNING = {
+    # The rows of a hot key compress well, so by size they look less skewed than they are.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash instead of sort wherever a join's smaller side is measured to fit in memory.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(app_name: str = "starmill", settings: dict | None = None) -> SparkSession:
     """Start a session; the master and the cluster's sizing come from ``spark-submit``.
@@ -24,20 +39,18 @@ def build_session(app_name: str = "starmill", settings: dict | None = None) -> S
     The jobs run in any session and any time zone. They rely on adaptive execution, which is
     Spark's default, to pick broadcasts by measured size and to split skewed joins.
     """
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Hash instead of sort wherever a join's smaller side is measured to fit in memory.
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-        # A load runs hundreds of similar stages: compile each once, also for streams.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=_START_UP | (settings or {})).getOrCreate()
+    set_if_unset(spark, _TUNING)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session leaves at Spark's default; return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
@@ -48,16 +61,6 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
         return [step.result() for step in running]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -206,8 +206,9 @@ class Load(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, *extra: str) -> list[str]:
         folder = self._new_folder(table)
+        absent = {name: value for name, value in table.defaults.items() if name not in rows.columns}
         rows = rows.selectExpr(
-            *[f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()],
+            *[f"CAST({absent.get(c, c)} AS {kind}) AS {c}" for c, kind in table.types.items()],
             *[f"{value} AS {level}" for level, value in table.folders.items()],
             *extra,
         )

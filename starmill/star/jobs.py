@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill import schemas
 from starmill.operators.constraints import enforce
 from starmill.plans import star_load
-from starmill.session import cached, concurrently
+from starmill.session import concurrently
+from starmill.sources.scratch import materialize, working_scope
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star import dimensions, fact, orders
@@ -97,8 +98,8 @@ def fact_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     staging = Staging.from_parquet(spark, data_dir)
     items = staging[schemas.STG_ITEMS]
     lines = fact.with_reason(fact.candidate_lines(*StagedSales(staging).candidates()))
-    verdicts = lines.select(*schemas.GRAIN, "n_rows", "reason")
-    with cached(verdicts) as judged, Store(spark, output).load() as load:
+    with working_scope(), Store(spark, output).load() as load:
+        judged = materialize(lines.select(*schemas.GRAIN, "n_rows", "reason"))
         load.replace(fact.FACT_REJECTS, fact.rejected_lines(items, judged))
         rejects = load.read(fact.FACT_REJECTS)
         star_load.reconcile_lines(items, judged.where("reason IS NULL"), rejects)

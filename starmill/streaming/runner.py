@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.schemas import Table
+from starmill.session import set_if_unset
 from starmill.sources.scratch import working_scope
 from starmill.sources.store import Load, Store
 
@@ -96,11 +97,9 @@ def _state_settings(store: Store) -> dict[str, str]:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session does not set itself, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = set_if_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

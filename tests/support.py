@@ -135,6 +135,7 @@ def settings(spark, values: dict):
 
 def plan_of(rows) -> str:
     """The physical plan; once the rows were collected, as adaptive execution finished it."""
-    with redirect_stdout(StringIO()) as printed:
+    in_full = {"spark.sql.maxPlanStringLength": "10m"}
+    with settings(rows.sparkSession, in_full), redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()

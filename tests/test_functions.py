@@ -64,6 +64,13 @@ def test_times_may_be_short_but_must_exist(spark):
     assert_maps(spark, times.parse_time, readable | unreadable)
 
 
+def test_shares_are_exact_beyond_64_bits(spark):
+    cases = [(-100, 1, 3, -33), (10**17 + 1, 10**17, 10**17 + 2, 10**17 - 1)]
+    rows = small_frame(spark, cases, "units bigint, part bigint, whole bigint, expected bigint")
+    found = rows.withColumn("expected", numbers.share_of(rows.units, rows.part, rows.whole))
+    assert [tuple(row) for row in found.collect()] == cases
+
+
 def test_ratio_rounds_the_exact_quotient_once(spark):
     cases = [
         (57, 200, Decimal("0.29")),

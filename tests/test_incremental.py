@@ -61,7 +61,7 @@ def test_a_repeated_append_names_the_key_and_changes_nothing(store):
 def test_a_stop_after_the_append_does_not_double_an_increment(spark, store, monkeypatch):
     later, before = shop(spark, [*ORDERS, order("june", "2017-06-02")], ITEMS), sales_keys(store)
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -13,6 +13,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     "spark.sql.shuffle.partitions": "48",
 }
 
@@ -32,15 +33,7 @@ def test_every_join_of_the_fact_splits_a_key_with_a_third_of_the_rows(spark):
         table(STG_SELLERS, seller_id="id"),
         table(STG_PRODUCTS, product_id="id"),
         table(STG_ORDERS, order_id="id", customer_id=hot(0), order_purchase_timestamp="'2017-1-1'"),
-        table(
-            STG_ITEMS,
-            order_id=hot(0),
-            order_item_id="id",
-            seller_id=hot(1),
-            product_id=hot(2),
-            # Spark judges skew by compressed size, and rows that are all alike have next to none.
-            price="hash(id) / 100",
-        ),
+        table(STG_ITEMS, order_id=hot(0), order_item_id="id", seller_id=hot(1), product_id=hot(2)),
     ]
     with settings(spark, AS_IF_LARGE):
         totals = StagedSales(shop(spark).replacing(dict(tables))).totals()

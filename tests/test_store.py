@@ -43,6 +43,14 @@ def test_a_snapshot_outlives_a_fresh_load(spark, store):
     assert bag(before.read(STOCK)) == bag([("a", 1), ("b", 2)])
 
 
+def test_a_default_fills_an_absent_column_but_not_a_null(spark, store):
+    table = Table("counted", STOCK.declared, defaults={"n": 1})
+    rows = frame(spark, STOCK, [("a", None)])
+    with store.load() as load:
+        assert bag(load.append(table, rows)) == bag([("a", None)])
+        assert bag(load.append(table, rows.drop("n"))) == bag([("a", 1)])
+
+
 def test_the_slower_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.load() as slow:
         slow.notes["bookmark"] = "slow"
