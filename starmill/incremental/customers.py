@@ -94,7 +94,7 @@ def dated_versions(states: DataFrame) -> DataFrame:
         windows.with_running,
         group=[ACCOUNT],
         order=["valid_from"],
-        slice_by=windows.slices_if_hot(changes, [ACCOUNT], hour_number("valid_from")),
+        slice_by=windows.slices_if_hot(changes, ACCOUNT, hour_number("valid_from")),
     )
     instants = states.groupBy(ACCOUNT, F.col("changed_at").alias("valid_from")).agg(
         F.expr("max(struct(change_id, state)).state AS state")
@@ -132,7 +132,7 @@ def check_history(history: DataFrame) -> None:
         history,
         [ACCOUNT],
         ["valid_from"],
-        windows.slices_if_hot(history, [ACCOUNT], hour_number("valid_from")),
+        windows.slices_if_hot(history, ACCOUNT, hour_number("valid_from")),
         covered_until=windows.max_before(F.coalesce("valid_to", time_literal(date.max))),
         n_current=windows.sum_before(F.col("is_current").cast("int")),
     )

@@ -75,7 +75,7 @@ def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> N
         deciding = materialize(newer_changes(changes, load.read(APPLIED_CHANGES), "order_id"))
         if deciding.isEmpty():
             return
-        changed = staging.for_orders(deciding).replacing({STG_ORDERS: surviving(deciding)})
+        changed = staging.replacing({STG_ORDERS: surviving(deciding)})
         stored = load.read(FACT_SALES).select(*GRAIN, "date_key", "sales_key")
         old, *_ = concurrently(
             load.spark,
@@ -85,8 +85,8 @@ def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> N
                 partial(load.upsert, APPLIED_CHANGES, deciding),
             ],
         )
-        new = stored_fact.with_sales_keys(load, accepted(keyed_lines(changed, load)), old)
-        stored_fact.replace_lines(load, old, new)
+        new = accepted(keyed_lines(changed, load, of_orders=deciding))
+        stored_fact.replace_lines(load, old, stored_fact.with_sales_keys(load, new, old))
         stored_fact.check_fact(load, deciding)
 
 
@@ -142,4 +142,4 @@ def _purchased(star: Snapshot, staging: Staging, period: str) -> tuple[DataFrame
         .select("order_id")
         .distinct()
     )
-    return orders, accepted(keyed_lines(staging.for_orders(orders), star)).where(period)
+    return orders, accepted(keyed_lines(staging, star, of_orders=orders)).where(period)

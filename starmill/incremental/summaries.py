@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import total
 from starmill.operators.changes import DELETE, POSITION, before_any_change, newer_changes
+from starmill.operators.skew import hot_keys
 from starmill.schemas import DIM_CUSTOMER, ID, TOTAL, Table
 from starmill.session import concurrently, stack
 from starmill.sources.scratch import materialize
@@ -79,7 +80,9 @@ def adjust_monthly_revenue(store: Store, changes: DataFrame) -> None:
     with store.load() as load:
         deciding = newer_changes(changes, load.read(CONTRIBUTIONS), "order_id")
         orders = with_order_days(typed_orders(deciding.where("stored IS NOT NULL")))
-        orders = fact.with_members(orders, {DIM_CUSTOMER: load.read(KNOWN_ACCOUNTS)}, DIM_CUSTOMER)
+        members = {DIM_CUSTOMER: load.read(KNOWN_ACCOUNTS)}
+        hot = hot_keys(changes.select("customer_id"))
+        orders = fact.with_members(orders, members, hot, DIM_CUSTOMER)
         counts = fact.passes_gate(orders.columns) & (F.col("op") != DELETE)
         moves = materialize(
             orders.select(

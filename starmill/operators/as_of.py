@@ -21,7 +21,7 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFr
     """
     values = [column for column in versions.columns if column not in (key, moment)]
     starts = versions.select(key, moment, F.struct(moment, *values).alias("_version"))
-    slice_by = slices_if_hot(stack([rows, starts]), [key], hour_number(moment))
+    slice_by = slices_if_hot(stack([rows, starts]), key, hour_number(moment))
 
     def resolved(probes: DataFrame) -> DataFrame:
         timeline = stack([probes, starts]).withColumn("_is_probe", F.isnull("_version"))

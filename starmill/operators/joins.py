@@ -1,4 +1,4 @@
-"""Many-to-one joins that Spark can split when one key is hot."""
+"""Many-to-one joins, shaped so that Spark can broadcast them or split a hot key by itself."""
 
 from __future__ import annotations
 

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmill.operators.skew import hot_keys
 from starmill.sources.scratch import materialize
 
 SLICE = "_slice"
-MAX_WHOLE_GROUP = 100_000
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,12 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, F.desc)
 
 
-def slices_if_hot(rows: DataFrame, group: Sequence[str], slice_by: Column) -> Column | None:
+def slices_if_hot(rows: DataFrame, group: str, slice_by: Column) -> Column | None:
     """``slice_by`` if some group has too many rows to go to one task whole, else ``None``.
 
-    Counting the groups is much cheaper than slicing those that do not need it.
+    Looking for such a group is much cheaper than slicing all those that do not need it.
     """
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0]
-    return slice_by if (largest or 0) > MAX_WHOLE_GROUP else None
+    return slice_by if hot_keys(rows.select(group)) else None
 
 
 def with_running(

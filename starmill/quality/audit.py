@@ -11,7 +11,7 @@ from starmill.functions.text import is_blank, is_filled
 from starmill.functions.times import parse_time
 from starmill.operators.constraints import ConstraintViolation
 from starmill.operators.dedup import one_per_key, with_fingerprint
-from starmill.operators.joins import lookup
+from starmill.operators.skew import salted_join
 from starmill.schemas import (
     AMOUNT,
     DIM_CUSTOMER,
@@ -28,6 +28,7 @@ from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star import dimensions
 from starmill.star.calendar import IN_CALENDAR
+from starmill.star.fact import staged_hot_keys, with_members
 
 
 def audit_staging(store: Store, staging: Staging, strict: bool = False) -> DataFrame:
@@ -69,12 +70,8 @@ def _fact_violations(staging: Staging, ids: Mapping[Table, DataFrame]) -> DataFr
     Repeated rows on both sides would multiply, so each side is counted by key and the pairs
     are never formed: their number is the product of the two counts.
     """
-
-    def mark_members(rows: DataFrame, dimension: Table) -> DataFrame:
-        members = ids[dimension].where("NOT conflicting")
-        marked = members.selectExpr(*dimension.natural_key, f"true AS in_{dimension.name}")
-        return lookup(rows, marked, dimension.natural_key, "left")
-
+    hot = staged_hot_keys(staging)
+    members = {d: rows.where("NOT conflicting").select(*d.natural_key) for d, rows in ids.items()}
     dated = (
         staging[STG_ORDERS]
         .where(is_filled("order_id"))
@@ -82,7 +79,7 @@ def _fact_violations(staging: Staging, ids: Mapping[Table, DataFrame]) -> DataFr
         .where("full_date IS NOT NULL")
     )
     orders = (
-        mark_members(dated, DIM_CUSTOMER)
+        with_members(dated, members, hot, DIM_CUSTOMER)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("n_orders"),
@@ -93,7 +90,7 @@ def _fact_violations(staging: Staging, ids: Mapping[Table, DataFrame]) -> DataFr
     )
     amount = F.col("price") + F.col("freight_value")
     lines = (
-        mark_members(mark_members(staging[STG_ITEMS], DIM_PRODUCT), DIM_SELLER)
+        with_members(staging[STG_ITEMS], members, hot, DIM_SELLER, DIM_PRODUCT)
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("n_lines"),
@@ -104,7 +101,7 @@ def _fact_violations(staging: Staging, ids: Mapping[Table, DataFrame]) -> DataFr
         )
     )
     return _count(
-        lookup(lines, orders, "order_id"),
+        salted_join(lines, orders, "order_id", hot, GRAIN).where("n_orders IS NOT NULL"),
         FACT_SALES,
         unique="int(order_item_id IS NOT NULL AND (n_lines > 1 OR n_orders > 1))",
         not_null="incomplete * n_orders",

@@ -65,7 +65,7 @@ def payment_allocation(sales: Sales, payments: DataFrame) -> DataFrame:
             *GRAIN, "bigint(greatest(montant_total, 0) * 100) AS weight"
         )
     )
-    slice_by = slices_if_hot(lines, ["order_id"], F.shiftright("order_item_id", 16))
+    slice_by = slices_if_hot(lines, "order_id", F.shiftright("order_item_id", 16))
     running = dict(weight_before=sum_before("weight"), lines_before=sum_before(F.lit(1)))
     positioned = with_running(lines, ["order_id"], ["order_item_id"], slice_by, **running)
     orders = lines.groupBy("order_id").agg(F.sum("weight").alias("order_weight"), line_count())

@@ -61,6 +61,11 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
         return [step.result() for step in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which for a stored table is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

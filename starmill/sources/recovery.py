@@ -83,7 +83,7 @@ def _records(lines: DataFrame) -> DataFrame:
         marked,
         ["file_name"],
         ["line_no"],
-        slices_if_hot(lines, ["file_name"], F.shiftright("line_no", 16)),
+        slices_if_hot(lines, "file_name", F.shiftright("line_no", 16)),
         last_start=max_before("start"),
         after_header=max_before(F.col("text") != ""),
     )

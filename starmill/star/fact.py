@@ -3,7 +3,7 @@
 Raw lines and orders look up their dimensions first. That trades their long text ids for numbers,
 so repeated rows are then collapsed by a narrow hash aggregation. Payments and reviews are
 resolved to one row per order, so they cannot multiply lines, and join the orders without another
-shuffle. The lines meet the finished orders last.
+shuffle. The lines meet the finished orders last. Joins on a hot id are salted.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from starmill.functions.text import is_blank
 from starmill.operators.dedup import one_per_key, with_fingerprint
 from starmill.operators.joins import lookup
 from starmill.operators.repeat import repeat_rows
+from starmill.operators.skew import HotKeys, hot_keys, salted_join
 from starmill.schemas import (
     AMOUNT,
     DIM_CUSTOMER,
@@ -40,6 +41,7 @@ from starmill.star.orders import best_reviews, main_payments, order_headers, typ
 
 FACT_REJECTS = Table("fact_sales_rejects", {**STG_ITEMS.declared, "reason": "string"})
 LINE_COLUMNS = [column for column in FACT_SALES.columns if column != FACT_SALES.primary_key]
+ITEM_IDS = ("order_id", "product_id", "seller_id")
 MISSING_KEY, EXACT_COPY = "missing_key", "exact_copy"
 
 # Each reason to reject a line, most telling first, with the column and the test it must pass.
@@ -72,21 +74,27 @@ def stored_members(star: Snapshot) -> Members:
     }
 
 
-def with_members(rows: DataFrame, members: Members, *dimensions: Table) -> DataFrame:
+def staged_hot_keys(staging: Staging) -> HotKeys:
+    """The orders, products and sellers with very many lines, and accounts with very many orders."""
+    return hot_keys(staging[STG_ITEMS].select(*ITEM_IDS), staging[STG_ORDERS].select("customer_id"))
+
+
+def with_members(rows: DataFrame, members: Members, hot: HotKeys, *dimensions: Table) -> DataFrame:
     """Look up those of the dimensions that ``members`` has; ``in_<dimension>`` marks a match."""
+    own_key = [column for column in GRAIN if column in rows.columns]
     for dimension in dimensions:
         if dimension in members:
             marked = members[dimension].selectExpr("*", f"true AS in_{dimension.name}")
-            rows = lookup(rows, marked, dimension.natural_key, "left")
+            rows = salted_join(rows, marked, dimension.natural_key[0], hot, spread_by=own_key)
     return rows
 
 
-def candidate_items(items: DataFrame, members: Members) -> DataFrame:
+def candidate_items(items: DataFrame, members: Members, hot: HotKeys) -> DataFrame:
     """One row per order and position, with its amounts, product and seller."""
     raw = with_fingerprint(items.where(~lacks_key()), GRAIN)
     names = dict(conflicting="line_conflicting", price="prix_unitaire", freight_value="frais_port")
     return (
-        one_per_key(with_members(raw, members, DIM_SELLER, DIM_PRODUCT), GRAIN)
+        one_per_key(with_members(raw, members, hot, DIM_SELLER, DIM_PRODUCT), GRAIN)
         .selectExpr(
             "*", "1 AS quantite", f"try_cast(price + freight_value AS {AMOUNT}) AS montant_total"
         )
@@ -95,35 +103,39 @@ def candidate_items(items: DataFrame, members: Members) -> DataFrame:
 
 
 def candidate_orders(
-    staging: Staging, members: Members, payments: bool = True, reviews: bool = True
+    staging: Staging, members: Members, hot: HotKeys, payments: bool = True, reviews: bool = True
 ) -> DataFrame:
     """One row per order, with its times, customer, main payment and best review."""
     typed = typed_orders(staging[STG_ORDERS])
-    orders = order_headers(with_members(typed, members, DIM_STATUS, DIM_CUSTOMER))
+    orders = order_headers(with_members(typed, members, hot, DIM_STATUS, DIM_CUSTOMER))
     if reviews:
         scores = best_reviews(staging[STG_REVIEWS]).withColumnRenamed("review_score", "note_avis")
         orders = orders.join(scores, "order_id", "left")
     if payments:
         paid = orders.join(main_payments(staging[STG_PAYMENTS]), "order_id", "left")
-        orders = with_members(paid, members, DIM_PAYMENT)
+        orders = with_members(paid, members, hot, DIM_PAYMENT)
     return orders
 
 
-def candidate_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+def candidate_lines(items: DataFrame, orders: DataFrame, hot: HotKeys) -> DataFrame:
     """Candidate items with their candidate orders.
 
     Every join up to here keeps unmatched rows, so that the gate can name what is missing.
-    Under ``accepted`` the optimizer turns this one into an inner join of filtered sides.
+    Under ``accepted`` the optimizer turns this one into an inner join.
     """
-    return lookup(items, orders, "order_id", "left")
+    return salted_join(items, orders, "order_id", hot, spread_by=["order_item_id"])
 
 
-def keyed_lines(staging: Staging, star: Snapshot) -> DataFrame:
-    """Candidate lines with the surrogate keys of the dimensions stored in ``star``."""
-    members = stored_members(star)
-    return candidate_lines(
-        candidate_items(staging[STG_ITEMS], members), candidate_orders(staging, members)
-    )
+def keyed_lines(staging: Staging, star: Snapshot, of_orders: DataFrame | None = None) -> DataFrame:
+    """Candidate lines with the surrogate keys of the dimensions stored in ``star``.
+
+    With ``of_orders``, staging is first narrowed to them as by ``Staging.for_orders``.
+    """
+    members, hot = stored_members(star), staged_hot_keys(staging)
+    if of_orders is not None:
+        staging = staging.for_orders(of_orders)
+    items = candidate_items(staging[STG_ITEMS], members, hot)
+    return candidate_lines(items, candidate_orders(staging, members, hot), hot)
 
 
 def passes_gate(columns: Collection[str]) -> Column:

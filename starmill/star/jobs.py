@@ -97,7 +97,7 @@ def fact_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     """Quarantine every staged order line that gives no fact row, with its reason."""
     staging = Staging.from_parquet(spark, data_dir)
     items = staging[schemas.STG_ITEMS]
-    lines = fact.with_reason(fact.candidate_lines(*StagedSales(staging).candidates()))
+    lines = fact.with_reason(StagedSales(staging).candidate_lines())
     with working_scope(), Store(spark, output).load() as load:
         judged = materialize(lines.select(*schemas.GRAIN, "n_rows", "reason"))
         load.replace(fact.FACT_REJECTS, fact.rejected_lines(items, judged))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.skew import HotKeys
 from starmill.schemas import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -94,7 +96,7 @@ class StagedSales:
         return cls(Staging.from_parquet(spark, folder))
 
     def lines(self, *columns: str) -> DataFrame:
-        return fact.accepted(fact.candidate_lines(*self.candidates(*columns))).selectExpr(*columns)
+        return fact.accepted(self.candidate_lines(*columns)).selectExpr(*columns)
 
     def totals(self, *by: str) -> DataFrame:
         return self.lines(*by, *_SUMS.values()).groupBy(*by).agg(*line_totals())
@@ -104,6 +106,10 @@ class StagedSales:
         by_order = items.groupBy("order_id").agg(*_order_totals("product_id", "seller_id"))
         return orders.join(by_order, "order_id").selectExpr(*columns)
 
+    def candidate_lines(self, *columns: str) -> DataFrame:
+        """The lines before the quality gate, with at least the given columns."""
+        return fact.candidate_lines(*self.candidates(*columns), self._hot)
+
     def candidates(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The items and the orders before the quality gate, which together hold the columns."""
         cleaned = {
@@ -118,10 +124,14 @@ class StagedSales:
             members[dimension] = dimensions.members(rows).selectExpr(key, *attributes)
         extras = dict(payments="type_paiement" in columns, reviews="note_avis" in columns)
         return (
-            fact.candidate_items(self.staging[STG_ITEMS], members),
-            fact.candidate_orders(self.staging, members, **extras),
+            fact.candidate_items(self.staging[STG_ITEMS], members, self._hot),
+            fact.candidate_orders(self.staging, members, self._hot, **extras),
         )
 
+    @cached_property
+    def _hot(self) -> HotKeys:
+        return fact.staged_hot_keys(self.staging)
+
 
 def payment_mode() -> Column:
     return F.coalesce("type_paiement", F.lit(NO_PAYMENT)).alias("mode_paiement")

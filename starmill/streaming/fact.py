@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from starmill.incremental.stored_fact import replace_lines, with_sales_keys
 from starmill.operators.joins import lookup
-from starmill.schemas import FACT_SALES, GRAIN, STG_ITEMS, Table
+from starmill.operators.skew import hot_keys
+from starmill.schemas import FACT_SALES, GRAIN, STG_ITEMS, STG_ORDERS, Table
 from starmill.session import concurrently
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
@@ -20,7 +21,8 @@ RESOLVED_ORDERS = "resolved_orders"
 
 def write_resolved_orders(load: Load, staging: Staging) -> None:
     """Store the orders with their keys, payment and review, so that batches need not redo that."""
-    orders = fact.candidate_orders(staging, fact.stored_members(load))
+    hot = hot_keys(staging[STG_ORDERS].select("customer_id"))
+    orders = fact.candidate_orders(staging, fact.stored_members(load), hot)
     needed = {*fact.LINE_COLUMNS, *(column for column, _ in fact.QUALITY_GATE.values())}
     columns = [column for column in orders.columns if column in needed]
     load.replace_all({RESOLVED_ORDERS: orders.selectExpr(*columns)})
@@ -44,10 +46,11 @@ def _merge_items(load: Load, batch: DataFrame) -> None:
     earlier = materialize(lookup(received, keys, GRAIN, "semi").distinct())
 
     stored = load.read(FACT_SALES).join(earlier.select(*GRAIN).distinct(), list(GRAIN), "semi")
-    items = fact.candidate_items(batch.unionByName(earlier), fact.stored_members(load))
+    hot = hot_keys(batch.select(*fact.ITEM_IDS))
+    items = fact.candidate_items(batch.unionByName(earlier), fact.stored_members(load), hot)
     items = items.join(stored.selectExpr(*GRAIN, "true AS loaded"), list(GRAIN), "left")
     judged = materialize(
-        fact.with_reason(fact.candidate_lines(items, load.read(RESOLVED_ORDERS))).selectExpr(
+        fact.with_reason(fact.candidate_lines(items, load.read(RESOLVED_ORDERS), hot)).selectExpr(
             *fact.LINE_COLUMNS, "n_rows", "reason", "loaded IS TRUE AS loaded"
         )
     )

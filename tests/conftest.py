@@ -1,8 +1,10 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from starmill.operators import skew
 from starmill.session import build_session
 from tests import awkward
 from tests.support import write_tables
@@ -31,6 +33,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def hot_from(monkeypatch):
+    """Let keys count as hot from a given number of rows, in tables of any size."""
+    monkeypatch.setattr(skew, "MIN_TABLE_BYTES", 0)
+    return partial(monkeypatch.setattr, skew, "MAX_WHOLE_GROUP")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -126,8 +126,8 @@ def test_running_aggregates_equal_a_plain_scan(spark, rng, sliced):
 
 
 @pytest.mark.parametrize("max_whole_group", [10, 1000])
-def test_as_of_takes_the_last_version_at_or_before(spark, rng, monkeypatch, max_whole_group):
-    monkeypatch.setattr(windows, "MAX_WHOLE_GROUP", max_whole_group)
+def test_as_of_takes_the_last_version_at_or_before(spark, rng, hot_from, max_whole_group):
+    hot_from(max_whole_group)
     moments = [datetime(2017, 1, 1) + timedelta(minutes=25 * n) for n in range(20)]
     starts = {(skewed(rng, 4), rng.choice(moments)) for _ in range(20)} | {(1, None)}
     versions = [(key, at, rng.choice([None, *range(50)])) for key, at in sorted(starts, key=str)]

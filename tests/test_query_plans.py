@@ -3,43 +3,7 @@
 import re
 
 from starmill.reports import jobs as reports
-from starmill.schemas import STG_CUSTOMERS, STG_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_SELLERS
-from starmill.star.sales import StagedSales
-from tests.support import plan_of, settings, shop
-
-# With these, a few thousand rows are planned like tables too large to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-    "spark.sql.shuffle.partitions": "48",
-}
-
-
-def test_every_join_of_the_fact_splits_a_key_with_a_third_of_the_rows(spark):
-    n_rows = 60_000
-
-    def table(declared, **values):
-        columns = [f"CAST({values.get(c, 1)} AS {t}) AS {c}" for c, t in declared.types.items()]
-        return declared, spark.range(n_rows, numPartitions=8).selectExpr(*columns)
-
-    def hot(third: int) -> str:
-        return f"IF(id % 3 = {third}, 0, id)"
-
-    tables = [
-        table(STG_CUSTOMERS, customer_id="id"),
-        table(STG_SELLERS, seller_id="id"),
-        table(STG_PRODUCTS, product_id="id"),
-        table(STG_ORDERS, order_id="id", customer_id=hot(0), order_purchase_timestamp="'2017-1-1'"),
-        table(STG_ITEMS, order_id=hot(0), order_item_id="id", seller_id=hot(1), product_id=hot(2)),
-    ]
-    with settings(spark, AS_IF_LARGE):
-        totals = StagedSales(shop(spark).replacing(dict(tables))).totals()
-        assert totals.collect()[0].nb_lignes == n_rows
-        final_plan = plan_of(totals).partition("Initial Plan")[0]
-    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") == 4
+from tests.support import plan_of
 
 
 def test_a_report_reads_and_sorts_no_more_than_it_needs(spark, sample_dir):
