@@ -45,8 +45,9 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def share_of(units: Column, part: Column, whole: Column) -> Column:
     """``units * part / whole`` towards zero, also where the product overflows 64 bits."""
+    fits = F.abs(units.cast("double") * part) < 1e18
     wide = units.cast("decimal(19,0)") * part.cast("decimal(19,0)")
-    return F.coalesce(quotient(F.try_multiply(units, part), whole), quotient(wide, whole))
+    return F.when(fits, quotient(units * part, whole)).otherwise(quotient(wide, whole))
 
 
 def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:

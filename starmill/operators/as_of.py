@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.times import hour_number
-from starmill.operators.joins import lookup
+from starmill.operators.skew import hot_keys, salted_join
 from starmill.operators.windows import max_before, slices_if_hot, with_running
 from starmill.session import stack
 
@@ -34,4 +34,8 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFr
 
     if slice_by is None:
         return resolved(rows)
-    return lookup(rows, resolved(rows.select(key, moment).distinct()), [key, moment])
+    instant = F.struct(key, moment).alias("_instant")
+    answers = resolved(rows.select(key, moment).distinct()).select(instant, *values)
+    hot = hot_keys(rows.select(instant))
+    answered = salted_join(rows.select("*", instant), answers, "_instant", hot, rows.columns)
+    return answered.drop("_instant")

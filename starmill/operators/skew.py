@@ -57,7 +57,7 @@ def hot_keys(*tables: DataFrame) -> HotKeys:
 def salted_join(
     rows: DataFrame, members: DataFrame, key: str, hot: HotKeys, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join many ``rows`` to ``members``, which hold each key once.
+    """Left-join many ``rows`` to ``members``, which hold each key once or a few times.
 
     The rows of a hot key are dealt out over all partitions, and its member is copied to each.
     They are dealt by the ``spread_by`` columns and, as copies agree in those, by the partition

@@ -51,7 +51,7 @@ def constraint_audit(staging: Staging) -> DataFrame:
     candidates = {
         DIM_CUSTOMER: dimensions.customer_candidates(staging),
         DIM_SELLER: dimensions.seller_candidates(staging),
-        DIM_PRODUCT: dimensions.product_candidates(staging),
+        DIM_PRODUCT: dimensions.product_candidates(staging, translated=False),
     }
     ids = {}
     for dimension, rows in candidates.items():

@@ -68,8 +68,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every id that a staging table holds and its parent table lacks."""
-    staging = Staging.from_parquet(spark, data_dir)
-    return stack(profile.orphans(staging, relation) for relation in profile.RELATIONS)
+    return profile.orphans(Staging.from_parquet(spark, data_dir), *profile.RELATIONS)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,20 +57,29 @@ def lines_with_bad_amounts(staging: Staging) -> DataFrame:
     return staging[STG_ITEMS].where((F.col("price") <= 0) | (F.col("freight_value") < 0))
 
 
-def orphans(staging: Staging, relation: str) -> DataFrame:
+def orphans(staging: Staging, *relations: str) -> DataFrame:
     """The ids that a child table holds and its parent lacks; all blank ids count as null.
 
-    The child is counted by id first, so the join sees a hot id only once.
+    Parents and children are counted by id in one aggregation, so nothing is joined or sorted,
+    and a hot id shrinks to one row per task before the shuffle.
     """
-    child, parent = RELATIONS[relation]
-    (key,) = parent.natural_key
-    known = staging[parent].selectExpr(f"{key} AS missing_id").distinct()
+
+    def ids(table: Table, parent: Table, source: str) -> DataFrame:
+        missing_id = blank_to_null(*parent.natural_key).alias("missing_id")
+        labels = F.lit(parent.name).alias("parent"), F.lit(source).alias("source")
+        return staging[table].select(missing_id, *labels)
+
+    parents = dict.fromkeys(RELATIONS[relation][1] for relation in relations)
+    known = [ids(parent, parent, "known") for parent in parents]
+    mentioned = [ids(*RELATIONS[relation], relation) for relation in relations]
     return (
-        staging[child]
-        .groupBy(blank_to_null(key).alias("missing_id"))
-        .agg(F.count("*").alias("n_rows"))
-        .join(known, "missing_id", "left_anti")
-        .selectExpr(f"'{relation}' AS relation", "missing_id", "n_rows")
+        stack([*known, *mentioned])
+        .groupBy("parent", "missing_id")
+        .agg(*[F.expr(f"count_if(source = '{name}') AS {name}") for name in ("known", *relations)])
+        .where("known = 0 OR missing_id IS NULL")
+        .unpivot("missing_id", list(relations), "relation", "n_rows")
+        .where("n_rows > 0")
+        .select("relation", "missing_id", "n_rows")
     )
 
 

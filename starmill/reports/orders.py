@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import percent, ratio, share_of, total
 from starmill.functions.text import folded
-from starmill.operators.joins import lookup
-from starmill.operators.windows import slices_if_hot, sum_before, with_running
+from starmill.operators.skew import hot_keys, salted_join
+from starmill.operators.windows import sum_before, with_running
 from starmill.reports.measures import line_count
 from starmill.schemas import GRAIN, TOTAL
 from starmill.sources.scratch import materialize
@@ -65,7 +64,8 @@ def payment_allocation(sales: Sales, payments: DataFrame) -> DataFrame:
             *GRAIN, "bigint(greatest(montant_total, 0) * 100) AS weight"
         )
     )
-    slice_by = slices_if_hot(lines, "order_id", F.shiftright("order_item_id", 16))
+    hot = hot_keys(lines.select("order_id"))
+    slice_by = F.shiftright("order_item_id", 16) if hot else None
     running = dict(weight_before=sum_before("weight"), lines_before=sum_before(F.lit(1)))
     positioned = with_running(lines, ["order_id"], ["order_item_id"], slice_by, **running)
     orders = lines.groupBy("order_id").agg(F.sum("weight").alias("order_weight"), line_count())
@@ -84,9 +84,8 @@ def payment_allocation(sales: Sales, payments: DataFrame) -> DataFrame:
 
     weight, n_lines = F.col("weight_before"), F.col("lines_before")
     cents = cents_up_to(weight + F.col("weight"), n_lines + 1) - cents_up_to(weight, n_lines)
-    # Without a hot order, a plain join can reuse the partitioning of the window.
-    join = positioned.join if slice_by is None else partial(lookup, positioned)
-    return join(paid, "order_id").select(
+    shares = salted_join(positioned, paid, "order_id", hot, spread_by=GRAIN)
+    return shares.where("montant IS NOT NULL").select(
         *GRAIN,
         "type_paiement",
         F.col("montant").alias("total_paye"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
@@ -41,16 +42,25 @@ def build_session(app_name: str = "starmill", settings: dict | None = None) -> S
     """
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map=_START_UP | (settings or {})).getOrCreate()
-    set_if_unset(spark, _TUNING)
+    for key, value in _TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
-def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those settings that the session leaves at Spark's default; return their keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

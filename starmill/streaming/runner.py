@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -11,13 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.schemas import Table
-from starmill.session import set_if_unset
+from starmill.session import changed_settings
 from starmill.sources.scratch import working_scope
 from starmill.sources.store import Load, Store
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 << 30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Hadoop checksums local files itself, and Spark's default way to rename one starts a process.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Streams copy the session's settings as they start, so they start one at a time.
 _STARTING = Lock()
 
@@ -54,7 +69,7 @@ class StreamJob:
                     # Stateful operators save their state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
-        with _STARTING, _defaults(store.spark, _state_settings(store)):
+        with _STARTING, changed_settings(store.spark, _stream_settings(store)):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(apply)
@@ -77,29 +92,13 @@ class StreamJob:
             query.stop()
 
 
-def _state_settings(store: Store) -> dict[str, str]:
-    """State on disk, in one partition per core. A stream keeps these from its first start."""
-    streaming, classes = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
-    settings = {
-        f"{streaming}.stateStore.providerClass": f"{classes}.state.RocksDBStateStoreProvider",
-        f"{streaming}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{streaming}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
-    }
-    if store.files.is_local:
-        # Hadoop checksums local files itself, and Spark's default way to rename one forks a shell.
-        manager = f"{classes}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings[f"{streaming}.checkpointFileManagerClass"] = manager
-        settings[f"{streaming}.checkpoint.fileChecksum.enabled"] = "false"
+def _stream_settings(store: Store) -> dict[str, str]:
+    """What a stream should run with. It keeps its state's settings from its first start."""
+    conf, context = store.spark.conf, store.spark.sparkContext
+    defaults = _STATE_ON_DISK | (_LOCAL_CHECKPOINTS if store.files.is_local else {})
+    settings = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
+    if context.master.startswith("local"):
+        # Each partition opens state stores of its own, which one machine gains nothing from.
+        n_partitions = min(int(conf.get(_PARTITIONS)), context.defaultParallelism)
+        settings[_PARTITIONS] = str(n_partitions)
     return settings
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session does not set itself, for the length of the block."""
-    applied = set_if_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)

@@ -2,7 +2,7 @@
 
 import csv
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 from starmill import schemas
 from starmill.crosscheck import statement
-from starmill.session import small_frame
+from starmill.session import changed_settings, small_frame
 from starmill.sources.staging import Staging
 
 INPUTS = (
@@ -120,22 +120,9 @@ def write_csv_files(folder: Path, tables: dict) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark, values: dict):
-    """Change settings of the session for the length of the block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def plan_of(rows) -> str:
     """The physical plan; once the rows were collected, as adaptive execution finished it."""
     in_full = {"spark.sql.maxPlanStringLength": "10m"}
-    with settings(rows.sparkSession, in_full), redirect_stdout(StringIO()) as printed:
+    with changed_settings(rows.sparkSession, in_full), redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()

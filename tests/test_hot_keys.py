@@ -9,13 +9,13 @@ from starmill.operators.joins import lookup
 from starmill.quality import jobs as quality
 from starmill.reports import jobs as reports
 from starmill.schemas import STG_CUSTOMERS, STG_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_SELLERS
-from starmill.session import concurrently
+from starmill.session import changed_settings, concurrently
 from starmill.sources import jobs as sources
 from starmill.star import fact
 from starmill.star import jobs as star
 from starmill.star.sales import StagedSales
 from starmill.streaming import jobs as streaming
-from tests.support import bag, plan_of, settings, shop
+from tests.support import bag, plan_of, shop
 
 N_ROWS = 60_000
 # With these, a few thousand rows are planned like tables too large to broadcast.
@@ -63,7 +63,7 @@ def test_every_join_of_the_fact_spreads_a_hot_key(spark, monkeypatch, hot_from,
 
     hot_from(1000)
     monkeypatch.setattr(fact, "salted_join", recorded_join)
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         n_lines = StagedSales(staging).lines("order_id").count()
         busiest = concurrently(spark, [lambda j=j: rows_of_the_busiest_task(j) for j in joins])
     assert n_lines == (N_ROWS * 2 // 3 + 1 if copies else N_ROWS)
@@ -72,7 +72,7 @@ def test_every_join_of_the_fact_spreads_a_hot_key(spark, monkeypatch, hot_from,
 
 def test_spark_can_split_a_lookup_in_members_that_were_just_grouped(spark):
     rows = spark.range(N_ROWS, numPartitions=24).selectExpr("id", f"{a_third(0)} AS key")
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         total = lookup(rows, rows.groupBy("key").count(), "key").selectExpr("sum(id + count)")
         total.collect()
         assert "Join(skew=true)" in plan_of(total)

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from starmill.schemas import CSV_LINES, STG_ITEMS, STG_REVIEWS
+from starmill.session import changed_settings
 from starmill.sources import ingest, recovery
 from starmill.sources.landing import Landing, lay_out
 from starmill.sources.store import Store
-from tests.support import bag, frame, item, settings
+from tests.support import bag, frame, item
 
 # Comments made up for the test, with everything that CSV readers stumble over.
 COMMENTS = ["bom", 'dito "ok", mas', "a\n\nb\n", "fim \\", '"', "# 📦", "x\n" * 30, None, " "]
@@ -64,7 +65,7 @@ def test_a_large_file_is_cut_at_record_boundaries(spark, tmp_path):
     text = as_csv(REVIEWS)
     (tmp_path / "order_reviews").mkdir()
     (tmp_path / "order_reviews" / "a b.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         landing = Landing(spark, str(tmp_path)).cut_large_files(max_file_bytes=1000)
     assert landing.files().count() > 5
     assert_reads_as_one_file(landing, text)
