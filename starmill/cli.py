@@ -36,6 +36,7 @@ _JOB_PACKAGES = (
 
 
 def job_name(job: Callable) -> str:
+    """A job's package and function, such as ``reports.top_sellers``."""
     return f"{job.__module__.split('.')[1]}.{job.__name__}"
 
 
@@ -186,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command; the result is the exit status."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     action, show, save = (arguments.pop(name, None) for name in ("action", "show", "save"))

@@ -70,6 +70,7 @@ def mean(value: Column | str, places: int = 2) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
+    """A part of a whole in percent, rounded as by ``ratio``."""
     return ratio(as_column(part) * 100, whole)
 
 

@@ -21,10 +21,12 @@ def parse_time(text: Column | str) -> Column:
 
 
 def time_literal(moment: date | str) -> Column:
+    """A day or time as a constant without a zone."""
     return F.lit(str(moment)).cast(TIME)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Signed whole seconds from ``start`` to ``end``."""
     return (as_column(end) - as_column(start)).cast("bigint")
 
 

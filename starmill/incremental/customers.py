@@ -80,6 +80,7 @@ def changed_states(changes: DataFrame) -> DataFrame:
 
 
 def all_states(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state that each account has had: its first, and one for each change."""
     return initial_states(members).unionByName(changed_states(changes))
 
 

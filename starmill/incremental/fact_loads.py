@@ -53,9 +53,10 @@ def load_increment(store: Store, staging: Staging, before: date = date.max) -> i
     with store.load() as load:
         since = watermark(load)
         period = f"purchased_at > '{since or date.min}' AND purchased_at < '{before}'"
-        orders, lines = _purchased(load, staging, period)
+        orders = _orders_of_period(staging, period)
         if orders.isEmpty():
             return 0
+        lines = accepted(keyed_lines(staging, load, of_orders=orders)).where(period)
         lines = materialize(lines.selectExpr(*LINE_COLUMNS, "purchased_at"))
         (latest,) = lines.selectExpr("string(max(purchased_at))").first()
         if latest is None:
@@ -70,7 +71,10 @@ def load_increment(store: Store, staging: Staging, before: date = date.max) -> i
 
 
 def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> None:
-    """Insert, update and delete the lines of the orders that a batch of changes decides."""
+    """Insert, update and delete the lines of the orders that a batch of changes decides.
+
+    A changed order is loaded afresh, so ``staging`` must hold its lines, payments and reviews.
+    """
     with store.load() as load:
         deciding = materialize(newer_changes(changes, load.read(APPLIED_CHANGES), "order_id"))
         if deciding.isEmpty():
@@ -120,7 +124,8 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
     with store.load() as load:
         add_members(load, staging, DIM_STATUS)
         period = f"year(purchased_at) * 100 + month(purchased_at) {chosen}"
-        orders, lines = _purchased(load, staging, period)
+        orders = _orders_of_period(staging, period)
+        lines = accepted(keyed_lines(staging, load, of_orders=orders)).where(period)
         stored = narrowed(load.read(FACT_SALES), orders, "order_id")
         stored = materialize(stored.select(*GRAIN, "date_key", "sales_key"))
         elsewhere = stored.where(f"{stored_fact.PURCHASE_MONTH} NOT {chosen}")
@@ -129,17 +134,15 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
         stored_fact.check_fact(load, orders)
 
 
-def _purchased(star: Snapshot, staging: Staging, period: str) -> tuple[DataFrame, DataFrame]:
-    """The orders that may be purchased in ``period``, and the accepted lines of those that are.
+def _orders_of_period(staging: Staging, period: str) -> DataFrame:
+    """The ids with a row whose ``purchased_at``, read quickly and leniently, meets ``period``.
 
-    The orders are found by a quick, lenient reading of ``purchased_at``. All their rows are then
-    judged, so that a conflict with a row outside the period is still seen.
+    Narrowing by id keeps all rows of an order, so a conflict with one outside the period is seen.
     """
-    orders = materialize(
+    return materialize(
         staging[STG_ORDERS]
         .withColumn("purchased_at", F.trim(ORDER_TIMES["purchased_at"]).try_cast(TIME))
         .where(f"{period} AND date(purchased_at) {IN_CALENDAR}")
         .select("order_id")
         .distinct()
     )
-    return orders, accepted(keyed_lines(staging, star, of_orders=orders)).where(period)

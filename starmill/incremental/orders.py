@@ -36,6 +36,7 @@ def merge_order_changes(store: Store, changes: DataFrame) -> None:
 
 
 def current_orders(snapshot: Snapshot) -> DataFrame:
+    """The stored orders that are not deleted, each with the change that decided it, if any."""
     return surviving(snapshot.read(ORDERS), "change_id")
 
 

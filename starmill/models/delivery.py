@@ -80,10 +80,12 @@ class DeliveryModel:
 
     @staticmethod
     def estimator():
+        """The regression to fit on ``features`` and ``label``."""
         raise NotImplementedError
 
     @staticmethod
     def prediction() -> Column:
+        """The model's answer, from the columns that the fitted regression adds."""
         raise NotImplementedError
 
     @classmethod
@@ -131,6 +133,7 @@ class DeliveryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model that ``save`` wrote."""
         fitted = Files(spark, folder).exists("regression")
         regression = cls.regression_type.load(f"{folder}/regression") if fitted else None
         return cls(spark.read.parquet(f"{folder}/paces"), regression)

@@ -46,6 +46,7 @@ def fit(reviews: DataFrame) -> NaiveBayesModel | None:
 
 
 def load(folder: str) -> NaiveBayesModel:
+    """Read a saved model."""
     return NaiveBayesModel.load(folder)
 
 

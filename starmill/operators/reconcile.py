@@ -12,6 +12,7 @@ class ReconciliationError(Exception):
 
 
 def reconcile(what: str, expected: object, found: object) -> None:
+    """Raise ``ReconciliationError`` unless the two figures are equal."""
     if expected != found:
         raise ReconciliationError(f"{what}: expected {expected}, found {found}")
 

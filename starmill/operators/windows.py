@@ -42,10 +42,12 @@ def sum_before(value: Column | str) -> Running:
 
 
 def max_before(value: Column | str) -> Running:
+    """The highest non-null value of all earlier rows."""
     return Running(value, F.max, F.greatest)
 
 
 def min_after(value: Column | str) -> Running:
+    """The lowest non-null value of all later rows."""
     return Running(value, F.min, F.least, F.desc)
 
 

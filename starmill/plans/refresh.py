@@ -17,6 +17,7 @@ from starmill.session import concurrently
 from starmill.sources.files import Files
 from starmill.sources.ingest import land_all
 from starmill.sources.landing import Landing
+from starmill.sources.scratch import working_scope
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot, Store
 from starmill.star.dimensions import NO_TRANSLATION
@@ -32,7 +33,7 @@ def refresh_staging(layer: Store, csv_folder: str) -> Staging:
     """Replace the staging layer by the files' records, then profile and clean them."""
     if not Files(layer.spark, csv_folder).exists():
         raise FileNotFoundError(f"There is no folder {csv_folder}")
-    with layer.load(fresh=True) as load:
+    with working_scope(), layer.load(fresh=True) as load:
         land_all(load, Landing(layer.spark, csv_folder).cut_large_files())
 
     raw = Staging.from_store(layer.snapshot())

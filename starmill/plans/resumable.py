@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from starmill.plans.star_load import load_fact, write_dimensions
+from starmill.plans.star_load import check_star, write_dimensions, write_fact_and_quarantines
 from starmill.quality.cleaning import RULES, write_cleaned
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 
-STAGES = {"cleaning": write_cleaned, "dimensions": write_dimensions, "fact": load_fact}
+# Each stage's writes, and the checks that must pass before it counts as finished.
+STAGES = {
+    "cleaning": (write_cleaned, ()),
+    "dimensions": (write_dimensions, ()),
+    "fact": (write_fact_and_quarantines, (check_star,)),
+}
 
 
 def load_star_in_stages(
@@ -23,13 +28,15 @@ def load_star_in_stages(
     """
     report = on_progress or (lambda event: None)
     draft = store.draft(run_id)
-    for name, stage in STAGES.items():
+    for name, (write, checks) in STAGES.items():
         if name in draft.snapshot().notes.get("finished", []):
             continue
         with draft.load() as load:
             cleaned = {table: load.read(table) for table in RULES if table.name in load.tables}
-            stage(load, staging.replacing(cleaned))
+            write(load, staging.replacing(cleaned))
             report(f"{name} written")
+            for check in checks:
+                check(load, staging)
             load.notes.setdefault("finished", []).append(name)
         report(f"{name} finished")
 

@@ -27,11 +27,12 @@ def load_star(load: Load, staging: Staging) -> None:
     """Rebuild the whole star from raw staging. A failed check raises, so nothing is published."""
     staging = cleaned(staging)
     write_dimensions(load, staging)
-    load_fact(load, staging)
+    write_fact_and_quarantines(load, staging)
+    check_star(load, staging)
 
 
-def load_fact(load: Load, staging: Staging) -> None:
-    """With the dimensions in place: write the fact and all quarantines, and check the star."""
+def write_fact_and_quarantines(load: Load, staging: Staging) -> None:
+    """With the dimensions in place: write the fact, and all that it and they left out."""
     concurrently(
         load.spark,
         [
@@ -39,6 +40,10 @@ def load_fact(load: Load, staging: Staging) -> None:
             *[partial(write_dimension_rejects, load, staging, d) for d in dimensions.STAGED_IN],
         ],
     )
+
+
+def check_star(load: Load, staging: Staging) -> None:
+    """Enforce all constraints, account for every staged line, and store what was counted."""
     lines = staging[STG_ITEMS], load.read(FACT_SALES), load.read(fact.FACT_REJECTS)
     census, _ = concurrently(
         load.spark, [partial(enforce, load.read, STAR), partial(reconcile_lines, *lines)]
@@ -62,10 +67,12 @@ def working_star(staging: Staging) -> Store:
 
 
 def write_dimensions(load: Load, staging: Staging) -> None:
+    """Replace all six dimensions, side by side."""
     concurrently(load.spark, [partial(write_dimension, load, staging, d) for d in DIMENSIONS])
 
 
 def write_dimension(load: Load, staging: Staging, dimension: Table) -> None:
+    """Replace one dimension. Its surrogate keys are new, so a stored fact must follow."""
     if dimension is DIM_DATE:
         load.replace(DIM_DATE, calendar(load.spark))
     else:
@@ -83,6 +90,7 @@ def write_dimension_rejects(load: Load, staging: Staging, dimension: Table) -> N
 
 
 def reconcile_lines(staged: DataFrame, accepted: DataFrame, rejected: DataFrame) -> None:
+    """Fail unless the accepted and the rejected lines add up to the staged ones."""
     n_staged, n_accepted, n_rejected = row_counts(staged, accepted, rejected)
     reconcile("lines accepted or rejected", n_staged, n_accepted + n_rejected)
 

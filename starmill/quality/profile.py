@@ -50,10 +50,12 @@ def repeated_keys(staging: Staging, table: Table) -> DataFrame:
 
 
 def products_without_category(staging: Staging) -> DataFrame:
+    """The staged products whose category is blank."""
     return staging[STG_PRODUCTS].where(is_blank("product_category_name"))
 
 
 def lines_with_bad_amounts(staging: Staging) -> DataFrame:
+    """The staged lines with a price of at most zero or negative freight; null is not bad."""
     return staging[STG_ITEMS].where((F.col("price") <= 0) | (F.col("freight_value") < 0))
 
 

@@ -8,7 +8,8 @@ WITH cells AS (
     SELECT 'stg_products' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_products)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'stg_category_translation' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_category_translation)
+    SELECT 'stg_category_translation' AS table_name, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_category_translation)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stg_orders' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_orders)
@@ -17,10 +18,12 @@ WITH cells AS (
     SELECT 'stg_order_items' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_order_items)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'stg_order_payments' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_order_payments)
+    SELECT 'stg_order_payments' AS table_name, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_order_payments)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'stg_order_reviews' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_order_reviews)
+    SELECT 'stg_order_reviews' AS table_name, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_order_reviews)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ), declared AS (
     SELECT table_name, column_name, data_type = 'VARCHAR' AS is_text, CASE

@@ -5,7 +5,8 @@ WITH pairs AS (
 ), checks(table_name, check_name, n_violations) AS (
     SELECT 'dim_customer', 'unique', count(DISTINCT customer_id) FILTER (NOT @blank(customer_id))
     FROM customer_candidates ANTI JOIN customer_members USING (customer_id)
-    UNION ALL SELECT 'dim_seller', 'unique', count(DISTINCT seller_id) FILTER (NOT @blank(seller_id))
+    UNION ALL SELECT 'dim_seller', 'unique',
+        count(DISTINCT seller_id) FILTER (NOT @blank(seller_id))
     FROM seller_candidates ANTI JOIN seller_members USING (seller_id)
     UNION ALL
     SELECT 'dim_product', 'unique', count(DISTINCT product_id) FILTER (NOT @blank(product_id))

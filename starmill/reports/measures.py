@@ -9,6 +9,7 @@ from starmill.functions.numbers import mean, percent, total
 
 
 def revenue(name: str = "ca") -> Column:
+    """The exact sum of price and freight."""
     return total("montant_total").alias(name)
 
 
@@ -27,6 +28,7 @@ def orders_and_revenue() -> list[Column]:
 
 
 def mean_delivery_days() -> Column:
+    """Mean calendar days from purchase to delivery, over the delivered rows."""
     return mean("delai_livraison", places=1).alias("delai_moyen_jours")
 
 

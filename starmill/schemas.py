@@ -38,6 +38,7 @@ class Table:
 
     @property
     def widths(self) -> dict[str, int]:
+        """The declared width of each text column that has one."""
         return {
             column: int(kind.removeprefix("varchar").strip("()"))
             for column, kind in self.declared.items()
@@ -46,6 +47,7 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
+        """The Spark type of each column."""
         return {**self.declared, **dict.fromkeys(self.widths, "string")}
 
     @property

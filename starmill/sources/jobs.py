@@ -13,7 +13,7 @@ from starmill.schemas import CSV_LINES, DATASETS
 from starmill.sources import ingest
 from starmill.sources.landing import Landing, lay_out
 from starmill.sources.recovery import recover_reviews
-from starmill.sources.scratch import new_folder
+from starmill.sources.scratch import working_folder
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 
@@ -23,7 +23,7 @@ def delivered_files(
 ) -> Landing:
     """A new landing folder with the files that ``csv_lines`` records."""
     lines = Staging.from_parquet(spark, data_dir)[CSV_LINES]
-    return lay_out(lines, new_folder(spark, "landing"), datasets)
+    return lay_out(lines, working_folder(spark), datasets)
 
 
 def _ingest(store: Store, data_dir: str, dataset: str) -> DataFrame:

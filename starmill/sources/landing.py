@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmill.schemas import DATASETS
 from starmill.session import concurrently, stack
 from starmill.sources.files import Files
-from starmill.sources.scratch import materialize, new_folder
+from starmill.sources.scratch import materialize, working_folder
 
 LINES_PER_PART = 250_000
 MAX_FILE_BYTES = 1 << 30
@@ -40,6 +40,7 @@ class Landing:
     max_file_bytes: int | None = None
 
     def paths(self, dataset: str) -> list[str]:
+        """The folder or pattern that holds a dataset's files; nothing if none was delivered."""
         files = Files(self.spark, self.folder)
         for pattern in (f"dataset={dataset}", dataset, f"*{dataset.replace('_', '*')}*.csv*"):
             if files.last(pattern):
@@ -73,10 +74,15 @@ class Landing:
         )
 
     def lines(self, dataset: str) -> DataFrame:
+        """The physical lines of a dataset's files."""
         return self.scan(dataset, self._read_lines)
 
     def cut_large_files(self, max_file_bytes: int = MAX_FILE_BYTES) -> Landing:
-        """This landing, with files above the limit read from parts in the shared folder."""
+        """This landing, with files above the limit read from parts in a working folder.
+
+        As plain text a file can be split. Its lines are numbered within each split, and written
+        down at once so that the numbers hold.
+        """
         large = f"_metadata.file_size > {max_file_bytes}"
         too_large = self.files().where(f"length > {max_file_bytes}")
         affected = too_large.select("dataset").distinct().collect()
@@ -95,7 +101,7 @@ class Landing:
             )
             for (dataset,) in affected
         )
-        parts = _write_parts(_whole_records(materialize(lines)), new_folder(self.spark, "parts"))
+        parts = _write_parts(_whole_records(materialize(lines)), working_folder(self.spark))
         return replace(self, parts=parts, max_file_bytes=max_file_bytes)
 
     def _read_lines(self, paths: list[str]) -> DataFrame:
@@ -169,6 +175,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
 
 
 def _write_parts(lines: DataFrame, folder: str) -> Landing:
+    """Write each part as one file. Spark names files itself, so the folder carries the name."""
     encoded_name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
     line_order = [column for column in ("block", "line_no") if column in lines.columns]
     (

@@ -34,26 +34,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing ``working_scope``, or the application, ends."""
+    folder = _WorkingFolder(spark)
+    _IN_SCOPE.get([]).append(folder)
+    return folder.root
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
+    """Cut the lineage of ``rows`` by writing them to a working folder and reading them back.
 
     Unlike ``checkpoint()``, Parquet lets later readers skip columns and tells Spark the size.
-    The files last until the enclosing ``working_scope`` ends, or else the application.
 
     Pass ``spark`` to take a micro-batch out of its stream's session, which plans without
     adaptive execution when the stream has state.
     """
     spark = spark or rows.sparkSession
-    folder = _WorkingFolder(spark)
-    rows.write.parquet(folder.root)
-    folder.expire_with_application()
-    _IN_SCOPE.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.root)
+    folder = working_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def working_scope() -> Iterator[None]:
-    """Remove what the block materialized when it ends, so that endless jobs leave nothing."""
+    """Remove the block's working folders when it ends, so that endless jobs leave nothing."""
     made: list[_WorkingFolder] = []
     token = _IN_SCOPE.set(made)
     try:
@@ -68,9 +72,8 @@ class _WorkingFolder(Files):
     """A folder under a new name of its own, and so the only kind that is ever removed."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "rows"))
-
-    def expire_with_application(self) -> None:
+        super().__init__(spark, new_folder(spark, "work"))
+        self.make_folder("")
         self._system.deleteOnExit(self._at(""))
 
     def remove(self) -> None:

@@ -30,12 +30,14 @@ class Staging:
 
     @classmethod
     def from_store(cls, snapshot: Snapshot) -> Staging:
+        """Tables as a store published them."""
         return cls(snapshot.spark, snapshot.read)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Staging:
+        """This staging with other rows in place of some tables."""
         return Staging(self.spark, lambda table: tables[table] if table in tables else self[table])
 
     def for_orders(self, orders: DataFrame) -> Staging:

@@ -50,6 +50,7 @@ class Store:
         return Snapshot(self, **json.loads(self.files.read_text(latest)))
 
     def read(self, table: Table | str) -> DataFrame:
+        """A table as last published."""
         return self.snapshot().read(table)
 
     @contextmanager

@@ -26,6 +26,7 @@ DAY_ATTRIBUTES = {
 
 
 def with_day_attributes(rows: DataFrame) -> DataFrame:
+    """Add the calendar's columns for each row's ``full_date``, which saves a join."""
     return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in DAY_ATTRIBUTES.items()])
 
 

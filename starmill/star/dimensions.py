@@ -55,14 +55,17 @@ def address(party: str) -> list[Column]:
 
 
 def customer_attributes() -> list[Column]:
+    """The cleaned ``CUSTOMER_ATTRIBUTES`` of a staged or changed account."""
     return [blank_to_null("customer_unique_id").alias("customer_unique_id"), *address("customer")]
 
 
 def customer_candidates(staging: Staging) -> DataFrame:
+    """Every staged account row, cleaned."""
     return staging[STG_CUSTOMERS].select("customer_id", *customer_attributes())
 
 
 def seller_candidates(staging: Staging) -> DataFrame:
+    """Every staged seller row, cleaned."""
     return staging[STG_SELLERS].select("seller_id", *address("seller"))
 
 
@@ -96,11 +99,13 @@ def members(candidates: DataFrame) -> DataFrame:
 
 
 def order_statuses(orders: DataFrame) -> DataFrame:
+    """The distinct folded statuses, with a flag on the delivered one."""
     statuses = orders.select(folded("order_status").alias("statut")).distinct().dropna()
     return statuses.withColumn("est_livree", (F.col("statut") == DELIVERED).cast("int"))
 
 
 def payment_types(payments: DataFrame) -> DataFrame:
+    """The distinct folded payment types."""
     return payments.select(folded("payment_type").alias("type_paiement")).distinct().dropna()
 
 
@@ -134,5 +139,6 @@ def unreadable_measures() -> dict[str, Column]:
 
 
 def count_unreadable_measures(products: DataFrame) -> DataFrame:
+    """One row that counts, for each measure, the values that were loaded as null."""
     unreadable = unreadable_measures()
     return products.agg(*[F.count_if(unreadable[name]).alias(name) for name in unreadable])

@@ -63,6 +63,7 @@ Members = Mapping[Table, DataFrame]
 
 
 def lacks_key() -> Column:
+    """Whether a raw line has no order id or no position."""
     return is_blank("order_id") | F.isnull("order_item_id")
 
 

@@ -24,6 +24,7 @@ CLOSED_STATUSES = (DELIVERED, "canceled", "out_of_stock")
 
 
 def order_times() -> dict[str, Column]:
+    """The five times of a raw order, by their short names."""
     return {name: parse_time(text) for name, text in ORDER_TIMES.items()}
 
 

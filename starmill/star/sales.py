@@ -14,13 +14,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import HotKeys
+from starmill.operators.skew import HotKeys, hot_keys, salted_join
 from starmill.schemas import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_SELLER,
     DIMENSIONS,
     FACT_SALES,
+    GRAIN,
     STG_ITEMS,
     TOTAL,
     Table,
@@ -34,11 +35,15 @@ NO_PAYMENT = "non renseigne"
 
 # Each sum over lines, and the amount that it adds up.
 _SUMS = {"total_prix": "prix_unitaire", "total_port": "frais_port", "ca": "montant_total"}
+# The dimensions that grow with the business, and so may be too large to broadcast.
+_GROWING = (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT)
 # Customers and sellers both have an address; a suffix tells them apart, as in ``etat_client``.
 _ADDRESS_SUFFIX = {DIM_CUSTOMER: "_client", DIM_SELLER: "_vendeur"}
 
 
 class Sales(Protocol):
+    """What a report can ask of the fact."""
+
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named fact columns and dimension attributes."""
 
@@ -75,9 +80,13 @@ class StoredSales:
 
     def described(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The named columns of ``rows``, and of the members that their surrogate keys point to."""
-        for dimension, attributes in _joined(columns).items():
+        joined = _joined(columns)
+        identity = [column for column in GRAIN if column in rows.columns]
+        keys = [dimension.primary_key for dimension in _GROWING if dimension in joined]
+        hot = hot_keys(self.star.read(FACT_SALES).select(*keys)) if identity and keys else {}
+        for dimension, attributes in joined.items():
             members = self.star.read(dimension).selectExpr(dimension.primary_key, *attributes)
-            rows = rows.join(members, dimension.primary_key, "left")
+            rows = salted_join(rows, members, dimension.primary_key, hot, spread_by=identity)
         return rows.selectExpr(*columns)
 
 
@@ -134,6 +143,7 @@ class StagedSales:
 
 
 def payment_mode() -> Column:
+    """The payment type as reports show it, never null."""
     return F.coalesce("type_paiement", F.lit(NO_PAYMENT)).alias("mode_paiement")
 
 

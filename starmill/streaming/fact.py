@@ -49,8 +49,10 @@ def _merge_items(load: Load, batch: DataFrame) -> None:
     hot = hot_keys(batch.select(*fact.ITEM_IDS))
     items = fact.candidate_items(batch.unionByName(earlier), fact.stored_members(load), hot)
     items = items.join(stored.selectExpr(*GRAIN, "true AS loaded"), list(GRAIN), "left")
+    order_ids = batch.select("order_id").distinct()
+    orders = load.read(RESOLVED_ORDERS).join(order_ids, "order_id", "semi")
     judged = materialize(
-        fact.with_reason(fact.candidate_lines(items, load.read(RESOLVED_ORDERS), hot)).selectExpr(
+        fact.with_reason(fact.candidate_lines(items, orders, hot)).selectExpr(
             *fact.LINE_COLUMNS, "n_rows", "reason", "loaded IS TRUE AS loaded"
         )
     )

@@ -17,7 +17,7 @@ from starmill.session import concurrently
 from starmill.sources.files import Files
 from starmill.sources.landing import lay_out
 from starmill.sources.replay import in_batches
-from starmill.sources.scratch import materialize, new_folder
+from starmill.sources.scratch import materialize, working_folder
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot, Store
 from starmill.star.dimensions import MEMBERS
@@ -36,9 +36,9 @@ def _replay(
     """Deliver ``source`` to a watched folder in batches; stop the job after the first one."""
     spark = staging.spark
     store = store or Store(spark)
-    inbox = new_folder(spark, "inbox")
+    inbox = working_folder(spark)
     first, *later = in_batches(staging[source], arrival)
-    first.write.parquet(inbox)
+    first.write.mode("append").parquet(inbox)
     stream = job(watch_folder(spark, inbox, source))
     stream.catch_up(store)
     with stream.running(store) as restarted:
@@ -55,7 +55,7 @@ def csv_landing(spark: SparkSession, data_dir: str, dataset: str = "order_items"
     lot = F.hash("file_name").cast("bigint")
     middle = lines.agg((F.min(lot) + F.max(lot)) / 2).first()[0] or 0
 
-    store, inbox = Store(spark), Files(spark, new_folder(spark, "inbox"))
+    store, inbox = Store(spark), Files(spark, working_folder(spark))
     inbox.make_folder(f"dataset={dataset}")
     for delivery in (lot <= middle, lot > middle):
         lay_out(lines.where(delivery), inbox.root, [dataset])

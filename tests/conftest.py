@@ -15,7 +15,8 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeC
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A second attempt lets tests fail tasks on purpose.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         # Rendering each plan for listeners takes longer than running it on inputs this small.

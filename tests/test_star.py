@@ -4,6 +4,8 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.operators.constraints import ConstraintViolation
@@ -94,6 +96,22 @@ def test_a_load_that_loses_lines_is_not_published(spark, monkeypatch):
     assert not store.snapshot().tables
 
 
+def test_failed_tasks_change_neither_rows_nor_keys(spark, awkward_dir, hot_from):
+    @F.udf("boolean")
+    def survives(position):
+        if position == 3 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+        return True
+
+    def fact_rows(staging):
+        return bag(star_load.working_star(staging).read(schemas.FACT_SALES))
+
+    hot_from(5)
+    steady = Staging.from_parquet(spark, awkward_dir)
+    failing = steady[schemas.STG_ITEMS].where(survives("order_item_id"))
+    assert fact_rows(steady.replacing({schemas.STG_ITEMS: failing})) == fact_rows(steady)
+
+
 def test_a_restart_redoes_only_the_unfinished_stage(spark):
     store, staging, events = Store(spark), shop(spark, [order("o1")], [item("o1")]), []
 
