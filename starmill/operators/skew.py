@@ -7,51 +7,78 @@ alike, such as a large group of copies. Here keys are judged by their number of
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.session import estimated_bytes, stack
+from starmill.operators.reconcile import row_counts
+from starmill.session import fits_broadcast, shuffle_partitions, stack
 
+# A key is hot from this share of the rows of an average partition...
+HOT_SHARE = 0.5
+# ...unless it has so few rows that splitting them would cost more than it saves.
 MAX_WHOLE_GROUP = 100_000
-# Tables this small are not worth a look, as any one task could take all their rows.
-MIN_TABLE_BYTES = 2 << 20
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
-_MAX_HOT_KEYS = 3000
 
-# For each column that has any, the hashes of its hot values.
-HotKeys = Mapping[str, Sequence[int]]
+# For each column that has hot values: numbers of salts, and the hashes of the values that get them.
+HotKeys = Mapping[str, Sequence[tuple[int, Sequence[int]]]]
 
 
 def hot_keys(*tables: DataFrame) -> HotKeys:
-    """The values of the tables' columns that stand on about ``MAX_WHOLE_GROUP`` rows or more.
+    """The values of the tables' columns that would overload a task, and the salts they need.
 
-    They are estimated from a sample, and only ever decide how work is spread, not its result.
+    However large a table is, a column has at most about two hot values and a dozen salts for each
+    shuffle partition. They are estimated from a sample of 200 rows a partition, and only ever
+    decide how work is spread, not its result.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / MAX_WHOLE_GROUP)
+    n_partitions = shuffle_partitions(tables[0].sparkSession)
+    found = []
+    for rows, n_rows in zip(tables, row_counts(*tables)):
+        limit = max(MAX_WHOLE_GROUP, HOT_SHARE * n_rows / n_partitions)
+        if n_rows >= limit:
+            found.append(_salts_of_hot_values(rows, limit))
+    hot: dict[str, list] = {}
+    if found:
+        by_salts = stack(found).groupBy("column", "n_salts").agg(F.collect_set("hash"))
+        for column, n_salts, hashes in sorted(by_salts.collect(), reverse=True):
+            hot.setdefault(column, []).append((n_salts, sorted(hashes)))
+    return hot
 
-    def sampled(rows: DataFrame) -> DataFrame:
-        hashes = [F.xxhash64(column).alias(column) for column in rows.columns]
-        return rows.sample(fraction, seed=0).unpivot([], hashes, "column", "hash")
 
-    large = [rows for rows in tables if estimated_bytes(rows) >= MIN_TABLE_BYTES]
-    if not large:
-        return {}
-    hottest = (
-        stack(map(sampled, large))
+def _salts_of_hot_values(rows: DataFrame, limit: float) -> DataFrame:
+    """Each gets the power of two that leaves at most half of ``limit`` rows to a salt."""
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
+    hashes = [F.xxhash64(column).alias(column) for column in rows.columns]
+    return (
+        rows.sample(fraction, seed=0)
+        .unpivot([], hashes, "column", "hash")
         .groupBy("column", "hash")
-        .count()
-        .where(F.col("count") >= fraction * MAX_WHOLE_GROUP)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .agg((F.count("*") / (fraction * limit)).alias("load"))
+        .where("load >= 1")
+        .selectExpr("column", "hash", "shiftleft(2, int(ceil(log2(load)))) AS n_salts")
     )
-    found: dict[str, list[int]] = {}
-    if len(hottest) == _MAX_HOT_KEYS:
-        # There may be more, in any column. Spark can split those in a salted join by itself.
-        found = {column: [] for rows in large for column in rows.columns}
-    for column, value_hash, _ in hottest:
-        found.setdefault(column, []).append(value_hash)
-    return found
+
+
+def salts_of(key: str, hot: HotKeys) -> Column:
+    """The number of salts for each row's key: 1, after a single set lookup, unless it is hot."""
+
+    def among(hashes: Sequence[int]) -> Column:
+        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+    if key not in hot:
+        return F.lit(1)
+    cold = F.when(~among([value for _, hashes in hot[key] for value in hashes]), 1)
+    return reduce(lambda cases, group: cases.when(among(group[1]), group[0]), hot[key], cold)
+
+
+def salted_copies(members: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """One copy of each member for every ``_salt`` of its key, as the shuffled side of a join.
+
+    Spark's size estimate overlooks the copies, so the hint keeps them out of a broadcast.
+    """
+    salts = F.explode(F.sequence(F.lit(0), salts_of(key, hot) - 1))
+    return members.withColumn("_salt", salts).hint("merge")
 
 
 def salted_join(
@@ -59,15 +86,19 @@ def salted_join(
 ) -> DataFrame:
     """Left-join many ``rows`` to ``members``, which hold each key once or a few times.
 
-    The rows of a hot key are dealt out over all partitions, and its member is copied to each.
-    They are dealt by the ``spread_by`` columns and, as copies agree in those, by the partition
-    they come from; a retried task deals them the same way. Without a hot key this is a plain
-    join, which can reuse a partitioning of either side.
+    The rows of a hot key are dealt out over its salts, and its member is copied to each. They are
+    dealt by the ``spread_by`` columns and, as copies agree in those, by the partition they come
+    from; a retried task deals them the same way. This is a plain join if no key is hot, or if
+    the members are small enough for Spark to broadcast, since the rows then stay where they are.
     """
-    if key not in hot:
+    if key not in hot or fits_broadcast(members):
         return rows.join(members, key, "left")
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts_of_key = F.when(F.xxhash64(key).isin(list(hot[key])), n_salts).otherwise(1)
-    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts_of_key)
-    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts_of(key, hot))
+    copies = salted_copies(members, key, hot)
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def balanced_join(rows: DataFrame, members: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """``salted_join`` for rows whose key column is cheap to read, which finds its own hot keys."""
+    hot = {} if fits_broadcast(members) else hot_keys(rows.select(key))
+    return salted_join(rows, members, key, hot, spread_by)

@@ -19,6 +19,11 @@ class Files:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The root with its scheme and authority, as other libraries need it."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 

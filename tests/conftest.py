@@ -36,19 +36,25 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def hot_from(monkeypatch):
-    """Let keys count as hot from a given number of rows, in tables of any size."""
-    monkeypatch.setattr(skew, "MIN_TABLE_BYTES", 0)
+    """Let keys count as hot from a given number of rows, whatever their share of the table."""
+    monkeypatch.setattr(skew, "HOT_SHARE", 0)
     return partial(monkeypatch.setattr, skew, "MAX_WHOLE_GROUP")
 
 
+def data_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

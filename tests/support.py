@@ -24,6 +24,10 @@ INPUTS = (
     schemas.CDC_CUSTOMERS,
     schemas.CSV_LINES,
 )
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

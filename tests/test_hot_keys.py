@@ -15,13 +15,12 @@ from starmill.star import fact
 from starmill.star import jobs as star
 from starmill.star.sales import StagedSales
 from starmill.streaming import jobs as streaming
-from tests.support import bag, plan_of, shop
+from tests.support import NO_BROADCASTS, bag, plan_of, shop
 
 N_ROWS = 60_000
 # With these, a few thousand rows are planned like tables too large to broadcast.
 AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCASTS,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
@@ -84,6 +83,38 @@ def test_only_keys_with_very_many_rows_are_hot(spark, hot_from):
     assert {column: len(keys) for column, keys in skew.hot_keys(rows).items()} == {"skewed": 1}
 
 
+def test_identical_rows_are_hot_however_well_they_compress(spark, tmp_path):
+    spark.range(20_000_000).selectExpr("'s1' AS seller_id").write.parquet(str(tmp_path / "rows"))
+    hot = skew.hot_keys(spark.read.parquet(str(tmp_path / "rows")))
+    assert [len(hashes) for _, hashes in hot["seller_id"]] == [1]
+
+
+def test_a_key_gets_the_salts_that_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_WHOLE_GROUP", 100)
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE id % 299 END AS key"
+    with changed_settings(spark, AS_IF_LARGE):
+        hot = skew.hot_keys(spark.range(N_ROWS).selectExpr(key))
+    (most, third), (fewest, thirtieth) = hot["key"]
+    assert len(third) == len(thirtieth) == 1
+    assert 32 <= most <= 64 and 2 <= fewest <= 4
+
+
+@pytest.mark.parametrize("threshold", ["10m", "1"], ids=["small members", "large members"])
+def test_copies_of_members_are_never_broadcast(spark, hot_from, threshold):
+    hot_from(100)
+    rows = spark.range(N_ROWS).selectExpr("id", "id % 300 AS seller_id")
+    sellers = spark.range(300).selectExpr("id AS seller_id", "-id AS seller_key")
+    settings = {
+        "spark.sql.shuffle.partitions": "20000",
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+    }
+    hot = skew.hot_keys(rows.select("seller_id"))
+    with changed_settings(spark, settings):
+        plan = plan_of(skew.salted_join(rows, sellers, "seller_id", hot, ["id"]))
+    assert sum(len(hashes) for _, hashes in hot["seller_id"]) == 300
+    assert ("BroadcastExchange" in plan, "Generate" in plan) == (threshold != "1", threshold == "1")
+
+
 def test_salting_and_slicing_change_no_result(spark, awkward_dir, hot_from):
     jobs = [
         star.fact_sales,
@@ -98,4 +129,5 @@ def test_salting_and_slicing_change_no_result(spark, awkward_dir, hot_from):
     runs = [lambda job=job: bag(job(spark, awkward_dir)) for job in jobs]
     plain = concurrently(spark, runs)
     hot_from(5)
-    assert concurrently(spark, runs) == plain
+    with changed_settings(spark, NO_BROADCASTS):
+        assert concurrently(spark, runs) == plain
