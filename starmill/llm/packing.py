@@ -21,8 +21,6 @@ from starmill.operators.windows import sum_before, with_running
 from starmill.session import small_frame
 from starmill.sources.scratch import materialize
 
-# The pieces of one length, which may be most of the corpus, are numbered in this many lanes.
-_LANES = 4096
 _SLOTS = (
     "length bigint, first_turn bigint, n_pieces bigint, "
     "first_sequence bigint, per_sequence bigint, first_offset bigint"
@@ -39,12 +37,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     lengths = pieces.where(F.col("length").between(1, capacity)).groupBy("length").count()
-    slots = small_frame(pieces.sparkSession, _slots(dict(lengths.collect()), capacity), _SLOTS)
+    counts = dict(lengths.collect())
+    slots = small_frame(pieces.sparkSession, _slots(counts, capacity), _SLOTS)
 
     hashable = pieces.drop(*[name for name, kind in pieces.dtypes if "map<" in kind])
     draw = F.xxhash64(*[F.col(f"`{name}`") for name in hashable.columns])
     rows = pieces.select(F.struct("*").alias("row"), "length", draw.alias("draw"))
-    lane = F.shiftright("draw", 65 - _LANES.bit_length())
+    # One length may be most of the corpus: n pieces are numbered in about sqrt(n) lanes.
+    lane = F.shiftright("draw", 63 - max(counts.values(), default=0).bit_length() // 2)
     numbered = with_running(rows, ["length"], ["draw"], lane, turn=sum_before(F.lit(1)))
 
     place = F.col("turn") - F.col("first_turn")
