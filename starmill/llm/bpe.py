@@ -10,9 +10,10 @@ rest of its own piece, and pieces with a common beginning share its entries.
 
 from __future__ import annotations
 
+from array import array
 from base64 import b64decode
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property, lru_cache, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -28,7 +29,7 @@ from starmill.llm.arrays import bounds_of, joined_lists, texts_of, utf8_of
 from starmill.llm.frames import text_of, with_computed
 from starmill.llm.vocabularies import SPLIT_PATTERN
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class BytePairs:
@@ -47,6 +48,10 @@ class BytePairs:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, which are encoded separately."""
+        return self.pattern.findall(text, concurrent=False)
+
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete the last tokens of a piece's prefixes, of which ``table`` holds the first."""
         rank_of, follows = self.ranks.get, self._follows
@@ -71,33 +76,8 @@ class BytePairs:
 
     @cached_property
     def _follows(self) -> Callable[[int, int], bool]:
-        """Whether two tokens stay apart: replay the merges of both, and watch the seam."""
-        ranks, tokens, history = self.ranks, self.tokens, cache(self._history)
-
-        @lru_cache(_REMEMBERED_PAIRS)
-        def follows(first: int, second: int) -> bool:
-            left, right, i, j = history(first), history(second), 0, 0
-            while True:
-                (_, tail, left_rank), (head, _, right_rank) = left[i], right[j]
-                across = ranks.get(tail + head, inf)
-                if across < left_rank and across <= right_rank:
-                    return False
-                if left_rank == right_rank == inf:
-                    return head == tokens[second]
-                i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
-
-        return follows
-
-    def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
-        """While a token's bytes merge: their first part, their last, and the next merge's rank."""
-        parts, steps = [bytes([value]) for value in self.tokens[token]], []
-        while True:
-            merges = [self.ranks.get(a + b, inf) for a, b in pairwise(parts)]
-            steps.append((parts[0], parts[-1], rank := min(merges, default=inf)))
-            if rank == inf:
-                return steps
-            at = merges.index(rank)
-            parts[at : at + 2] = [self.tokens[rank]]
+        history = cache(partial(_merge_history, self.ranks, self.tokens))
+        return lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, self.ranks, history))
 
     def __reduce__(self):
         return type(self), (self.ranks, self.pattern.pattern)
@@ -109,16 +89,7 @@ def encode(docs: DataFrame, vocabulary: BytePairs, text: str = "text") -> DataFr
     Every row gives one row, repeated or not, and a null or empty text has no ids. The time is
     linear in a text's length. Other columns pass through, unless the new one takes their name.
     """
-
-    def encoded(texts: pa.Array) -> list[pa.Array]:
-        split = [pa.array(vocabulary.pattern.findall(t.as_py()), pa.binary()) for t in texts]
-        pieces = pa.concat_arrays(split).dictionary_encode()
-        order = pc.sort_indices(pieces.dictionary).to_numpy()
-        ids = _encode_sorted(vocabulary, pieces.dictionary.take(order).to_pylist())
-        picks = np.argsort(order)[pieces.indices.to_numpy()]
-        return [joined_lists(ids, picks, bounds_of([len(pieces) for pieces in split]))]
-
-    return with_computed(docs, encoded, "ids array<int>", text_of(text))
+    return with_computed(docs, partial(_encode, vocabulary), "ids array<int>", text_of(text))
 
 
 def decode(rows: DataFrame, vocabulary: BytePairs, ids: str = "ids") -> DataFrame:
@@ -126,11 +97,11 @@ def decode(rows: DataFrame, vocabulary: BytePairs, ids: str = "ids") -> DataFram
 
     They are null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    known = pa.array(vocabulary.tokens.keys(), pa.int64())
-    tokens = pa.array(vocabulary.tokens.values(), pa.large_binary())
+    known = pa.array(vocabulary.tokens.keys(), pa.int32())
+    tokens = pa.array(vocabulary.tokens.values(), pa.binary())
 
     def decoded(lists: pa.Array) -> list[pa.Array]:
-        parts = tokens.take(pc.index_in(lists.flatten().cast(pa.int64()), known))
+        parts = tokens.take(pc.index_in(lists.flatten(), known))
         rows_at = bounds_of(pc.list_value_length(lists).fill_null(0))
         data, bounds = utf8_of(parts.fill_null(b""))
         is_valid = np.array(lists.is_valid())
@@ -158,6 +129,31 @@ def reencode(rows: DataFrame, vocabulary: BytePairs, edited: str, text: str = "t
     return changed.withColumn(text, F.col(edited))
 
 
+def _merge_history(ranks: dict, tokens: dict, token: int) -> list[tuple[bytes, bytes, float]]:
+    """While a token's bytes merge: their first part, their last, and the next merge's rank."""
+    parts, steps = [bytes([value]) for value in tokens[token]], []
+    while True:
+        merges = [ranks.get(a + b, inf) for a, b in pairwise(parts)]
+        steps.append((parts[0], parts[-1], rank := min(merges, default=inf)))
+        if rank == inf:
+            return steps
+        at = merges.index(rank)
+        parts[at : at + 2] = [tokens[rank]]
+
+
+def _stay_apart(ranks: dict, history: Callable, first: int, second: int) -> bool:
+    """Whether two tokens are their own encoding: replay the merges of both, and watch the seam."""
+    left, right, i, j = history(first), history(second), 0, 0
+    while True:
+        (_, tail, left_rank), (head, _, right_rank) = left[i], right[j]
+        across = ranks.get(tail + head, inf)
+        if across < left_rank and across <= right_rank:
+            return False
+        if left_rank == right_rank == inf:
+            return ranks[head] == second
+        i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
+
+
 def _with_tables(rows: DataFrame, vocabulary: BytePairs, *inputs) -> DataFrame:
     def updated(*columns: pa.Array) -> list[pa.Array]:
         found = (_update(vocabulary, *[value.as_py() for value in row]) for row in zip(*columns))
@@ -169,7 +165,7 @@ def _with_tables(rows: DataFrame, vocabulary: BytePairs, *inputs) -> DataFrame:
 
 def _update(vocabulary: BytePairs, before: str, known: list | None, after: str) -> tuple:
     """The ids and the table of ``after``, given the table of ``before``."""
-    old, new = ([p.encode() for p in vocabulary.pattern.findall(t)] for t in (before, after))
+    old, new = ([p.encode() for p in vocabulary.split(t)] for t in (before, after))
     old_tables = [known[start:end] for start, end in pairwise(bounds_of([*map(len, old)]))]
     n_leading = _n_shared(old, new)
     ids, tables = [], []
@@ -184,15 +180,25 @@ def _update(vocabulary: BytePairs, before: str, known: list | None, after: str)
     return ids, tables
 
 
+def _encode(vocabulary: BytePairs, texts: pa.Array) -> list[pa.Array]:
+    """Each distinct piece of a batch is encoded once."""
+    pieces = pa.chunked_array(pa.array(vocabulary.split(t.as_py()), pa.binary()) for t in texts)
+    bounds = bounds_of([len(chunk) for chunk in pieces.chunks])
+    pieces = pieces.combine_chunks().dictionary_encode()
+    order = pc.sort_indices(pieces.dictionary).to_numpy()
+    ids = _encode_sorted(vocabulary, np.asarray(pieces.dictionary.take(order)))
+    return [joined_lists(ids.take(np.argsort(order)), pieces.indices, bounds)]
+
+
 def _encode_sorted(vocabulary: BytePairs, pieces: Iterable[bytes]) -> pa.Array:
     """Each piece takes over the entries that it has in common with the one before."""
-    ids, bounds, table, previous = [], [0], [], b""
+    ids, bounds, table, previous = array("i"), array("i", [0]), [], b""
     for piece in pieces:
         del table[_n_shared(previous, piece) :]
-        ids += vocabulary.read_back(vocabulary.extend(table, piece), piece)
+        ids.fromlist(vocabulary.read_back(vocabulary.extend(table, piece), piece))
         bounds.append(len(ids))
         previous = piece
-    return pa.LargeListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
+    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
 
 def _n_shared(first: Sequence, second: Sequence) -> int:

@@ -74,6 +74,8 @@ def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
         for column, kind in zip(columns, fields.types, strict=True)
     ]
+    # Arrow would keep the kernel's scratch memory, in each of the workers that share an executor.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
