@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Words, bounds_of, runs_of, utf8_of
+from starmill.llm.arrays import Words, bounds_of, runs_of, texts_of, utf8_of
 from starmill.llm.frames import bounded_sample, map_batches, text_of, with_computed
 from starmill.session import stack
 from starmill.sources.scratch import materialize
@@ -29,8 +29,8 @@ from starmill.sources.scratch import materialize
 THRESHOLD = 0.7
 # Features as slices of a word between ``<`` and ``>``: all of it, its beginnings, and an ending.
 _SLICES = ((0, 64), (0, 5), (0, 6), (0, 7), (0, 8), (-7, None))
-# A feature is fitted if it is in this many toxic texts, and its G statistic reaches this value.
-_MIN_TOXIC_TEXTS, _MIN_EVIDENCE = 3, 10.0
+# What a feature needs to be fitted: toxic texts, a G statistic, and a factor on the odds of toxic.
+_MIN_TOXIC_TEXTS, _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3, 10.0, 5.0
 # The penalties on the sum of the weights, and on half the sum of their squares.
 _SPARSITY, _SHRINKAGE = 0.1, 0.01
 _STEPS = 400
@@ -76,7 +76,7 @@ def train(
     )
     n_sampled = _class_sizes(sample)
     features = _telling_features(sample, *n_sampled, max_features)
-    schema = "sentences array<array<int>>"
+    schema = "sentences array<binary>"
     bags = with_computed(sample, partial(_bags, features), schema, "text")
     bags = bags.select("toxic", "sentences", F.xxhash64("text", "toxic").alias("order")).toArrow()
     shares = np.maximum(n_labelled, 1) / np.maximum(np.minimum(n_labelled, max_per_class), 1)
@@ -115,8 +115,8 @@ def _telling_features(sample: DataFrame, n_clean: int, n_toxic: int, limit: int)
     telling = (
         counts.groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("n_texts").alias("n_texts"))
-        .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic > F.col("n_texts") * share))
-        .where(evidence >= _MIN_EVIDENCE)
+        .where((toxic >= _MIN_TOXIC_TEXTS) & (evidence >= _MIN_EVIDENCE))
+        .where(toxic / share >= _MIN_ODDS_RATIO * clean / (1 - share))
         .orderBy(evidence.desc(), "feature")
         .limit(limit)
     )
@@ -205,15 +205,16 @@ def _by_text(values: pa.Array, owners: np.ndarray, n_texts: int) -> pa.Array:
 
 
 def _bags(features: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """For each text its sentences, each as the bytes of its 32-bit feature numbers."""
     found = _Sentences(texts, features)
-    sentences = pa.LargeListArray.from_arrays(found.features_at, found.features)
+    sentences = texts_of(found.features, 4 * found.features_at, pa.large_binary())
     return [_by_text(sentences, found.owners, len(texts))]
 
 
 def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> tuple:
     found = _Sentences(texts, model.features)
     log_odds = model.bias + np.bincount(runs_of(found.features_at), model.weights[found.features])
-    scores = -np.expm1(-_hazards(log_odds, model.leak, found.owners, len(texts)))
+    scores = -np.expm1(-_hazards(_softplus(log_odds), model.leak, found.owners, len(texts)))
     sentence_scores, worst = _logistic(log_odds), np.zeros(len(texts))
     np.maximum.at(worst, found.owners, sentence_scores)
     offends = (scores[found.owners] >= threshold) & (sentence_scores >= worst[found.owners] / 2)
@@ -222,27 +223,34 @@ def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> tuple:
     return scores, _by_text(offending, found.owners[offends], len(texts))
 
 
+def _softplus(log_odds):
+    """Minus the log of the chance that an event of these log odds does not happen."""
+    return np.logaddexp(0, log_odds)
+
+
 def _logistic(log_odds):
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return np.exp(-_softplus(-log_odds))
 
 
-def _hazards(log_odds: np.ndarray, leak: float, owners: np.ndarray, n_texts: int) -> np.ndarray:
+def _hazards(by_sentence: np.ndarray, leak: float, owners: np.ndarray, n_texts: int) -> np.ndarray:
     """The noisy-or in log space: for each text, minus the log of the chance that it is clean."""
-    return np.logaddexp(0, leak) + np.bincount(owners, np.logaddexp(0, log_odds), n_texts)
+    return _softplus(leak) + np.bincount(owners, by_sentence, n_texts)
 
 
 def _fit(features: pa.Array, bags: pa.Table, class_weights: np.ndarray) -> ToxicityModel:
     """Maximise the penalised likelihood of the labels, by steps along the gradient's signs."""
     labels, sentences = bags["toxic"].to_numpy(), pc.list_flatten(bags["sentences"])
     owners = runs_of(bounds_of(pc.list_value_length(bags["sentences"])))
-    holders = runs_of(bounds_of(pc.list_value_length(sentences)))
-    numbers = pc.list_flatten(sentences).to_numpy()
+    # Near copies repeat their sentences, so each distinct one is scored once.
+    distinct = pc.unique(sentences)
+    uses, (data, bounds) = pc.index_in(sentences, distinct).to_numpy(), utf8_of(distinct)
+    holders, numbers = runs_of(bounds // 4).astype(np.intp), data.view(np.int32).astype(np.intp)
 
     def gradient(leak: float, bias: float, weights: np.ndarray) -> np.ndarray:
-        log_odds = bias + np.bincount(holders, weights[numbers], len(owners))
-        hazards = _hazards(log_odds, leak, owners, len(labels)).clip(max=50)
+        log_odds = bias + np.bincount(holders, weights[numbers])
+        hazards = _hazards(_softplus(log_odds)[uses], leak, owners, len(labels)).clip(max=50)
         by_text = class_weights[labels] * np.where(labels, -1 / np.expm1(hazards), 1)
-        by_sentence = by_text[owners] * _logistic(log_odds)
+        by_sentence = np.bincount(uses, by_text[owners]) * _logistic(log_odds)
         by_weight = np.bincount(numbers, by_sentence[holders], len(weights))
         # Half a toxic and half a clean text keep the leak finite, and a wide prior the bias.
         by_leak = by_text.sum() * _logistic(leak) + _logistic(leak) - 0.5
