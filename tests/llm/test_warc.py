@@ -86,7 +86,7 @@ def test_awkward_pages_make_the_round_trip(spark, tmp_path, hot_from):
         (n, "revisit" if n in responses else "response", responses.get(n), (html or "").encode())
         for n, _, html, _ in pages
     )
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1") for f in tmp_path.glob("*.gz"))
+    assert {gzip.decompress(f.read_bytes())[:8] for f in tmp_path.glob("*.gz")} == {b"WARC/1.1"}
     with pytest.raises(FileExistsError):
         warc.write_archives(small_frame(spark, pages, PAGES), str(tmp_path))
 
