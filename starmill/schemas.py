@@ -15,7 +15,8 @@ class Table:
     A ``varchar(n)`` column is stored as a string; its width is profiled, never enforced.
     ``parents`` are the tables whose primary keys this one holds as foreign keys, and ``folders``
     maps each level of partition folders to the SQL expression that fills it. ``defaults`` fill
-    the columns that written rows lack altogether; they do not replace nulls.
+    the columns that written rows lack altogether; they do not replace nulls. An ``optional``
+    input counts as empty where it was not delivered.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     parents: tuple[Table, ...] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, int] = field(default_factory=dict)
+    optional: bool = False
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **constraints) -> Table:
@@ -102,6 +104,7 @@ STG_PRODUCTS = Table(
 STG_TRANSLATIONS = Table(
     "stg_category_translation",
     dict(product_category_name=NAME, product_category_name_english=NAME),
+    optional=True,
 )
 STG_ORDERS = Table(
     "stg_orders",
@@ -178,6 +181,7 @@ DATASETS = {
 CSV_LINES = Table(
     "csv_lines", dict(dataset="string", file_name="string", line_no="bigint", line_text="string")
 )
+CSV_DAMAGED_LINES = Table("csv_damaged_lines", CSV_LINES.declared, optional=True)
 
 # Change logs: an envelope, then the whole row as it stands after the change.
 
@@ -299,3 +303,4 @@ FACT_SALES = Table(
     defaults={"quantite": 1, "frais_port": 0},
 )
 STAR = (*DIMENSIONS, FACT_SALES)
+SALES_EXPORT = "sales_wide"

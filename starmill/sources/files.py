@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds ``root``; all paths are relative to it."""
 
@@ -53,6 +60,12 @@ class Files:
         matches = self._matches(pattern)
         return self._relative(matches[len(matches) - 1], pattern) if len(matches) else None
 
+    def walk(self) -> Iterator[str]:
+        """The paths of all files at any depth, hidden ones included."""
+        found, start = self._system.listFiles(self._at(""), True), len(self.uri.rstrip("/")) + 1
+        while found.hasNext():
+            yield found.next().getPath().toString()[start:]
+
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._at(relative))
         try:

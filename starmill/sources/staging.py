@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.joins import narrowed
 from starmill.schemas import Table
+from starmill.session import small_frame
+from starmill.sources.files import Files
 from starmill.sources.store import Snapshot
 
 
@@ -24,7 +26,10 @@ class Staging:
         """Tables kept as ``<folder>/<table name>.parquet``."""
 
         def read(table: Table) -> DataFrame:
-            return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+            path = f"{folder}/{table.name}.parquet"
+            if table.optional and not Files(spark, path).exists():
+                return small_frame(spark, [], table.schema)
+            return spark.read.schema(table.schema).parquet(path)
 
         return cls(spark, read)
 

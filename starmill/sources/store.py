@@ -15,17 +15,20 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.schemas import Table
 from starmill.session import concurrently, small_frame
-from starmill.sources.files import Files
+from starmill.sources.files import Files, literal
 from starmill.sources.scratch import new_folder
 
 REMOVED = "_removed"
+MAX_PENDING_APPENDS = 32
 MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.1
 
@@ -44,7 +47,7 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as last published. Later loads do not change a snapshot."""
-        latest = self.files.last(f"{self._manifests}/*.json")
+        latest = self.files.last(f"{literal(self._manifests)}/*.json")
         if latest is None:
             return Snapshot(self, version=0, tables={}, notes={})
         return Snapshot(self, **json.loads(self.files.read_text(latest)))
@@ -88,34 +91,49 @@ class Store:
 class Snapshot:
     """The tables and notes of a store at one version."""
 
-    def __init__(self, store: Store, version: int, tables: dict, notes: dict):
+    def __init__(self, store: Store | Snapshot, version: int, tables: dict, notes: dict):
         self.spark = store.spark
         self.files = store.files
         self.version = version
         self.tables = tables
         self.notes = notes
 
-    def read(self, table: Table | str) -> DataFrame:
-        """A table's rows. A declared table that was never written is empty."""
-        entry = self.tables[table] if isinstance(table, str) else self._entry(table)
-        rows = self._scan(entry["folders"], entry["schema"])
+    def read(self, table: Table | str, with_levels: bool = False) -> DataFrame:
+        """A table's rows. A declared table that was never written is empty.
+
+        ``with_levels`` adds the columns that exist only as partition folders. Spark skips the
+        folders that a filter on such a column rules out.
+        """
+        entry = self._entry(table)
+        rows = self._scan(entry["folders"], entry["schema"], entry.get("levels", ()), with_levels)
         if not entry["upserts"]:
             return rows
         untouched = rows.join(self._upserts(entry), entry["key"], "anti")
         current = self._latest_upserts(entry).where(f"NOT {REMOVED}")
         return current.selectExpr(*rows.columns).unionByName(untouched)
 
-    def read_partitions(self, table: Table, values: Collection) -> DataFrame:
+    def with_partitions(self, table: Table | str, values: Collection) -> Snapshot:
+        """This snapshot with only some partitions of a table; the others are not even listed.
+
+        The values of nested levels are joined by slashes, as in ``"2017/11"``.
+        """
+        name, entry = getattr(table, "name", table), self._entry(table)
+        folders = [folder for folder in entry["folders"] if _in_partitions(folder, values)]
+        tables = {**self.tables, name: {**entry, "folders": folders}}
+        return Snapshot(self, self.version, tables, self.notes)
+
+    def read_partitions(self, table: Table | str, values: Collection) -> DataFrame:
         """The rows in the partition folders with the given values."""
-        folders = [f for f in self._entry(table)["folders"] if _in_partitions(f, values)]
-        return self._scan(folders, table.schema)
+        return self.with_partitions(table, values).read(table)
 
     def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
+        """Make every table available to ``spark.sql`` under its name, with its partition levels."""
         for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
+            self.read(name, with_levels=True).createOrReplaceTempView(name)
 
-    def _entry(self, table: Table) -> dict:
+    def _entry(self, table: Table | str) -> dict:
+        if isinstance(table, str):
+            return self.tables[table]
         return self.tables.get(table.name) or _describe(table, [])
 
     def _upserts(self, entry: dict) -> DataFrame:
@@ -127,10 +145,23 @@ class Snapshot:
         latest = F.max_by(F.struct("*"), "_turn").alias("latest")
         return self._upserts(entry).groupBy(*entry["key"]).agg(latest).select("latest.*")
 
-    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+    def _scan(
+        self, folders: list[str], schema: str, levels: Collection = (), with_levels: bool = False
+    ) -> DataFrame:
+        columns = StructType.fromDDL(schema).names if levels else ()
+        extra = [level for level in levels if level not in columns]
+        schema += "".join(f", {level} int" for level in extra)
         if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self.files.path, folders))
+            rows = small_frame(self.spark, [], schema)
+        elif not levels:
+            return self.spark.read.schema(schema).parquet(*map(self.files.path, folders))
+        else:
+            # The folder of each load lies between the table's own and its partitions.
+            base = self.files.path(folders[0].split("/")[0])
+            reader = self.spark.read.options(basePath=base, ignoreInvalidPartitionPaths=True)
+            rows = reader.schema(schema).parquet(*map(self.files.path, folders))
+            rows = rows.select(*columns, *extra)
+        return rows if with_levels else rows.drop(*extra)
 
 
 class Load(Snapshot):
@@ -150,14 +181,14 @@ class Load(Snapshot):
     def append(self, table: Table, rows: DataFrame, replacing: Collection = ()) -> DataFrame:
         """Add rows in place of the partitions in ``replacing``, and return them as stored.
 
-        The files of all other partitions stay untouched.
+        The files of all other partitions stay untouched, unless many appends have gathered there.
         """
         if self._entry(table)["upserts"]:
             self.compact(table)
         kept = [f for f in self._entry(table)["folders"] if not _in_partitions(f, replacing)]
         written = self._write(table, rows)
-        self.tables[table.name] = _describe(table, kept + written)
-        return self._scan(written, table.schema)
+        self.tables[table.name] = _describe(table, self._merge_appends(table, kept) + written)
+        return self._scan(written, table.schema, table.folders)
 
     def upsert(self, table: Table, rows: DataFrame, removed: str = "false") -> None:
         """Insert or overwrite rows by non-null natural key, or drop those that meet ``removed``.
@@ -184,7 +215,7 @@ class Load(Snapshot):
         destination = F.coalesce(*[F.when(test, table.name) for table, test in routes.items()])
         rows.withColumn("to", destination).write.partitionBy("to").parquet(self.files.path(folder))
         for table in routes:
-            kept = self._entry(table)["folders"] if append else []
+            kept = self._merge_appends(table, self._entry(table)["folders"]) if append else []
             written = self.files.glob(f"{folder}/to={table.name}")
             self.tables[table.name] = _describe(table, kept + written)
 
@@ -192,6 +223,21 @@ class Load(Snapshot):
         """Take over the tables of a draft of the same store, without copying their files."""
         self.tables.update(draft.tables)
 
+    def _merge_appends(self, table: Table, folders: list[str]) -> list[str]:
+        """Where a partition has too many folders, rewrite the smaller half of them as one."""
+        by_partition = [[*group] for _, group in groupby(sorted(folders, key=_values), _values)]
+        by_partition = by_partition if table.folders else [folders]
+        small = [
+            folder
+            for group in by_partition
+            if len(group) >= MAX_PENDING_APPENDS
+            for folder in sorted(group, key=self.files.size)[: len(group) // 2 + 1]
+        ]
+        if not small:
+            return folders
+        rows = self._scan(small, table.schema, table.folders)
+        return [folder for folder in folders if folder not in small] + self._write(table, rows)
+
     def _settle_upserts(self, table: Table) -> None:
         """Fold the upserts into the table if they are a fair share of it, else into each other."""
         entry = self._entry(table)
@@ -210,7 +256,7 @@ class Load(Snapshot):
         absent = {name: value for name, value in table.defaults.items() if name not in rows.columns}
         rows = rows.selectExpr(
             *[f"CAST({absent.get(c, c)} AS {kind}) AS {c}" for c, kind in table.types.items()],
-            *[f"{value} AS {level}" for level, value in table.folders.items()],
+            *[f"{value} AS {level}" for level, value in table.folders.items() if level != value],
             *extra,
         )
         if not table.folders:
@@ -222,9 +268,20 @@ class Load(Snapshot):
         return self.files.glob(folder + "/*=*" * len(table.folders))
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The partitions of a table in which these rows belong."""
+    values = f"concat_ws('/', {', '.join(table.folders.values())})"
+    return [value for (value,) in rows.selectExpr(values).distinct().collect()]
+
+
 def _describe(table: Table, folders: list[str]) -> dict:
-    return dict(schema=table.schema, key=list(table.natural_key), folders=folders, upserts=[])
+    layout = dict(schema=table.schema, key=list(table.natural_key), levels=list(table.folders))
+    return dict(layout, folders=folders, upserts=[])
+
+
+def _values(folder: str) -> str:
+    return "/".join(step.partition("=")[2] for step in folder.split("/")[2:])
 
 
 def _in_partitions(folder: str, values: Collection) -> bool:
-    return folder.rpartition("=")[2] in map(str, values)
+    return _values(folder) in map(str, values)

@@ -84,6 +84,17 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, store):
     assert untouched and set(untouched) < set(store.read(BY_SIZE).inputFiles())
 
 
+@pytest.mark.parametrize("table", [STOCK, BY_SIZE], ids=["plain", "partitioned"])
+def test_appends_are_merged_as_they_gather(spark, monkeypatch, table):
+    monkeypatch.setattr("starmill.sources.store.MAX_PENDING_APPENDS", 4)
+    store, rows = Store(spark), [(f"row {turn}", 10 + turn) for turn in range(9)]
+    for row in rows:
+        with store.load() as load:
+            assert bag(load.append(table, frame(spark, table, [row]))) == bag([row])
+    assert bag(store.read(table)) == bag(rows)
+    assert len(store.snapshot().tables[table.name]["folders"]) <= 4
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
