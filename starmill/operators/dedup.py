@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,18 @@ def undisputed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key whose rows all agree. Conflicting keys are left out entirely."""
     keys = one_per_key(with_fingerprint(rows, key), key)
     return keys.where("NOT conflicting").selectExpr(*rows.columns)
+
+
+def distinct_stream(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key of a stream once, however late its copies come.
+
+    Spark sends every copy to the task that holds the key's state. So each Arrow batch first drops
+    the copies within it, which leaves that task one row in thousands.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(list(key))

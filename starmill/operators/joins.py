@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.session import fits_broadcast
+
 
 def lookup(
     rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,6 +27,17 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def counted_matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct rows that match a member, with its columns and their ``n_copies``.
+
+    Copies are counted before any shuffle, so a large group of them is no hot key. While the
+    members fit a broadcast, the rows without one are dropped before that.
+    """
+    if fits_broadcast(members):
+        rows = lookup(rows, members, on, "semi")
+    return lookup(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")), members, on)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of the keys in ``wanted``, which holds each once, and very rarely of another key.
 

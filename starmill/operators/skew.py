@@ -102,3 +102,20 @@ def balanced_join(rows: DataFrame, members: DataFrame, key: str, *spread_by: str
     """``salted_join`` for rows whose key column is cheap to read, which finds its own hot keys."""
     hot = {} if fits_broadcast(members) else hot_keys(rows.select(key))
     return salted_join(rows, members, key, hot, spread_by)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Inner-join distinct rows where either side, or both, may have very many of one key.
+
+    The pairs of a hot key are cut into a square of tiles; a row visits one row or column of it.
+    """
+    if key not in hot:
+        return left.join(right, key)
+    n_lanes = F.ceil(F.sqrt(salts_of(key, hot)))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.hash(*rows.columns), n_lanes))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), n_lanes - 1))).hint("merge")
+
+    tile = "_row", "_column"
+    return dealt(left, *tile).join(dealt(right, *tile[::-1]), [key, *tile]).drop(*tile)

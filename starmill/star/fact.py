@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import is_blank
 from starmill.operators.dedup import one_per_key, with_fingerprint
-from starmill.operators.joins import lookup
+from starmill.operators.joins import counted_matches
 from starmill.operators.repeat import repeat_rows
 from starmill.operators.skew import HotKeys, hot_keys, salted_join
 from starmill.schemas import (
@@ -167,9 +167,8 @@ def rejected_lines(items: DataFrame, judged: DataFrame) -> DataFrame:
     """
     troubled = judged.where("reason IS NOT NULL OR n_rows > 1").select(*GRAIN, "reason")
     counted = (
-        lookup(items, materialize(troubled), GRAIN)
-        .groupBy(*FACT_REJECTS.columns)
-        .agg(F.expr("count(*) - int(reason IS NULL) AS n_rejected"))
+        counted_matches(items, materialize(troubled), GRAIN)
+        .selectExpr(*FACT_REJECTS.columns, "n_copies - int(reason IS NULL) AS n_rejected")
         .fillna(EXACT_COPY, "reason")
     )
     keyless = items.where(lacks_key()).withColumn("reason", F.lit(MISSING_KEY))
