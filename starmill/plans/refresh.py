@@ -13,15 +13,15 @@ from starmill.quality.audit import audit_staging
 from starmill.quality.cleaning import write_cleaned
 from starmill.quality.profile import staging_profile
 from starmill.reports.measures import line_count
+from starmill.schemas import DIM_PRODUCT, FACT_SALES
 from starmill.session import concurrently
 from starmill.sources.files import Files
-from starmill.sources.ingest import land_all
+from starmill.sources.ingest import land_all, report_unread_files
 from starmill.sources.landing import Landing
 from starmill.sources.scratch import working_scope
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot, Store
 from starmill.star.dimensions import NO_TRANSLATION
-from starmill.star.sales import StoredSales
 
 
 def layers(spark: SparkSession, output: str) -> tuple[Store, Store]:
@@ -29,12 +29,14 @@ def layers(spark: SparkSession, output: str) -> tuple[Store, Store]:
     return Store(spark, f"{output}/staging"), Store(spark, f"{output}/warehouse")
 
 
-def refresh_staging(layer: Store, csv_folder: str) -> Staging:
+def refresh_staging(layer: Store, csv_folder: str, strict: bool = False) -> Staging:
     """Replace the staging layer by the files' records, then profile and clean them."""
     if not Files(layer.spark, csv_folder).exists():
         raise FileNotFoundError(f"There is no folder {csv_folder}")
+    landing = Landing(layer.spark, csv_folder)
     with working_scope(), layer.load(fresh=True) as load:
-        land_all(load, Landing(layer.spark, csv_folder).cut_large_files())
+        report_unread_files(load, landing, strict)
+        land_all(load, landing.cut_large_files())
 
     raw = Staging.from_store(layer.snapshot())
     with layer.load() as load:
@@ -50,10 +52,10 @@ def refresh_warehouse(
 
     The star, its quarantine tables and the reports appear together, once all checks have passed;
     until then readers see the previous refresh. With ``strict``, data that would break a
-    constraint stops the refresh instead of being quarantined.
+    constraint, or a CSV file that is not read, stops the refresh instead of being reported.
     """
     staging_layer, warehouse = layers(spark, output)
-    staging = refresh_staging(staging_layer, csv_folder)
+    staging = refresh_staging(staging_layer, csv_folder, strict)
     if strict:
         audit_staging(staging_layer, staging, strict=True)
     with warehouse.load(fresh=True) as load:
@@ -65,15 +67,21 @@ def refresh_warehouse(
 def monthly_overview(warehouse: Snapshot) -> DataFrame:
     """What a refresh produced, by month: revenue, trend, and how complete the lines are."""
     month = ["annee", "mois"]
+    by_product = (
+        warehouse.read(FACT_SALES)
+        .selectExpr("*", "int(date_key DIV 10000) AS annee", "int(date_key DIV 100 % 100) AS mois")
+        .groupBy(*month, "product_key")
+        .agg(line_count(), F.expr("count(payment_key) paid"), F.expr("count(note_avis) rated"))
+    )
+    translated = F.when(F.col("categorie_en") != NO_TRANSLATION, F.col("nb_lignes")).otherwise(0)
     completeness = (
-        StoredSales(warehouse)
-        .lines(*month, "payment_key", "note_avis", "categorie_en")
+        by_product.join(warehouse.read(DIM_PRODUCT), "product_key", "left")
         .groupBy(*month)
         .agg(
-            line_count(),
-            F.count("payment_key").alias("nb_payees"),
-            F.count("note_avis").alias("nb_notees"),
-            F.count_if(F.col("categorie_en") != NO_TRANSLATION).alias("nb_traduites"),
+            F.sum("nb_lignes").alias("nb_lignes"),
+            F.sum("paid").alias("nb_payees"),
+            F.sum("rated").alias("nb_notees"),
+            F.sum(translated).alias("nb_traduites"),
         )
     )
     return (

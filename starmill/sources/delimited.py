@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameReader
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from starmill.functions.numbers import parse_amount, parse_integer
 from starmill.functions.text import is_filled
 from starmill.schemas import AMOUNT, DATASETS
-from starmill.sources.landing import Landing, delivered_name
+from starmill.sources.landing import Landing
+
+T = TypeVar("T")
 
 BAD_WIDTH, BAD_NUMBER = "bad_width", "bad_number"
 
@@ -34,23 +39,28 @@ _DIALECT = dict(
     columnNameOfCorruptRecord="_misfit",
     recursiveFileLookup=True,
 )
+_SIGNS_OF_OVERFLOW = ("univocity", "ArrayIndexOutOfBounds")
 _AS_WRITTEN = dict(escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
-def csv_reader(reader: DataFrameReader | DataStreamReader, dataset: str):
-    """Set up a batch or stream reader for a dataset's declared columns, all still as text."""
-    fields = [*DATASETS[dataset].columns, "_misfit"]
-    return reader.schema(", ".join(f"{field} string" for field in fields)).options(**_DIALECT)
-
+def use_records(landing: Landing, dataset: str, action: Callable[[DataFrame], T]) -> T:
+    """Run a Spark action on the records of a dataset's files, typed and judged.
 
-def read_fields(landing: Landing, dataset: str) -> DataFrame:
-    """The records of a dataset's files, as the parser splits them."""
-    return landing.scan(dataset, csv_reader(landing.spark.read, dataset).csv)
+    The parser sets aside room for some thousand fields, and fails on a record that has more. The
+    files are then measured, and the action is run again with room for their widest record.
+    """
+    try:
+        return action(_read_records(landing, dataset))
+    except (Py4JJavaError, PySparkException) as failure:
+        if not all(sign in str(failure) for sign in _SIGNS_OF_OVERFLOW):
+            raise
+    return action(_read_records(landing, dataset, maxColumns=landing.max_fields(dataset) + 1))
 
 
-def read_records(landing: Landing, dataset: str) -> DataFrame:
-    """The records of a dataset's files, typed and judged."""
-    return judge_records(read_fields(landing, dataset), dataset)
+def _read_records(landing: Landing, dataset: str, **options) -> DataFrame:
+    schema = ", ".join(f"{field} string" for field in [*DATASETS[dataset].columns, "_misfit"])
+    reader = landing.spark.read.schema(schema).options(**_DIALECT, **options)
+    return judge_records(landing.scan(dataset, reader.csv), dataset)
 
 
 def judge_records(fields: DataFrame, dataset: str) -> DataFrame:
@@ -66,6 +76,7 @@ def judge_records(fields: DataFrame, dataset: str) -> DataFrame:
         rf"nullif(trim(TRAILING '\r' FROM replace({last}, '\r\n', '\n')), '') AS {last}",
         r"trim(BOTH '\r\n' FROM _misfit) AS _misfit",
         "file_path",
+        "file_name",
     )
     numbers = {
         column: _NUMBER_PARSERS[kind](column)
@@ -80,7 +91,7 @@ def judge_records(fields: DataFrame, dataset: str) -> DataFrame:
     as_text = F.to_csv(F.expr(f"struct({every_field})"), _AS_WRITTEN)
     return text.withColumn("reason", reason).select(
         "file_path",
-        delivered_name(F.lit(dataset)).alias("file_name"),
+        "file_name",
         *[numbers[name].alias(name) if name in numbers else name for name in table.columns],
         F.expr(rf"contains(coalesce(_misfit, concat_ws('', {every_field})), '\n') AS multiline"),
         "reason",

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.operators.reconcile import reconcile, row_counts
+from starmill.operators.reconcile import ReconciliationError, reconcile, row_counts
 from starmill.schemas import DATASETS, Table
 from starmill.session import concurrently, small_frame, stack
-from starmill.sources.delimited import BAD_NUMBER, BAD_WIDTH, read_fields, read_records
-from starmill.sources.landing import Landing, delivered_name, is_continuation
+from starmill.sources.delimited import BAD_NUMBER, BAD_WIDTH, use_records
+from starmill.sources.landing import Landing, is_continuation
 from starmill.sources.scratch import materialize
 from starmill.sources.store import Load
 
@@ -26,19 +27,36 @@ LOAD_COUNTS = Table(
         n_rejected="bigint",
     ),
 )
+UNREAD_FILES = Table("unread_files", dict(file_name="string", reason="string"))
 _REJECTED_RECORD = dict(file_name="string", reason="string", record="string")
 QUARANTINE = {
     dataset: Table(f"{table.name}_rejects", _REJECTED_RECORD) for dataset, table in DATASETS.items()
 }
 
 
-def land_dataset(load: Load, landing: Landing, dataset: str) -> None:
-    """Replace a dataset's staging table and its quarantine, in one pass over the files."""
+def land_dataset(load: Load, landing: Landing, dataset: str) -> int:
+    """Replace a dataset's staging table and its quarantine, and count its records, in one pass."""
     table = DATASETS[dataset]
-    records = read_records(landing, dataset).selectExpr(
-        *table.columns, "IF(reason IS NULL, NULL, file_name) AS file_name", "reason", "record"
-    )
-    load.route(records, {table: F.isnull("reason"), QUARANTINE[dataset]: F.isnotnull("reason")})
+
+    def write(records: DataFrame) -> int:
+        parsed = Observation()
+        records = records.selectExpr(
+            *table.columns, "IF(reason IS NULL, NULL, file_name) AS file_name", "reason", "record"
+        ).observe(parsed, F.count("*").alias("n_records"))
+        load.route(records, {table: F.isnull("reason"), QUARANTINE[dataset]: F.isnotnull("reason")})
+        return parsed.get["n_records"]
+
+    return use_records(landing, dataset, write)
+
+
+def report_unread_files(load: Load, landing: Landing, strict: bool = False) -> None:
+    """Record and warn of the CSV files that no dataset reads or, if ``strict``, fail."""
+    if unread := landing.unread_files():
+        complaint = f"{len(unread)} CSV file(s) are not read, such as {': '.join(unread[0])}"
+        if strict:
+            raise ReconciliationError(complaint)
+        warnings.warn(f"{complaint}. The table {UNREAD_FILES.name} lists them.", stacklevel=2)
+        load.replace(UNREAD_FILES, small_frame(load.spark, unread, UNREAD_FILES.schema))
 
 
 def land_all(load: Load, landing: Landing) -> None:
@@ -48,11 +66,8 @@ def land_all(load: Load, landing: Landing) -> None:
         names = F.count_distinct("file_name")
         return dict(landing.files().groupBy("dataset").agg(names).collect())
 
-    def count_records() -> list[int]:
-        return row_counts(*[read_fields(landing, dataset) for dataset in DATASETS])
-
     landings = [partial(land_dataset, load, landing, dataset) for dataset in DATASETS]
-    n_files, n_records, *_ = concurrently(load.spark, [count_files, count_records, *landings])
+    n_files, *n_records = concurrently(load.spark, [count_files, *landings])
     written = [*DATASETS.values(), *QUARANTINE.values()]
     n_rows = dict(zip(written, row_counts(*map(load.read, written)), strict=True))
     counts = []
@@ -66,17 +81,18 @@ def land_all(load: Load, landing: Landing) -> None:
 def audit_files(landing: Landing) -> DataFrame:
     """For each delivered file: its lines, its records, and what became of them."""
 
-    def lines_and_records(dataset: str) -> DataFrame:
-        outcome = "coalesce(reason, 'loaded') AS outcome"
-        records = read_records(landing, dataset).selectExpr("file_path", "multiline", outcome)
-        return stack([landing.lines(dataset).select("file_path"), records])
+    def tally(dataset: str, records: DataFrame) -> DataFrame:
+        judged = records.withColumn("outcome", F.expr("coalesce(reason, 'loaded')"))
+        return materialize(
+            stack([landing.lines(dataset), judged])
+            .groupBy("file_path", "file_name", "outcome", "multiline")
+            .agg(F.count("*").alias("n"))
+        )
 
     return (
-        landing.over_datasets(lines_and_records)
-        .groupBy("dataset", "file_path", "outcome", "multiline")
-        .agg(F.count("*").alias("n"))
+        landing.over_datasets(lambda name: use_records(landing, name, partial(tally, name)))
         .withColumn("n_added", is_continuation().cast("int"))
-        .groupBy("dataset", delivered_name(F.col("dataset")).alias("file_name"))
+        .groupBy("dataset", "file_name")
         .agg(
             F.expr("sum(IF(outcome IS NULL, n - n_added, 0)) AS n_lines"),
             F.expr("sum(IF(outcome IS NOT NULL, n, 0)) AS n_records"),
@@ -94,13 +110,13 @@ def redeliveries(landing: Landing) -> DataFrame:
     Files count as earlier by name. Records are compared by value, whatever their quoting.
     """
 
-    def digests(dataset: str) -> DataFrame:
-        digest = f"unhex(sha1(to_json(struct({', '.join(DATASETS[dataset].columns)}))))"
-        loadable = read_records(landing, dataset).where("reason IS NULL")
-        return loadable.selectExpr("file_name", f"{digest} AS digest")
+    def digests(dataset: str, records: DataFrame) -> DataFrame:
+        digest = f"unhex(sha1(to_json(struct({', '.join(DATASETS[dataset].columns)})))) AS digest"
+        loadable = records.where("reason IS NULL").selectExpr("file_name", digest)
+        return materialize(loadable.groupBy("file_name", "digest").count())
 
     record = ["dataset", "digest"]
-    held = materialize(landing.over_datasets(digests))
+    held = landing.over_datasets(lambda name: use_records(landing, name, partial(digests, name)))
     shared = (
         held.groupBy(*record)
         .agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
@@ -110,5 +126,5 @@ def redeliveries(landing: Landing) -> DataFrame:
         lookup(held, shared, record)
         .where("file_name != first_file")
         .groupBy("dataset", "file_name", "first_file")
-        .agg(F.count("*").alias("n_records"))
+        .agg(F.sum("count").alias("n_records"))
     )

@@ -6,10 +6,12 @@ Tables are published in the store at ``output``, by default a new one in the sha
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.schemas import CSV_LINES, DATASETS
+from starmill.schemas import CSV_DAMAGED_LINES, CSV_LINES, DATASETS
+from starmill.session import concurrently, stack
 from starmill.sources import ingest
 from starmill.sources.landing import Landing, lay_out
 from starmill.sources.recovery import recover_reviews
@@ -91,6 +93,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def recovered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the review files by the shape of their records, which survives broken quoting."""
-    lines = Staging.from_parquet(spark, data_dir)[CSV_LINES]
-    return recover_reviews(lines.where("dataset = 'order_reviews'"))
+    """Read all review files, also those in ``csv_damaged_lines``, despite broken quoting."""
+    staging = Staging.from_parquet(spark, data_dir)
+    tables = [staging[t].where("dataset = 'order_reviews'") for t in (CSV_LINES, CSV_DAMAGED_LINES)]
+    return stack(concurrently(spark, [partial(recover_reviews, lines) for lines in tables]))

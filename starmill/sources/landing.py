@@ -2,81 +2,120 @@
 
 Quoted fields may hold line breaks, so Spark cannot split a CSV file between tasks. A file that
 is too large for one task is therefore first cut into parts at record boundaries. Parts are kept as
-``dataset=<dataset>/part=<start|more>-<number>-<encoded file name>/``.
+``dataset=<dataset>/part=<start|more>-<number>-<encoded file name>/``. A name that is too long for
+a folder is replaced there by its hash, and kept in a table beside the parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import lookup
 from starmill.schemas import DATASETS
 from starmill.session import concurrently, stack
-from starmill.sources.files import Files
+from starmill.sources.files import Files, literal
 from starmill.sources.scratch import materialize, working_folder
 
 LINES_PER_PART = 250_000
 MAX_FILE_BYTES = 1 << 30
+HIDDEN_NAME, NO_DATASET = "hidden_name", "no_dataset"
+# What may follow an opening quote without closing the field.
+QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 
 # Stands in for the header in parts after the first, since readers skip one record per file.
 _CONTINUED = "continued"
+_FILE = ["dataset", "file_name"]
+_LONG_NAMES = "_long_names"
+_ENCODED_NAME = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+_NAME_IS_LONG = f"length({_ENCODED_NAME}) > 200"
+_HASHED_NAME = "sha2(file_name, 256)"
+_CSV_NAME = re.compile(r"\.csv(?!.*\.crc$)[^/]*$", re.IGNORECASE)
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
+# As the parser reads them: a quote opens a field only at its start, and is plain text elsewhere.
+_ENDS_IN_QUOTES = rf'\A\uFEFF?+(?!\r)(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The CSV files under a folder.
+    """The CSV files under a folder, or ``only`` the listed ones of some datasets.
 
     A dataset's files lie in a subfolder named after it, or directly in the folder with the
-    dataset in their name, like ``shop_order_items_2018.csv``.
+    dataset in their name, like ``shop_order_items_2018.csv``, or both.
     """
 
     spark: SparkSession
     folder: str
+    only: Mapping[str, Sequence[str]] | None = None
     parts: Landing | None = None
     max_file_bytes: int | None = None
 
     def paths(self, dataset: str) -> list[str]:
-        """The folder or pattern that holds a dataset's files; nothing if none was delivered."""
+        """The folders and patterns that hold a dataset's files; none if none was delivered."""
+        if self.only is not None:
+            return [literal(path) for path in self.only.get(dataset, ())]
         files = Files(self.spark, self.folder)
-        for pattern in (f"dataset={dataset}", dataset, f"*{dataset.replace('_', '*')}*.csv*"):
-            if files.last(pattern):
-                return [files.path(pattern)]
-        return []
+        return [files.path(pattern) for pattern in _layouts(dataset) if files.last(pattern)]
+
+    def unread_files(self) -> list[tuple[str, str]]:
+        """The CSV files that belong to no dataset, or whose names hide them from Spark."""
+        patterns = [pattern for dataset in DATASETS for pattern in _layouts(dataset)]
+        unread = []
+        for name in filter(_CSV_NAME.search, Files(self.spark, self.folder).walk()):
+            if _HIDDEN.search(name):
+                unread.append((name, HIDDEN_NAME))
+            elif not any(fnmatchcase(name.split("/")[0], pattern) for pattern in patterns):
+                unread.append((name, NO_DATASET))
+        return sorted(unread)
 
     def scan(self, dataset: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
-        """Read each of a dataset's files, or its parts if it was cut; adds ``file_path``."""
+        """Read each of a dataset's files, or its parts if it was cut.
+
+        Adds the ``file_path`` that was read, and the ``file_name`` under which it was delivered.
+        """
         rows = read(self.paths(dataset))
         if self.parts is None:
-            return rows.selectExpr("*", "_metadata.file_path")
+            return self._named(rows, dataset)
         whole = rows.where(f"_metadata.file_size <= {self.max_file_bytes}")
-        return whole.selectExpr("*", "_metadata.file_path").union(self.parts.scan(dataset, read))
+        return self._named(whole, dataset).unionByName(self.parts.scan(dataset, read))
 
     def files(self) -> DataFrame:
         """The ``dataset``, ``file_name`` and ``length`` of each stored file, without reading it."""
 
         def listing(dataset: str) -> DataFrame:
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            return self.scan(dataset, reader.load).select("file_path", "length")
+            return self.scan(dataset, reader.load).select("file_name", "length")
 
-        file_name = delivered_name(F.col("dataset")).alias("file_name")
-        return self.over_datasets(listing).select("dataset", file_name, "length")
+        return self.over_datasets(listing)
 
     def over_datasets(self, read: Callable[[str], DataFrame]) -> DataFrame:
         """Stack what ``read`` gives for each ``dataset``, listing their files side by side."""
-        frames = concurrently(self.spark, [partial(read, dataset) for dataset in DATASETS])
+        datasets = list(self.only or DATASETS)
+        frames = concurrently(self.spark, [partial(read, dataset) for dataset in datasets])
         return stack(
             rows.selectExpr(f"'{dataset}' AS dataset", "*")
-            for dataset, rows in zip(DATASETS, frames, strict=True)
+            for dataset, rows in zip(datasets, frames, strict=True)
         )
 
     def lines(self, dataset: str) -> DataFrame:
         """The physical lines of a dataset's files."""
         return self.scan(dataset, self._read_lines)
 
+    def max_fields(self, dataset: str) -> int:
+        """A number of fields that no record of a dataset's files exceeds."""
+        line = F.col("value")
+        commas = F.length(line) - F.length(F.replace(line, F.lit(",")))
+        opens, stays_open = _quote_states(line)
+        unfinished = F.when(line.contains('"') & (opens | stays_open), commas).otherwise(0)
+        bounds = self.lines(dataset).groupBy("file_path").agg(F.max(commas) + F.sum(unfinished))
+        return 1 + bounds.toDF("file_path", "n").selectExpr("zeroifnull(max(n))").first()[0]
+
     def cut_large_files(self, max_file_bytes: int = MAX_FILE_BYTES) -> Landing:
         """This landing, with files above the limit read from parts in a working folder.
 
@@ -88,25 +127,33 @@ class Landing:
         affected = too_large.select("dataset").distinct().collect()
         if not affected:
             return self
-        lines = stack(
-            self._read_lines(self.paths(dataset))
-            .where(large)
-            .selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS block")
-            .select(
-                F.lit(dataset).alias("dataset"),
-                delivered_name(F.lit(dataset)).alias("file_name"),
-                "block",
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line_text"),
+
+        def numbered_lines(dataset: str) -> DataFrame:
+            lines = self._read_lines(self.paths(dataset)).where(large)
+            places = "_metadata.file_block_start block", "monotonically_increasing_id() line_no"
+            return self._named(lines, dataset, *places).selectExpr(
+                f"'{dataset}' AS dataset", "file_name", "block", "line_no", "value AS line_text"
             )
-            for (dataset,) in affected
-        )
-        parts = _write_parts(_whole_records(materialize(lines)), working_folder(self.spark))
+
+        lines = materialize(stack(numbered_lines(dataset) for (dataset,) in affected))
+        parts = _write_parts(_whole_records(lines), working_folder(self.spark))
+        _write_long_names(too_large, parts.folder)
         return replace(self, parts=parts, max_file_bytes=max_file_bytes)
 
     def _read_lines(self, paths: list[str]) -> DataFrame:
         return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
+    def _named(self, rows: DataFrame, dataset: str, *extra: str) -> DataFrame:
+        rows = rows.selectExpr("*", "_metadata.file_path", *extra)
+        rows = rows.withColumn("file_name", _delivered_name(dataset))
+        files = Files(self.spark, self.folder)
+        if not files.exists(_LONG_NAMES):
+            return rows
+        reader = self.spark.read.schema("file_name string, full_name string")
+        long_names = reader.parquet(files.path(_LONG_NAMES)).distinct()
+        named = lookup(rows, long_names, "file_name", "left")
+        return named.withColumn("file_name", F.coalesce("full_name", "file_name")).drop("full_name")
+
 
 def lay_out(
     lines: DataFrame,
@@ -116,70 +163,100 @@ def lay_out(
 ) -> Landing:
     """Write a table of physical lines back out as the files they came from."""
     lines = lines.where(F.col("dataset").isin(*datasets))
-    if lines.where(f"line_no < 0 OR line_no >= {lines_per_part}").isEmpty():
+    is_long = F.expr(f"any(line_no < 0 OR line_no >= {lines_per_part}) AS is_long")
+    files = lines.groupBy("file_name").agg(is_long)
+    long_files, long_names = files.selectExpr("any(is_long)", f"any({_NAME_IS_LONG})").first()
+    if long_names:
+        _write_long_names(files, folder)
+    if not long_files:
         return _write_parts(lines.selectExpr("*", "'start-0' AS part"), folder)
     blocks = lines.selectExpr("*", f"line_no DIV {lines_per_part} AS block")
     return _write_parts(_whole_records(blocks), folder)
 
 
-def delivered_name(dataset: Column) -> Column:
-    """The name under which the file at ``file_path`` was delivered.
+def is_continuation() -> Column:
+    """Whether the file at ``file_path`` begins with a line that was not delivered."""
+    return F.col("file_path").contains("/part=more-")
 
-    That is the name encoded in a part's folder, or else the path below the dataset's folder, or
-    else the file's own name.
-    """
+
+def _layouts(dataset: str) -> tuple[str, ...]:
+    return f"dataset={dataset}", dataset, f"*{dataset.replace('_', '*')}*.csv*"
+
+
+def _delivered_name(dataset: str) -> Column:
+    """The name in a part's folder, or else the path below the dataset's folder, or the file's."""
     of_part = r"regexp_extract(file_path, r'/part=(?:start|more)--?\d+-([^/]*)/[^/]*$', 1)"
     is_part = F.expr("contains(file_path, '/part=start-')") | is_continuation()
-    above = F.concat(F.lit(r"\A(?:.*[/=]"), dataset, F.lit("|.*)/"))
+    above = rf"\A(?:.*[/=]{dataset}|.*)/"
     own_name = F.regexp_replace(F.expr("replace(file_path, '+', '%2B')"), above, "")
     encoded = F.when(is_part, F.expr(f"replace({of_part}, '~', '%')")).otherwise(own_name)
     return F.url_decode(encoded)
 
 
-def is_continuation() -> Column:
-    """Whether the file at ``file_path`` begins with a line that was not delivered."""
-    return F.col("file_path").contains("/part=more-")
+def _quote_states(line: Column) -> tuple[Column, Column]:
+    """Whether a line ends inside a quoted field if it starts outside one, and if inside one."""
+    return line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+
+
+def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Turn each step's own ``opens`` and ``stays_open`` into those of all the steps up to it.
+
+    A step keeps the state, swaps it, or ends in one state whatever it started in. So only the
+    last step of the third kind matters, and whether the swaps since then are odd in number.
+    """
+    swapped = F.count_if(F.expr("opens AND NOT stays_open")).over(so_far) % 2 == 1
+    settled = F.last(F.expr("IF(opens = stays_open, opens != swapped, NULL)"), True).over(so_far)
+    states = {
+        "opens": F.expr("nvl(settled, false) != swapped"),
+        "stays_open": F.expr("nvl(settled, true) != swapped"),
+    }
+    return steps.withColumn("swapped", swapped).withColumn("settled", settled).withColumns(states)
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Turn each ``block`` of consecutive lines into a ``part`` that holds only whole records.
 
-    A line with an odd number of quotes opens or closes a quoted field. If a block starts inside
-    one, its lines up to the first such line go to the block in which the field was opened.
+    Each block is followed through for both states that it may start in, and the blocks are then
+    chained. If one starts inside a record, the rest of that goes to the block where it began.
     """
-    file = ["dataset", "file_name"]
-    flips = "(octet_length(line_text) - octet_length(replace(line_text, '\"'))) % 2 = 1"
-    earlier = Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = materialize(
-        lines.groupBy(*file, "block")
+    states = dict(zip(("opens", "stays_open"), _quote_states(F.col("line_text"))))
+    quoted = lines.where(F.col("line_text").contains('"')).withColumns(states)
+    effects = (
+        _chained(quoted, Window.partitionBy(*_FILE, "block").orderBy("line_no"))
+        .groupBy(*_FILE, "block")
         .agg(
-            F.expr(f"count_if({flips}) AS n_flips"),
-            F.expr(f"min(IF({flips}, line_no, NULL)) AS first_flip"),
-            F.expr(r"any(trim(BOTH '\r\uFEFF' FROM line_text) != '') AS has_text"),
+            *[F.max_by(state, "line_no").alias(state) for state in states],
+            F.expr("min(IF(stays_open, NULL, line_no)) AS closing_line"),
         )
+    )
+    in_order = Window.partitionBy(*_FILE).orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    with_a_start = F.expr("IF(starts_inside AND closing_line IS NULL, NULL, part)")
+    blocks = materialize(
+        lines.groupBy(*_FILE, "block")
+        .agg(F.expr(r"any(line_text RLIKE r'\A\uFEFF?+[^\r]') AS has_text"))
+        .join(effects, [*_FILE, "block"], "left")
+        .fillna({"opens": False, "stays_open": True})
+        .transform(_chained, in_order)
+        .withColumn("starts_inside", F.lag("opens", default=False).over(in_order))
         .withColumn("after_header", F.max("has_text").over(earlier))
         .withColumn("part", F.expr("concat(IF(after_header, 'more-', 'start-'), block)"))
-        .withColumns(
-            {
-                "starts_inside": F.sum("n_flips").over(earlier) % 2 == 1,
-                "opened_in": F.last(F.expr("IF(n_flips > 0, part, NULL)"), True).over(earlier),
-            }
-        )
+        .withColumn("begun_in", F.last(with_a_start, True).over(earlier))
     )
-    carried_over = "starts_inside AND (first_flip IS NULL OR line_no <= first_flip)"
-    records = lines.join(blocks, [*file, "block"], "left").selectExpr(
-        *file, f"IF({carried_over}, opened_in, part) AS part", "block", "line_no", "line_text"
+    carried_over = "starts_inside AND (closing_line IS NULL OR line_no <= closing_line)"
+    records = lines.join(blocks, [*_FILE, "block"], "left").selectExpr(
+        *_FILE, f"IF({carried_over}, begun_in, part) AS part", "block", "line_no", "line_text"
     )
-    headers = blocks.where("after_header").selectExpr(*file, "part", f"'{_CONTINUED}' AS line_text")
-    return stack([records, headers])
+    continued = blocks.where("after_header").select(*_FILE, "part")
+    return stack([records, continued.withColumn("line_text", F.lit(_CONTINUED))])
 
 
 def _write_parts(lines: DataFrame, folder: str) -> Landing:
     """Write each part as one file. Spark names files itself, so the folder carries the name."""
-    encoded_name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+    name = f"IF({_NAME_IS_LONG}, {_HASHED_NAME}, {_ENCODED_NAME})"
     line_order = [column for column in ("block", "line_no") if column in lines.columns]
     (
-        lines.withColumn("part", F.expr(f"concat(part, '-', {encoded_name})"))
+        lines.withColumn("part", F.expr(f"concat(part, '-', {name})"))
         .repartition("dataset", "part")
         .sortWithinPartitions("dataset", "part", *line_order)
         .select("dataset", "part", "line_text")
@@ -188,3 +265,9 @@ def _write_parts(lines: DataFrame, folder: str) -> Landing:
         .text(folder)
     )
     return Landing(lines.sparkSession, folder)
+
+
+def _write_long_names(files: DataFrame, folder: str) -> None:
+    names = files.where(_NAME_IS_LONG).selectExpr(_HASHED_NAME, "file_name")
+    if not names.isEmpty():
+        names.toDF("file_name", "full_name").write.mode("append").parquet(f"{folder}/{_LONG_NAMES}")

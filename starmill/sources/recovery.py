@@ -1,37 +1,52 @@
 """Rescuing review files whose quoting is broken.
 
-One stray quote makes an ordinary CSV reader swallow all the records after it. Here quotes are not
-trusted to delimit records. A review starts with two ids and a score and ends with two times, so
-records are found by that shape, and damage stays inside the record where it happened. Use this
-only for files that fail the normal load: a comment that quotes a whole record is cut in two.
+One stray quote makes an ordinary CSV reader swallow all the records after it. Here quotes delimit
+records only where they are sound: throughout a file that has no fault in them, and elsewhere for
+one correctly quoted record at a time. A well-formed file thus reads exactly as in the normal load.
+
+The other lines are judged by shape. A review starts with ids and ends with two times, and a line
+that completes one ends it, so damage stays inside the record where it happened.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import parse_integer
 from starmill.functions.text import is_filled
-from starmill.operators.windows import max_before, slices_if_hot, with_running
+from starmill.operators.skew import balanced_join
+from starmill.operators.windows import (
+    max_before,
+    min_after,
+    slices_if_hot,
+    sum_before,
+    with_running,
+)
 from starmill.schemas import STG_REVIEWS
+from starmill.sources.landing import QUOTED_TEXT
+from starmill.sources.scratch import materialize
 
 INTACT, REPAIRED, LOST = "intact", "repaired", "lost"
 
-# Lines this far from the start of a record are reported one by one instead of being added to it.
-MAX_RECORD_LINES = 100_000
-
-_ID = r'"?[\w-]* *"?'
-_RECORD_START = rf'\A(?=[^,]*,?"?[\w-]{{16}}|[^,]*,[^,]*,"?\d"?,){_ID},{_ID},'
-
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"\n]*+)'
+_FIELD = rf'("{QUOTED_TEXT}"|[^,"\n]*+)'
 _WELL_FORMED = r"\A" + ",".join([_FIELD] * len(STG_REVIEWS.columns)) + r"\z"
-
+# Correctly quoted lines: any that starts a record, and the three kinds in a record of several.
+_SOUND = rf'\A(?:{_FIELD},)*+(?:{_FIELD}|"{QUOTED_TEXT})\z'
+_OPENING = rf'\A(?:{_FIELD},){{3,4}}"{QUOTED_TEXT}\z'
+_MIDDLE = rf'\A{QUOTED_TEXT}(?:","{QUOTED_TEXT})?\z'
+_CLOSING = rf'\A{QUOTED_TEXT}"(?:,{_FIELD}){{2,3}}\z'
+
+_ID = r'"?[^,"\n]*"?'
+_LONG_ID = r' *"? *[\w-]{16,} *"? *'
+_STARTS_WITH_IDS = rf"\A(?:{_LONG_ID},{_ID}|{_ID},{_LONG_ID}),"
 _SOME_TIME = r' *\d+[-/]\d+[-/]\d+[^,"\n]*'
 _TIME = rf'("?(?:{_SOME_TIME}| *)"?)'
 _SCORE = r'("[^"\n]*"|[^,\n]*)'
-_TITLE = r'("[^\n]*?(?<!\\)"|"[^"\n]*|[^,\n]*)'
-_BY_SHAPE = rf'(?s)\A({_ID}),({_ID}),{_SCORE},{_TITLE},(.*),{_TIME},{_TIME}\z'
+_TITLE = rf'("{QUOTED_TEXT}"|"[^"\n]*(?=,")|"[^\n]*?(?<!\\)"|"[^"\n]*|[^,\n]*)'
+_BY_SHAPE = rf"(?s)\A({_ID}),({_ID}),{_SCORE},{_TITLE},(.*),{_TIME},{_TIME}\z"
 _ENDS_IN_A_TIME = rf',"?{_SOME_TIME}"?\z'
 
 
@@ -39,7 +54,8 @@ def recover_reviews(lines: DataFrame) -> DataFrame:
     """Read reviews from physical lines ``(file_name, line_no, line_text)``.
 
     Gives one row per record, with its file, first line, fields and ``outcome``: intact, repaired
-    or lost. A lost record has no fields, but keeps its text in ``record`` for a person to read.
+    or lost. What is lost has no fields, but keeps its text in ``record`` for a person to read.
+    Lines that never add up to a record are lost one by one.
     """
     record = F.col("record")
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
@@ -75,40 +91,93 @@ def recover_reviews(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Join each line that looks like the start of a review with the lines that follow it."""
-    text = F.regexp_replace("line_text", r"\A\uFEFF|\r\z", "")
-    start = F.when(text.rlike(_RECORD_START), F.col("line_no"))
-    marked = lines.select("file_name", "line_no", text.alias("text"), start.alias("start"))
-    placed = with_running(
-        marked,
-        ["file_name"],
-        ["line_no"],
-        slices_if_hot(lines, "file_name", F.shiftright("line_no", 16)),
-        last_start=max_before("start"),
-        after_header=max_before(F.col("text") != ""),
+    """Join the lines from each one that starts a record to the one that ends it."""
+    running = partial(
+        with_running,
+        group=["file_name"],
+        order=["line_no"],
+        slice_by=slices_if_hot(lines, "file_name", F.shiftright("line_no", 16)),
+    )
+    text, is_sound = F.col("text"), F.col("file_is_sound")
+    has_ids = text.rlike(_STARTS_WITH_IDS)
+    is_whole = text.rlike(_WELL_FORMED) & (is_sound | has_ids)
+    ends = ~F.col("goes_on") & (F.col("inside") | is_whole | _ends_in_times(text))
+    before = max_before(F.expr("IF(text != '', struct(line_no, ends), NULL)"))
+    follows_an_end = F.expr("before.ends IS NOT FALSE OR before.line_no = header_line")
+    starts = F.expr("NOT inside AND text != ''") & (
+        follows_an_end | has_ids | is_whole | F.col("goes_on")
     )
-    continues = f"start IS NULL AND line_no - last_start < {MAX_RECORD_LINES}"
+    marked = running(_with_quoting(lines, running).withColumn("ends", ends), before=before)
+    kept = ("file_name", "line_no", "text", "header_line", "ends")
+    placed = running(
+        materialize(marked.select(*kept, starts.alias("starts"))),
+        last_start=max_before(F.expr("IF(starts, line_no, NULL)")),
+        upcoming=min_after(F.expr("IF(starts OR ends, struct(line_no, starts), NULL)")),
+    )
+    continues = "NOT starts AND (ends OR NOT upcoming.starts)"
     in_order = "sort_array(collect_list(struct(line_no, text))).text"
     return (
-        placed.where("after_header")
-        .groupBy("file_name", F.expr(f"IF({continues}, last_start, line_no) AS first_line"))
-        .agg(F.expr(rf"trim(TRAILING '\n' FROM array_join({in_order}, '\n')) AS record"))
+        placed.withColumn("first_line", F.expr(f"IF({continues}, last_start, line_no)"))
+        .where("first_line > header_line")
+        .groupBy("file_name", "first_line")
+        .agg(F.expr(rf"array_join({in_order}, '\n') AS record"))
         .where("record != ''")
         .withColumnRenamed("first_line", "line_no")
     )
 
 
+def _with_quoting(lines: DataFrame, running: partial) -> DataFrame:
+    """Add whether trusted quotes put a line's start ``inside`` a field, and one ``goes_on``."""
+    text = F.col("text")
+    has_ids, is_complete = text.rlike(_STARTS_WITH_IDS), _ends_in_times(text)
+    # A whole record that was pasted into a comment does not interrupt it.
+    interrupts = ~text.rlike(_MIDDLE) | (is_complete & ~has_ids)
+    interruption = F.when(interrupts, F.struct("line_no", text.rlike(_CLOSING).alias("closes")))
+    counted = running(
+        lines.withColumn("text", F.regexp_replace("line_text", r"\A\x{FEFF}|\r\z", ""))
+        .withColumn("n_quotes", F.regexp_count(text, F.lit('"')))
+        .select("file_name", "line_no", "text", "n_quotes"),
+        quotes_before=sum_before("n_quotes"),
+        interruption=min_after(interruption),
+    )
+    is_odd = F.col("quotes_before") % 2 == 1
+    opens = has_ids & text.rlike(_OPENING) & ~is_complete & F.col("interruption.closes")
+    found = {
+        "is_sound": F.when(is_odd, F.concat(F.lit('"'), text)).otherwise(text).rlike(_SOUND),
+        "runs_to": F.when(opens, F.col("interruption.line_no")),
+    }
+    counted = materialize(counted.withColumns(found).drop("interruption"))
+    files = counted.groupBy("file_name").agg(
+        F.expr("every(is_sound) AND sum(n_quotes) % 2 = 0 AS file_is_sound"),
+        F.expr("min(IF(text != '', line_no, NULL)) AS header_line"),
+    )
+    covered = running(counted, covered_to=max_before("runs_to"))
+    return balanced_join(covered, materialize(files), "file_name", "line_no").selectExpr(
+        *("file_name", "line_no", "text", "header_line", "file_is_sound"),
+        "IF(file_is_sound, quotes_before % 2 = 1, covered_to >= line_no) IS TRUE AS inside",
+        "IF(file_is_sound, (quotes_before + n_quotes) % 2 = 1, "
+        "greatest(covered_to, runs_to) > line_no) IS TRUE AS goes_on",
+    )
+
+
+def _ends_in_times(text: Column) -> Column:
+    return text.rlike(rf",{_TIME},{_TIME}\z") & ~text.endswith(',"')
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _mended(field: Column) -> Column:
-    """Drop whichever enclosing quotes are there, and undo both ways of escaping a quote.
+    """If a field opens with a quote, drop its enclosing ones and undo both ways of escaping one.
 
     A doubled backslash is taken as an escape only in a field that also escapes a quote so.
     """
     quotes = r'\A"|\\(")(?!\z)|"(")|"\z'
     with_backslashes = F.regexp_replace(field, quotes + r"|\\(\\)", "$1$2$3")
-    without = F.regexp_replace(field, quotes, "$1$2")
-    return F.when(field.rlike(r'\\"(?!\z)'), with_backslashes).otherwise(without)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.rlike(r'\\"(?!\z)'), with_backslashes)
+        .otherwise(F.regexp_replace(field, quotes, "$1$2"))
+    )

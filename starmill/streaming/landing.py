@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.schemas import DATASETS, Table
-from starmill.sources.delimited import csv_reader, judge_records
+from starmill.sources.delimited import use_records
 from starmill.sources.ingest import QUARANTINE
+from starmill.sources.landing import MAX_FILE_BYTES, Landing
 from starmill.sources.store import Load
-from starmill.streaming.runner import MAX_BATCH_BYTES, StreamJob
+from starmill.streaming.runner import StreamJob
+
+# Bounds the list of paths that a micro-batch collects; more files wait for the next one.
+FILES_PER_BATCH = 10_000
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_table(dataset: str) -> Table:
@@ -18,13 +23,25 @@ def landed_table(dataset: str) -> Table:
     return Table(staged.name, {"file_name": "string", **staged.declared})
 
 
-def csv_landing(spark: SparkSession, folder: str, dataset: str) -> StreamJob:
-    """Append each new file's good records to staging and its bad ones to the quarantine."""
-    reader = csv_reader(spark.readStream, dataset).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    records = judge_records(reader.csv(folder).selectExpr("*", "_metadata.file_path"), dataset)
+def csv_landing(
+    spark: SparkSession, folder: str, dataset: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> StreamJob:
+    """Append each new file's good records to staging and its bad ones to the quarantine.
+
+    The stream hands over whole files. They are read with the declared schema just as in a batch
+    load, so a large file is cut into parts, and no record is too wide to be quarantined.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_LISTING)
+    arrivals = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
 
     def merge(load: Load, batch: DataFrame) -> None:
+        new = Landing(spark, folder, only={dataset: [path for (path,) in batch.collect()]})
         good = F.isnull("reason")
-        load.route(batch, {landed_table(dataset): good, QUARANTINE[dataset]: ~good}, append=True)
+        routes = {landed_table(dataset): good, QUARANTINE[dataset]: ~good}
+
+        def append(records: DataFrame) -> None:
+            load.route(records.drop("file_path", "multiline"), routes, append=True)
+
+        use_records(new.cut_large_files(max_file_bytes), dataset, append)
 
-    return StreamJob(f"{dataset}_landing", records.drop("file_path", "multiline"), merge)
+    return StreamJob(f"{dataset}_landing", arrivals.select("path"), merge)

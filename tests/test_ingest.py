@@ -5,13 +5,15 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmill.schemas import CSV_LINES, STG_ITEMS, STG_REVIEWS
+from starmill.operators.reconcile import ReconciliationError
+from starmill.schemas import CSV_LINES, STG_ITEMS, STG_REVIEWS, STG_SELLERS
 from starmill.session import changed_settings
 from starmill.sources import ingest, recovery
 from starmill.sources.landing import Landing, lay_out
 from starmill.sources.store import Store
-from tests.support import bag, frame, item
+from tests.support import bag, frame, item, run_sql
 
 # Comments made up for the test, with everything that CSV readers stumble over.
 COMMENTS = ["bom", 'dito "ok", mas', "a\n\nb\n", "fim \\", '"', "# 📦", "x\n" * 30, None, " "]
@@ -71,6 +73,56 @@ def test_a_large_file_is_cut_at_record_boundaries(spark, tmp_path):
     assert_reads_as_one_file(landing, text)
 
 
+@pytest.mark.parametrize("lines_per_part", [1, 7])
+def test_stray_quotes_give_the_same_rows_whole_and_cut(spark, tmp_path, lines_per_part):
+    # Quotes in wrong places, made up for the test; the last is never closed.
+    strays = ['tela de 5" ok', '"a 5" tela"', '"fim" "x', ' "solta', 'a"",b"', '"a\nb" c"', '"sem']
+    records = [as_csv(REVIEWS[7 * n : 7 * n + 7]).partition("\n")[2] for n in range(len(strays))]
+    text = "header\n" + "".join(f"{more}r,o,1,,{stray},,\n" for stray, more in zip(strays, records))
+
+    def landed(name: str, **options) -> list:
+        landing = lay_out(as_lines(spark, text), f"{tmp_path}/{name}", **options)
+        load = land(landing, "order_reviews")
+        return [bag(load.read(t)) for t in (STG_REVIEWS, ingest.QUARANTINE["order_reviews"])]
+
+    whole = landed("whole")
+    assert bag(REVIEWS[:49]) <= whole[0] and landed("cut", lines_per_part=lines_per_part) == whole
+
+
+def test_every_file_of_a_mixed_folder_is_loaded_or_reported(spark, tmp_path):
+    names = ["sellers/a.csv", "sellers/_b.csv", "dataset=sellers/c.csv", "shop_sellers_2019.csv"]
+    for number, name in enumerate([*names, "maps.csv", "old/sellers.csv", "sellers/.a.txt"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"header\ns{number},,,\n")
+    landing = Landing(spark, str(tmp_path))
+    load = land(landing, "sellers")
+    assert bag(load.read(STG_SELLERS).select("seller_id")) == bag([("s0",), ("s2",), ("s3",)])
+    with pytest.warns(UserWarning, match="3 CSV file"):
+        ingest.report_unread_files(load, landing)
+    assert dict(load.read(ingest.UNREAD_FILES).collect()) == {
+        "maps.csv": "no_dataset",
+        "old/sellers.csv": "no_dataset",
+        "sellers/_b.csv": "hidden_name",
+    }
+    with pytest.raises(ReconciliationError):
+        ingest.report_unread_files(load, landing, strict=True)
+
+
+def test_a_record_of_any_width_is_quarantined(spark, tmp_path):
+    wide = ["," * 25_000, ("," * 9000 + '"a\nb"') * 30]
+    (tmp_path / "sellers.csv").write_text("\n".join(["header", *wide, "s1,,,"]))
+    load = land(Landing(spark, str(tmp_path)), "sellers")
+    assert bag(load.read(STG_SELLERS)) == bag([("s1", None, None, None)])
+    assert bag(load.read(ingest.QUARANTINE["sellers"]).select("reason")) == {("bad_width",): 2}
+
+
+def test_a_long_file_name_is_kept(spark, tmp_path):
+    name = "отзывы" * 20 + ".csv"
+    lines = as_lines(spark, as_csv(REVIEWS)).withColumn("file_name", F.lit(name))
+    landing = lay_out(lines, str(tmp_path)).cut_large_files(max_file_bytes=1000)
+    assert bag(ingest.audit_files(landing).select("file_name", "n_loaded")) == {(name, 60): 1}
+
+
 def test_rejected_records_keep_their_file_reason_and_text(spark, tmp_path):
     records = ["o1,1,p1,s1,,10.00,1.00", "o2,1,p1", 'o3,1,p1,s1,,"12,50",1.00']
     (tmp_path / "order_items.csv").write_text("\n".join(["any header", *records]))
@@ -82,8 +134,12 @@ def test_rejected_records_keep_their_file_reason_and_text(spark, tmp_path):
 
 
 def test_recovery_reads_well_formed_files_exactly(spark):
-    found = recovery.recover_reviews(as_lines(spark, as_csv(REVIEWS)))
-    expected = [(*review, recovery.INTACT) for review in REVIEWS]
+    pasted = f"{'a' * 32},{'b' * 32},5,,bom,2018-01-02,2018-01-03"
+    comments = ["x\nruim,pessimo,1,estrela", f"x\n{pasted}\ny", "x,2018-01-02,2018-01-03\ny", None]
+    ids = [" " + "c" * 32, "r 1", None]
+    reviews = REVIEWS + [(n, "o", None, "t\nu", c, "n/d", None) for n in ids for c in comments]
+    found = recovery.recover_reviews(as_lines(spark, as_csv(reviews)))
+    expected = [(*review, recovery.INTACT) for review in reviews]
     assert bag(found.select(*STG_REVIEWS.columns, "outcome")) == bag(expected)
 
 
@@ -97,13 +153,37 @@ def test_damage_stays_inside_its_record(spark):
         "bare, comma": "bare, comma",
     }
     ids, times = f"{'a' * 32},{'b' * 32}", "2018-01-02,2018-01-03 10:00:00"
-    records = [f"{ids},5,,{comment},{times}\n{ids},1,,fine,{times}\n" for comment in damaged]
-    text = "header\n" + "".join(records) + f'{ids},5,,"cut off\n'
+    records = [f"{ids},5,,{comment},{times}\n r 1,o,1,,fine,{times}\n" for comment in damaged]
+    quoting = f"see\nruim,pessimo,1,estrela\n{ids},1,,fine,{times}\nabove"
+    text = "header\n" + "".join(records) + f'{ids},5,,"{quoting}",{times}\n{ids},5,,"cut off\n'
     found = recovery.recover_reviews(as_lines(spark, text))
     assert bag(found.select("review_comment_message", "outcome", "record")) == bag(
         [
             *[(meant, recovery.REPAIRED, None) for meant in damaged.values()],
             *[("fine", recovery.INTACT, None)] * len(damaged),
+            (quoting, recovery.INTACT, None),
             (None, recovery.LOST, f'{ids},5,,"cut off'),
         ]
     )
+
+
+def test_nearly_all_sample_records_come_back_after_damage(spark, large_dir):
+    # The damage is made up for the test: three quarters of the lines get one of three faults.
+    text, inner_quote = F.col("line_text"), r'(?<=[^,"])""'
+    ways = F.array(
+        text,
+        F.regexp_replace(text, inner_quote, r'\\"'),
+        F.regexp_replace(text, inner_quote, '"'),
+        F.regexp_replace(text, r'(?<=[^,"])"(,[^,]*,[^,]*\z)', "$1"),
+    )
+    lines = spark.read.parquet(f"{large_dir}/csv_lines.parquet").where("dataset = 'order_reviews'")
+    damaged = lines.withColumn("line_text", ways[F.pmod(F.hash("file_name", "line_no"), F.lit(4))])
+    found = recovery.recover_reviews(damaged).collect()
+    original = bag(run_sql("landed_order_reviews", large_dir)[1])
+    intact, repaired = (
+        bag([row[c] for c in STG_REVIEWS.columns] for row in found if row.outcome == outcome)
+        for outcome in (recovery.INTACT, recovery.REPAIRED)
+    )
+    assert repaired.total() >= 0.02 * original.total()
+    assert (repaired & original).total() >= 0.95 * repaired.total()
+    assert ((intact + repaired) & original).total() >= 0.99 * original.total()
