@@ -19,9 +19,9 @@ from starmill.operators.keys import with_surrogate_key, with_unused_keys
 from starmill.schemas import ID, Table
 from starmill.session import concurrently
 from starmill.sources.scratch import materialize
-from starmill.sources.store import Load
+from starmill.sources.store import Load, partitions_of
 from starmill.star.dimensions import CUSTOMER_ATTRIBUTES
-from starmill.streaming.runner import StreamJob
+from starmill.streaming.runner import StreamJob, bucketed_by
 
 # Every state seen, also those that changed nothing: a late change can make them matter.
 STATES = Table(
@@ -31,6 +31,7 @@ STATES = Table(
         **POSITION,
         state=f"struct<{', '.join(f'{name}: string' for name in CUSTOMER_ATTRIBUTES)}>",
     ),
+    folders=bucketed_by(ACCOUNT),
 )
 
 
@@ -52,7 +53,8 @@ def customer_history(changes: DataFrame) -> StreamJob:
 
 def _merge_states(load: Load, batch: DataFrame) -> None:
     accounts = load.append(STATES, batch).select(ACCOUNT).distinct()
-    touched = [narrowed(load.read(table), accounts, ACCOUNT) for table in (STATES, HISTORY)]
+    stored = load.read_partitions(STATES, partitions_of(STATES, accounts)), load.read(HISTORY)
+    touched = [narrowed(rows, accounts, ACCOUNT) for rows in stored]
     states, old = concurrently(load.spark, [partial(materialize, rows) for rows in touched])
 
     start, slot = [ACCOUNT, "valid_from"], list(HISTORY.natural_key)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from starmill.incremental.stored_fact import replace_lines, with_sales_keys
-from starmill.operators.joins import lookup
+from starmill.incremental.stored_fact import months_of, replace_lines, with_sales_keys
+from starmill.operators.joins import counted_matches
 from starmill.operators.skew import hot_keys
 from starmill.schemas import FACT_SALES, GRAIN, STG_ITEMS, STG_ORDERS, Table
 from starmill.session import concurrently
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
-from starmill.sources.store import Load
+from starmill.sources.store import Load, partitions_of
 from starmill.star import fact
-from starmill.streaming.runner import StreamJob
+from starmill.streaming.runner import StreamJob, bucketed_by
 
-RECEIVED_ITEMS = Table("received_order_items", STG_ITEMS.declared)
+RECEIVED_ITEMS = Table("received_order_items", STG_ITEMS.declared, folders=bucketed_by("order_id"))
 RESOLVED_ORDERS = "resolved_orders"
 
 
@@ -24,8 +26,8 @@ def write_resolved_orders(load: Load, staging: Staging) -> None:
     hot = hot_keys(staging[STG_ORDERS].select("customer_id"))
     orders = fact.candidate_orders(staging, fact.stored_members(load), hot)
     needed = {*fact.LINE_COLUMNS, *(column for column, _ in fact.QUALITY_GATE.values())}
-    columns = [column for column in orders.columns if column in needed]
-    load.replace_all({RESOLVED_ORDERS: orders.selectExpr(*columns)})
+    orders = orders.selectExpr(*[column for column in orders.columns if column in needed])
+    load.replace(Table.like(RESOLVED_ORDERS, orders, folders=RECEIVED_ITEMS.folders), orders)
 
 
 def fact_load(items: DataFrame) -> StreamJob:
@@ -39,18 +41,30 @@ def fact_load(items: DataFrame) -> StreamJob:
 
 
 def _merge_items(load: Load, batch: DataFrame) -> None:
-    """Judge the batch's keys on all their rows so far, and store the difference that makes."""
-    received = load.read(RECEIVED_ITEMS)
-    batch = load.append(RECEIVED_ITEMS, batch)
-    keys = batch.where(~fact.lacks_key()).select(*GRAIN).distinct()
-    earlier = materialize(lookup(received, keys, GRAIN, "semi").distinct())
+    """Judge the batch's keys on all their rows so far, and store the difference that makes.
+
+    It reads only the buckets of its own orders, and of the fact only the months of repeated keys.
+    """
+    batch = materialize(batch, load.spark)
+    buckets = partitions_of(RECEIVED_ITEMS, batch)
+    keys = materialize(batch.where(~fact.lacks_key()).select(*GRAIN).distinct())
+    received = counted_matches(load.read_partitions(RECEIVED_ITEMS, buckets), keys, GRAIN)
+    resolved = load.read_partitions(RESOLVED_ORDERS, buckets)
+    earlier, orders, _ = concurrently(
+        load.spark,
+        [
+            partial(materialize, received.drop("n_copies")),
+            partial(materialize, resolved.join(_order_ids(keys), "order_id", "semi")),
+            partial(load.append, RECEIVED_ITEMS, batch),
+        ],
+    )
 
-    stored = load.read(FACT_SALES).join(earlier.select(*GRAIN).distinct(), list(GRAIN), "semi")
+    months = months_of(fact.accepted(orders).join(_order_ids(earlier), "order_id", "semi"))
+    repeated = earlier.select(*GRAIN).distinct()
+    stored = load.read_partitions(FACT_SALES, months).join(repeated, list(GRAIN), "semi")
     hot = hot_keys(batch.select(*fact.ITEM_IDS))
     items = fact.candidate_items(batch.unionByName(earlier), fact.stored_members(load), hot)
     items = items.join(stored.selectExpr(*GRAIN, "true AS loaded"), list(GRAIN), "left")
-    order_ids = batch.select("order_id").distinct()
-    orders = load.read(RESOLVED_ORDERS).join(order_ids, "order_id", "semi")
     judged = materialize(
         fact.with_reason(fact.candidate_lines(items, orders, hot)).selectExpr(
             *fact.LINE_COLUMNS, "n_rows", "reason", "loaded IS TRUE AS loaded"
@@ -67,3 +81,7 @@ def _merge_items(load: Load, batch: DataFrame) -> None:
         load.append(fact.FACT_REJECTS, fact.rejected_lines(unsettled, judged))
 
     concurrently(load.spark, [update_fact, update_quarantine])
+
+
+def _order_ids(lines: DataFrame) -> DataFrame:
+    return lines.select("order_id").distinct()

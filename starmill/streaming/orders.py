@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import folded, is_filled
 from starmill.operators.changes import DELETE, INSERT, POSITION, UPDATE, latest_changes
+from starmill.operators.dedup import distinct_stream
+from starmill.operators.joins import narrowed
+from starmill.operators.skew import hot_keys, tiled_join
 from starmill.schemas import ID, TIME, Table
 from starmill.session import concurrently, stack
 from starmill.sources.scratch import materialize
-from starmill.sources.store import Load
+from starmill.sources.store import Load, partitions_of
 from starmill.star.dimensions import DELIVERED
 from starmill.star.orders import CLOSED_STATUSES, order_times
 from starmill.streaming.runner import StreamJob
@@ -52,6 +56,12 @@ LEAD_TIMES = Table(
         lead_days="int",
     ),
 )
+_PERIOD_DAYS = 64
+MILESTONES = Table(
+    "order_milestones",
+    dict(order_id=ID, **POSITION, op="string"),
+    folders={"period": f"floor(unix_date(date(changed_at)) / {_PERIOD_DAYS})"},
+)
 ALERTS = Table(
     "overdue_alerts",
     dict(order_id=ID, estimated_date="date", resolved="boolean", retard_jours="int"),
@@ -61,15 +71,16 @@ AWAITED = Table("awaited_orders", dict(order_id=ID, estimated_date="date"))
 
 
 def _envelopes(changes: DataFrame) -> DataFrame:
+    """Each change once, without the rest of its order's row."""
     status = folded("order_status").alias("statut")
-    return changes.select("order_id", *POSITION, "captured_at", "op", status)
+    envelopes = changes.select("order_id", *POSITION, "captured_at", "op", status)
+    return distinct_stream(envelopes, ["change_id"])
 
 
 def order_states(changes: DataFrame) -> StreamJob:
     """Keep each order's latest state. A batch writes only the orders that it touches."""
     states = (
         _envelopes(changes.where(is_filled("order_id")))
-        .dropDuplicates(["change_id"])
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*POSITION, "op", "statut")).alias("latest"),
@@ -89,7 +100,6 @@ def daily_changes(changes: DataFrame, late_after_hours: int = 24) -> StreamJob:
     captured_late = F.expr(f"captured_at > changed_at + INTERVAL {late_after_hours} HOURS")
     counts = (
         _envelopes(changes)
-        .dropDuplicates(["change_id"])
         .groupBy(F.col("changed_at").cast("date").alias("change_date"), "op", "statut")
         .agg(
             F.count("*").alias("n_changes"),
@@ -105,27 +115,38 @@ def daily_changes(changes: DataFrame, late_after_hours: int = 24) -> StreamJob:
 def lead_times(changes: DataFrame, max_days: int = 60) -> StreamJob:
     """Pair each placement with the deliveries of its order in the following ``max_days``.
 
-    The join key includes a period of that length, which spreads a much-changed order over
-    several state partitions; a delivery is offered to its own period and the one before.
+    Both are logged in folders by time, so a batch reads only the periods within its reach. The
+    pairs are then formed by an ordinary join, which can split an order with very many changes.
     """
-    events = _envelopes(changes.where(is_filled("order_id")))
-    period = f"floor(unix_date(date(changed_at)) / {max(max_days, 1)})"
-
-    def side(name: str, condition: str, periods: str) -> DataFrame:
-        columns = (f"change_id AS {name}_id", f"changed_at AS {name}_at", f"{periods} AS period")
-        once = events.where(condition).dropDuplicates(["change_id"])
-        return once.selectExpr("order_id", *columns)
-
-    is_delivery = f"op = '{UPDATE}' AND statut = '{DELIVERED}'"
-    placed = side("placed", f"op = '{INSERT}'", period)
-    delivered = side("delivered", is_delivery, f"explode(array({period}, {period} - 1))")
-    deadline = f"placed_at + INTERVAL {max_days} DAYS"
+    keyed = changes.where(is_filled("order_id"))
+    placements = keyed.where(F.col("op") == INSERT)
+    deliveries = keyed.where((F.col("op") == UPDATE) & (folded("order_status") == DELIVERED))
+    events = _envelopes(placements.union(deliveries))
+    return StreamJob("lead_times", events, partial(_merge_milestones, max_days))
+
+
+def _merge_milestones(max_days: int, load: Load, batch: DataFrame) -> None:
+    new = materialize(batch.select(*MILESTONES.columns), load.spark)
+    reach = range(-ceil(max_days / _PERIOD_DAYS), ceil(max_days / _PERIOD_DAYS) + 1)
+    periods = {int(period) + step for period in partitions_of(MILESTONES, new) for step in reach}
+    orders = new.select("order_id").distinct()
+    old = materialize(narrowed(load.read_partitions(MILESTONES, periods), orders, "order_id"))
+    hot = hot_keys(new.union(old).select("order_id"))
+
+    def side(events: DataFrame, op: str, name: str) -> DataFrame:
+        columns = f"change_id AS {name}_id", f"changed_at AS {name}_at"
+        return events.where(F.col("op") == op).selectExpr("order_id", *columns)
+
     pairs = (
-        placed.join(delivered, ["order_id", "period"])
-        .where(f"delivered_at >= placed_at AND delivered_at <= {deadline}")
+        stack(
+            tiled_join(side(a, INSERT, "placed"), side(b, UPDATE, "delivered"), "order_id", hot)
+            for a, b in [(new, new.union(old)), (old, new)]
+        )
+        .where(f"delivered_at BETWEEN placed_at AND placed_at + INTERVAL {max_days} DAYS")
         .withColumn("lead_days", F.datediff("delivered_at", "placed_at"))
     )
-    return StreamJob("lead_times", pairs, lambda load, batch: load.append(LEAD_TIMES, batch))
+    appends = [partial(load.append, LEAD_TIMES, pairs), partial(load.append, MILESTONES, new)]
+    concurrently(load.spark, appends)
 
 
 def overdue_alerts(changes: DataFrame) -> StreamJob:

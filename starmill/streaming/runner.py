@@ -17,6 +17,8 @@ from starmill.sources.store import Load, Store
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 << 30
+# Stored logs depend on this number, so it can change only with a new store.
+LOG_BUCKETS = 16
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -37,6 +39,11 @@ _LOCAL_CHECKPOINTS = {
 _STARTING = Lock()
 
 
+def bucketed_by(key: str) -> dict[str, str]:
+    """The folders of a stream's log, of which a small batch reads only those of its own keys."""
+    return {"bucket": f"pmod(xxhash64({key}), {LOG_BUCKETS})"}
+
+
 def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

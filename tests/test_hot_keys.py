@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.incremental import jobs as incremental
 from starmill.operators import skew
-from starmill.operators.joins import lookup
+from starmill.operators.joins import counted_matches, lookup
 from starmill.quality import jobs as quality
 from starmill.reports import jobs as reports
 from starmill.schemas import STG_CUSTOMERS, STG_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_SELLERS
@@ -115,6 +115,22 @@ def test_copies_of_members_are_never_broadcast(spark, hot_from, threshold):
     assert ("BroadcastExchange" in plan, "Generate" in plan) == (threshold != "1", threshold == "1")
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark, hot_from):
+    hot_from(100)
+    left, right = (spark.range(3000).selectExpr(f"id AS {n}", f"{a_third(0)} AS key") for n in "ab")
+    with changed_settings(spark, AS_IF_LARGE):
+        pairs = skew.tiled_join(left, right, "key", skew.hot_keys(left.select("key")))
+        assert pairs.count() == 1000**2 + 2000 and rows_of_the_busiest_task(pairs) < 1000**2 / 5
+
+
+def test_copies_are_collapsed_before_they_are_shuffled(spark):
+    rows = spark.range(N_ROWS, numPartitions=24).selectExpr(f"{a_third(0)} AS key")
+    with changed_settings(spark, AS_IF_LARGE):
+        counted = counted_matches(rows, spark.range(2).toDF("key"), ["key"])
+        assert "partial_count" in plan_of(counted).partition(") Exchange")[0]
+        assert bag(counted) == bag([(0, N_ROWS // 3), (1, 1)])
+
+
 def test_salting_and_slicing_change_no_result(spark, awkward_dir, hot_from):
     jobs = [
         star.fact_sales,
@@ -125,6 +141,7 @@ def test_salting_and_slicing_change_no_result(spark, awkward_dir, hot_from):
         incremental.customer_history,
         incremental.sales_as_of,
         streaming.fact_load,
+        streaming.lead_times,
     ]
     runs = [lambda job=job: bag(job(spark, awkward_dir)) for job in jobs]
     plain = concurrently(spark, runs)

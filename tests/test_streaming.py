@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from starmill.incremental.customers import HISTORY
 from starmill.plans.star_load import write_dimensions
 from starmill.schemas import CDC_CUSTOMERS, CDC_ORDERS, DIM_CUSTOMER, FACT_SALES, STG_ITEMS
+from starmill.session import changed_settings
 from starmill.sources.files import Files
 from starmill.sources.ingest import QUARANTINE
 from starmill.sources.store import Store
@@ -115,3 +116,14 @@ def test_each_file_lands_once_and_bad_records_are_quarantined(spark, store, tmp_
     landed = store.read(landing.landed_table("order_items"))
     assert bag(landed) == bag((name, *item("o1")) for name in ("a.csv", "b.csv"))
     assert bag(store.read(QUARANTINE["order_items"])) == bag([("a.csv", "bad_width", "short")])
+
+
+def test_a_large_file_is_landed_by_many_tasks(spark, store, tmp_path: Path):
+    records = "".join(f'"o\n{n}",1,p1,s1,,10,1\n' for n in range(300))
+    (tmp_path / "big [1].csv").write_text(f"header\n{records}{',' * 25_000}\n")
+    in_parts = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.adaptive.enabled": "false"}
+    with changed_settings(spark, in_parts):
+        landing.csv_landing(spark, str(tmp_path), "order_items", 1000).catch_up(store)
+    landed = store.read(landing.landed_table("order_items"))
+    assert bag(landed) == bag(("big [1].csv", *item(f"o\n{n}")) for n in range(300))
+    assert len(landed.inputFiles()) > 5 and store.read(QUARANTINE["order_items"]).count() == 1
