@@ -39,8 +39,12 @@ _FOLDS = 4
 _PRIOR_ORDERS = 5
 
 
-def order_facts(sales: Sales) -> DataFrame:
-    """One row per order with its traits and its outcome. It ships from its first line's seller."""
+def order_facts(sales: Sales, max_promise_days: int = 365) -> DataFrame:
+    """One row per order with its traits and its outcome. It ships from its first line's seller.
+
+    A promise beyond ``max_promise_days`` is taken for a typing error. The regressions see it as
+    that many ``credible_days``, so that they do not extrapolate from it.
+    """
     shared = ("order_id", "full_date", "estimated_at", "etat_client", "type_paiement")
     outcome = ("delai_livraison", "retard_livraison")
     sender = ("order_item_id", "seller_id", "etat_vendeur")
@@ -52,6 +56,7 @@ def order_facts(sales: Sales) -> DataFrame:
             "order_id",
             "full_date",
             "datediff(estimated_at, full_date) AS promised_days",
+            f"least(greatest(promised_days, 0), {max_promise_days}) AS credible_days",
             *[f"{value} AS {trait}" for trait, value in _TRAITS.items()],
             *outcome,
             "int(retard_livraison > 0) AS est_en_retard",
@@ -173,9 +178,8 @@ def _with_features(orders: DataFrame, paces: DataFrame, without_fold: str | int)
     for trait in _TRAITS:
         levels = paces.where(f"trait = '{trait}'").select("level", "paces")
         orders = lookup(orders, levels.toDF(trait, f"{trait}_paces"), trait, "left")
-    # A promise beyond a year is a typing error, and must not be extrapolated from.
     features = [
-        "log1p(least(greatest(promised_days, 0), 365))",
+        "log1p(credible_days)",
         "double(promised_days IS NULL)",
         *[f"coalesce({trait}_paces[{without_fold}], 0)" for trait in _TRAITS],
     ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,12 +13,24 @@ from starmill.star.calendar import calendar
 from starmill.star.sales import Sales
 
 CUTOFF = date(2018, 10, 1)
-_LEVEL_DAYS = 56
-_RHYTHM_DAYS = 182
-_MIX_HALF_LIFE_DAYS = 120
 
 
-def forecast_demand(sales: Sales, cutoff: date = CUTOFF, horizon_days: int = 28) -> DataFrame:
+@dataclass(frozen=True)
+class Memory:
+    """How much of the past a forecast heeds."""
+
+    # The days that set the shop's level, and those that set its weekly rhythm.
+    level_days: int = 56
+    rhythm_days: int = 182
+    # The age at which a sale counts half towards its category's share.
+    mix_half_life_days: int = 120
+    # Days above this quantile count as only that busy, so a promotion does not pass for growth.
+    peak_quantile: float = 0.9
+
+
+def forecast_demand(
+    sales: Sales, cutoff: date = CUTOFF, horizon_days: int = 28, memory: Memory = Memory()
+) -> DataFrame:
     """Forecast each category from the cutoff on, beside the units that were in fact sold.
 
     Most categories sell too little for a model of their own. So the shop's total is forecast,
@@ -27,14 +40,15 @@ def forecast_demand(sales: Sales, cutoff: date = CUTOFF, horizon_days: int = 28)
     daily = materialize(sales.totals(*cell).selectExpr(*cell, "nb_lignes AS units"))
     start = f"DATE '{cutoff}'"
     past = daily.where(f"full_date < {start}")
-    half_lives = f"datediff({start}, full_date) / {_MIX_HALF_LIFE_DAYS}"
+    half_lives = f"datediff({start}, full_date) / {memory.mix_half_life_days}"
     recent_units = F.expr(f"sum(units * pow(0.5, {half_lives}))")
     return (
         past.groupBy("categorie_en")
         .agg(recent_units.alias("recent"))
         .withColumn("share", F.col("recent") / past.agg(recent_units).scalar())
         .selectExpr("*", f"explode(sequence({start}, {start} + {horizon_days - 1})) AS full_date")
-        .join(_totals_by_weekday(past, cutoff), F.dayofweek("full_date") == F.col("jour_semaine"))
+        .withColumn("jour_semaine", F.dayofweek("full_date"))
+        .join(_totals_by_weekday(past, cutoff, memory), "jour_semaine")
         .join(daily, cell, "left")
         .selectExpr(
             "categorie_en",
@@ -45,15 +59,13 @@ def forecast_demand(sales: Sales, cutoff: date = CUTOFF, horizon_days: int = 28)
     )
 
 
-def _totals_by_weekday(past: DataFrame, cutoff: date) -> DataFrame:
-    """The shop's expected units on each weekday: its recent level times its weekly rhythm.
-
-    The busiest tenth of the days is capped, so that a promotion does not pass for growth.
-    """
-    days = calendar(past.sparkSession, cutoff - timedelta(_RHYTHM_DAYS), cutoff - timedelta(1))
+def _totals_by_weekday(past: DataFrame, cutoff: date, memory: Memory) -> DataFrame:
+    """The shop's expected units on each weekday: its recent level times its weekly rhythm."""
+    first_day, recent_day = (cutoff - timedelta(n) for n in (memory.rhythm_days, memory.level_days))
+    days = calendar(past.sparkSession, first_day, cutoff - timedelta(1))
     everything = Window.partitionBy()
-    recent_units = F.expr(f"IF(full_date >= DATE '{cutoff}' - {_LEVEL_DAYS}, units, NULL)")
-    cap = F.greatest(F.percentile("units", 0.9).over(everything), F.lit(1))
+    recent_units = F.expr(f"IF(full_date >= DATE '{recent_day}', units, NULL)")
+    cap = F.greatest(F.percentile("units", memory.peak_quantile).over(everything), F.lit(1))
     level = F.avg("recent").over(everything)
     rhythm = F.try_divide("usual", F.avg("usual").over(everything))
     return (

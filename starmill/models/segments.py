@@ -13,23 +13,21 @@ from starmill.session import concurrently
 from starmill.sources.scratch import materialize
 
 _AXES = {"recency": "recence_jours", "frequency": "nb_commandes", "spending": "greatest(ca, 0)"}
-_CELL_WIDTH = 0.05
-_MIN_CELLS = 100
 
 
-def segment_buyers(habits: DataFrame, n_segments: int = 5, n_starts: int = 3) -> DataFrame:
+def segment_buyers(
+    habits: DataFrame, n_segments: int = 5, n_starts: int = 3, cell_width: float = 0.01
+) -> DataFrame:
     """Add each buyer's position, in standardised logarithms, and their k-means ``segment``.
 
-    Buyers are first pooled into the cells of a fine grid, so the iterations read weighted cells
-    and not people. K-means can settle in a poor optimum, so the best of several starts is kept.
+    Buyers are first pooled into grid cells of ``cell_width`` standard deviations, so the iterations
+    read weighted cells and not people. K-means can settle in a poor optimum, so the best of
+    several starts is kept.
     """
     placed = _with_position(habits)
-    cells = _pooled(placed, [F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES])
-    n_cells = cells.count()
-    if not n_cells:
+    cells = _pooled(placed, [F.floor(F.col(axis) / cell_width) for axis in _AXES])
+    if cells.isEmpty():
         return placed.withColumn("segment", F.lit(0))
-    if n_cells < _MIN_CELLS:
-        cells = _pooled(placed, [F.struct(*_AXES)])
     features = array_to_vector(F.array(*_AXES))
 
     def fit(seed: int) -> KMeansModel:
