@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,11 +68,7 @@ class StoredSales:
 
     def totals(self, *by: str) -> DataFrame:
         by_key = self.star.read(FACT_SALES).groupBy(*_fact_columns(by)).agg(*line_totals())
-        groups = self.described(by_key, *by, "nb_lignes", *_SUMS)
-        if all(set(dimension.natural_key) <= set(by) for dimension in _joined(by)):
-            return groups
-        sums = [F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in _SUMS]
-        return groups.groupBy(*by).agg(F.expr("sum(nb_lignes) AS nb_lignes"), *sums)
+        return _regrouped(self.described(by_key, *by, "nb_lignes", *_SUMS), by)
 
     def orders(self, *columns: str) -> DataFrame:
         by_order = self.star.read(FACT_SALES).groupBy(*_fact_columns(("order_id", *columns)))
@@ -108,7 +104,15 @@ class StagedSales:
         return fact.accepted(self.candidate_lines(*columns)).selectExpr(*columns)
 
     def totals(self, *by: str) -> DataFrame:
-        return self.lines(*by, *_SUMS.values()).groupBy(*by).agg(*line_totals())
+        """Sellers and products travel as numbers, as text would force a sort of all lines."""
+        labelled = [d for d in (DIM_SELLER, DIM_PRODUCT) if d in _joined(by)]
+        keys = [column for column in by if not set(labelled) & set(_joined([column]))]
+        keys += [code for dimension in labelled for code in _codes(dimension)]
+        groups = self.lines(*keys, *_SUMS.values()).groupBy(*keys).agg(*line_totals())
+        for dimension in labelled:
+            groups = groups.join(self._members(dimension, by), list(_codes(dimension)))
+        groups = groups.select(*by, "nb_lignes", *_SUMS)
+        return _regrouped(groups, by) if labelled else groups
 
     def orders(self, *columns: str) -> DataFrame:
         items, orders = map(fact.accepted, self.candidates(*columns))
@@ -121,22 +125,25 @@ class StagedSales:
 
     def candidates(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The items and the orders before the quality gate, which together hold the columns."""
-        cleaned = {
-            DIM_CUSTOMER: dimensions.customer_candidates(self.staging),
-            DIM_SELLER: dimensions.seller_candidates(self.staging),
-            DIM_PRODUCT: dimensions.product_candidates(self.staging, "categorie_en" in columns),
-        }
-        members = {}
-        for dimension, rows in cleaned.items():
-            (key,) = dimension.natural_key
-            attributes = _wanted(dimension, columns, but=key)
-            members[dimension] = dimensions.members(rows).selectExpr(key, *attributes)
+        members = {dimension: self._members(dimension, columns) for dimension in _GROWING}
         extras = dict(payments="type_paiement" in columns, reviews="note_avis" in columns)
         return (
             fact.candidate_items(self.staging[STG_ITEMS], members, self._hot),
             fact.candidate_orders(self.staging, members, self._hot, **extras),
         )
 
+    def _members(self, dimension: Table, columns: Sequence[str]) -> DataFrame:
+        in_english = "categorie_en" in columns
+        cleaned = {
+            DIM_CUSTOMER: dimensions.customer_candidates,
+            DIM_SELLER: dimensions.seller_candidates,
+            DIM_PRODUCT: partial(dimensions.product_candidates, translated=in_english),
+        }
+        (key,) = dimension.natural_key
+        members = dimensions.members(cleaned[dimension](self.staging))
+        attributes = _wanted(dimension, columns, but=key)
+        return members.selectExpr(key, *attributes).withColumns(_codes(dimension))
+
     @cached_property
     def _hot(self) -> HotKeys:
         return fact.staged_hot_keys(self.staging)
@@ -153,6 +160,20 @@ def line_totals() -> list[Column]:
     return [F.expr("count(*) AS nb_lignes"), *map(F.expr, sums)]
 
 
+def _regrouped(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Totals by member as totals by their attributes."""
+    if all(set(dimension.natural_key) <= set(by) for dimension in _joined(by)):
+        return groups
+    sums = [F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in _SUMS]
+    return groups.groupBy(*by).agg(F.expr("sum(nb_lignes) AS nb_lignes"), *sums)
+
+
+def _codes(dimension: Table) -> dict[str, Column]:
+    """Two halves of a 128-bit hash of a member's id, which stand in for a surrogate key."""
+    (key,) = dimension.natural_key
+    return {f"{key}_code_{half}": F.xxhash64(F.lit(half), key) for half in (1, 2)}
+
+
 def _order_totals(product: str, seller: str) -> list[Column]:
     """Spark computes only those that are read, so the distinct counts cost nothing otherwise."""
     return [
