@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from starmill.operators.reconcile import ReconciliationError
 from starmill.plans import publish, star_load
 from starmill.plans.refresh import layers, monthly_overview, refresh_staging, refresh_warehouse
 from starmill.plans.resumable import load_star_in_stages
+from starmill.plans.routine import update_warehouse
+from starmill.reports import periods
 from starmill.session import build_session
 from starmill.sources.ingest import LOAD_COUNTS
 from starmill.sources.staging import Staging
@@ -82,14 +85,23 @@ def load(spark: SparkSession, location: str, run_id: str) -> DataFrame:
 def increment(spark: SparkSession, location: str) -> None:
     """Add staged members that the star lacks, then the orders purchased after its watermark."""
     staging, warehouse = _open(spark, location)
-    with warehouse.load() as update:
-        if schemas.DIM_DATE.name not in update.tables:
-            star_load.write_dimension(update, staging, schemas.DIM_DATE)
+    with warehouse.load() as pending:
+        if schemas.DIM_DATE.name not in pending.tables:
+            star_load.write_dimension(pending, staging, schemas.DIM_DATE)
         for dimension in MEMBERS:
-            fact_loads.add_members(update, staging, dimension)
+            fact_loads.add_members(pending, staging, dimension)
     print(f"{fact_loads.load_increment(warehouse, staging)} line(s) added")
 
 
+def update(spark: SparkSession, location: str, logs: str, cutoff: date | None) -> DataFrame:
+    """Bring dimensions, fact and reports up to date from new orders and both change logs."""
+    staging, warehouse = _open(spark, location)
+    captured = Staging.from_parquet(spark, logs)
+    changes = {log: captured[log] for log in (schemas.CDC_ORDERS, schemas.CDC_CUSTOMERS)}
+    update_warehouse(warehouse, staging.replacing(changes), cutoff)
+    return warehouse.read(publish.REPORT_TOTALS)
+
+
 def merge_orders(spark: SparkSession, location: str, changes: str) -> None:
     """Merge captured order changes, given as Parquet, into the fact."""
     staging, warehouse = _open(spark, location)
@@ -120,13 +132,18 @@ def reload(spark: SparkSession, location: str, months: Sequence[int]) -> None:
 def report(spark: SparkSession, location: str, export: bool) -> DataFrame:
     """Publish the nine reports again from the star as it is now."""
     _, warehouse = _open(spark, location)
-    with warehouse.load() as update:
-        publish.publish_reports(update, star=update)
+    with warehouse.load() as pending:
+        publish.publish_reports(pending, star=pending)
         if export:
-            publish.export_sales(update, star=update)
+            publish.export_sales(pending, star=pending)
     return warehouse.read(publish.REPORT_TOTALS)
 
 
+def period(spark: SparkSession, location: str, first_day: date, last_day: date) -> DataFrame:
+    """Report some days by customer state, reading only the months that they touch."""
+    return periods.from_star(_open(spark, location)[1].snapshot(), first_day, last_day)
+
+
 def sql(spark: SparkSession, location: str, query: str) -> DataFrame:
     """Run Spark SQL over the published tables of both layers."""
     for layer in reversed(layers(spark, location)):
@@ -145,11 +162,13 @@ _COMMANDS = (
     stage,
     load,
     increment,
+    update,
     merge_orders,
     merge_customers,
     merge_reviews,
     reload,
     report,
+    period,
     sql,
     run,
 )
@@ -159,6 +178,10 @@ _ARGUMENTS = {
     "location": dict(help="folder of the staging and warehouse layers"),
     "run_id": dict(help="a name for this load"),
     "changes": dict(help="Parquet file or folder of captured changes"),
+    "logs": dict(help="folder of cdc_orders.parquet and cdc_customers.parquet"),
+    "first_day": dict(type=date.fromisoformat, help="as yyyy-mm-dd"),
+    "last_day": dict(type=date.fromisoformat, help="as yyyy-mm-dd, included"),
+    "--cutoff": dict(type=date.fromisoformat, help="leave out this day and all later ones"),
     "months": dict(nargs="+", type=int, metavar="yyyymm"),
     "query": dict(help="a Spark SQL statement"),
     "job": dict(help="a name from 'starmill jobs'"),

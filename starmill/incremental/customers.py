@@ -52,13 +52,18 @@ def upsert_customers(store: Store, changes: DataFrame) -> None:
 
     Deletes are ignored, because stored facts point to the members.
     """
-    writes = changes.where(f"op != '{DELETE}'").select(ACCOUNT, *POSITION, *customer_attributes())
     with store.load() as load:
-        deciding = materialize(newer_changes(writes, load.read(APPLIED_CHANGES), ACCOUNT))
-        if deciding.isEmpty():
-            return
-        keys = load.read(DIM_CUSTOMER).select(ACCOUNT, "customer_key")
-        members = with_unused_keys(with_stored(deciding, [ACCOUNT], keys), DIM_CUSTOMER, load.notes)
+        overwrite_members(load, changes)
+
+
+def overwrite_members(load: Load, changes: DataFrame) -> DataFrame:
+    """``upsert_customers`` within a load; returns the accounts it wrote, and which ``is_new``."""
+    writes = changes.where(f"op != '{DELETE}'").select(ACCOUNT, *POSITION, *customer_attributes())
+    deciding = materialize(newer_changes(writes, load.read(APPLIED_CHANGES), ACCOUNT))
+    keys = load.read(DIM_CUSTOMER).select(ACCOUNT, "customer_key")
+    keyed = with_stored(deciding, [ACCOUNT], keys)
+    if not deciding.isEmpty():
+        members = with_unused_keys(keyed, DIM_CUSTOMER, load.notes)
         concurrently(
             load.spark,
             [
@@ -66,6 +71,7 @@ def upsert_customers(store: Store, changes: DataFrame) -> None:
                 partial(load.upsert, APPLIED_CHANGES, deciding),
             ],
         )
+    return keyed.selectExpr(ACCOUNT, "customer_key IS NULL AS is_new")
 
 
 def initial_states(members: DataFrame) -> DataFrame:

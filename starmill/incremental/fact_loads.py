@@ -2,11 +2,15 @@
 
 Each narrows staging to the orders concerned before anything is shuffled, and publishes its rows
 together with its bookmark, so a stop at any point neither loses nor doubles a line.
+
+They may run in any order. Merged changes are recorded and laid over staging by all later loads, so
+a stale staged row never undoes one. Only increments move the watermark, and skip stored lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -14,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.incremental import stored_fact
-from starmill.incremental.orders import surviving
-from starmill.operators.changes import newer_changes, position_ledger
-from starmill.operators.joins import lookup, narrowed
+from starmill.incremental.orders import ORDERS, overridden, surviving
+from starmill.operators.changes import newer_changes
+from starmill.operators.joins import lookup
 from starmill.operators.keys import with_unused_keys
 from starmill.schemas import DIM_STATUS, FACT_SALES, GRAIN, STG_ORDERS, TIME, Table
 from starmill.session import concurrently
@@ -28,15 +32,42 @@ from starmill.star.dimensions import MEMBERS
 from starmill.star.fact import LINE_COLUMNS, accepted, keyed_lines
 from starmill.star.orders import ORDER_TIMES, best_reviews
 
-APPLIED_CHANGES = position_ledger("fact_sales_applied_changes", "order_id")
+WATERMARK = "watermark"
+# The deciding change of every order that has had one, deletes included.
+APPLIED_CHANGES = replace(ORDERS, name="fact_sales_applied_changes")
 
 
 def watermark(star: Snapshot) -> datetime | None:
-    """The latest purchase time that ``load_increment`` has stored."""
-    stored = star.notes.get("watermark")
+    """The latest purchase time that a full load or an increment has stored."""
+    stored = star.notes.get(WATERMARK)
     return datetime.fromisoformat(stored) if stored else None
 
 
+def raise_watermark(load: Load, lines: DataFrame) -> None:
+    """Move the watermark on to the last ``purchased_at`` of the lines, but never back."""
+    (latest,) = lines.selectExpr("string(max(purchased_at))").first()
+    if latest and latest > (load.notes.get(WATERMARK) or ""):
+        load.notes[WATERMARK] = latest
+
+
+def record_changes(load: Load, changes: DataFrame) -> DataFrame:
+    """Record and return the changes that now decide their orders, and add their statuses."""
+    deciding = materialize(newer_changes(changes, load.read(APPLIED_CHANGES), "order_id"))
+    if not deciding.isEmpty():
+        changed = Staging(load.spark, {STG_ORDERS: surviving(deciding)}.get)
+        add_statuses = partial(add_members, load, changed, DIM_STATUS)
+        concurrently(load.spark, [add_statuses, partial(load.upsert, APPLIED_CHANGES, deciding)])
+    return deciding
+
+
+def with_recorded_changes(staging: Staging, star: Snapshot) -> Staging:
+    """Staging in which each order that a change has decided is as that change left it."""
+    if APPLIED_CHANGES.name not in star.tables:
+        return staging
+    orders = overridden(staging[STG_ORDERS], star.read(APPLIED_CHANGES))
+    return staging.replacing({STG_ORDERS: orders})
+
+
 def add_members(load: Load, staging: Staging, dimension: Table) -> None:
     """Append the staged members that a stored dimension lacks. Stored ones stay as they are."""
     staged = MEMBERS[dimension](staging)
@@ -46,25 +77,20 @@ def add_members(load: Load, staging: Staging, dimension: Table) -> None:
 
 
 def load_increment(store: Store, staging: Staging, before: date = date.max) -> int:
-    """Append the lines of orders purchased after the watermark; return how many there were.
-
-    A full load leaves no watermark, so the first increment after it skips the stored lines.
-    """
+    """Append the lines of orders purchased after the watermark; return how many there were."""
     with store.load() as load:
-        since = watermark(load)
-        period = f"purchased_at > '{since or date.min}' AND purchased_at < '{before}'"
-        orders = _orders_of_period(staging, period)
+        staging = with_recorded_changes(staging, load)
+        period = f"purchased_at > '{watermark(load) or date.min}' AND purchased_at < '{before}'"
+        orders = orders_of_period(staging, period)
         if orders.isEmpty():
             return 0
         lines = accepted(keyed_lines(staging, load, of_orders=orders)).where(period)
         lines = materialize(lines.selectExpr(*LINE_COLUMNS, "purchased_at"))
-        (latest,) = lines.selectExpr("string(max(purchased_at))").first()
-        if latest is None:
+        if lines.isEmpty():
             return 0
-        if since is None:
-            lines = lines.join(load.read(FACT_SALES), list(GRAIN), "anti")
+        raise_watermark(load, lines)
+        lines = stored_fact.not_among(lines, stored_fact.lines_of(load, orders))
         added = load.append(FACT_SALES, stored_fact.with_sales_keys(load, lines))
-        load.notes["watermark"] = latest
         check = partial(stored_fact.check_fact, load, orders, foreign_keys=False)
         n_added, _ = concurrently(load.spark, [added.count, check])
     return n_added
@@ -76,19 +102,11 @@ def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> N
     A changed order is loaded afresh, so ``staging`` must hold its lines, payments and reviews.
     """
     with store.load() as load:
-        deciding = materialize(newer_changes(changes, load.read(APPLIED_CHANGES), "order_id"))
+        deciding = record_changes(load, changes)
         if deciding.isEmpty():
             return
         changed = staging.replacing({STG_ORDERS: surviving(deciding)})
-        stored = load.read(FACT_SALES).select(*GRAIN, "date_key", "sales_key")
-        old, *_ = concurrently(
-            load.spark,
-            [
-                partial(materialize, stored.join(deciding, "order_id", "semi")),
-                partial(add_members, load, changed, DIM_STATUS),
-                partial(load.upsert, APPLIED_CHANGES, deciding),
-            ],
-        )
+        old = stored_fact.lines_of(load, deciding)
         new = accepted(keyed_lines(changed, load, of_orders=deciding))
         stored_fact.replace_lines(load, old, stored_fact.with_sales_keys(load, new, old))
         stored_fact.check_fact(load, deciding)
@@ -122,19 +140,19 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
         return
     chosen = f"IN ({', '.join(str(int(month)) for month in months)})"
     with store.load() as load:
+        staging = with_recorded_changes(staging, load)
         add_members(load, staging, DIM_STATUS)
         period = f"year(purchased_at) * 100 + month(purchased_at) {chosen}"
-        orders = _orders_of_period(staging, period)
+        orders = orders_of_period(staging, period)
         lines = accepted(keyed_lines(staging, load, of_orders=orders)).where(period)
-        stored = narrowed(load.read(FACT_SALES), orders, "order_id")
-        stored = materialize(stored.select(*GRAIN, "date_key", "sales_key"))
+        stored = stored_fact.lines_of(load, orders)
         elsewhere = stored.where(f"{stored_fact.PURCHASE_MONTH} NOT {chosen}")
-        rows = stored_fact.with_sales_keys(load, lines.join(elsewhere, list(GRAIN), "anti"), stored)
+        rows = stored_fact.with_sales_keys(load, stored_fact.not_among(lines, elsewhere), stored)
         load.append(FACT_SALES, rows, replacing=months)
         stored_fact.check_fact(load, orders)
 
 
-def _orders_of_period(staging: Staging, period: str) -> DataFrame:
+def orders_of_period(staging: Staging, period: str) -> DataFrame:
     """The ids with a row whose ``purchased_at``, read quickly and leniently, meets ``period``.
 
     Narrowing by id keeps all rows of an order, so a conflict with one outside the period is seen.

@@ -47,6 +47,10 @@ def surviving(changes: DataFrame, *extra: str) -> DataFrame:
 
 def corrected_orders(staged: DataFrame, changes: DataFrame) -> DataFrame:
     """Staged orders with a whole change log applied, without storing anything."""
-    latest = latest_changes(changes, "order_id")
+    return overridden(staged, latest_changes(changes, "order_id"))
+
+
+def overridden(staged: DataFrame, latest: DataFrame) -> DataFrame:
+    """Staged orders, of which those with a deciding change are replaced by what it leaves."""
     unchanged = lookup(staged, latest.select("order_id"), "order_id", "anti")
     return unchanged.unionByName(surviving(latest))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import ConstraintViolation, enforce
-from starmill.operators.joins import narrowed
+from starmill.operators.joins import lookup, narrowed
 from starmill.operators.keys import with_unused_keys
 from starmill.schemas import FACT_SALES, GRAIN
+from starmill.sources.scratch import materialize
 from starmill.sources.store import Load
 from starmill.star.fact import LINE_COLUMNS
 
@@ -33,6 +34,17 @@ def with_sales_keys(load: Load, lines: DataFrame, replaced: DataFrame | None = N
     return with_unused_keys(lines, FACT_SALES, load.notes)
 
 
+def lines_of(load: Load, orders: DataFrame) -> DataFrame:
+    """The keys and days of the stored lines of the given distinct orders."""
+    keys = load.read(FACT_SALES).select(*GRAIN, "date_key", "sales_key")
+    return materialize(lookup(keys, orders.select("order_id"), "order_id", "semi"))
+
+
+def not_among(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """The lines whose order and position ``others`` does not hold."""
+    return lines.join(others, list(GRAIN), "anti")
+
+
 def months_of(rows: DataFrame) -> list[int]:
     """The purchase months of fact rows, of which the calendar allows only a few dozen."""
     return [month for (month,) in rows.selectExpr(PURCHASE_MONTH).distinct().collect()]

@@ -5,20 +5,36 @@ Tables are published under ``output``, by default a new place in the shared fold
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.plans import publish, refresh, star_load
+from starmill.plans import publish, refresh, routine, star_load
 from starmill.plans.resumable import load_star_in_stages
+from starmill.reports import periods
+from starmill.reports.measures import line_count, revenue
 from starmill.reports.revenue import sales_by_day
+from starmill.schemas import FACT_SALES, SALES_EXPORT
+from starmill.session import stack
 from starmill.sources.jobs import delivered_files
+from starmill.sources.replay import CUTOFFS
 from starmill.sources.scratch import new_folder
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star.sales import StoredSales
 
+# First and last days: a promotion day, its month, the turn of the year, and a month without sales.
+DASHBOARD_PERIODS = (
+    (date(2017, 11, 24), date(2017, 11, 24)),
+    (date(2017, 11, 1), date(2017, 11, 30)),
+    (date(2017, 12, 18), date(2018, 1, 7)),
+    (date(2016, 11, 1), date(2016, 11, 30)),
+)
+
 
 def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the delivered CSV files and summarise it by month."""
@@ -36,18 +52,59 @@ def load_star(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine reports from one stored star; return the rows and revenue of each."""
-    star = star_load.working_star(Staging.from_parquet(spark, data_dir))
+    star = star_load.checked_star(Staging.from_parquet(spark, data_dir))
     with Store(spark, output).load() as load:
-        publish.publish_reports(load, star.snapshot())
+        publish.publish_reports(load, star)
     return load.read(publish.REPORT_TOTALS)
 
 
 def sales_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fact with all its dimensions' attributes as one flat table."""
-    star = star_load.working_star(Staging.from_parquet(spark, data_dir))
+    star = star_load.checked_star(Staging.from_parquet(spark, data_dir))
     with Store(spark, output).load() as load:
-        publish.export_sales(load, star.snapshot())
-    return load.read(publish.SALES_EXPORT)
+        publish.export_sales(load, star)
+    return load.read(SALES_EXPORT)
+
+
+def period_sales(
+    spark: SparkSession, data_dir: str, days: Sequence[tuple[date, date]] = DASHBOARD_PERIODS
+) -> DataFrame:
+    """Report periods by customer state, from the star and the export, reading only their months."""
+    with Store(spark).load() as published:
+        star_load.load_star(published, Staging.from_parquet(spark, data_dir))
+        publish.export_sales(published, star=published)
+    sources = {FACT_SALES.name: periods.from_star, SALES_EXPORT: periods.from_export}
+    return stack(
+        report(published, first, last).selectExpr(
+            f"'{name}' AS source", f"DATE '{first}' AS first_day", f"DATE '{last}' AS last_day", "*"
+        )
+        for name, report in sources.items()
+        for first, last in days
+    )
+
+
+def routine_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a warehouse, update it three times and repeat the last; return each run's months."""
+    staging, store = Staging.from_parquet(spark, data_dir), Store(spark, output)
+    routine.start_warehouse(store, staging, date(2017, 7, 1))
+    states = []
+    for cutoff in (*CUTOFFS, None):
+        states.append(store.snapshot())
+        routine.update_warehouse(store, staging, cutoff)
+    routine.update_warehouse(store, staging)
+    return stack(
+        StoredSales(star)
+        .lines("annee", "mois", "etat_client", "order_id", "est_livree", "montant_total")
+        .selectExpr(f"{run_no} AS run_no", "*", "etat_client AS etat")
+        .groupBy("run_no", "annee", "mois", "etat")
+        .agg(
+            line_count(),
+            F.count_distinct("order_id").alias("nb_commandes"),
+            F.sum("est_livree").alias("nb_livrees"),
+            revenue(),
+        )
+        for run_no, star in enumerate([*states, store.snapshot()])
+    )
 
 
 def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:

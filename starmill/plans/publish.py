@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from starmill.operators.reconcile import reconcile
 from starmill.reports import standard
 from starmill.reports.measures import control_totals
-from starmill.schemas import FACT_SALES, TOTAL, Table
+from starmill.schemas import FACT_SALES, SALES_EXPORT, TOTAL, Table
 from starmill.session import concurrently, small_frame, stack
 from starmill.sources.store import Load, Snapshot
 from starmill.star.sales import StoredSales, payment_mode
 
 REPORT_TOTALS = Table("report_totals", dict(report="string", n_rows="bigint", ca=TOTAL))
-SALES_EXPORT = "sales_wide"
 EXPORT_COLUMNS = (
     "order_id",
     "order_item_id",
@@ -42,9 +44,8 @@ EXPORT_COLUMNS = (
     "note_avis",
 )
 
-# Reports in which every fact row counts, so that their revenue must equal the fact's.
+# Reports in which every fact row counts, so that their revenue must equal its plain sum.
 _COMPLETE = (
-    standard.reconciliation,
     standard.revenue_by_month,
     standard.revenue_by_state,
     standard.revenue_by_payment,
@@ -56,13 +57,20 @@ def publish_reports(load: Load, star: Snapshot) -> None:
     """Replace the nine standard reports, and fail unless their totals agree with the fact."""
     sales = StoredSales(star)
     reports = standard.STANDARD_REPORTS
-    load.replace_all({name: report(sales) for name, report in reports.items()})
+    names = {report: name for name, report in reports.items()}
+
+    def write(report: Callable[[StoredSales], DataFrame]) -> None:
+        load.replace_all({names[report]: report(sales)})
+        if report is standard.revenue_by_month:
+            trend = standard.trend_of(load.read(names[report]))
+            load.replace_all({names[standard.monthly_trend]: trend})
 
-    written = stack(_totals(name, load.read(name)) for name in reports)
-    totals, fact = concurrently(load.spark, [written.collect, standard.reconciliation(sales).first])
-    for name, _, revenue in totals:
-        if reports[name] in _COMPLETE:
-            reconcile(f"revenue in {name}", fact.ca_total, revenue)
+    concurrently(load.spark, [partial(write, r) for r in names if r is not standard.monthly_trend])
+    totals = stack(_totals(name, load.read(name)) for name in reports).collect()
+    revenues = {reports[name]: revenue for name, _, revenue in totals}
+    for report in _COMPLETE:
+        expected = revenues[standard.reconciliation]
+        reconcile(f"revenue in {names[report]}", expected, revenues[report])
     load.replace(REPORT_TOTALS, small_frame(load.spark, totals, REPORT_TOTALS.schema))
 
 
@@ -81,7 +89,7 @@ def export_sales(load: Load, star: Snapshot) -> None:
         .withColumn("type_paiement", payment_mode())
         .withColumnRenamed("type_paiement", "mode_paiement")
     )
-    load.replace(Table.like(SALES_EXPORT, flat, folders=dict(year="annee", month="mois")), flat)
+    load.replace(Table.like(SALES_EXPORT, flat, folders=dict(annee="annee", mois="mois")), flat)
     both = star.read(FACT_SALES), load.read(SALES_EXPORT)
     controls = [control_totals(lines).first for lines in both]
     reconcile("exported rows and revenue", *concurrently(load.spark, controls))

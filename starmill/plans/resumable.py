@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from starmill.incremental.fact_loads import WATERMARK
 from starmill.plans.star_load import check_star, write_dimensions, write_fact_and_quarantines
 from starmill.quality.cleaning import RULES, write_cleaned
 from starmill.sources.staging import Staging
@@ -43,5 +44,7 @@ def load_star_in_stages(
     published = store.snapshot().notes.get("published_runs", [])
     if run_id not in published:
         with store.load(fresh=True) as load:
-            load.adopt(draft.snapshot())
+            finished = draft.snapshot()
+            load.adopt(finished)
+            load.notes[WATERMARK] = finished.notes[WATERMARK]
             load.notes["published_runs"] = [*published, run_id]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from starmill.incremental.fact_loads import WATERMARK
 from starmill.operators.constraints import PRIMARY, Census, enforce
 from starmill.operators.keys import with_surrogate_key
 from starmill.operators.reconcile import reconcile, row_counts
@@ -14,7 +16,7 @@ from starmill.schemas import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES, STAR
 from starmill.session import concurrently, small_frame
 from starmill.sources.scratch import materialize, working_scope
 from starmill.sources.staging import Staging
-from starmill.sources.store import Load, Store
+from starmill.sources.store import Load, Snapshot, Store
 from starmill.star import dimensions, fact
 from starmill.star.calendar import calendar
 
@@ -66,6 +68,13 @@ def working_star(staging: Staging) -> Store:
     return store
 
 
+def checked_star(staging: Staging) -> Snapshot:
+    """The star as ``load_star`` builds and checks it, in a new store in the shared folder."""
+    with Store(staging.spark).load() as load:
+        load_star(load, staging)
+    return load
+
+
 def write_dimensions(load: Load, staging: Staging) -> None:
     """Replace all six dimensions, side by side."""
     concurrently(load.spark, [partial(write_dimension, load, staging, d) for d in DIMENSIONS])
@@ -96,14 +105,19 @@ def reconcile_lines(staged: DataFrame, accepted: DataFrame, rejected: DataFrame)
 
 
 def _write_fact(load: Load, lines: DataFrame) -> None:
-    load.replace(FACT_SALES, with_surrogate_key(lines.selectExpr(*fact.LINE_COLUMNS), FACT_SALES))
+    """Replace the fact, and note on the way the latest purchase, from which increments go on."""
+    written = Observation()
+    rows = with_surrogate_key(lines.selectExpr(*fact.LINE_COLUMNS, "purchased_at"), FACT_SALES)
+    load.replace(FACT_SALES, rows.observe(written, F.expr("string(max(purchased_at)) AS latest")))
+    has_rows = load.tables[FACT_SALES.name]["folders"]
+    load.notes[WATERMARK] = written.get["latest"] if has_rows else None
 
 
 @working_scope()
 def _write_fact_and_rejects(load: Load, staging: Staging) -> None:
     """Judge each line once, and write it to the fact or to the quarantine."""
     lines = fact.with_reason(fact.keyed_lines(staging, load))
-    judged = materialize(lines.selectExpr(*fact.LINE_COLUMNS, "n_rows", "reason"))
+    judged = materialize(lines.selectExpr(*fact.LINE_COLUMNS, "purchased_at", "n_rows", "reason"))
 
     def write_rejects() -> None:
         load.replace(fact.FACT_REJECTS, fact.rejected_lines(staging[STG_ITEMS], judged))

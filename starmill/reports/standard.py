@@ -106,13 +106,16 @@ def top_sellers(sales: Sales, limit: int = 10) -> DataFrame:
 
 def monthly_trend(sales: Sales) -> DataFrame:
     """Revenue by month, its running total in the year, and growth on the last month with sales."""
+    lines = sales.lines("annee", "mois", "montant_total")
+    return trend_of(lines.groupBy("annee", "mois").agg(revenue()))
+
+
+def trend_of(months: DataFrame) -> DataFrame:
+    """The ``monthly_trend`` from rows that already hold each month's revenue."""
     previous = F.lag("ca").over(Window.orderBy("annee", "mois"))
     year_to_date = F.sum("ca").over(Window.partitionBy("annee").orderBy("mois"))
     return (
-        sales.lines("annee", "mois", "montant_total")
-        .groupBy("annee", "mois")
-        .agg(revenue())
-        .withColumn("croissance_pct", growth("ca", previous))
+        months.withColumn("croissance_pct", growth("ca", previous))
         .withColumn("ca_cumule", year_to_date.cast(TOTAL))
         .select("annee", "mois", "ca", "ca_cumule", "croissance_pct")
         .orderBy("annee", "mois")

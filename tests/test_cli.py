@@ -33,15 +33,17 @@ def test_a_warehouse_is_refreshed_updated_and_queried(spark, tmp_path):
     }
     for log, row in logs.items():
         captured = frame(spark, log, [change(1, "U", "2017-04-02", row)])
-        captured.write.parquet(f"{tmp_path}/{log.name}")
+        captured.write.parquet(f"{tmp_path}/{log.name}.parquet")
     for command in [
         ["stage", write_csv_files(tmp_path / "tuesday", tuesday), location],
         ["increment", location],
         ["merge-reviews", location],
-        ["merge-orders", location, f"{tmp_path}/cdc_orders"],
-        ["merge-customers", location, f"{tmp_path}/cdc_customers"],
+        ["merge-orders", location, f"{tmp_path}/cdc_orders.parquet"],
+        ["merge-customers", location, f"{tmp_path}/cdc_customers.parquet"],
         ["reload", location, "201704"],
+        ["update", location, str(tmp_path), "--cutoff", "2018-01-01"],
         ["report", location, "--export"],
+        ["period", location, "2017-04-01", "2017-04-30"],
         ["sql", location, REVENUE_BY_CITY, "--save", f"{tmp_path}/answer"],
     ]:
         assert main(command) == 0
@@ -52,7 +54,7 @@ def test_a_warehouse_is_refreshed_updated_and_queried(spark, tmp_path):
 
     assert main(["refresh", monday, location]) == 0
     assert bag(warehouse.read("q60_reconciliation")) == bag([(1, 11)])
-    assert "watermark" not in warehouse.snapshot().notes
+    assert warehouse.snapshot().notes["watermark"] == "2017-03-05 10:00:00"
 
 
 def test_a_strict_refresh_names_what_is_broken_and_loads_nothing(spark, tmp_path, capsys):

@@ -1,12 +1,13 @@
 """Updates keep surrogate keys and the grain, and can be stopped or repeated at any point."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from starmill.incremental import customers, fact_loads, orders, stored_fact
 from starmill.operators.constraints import ConstraintViolation
-from starmill.plans import star_load
+from starmill.plans import routine, star_load
 from starmill.schemas import (
     CDC_CUSTOMERS,
     CDC_ORDERS,
@@ -18,7 +19,7 @@ from starmill.schemas import (
 from starmill.session import small_frame
 from starmill.sources.store import Store
 from starmill.star.sales import StoredSales
-from tests.support import bag, change, frame, item, order, shop
+from tests.support import bag, change, frame, item, order, shop, shop_tables, staged
 
 ORDERS = [order("march"), order("april", "2017-04-01"), order("may", "2017-05-01 08:00:00")]
 ITEMS = [item(name) for name in ("march", "april", "may", "june")]
@@ -125,6 +126,58 @@ def test_a_reload_empties_months_and_skips_lines_stored_elsewhere(spark, store):
     assert sales_keys(store)["march"] == before["march"]
 
 
+@pytest.mark.parametrize(
+    "steps",
+    [
+        "refresh merge increment reload",
+        "early reload increment merge",
+        "merge early reload increment",
+    ],
+)
+def test_loads_in_any_order_end_with_the_same_fact(spark, store, steps):
+    staging = shop(spark, [*ORDERS, order("june", "2017-06-02")], ITEMS)
+    changes = [
+        change(1, "D", "2017-07-01", order("june")),
+        change(2, "U", "2017-07-01", order("april", "2017-08-01")),
+    ]
+
+    def refresh():
+        with store.load(fresh=True) as load:
+            star_load.write_star(load, staging)
+
+    actions = {
+        "refresh": refresh,
+        "early": partial(fact_loads.load_increment, store, staging, date(2017, 4, 1)),
+        "increment": partial(fact_loads.load_increment, store, staging),
+        "reload": partial(fact_loads.reload_months, store, staging, [201704, 201706]),
+        "merge": partial(
+            fact_loads.merge_order_changes, store, staging, frame(spark, CDC_ORDERS, changes)
+        ),
+    }
+    with store.load() as load:
+        load.replace(FACT_SALES, frame(spark, FACT_SALES, []))
+    for step in steps.split():
+        actions[step]()
+    assert bag(store.read(FACT_SALES).select("order_id", "date_key")) == bag(
+        [("march", 20170305), ("april", 20170801), ("may", 20170501)]
+    )
+
+
+def test_a_routine_run_keeps_keys_and_can_be_repeated(spark):
+    tables = shop_tables([*ORDERS, order("june", "2017-01-02", customer="c2")], ITEMS)
+    tables[CDC_ORDERS] = [change(1, "U", "2017-07-01", order("march", status="Lost"))]
+    tables[CDC_CUSTOMERS] = [change(1, "I", "2017-07-01", ("c2", "u2", None, None, "BB"))]
+    staging, store = staged(spark, tables), Store(spark)
+    routine.start_warehouse(store, staging, date(2017, 5, 1))
+    before = sales_keys(store)
+    routine.update_warehouse(store, staging)
+    updated = store.snapshot()
+    assert len(before) == 2 and before.items() < sales_keys(store).items()
+    assert bag(updated.read("q60_reconciliation")) == bag([(4, 44)])
+    routine.update_warehouse(store, staging)
+    assert store.snapshot().version == updated.version
+
+
 def test_a_late_older_change_does_not_revive_a_deleted_order(spark):
     store = Store(spark)
     orders.store_orders(store, frame(spark, STG_ORDERS, ORDERS[:2]))

@@ -1,9 +1,20 @@
 """Properties of the physical plans that only start to matter on large tables."""
 
 import re
+from datetime import date
+from pathlib import Path
 
+import pytest
+
+from starmill import cli
+from starmill.operators.constraints import ConstraintViolation
+from starmill.plans import jobs as plans
+from starmill.plans import publish, star_load
+from starmill.plans.refresh import layers
 from starmill.reports import jobs as reports
-from tests.support import plan_of
+from starmill.reports import periods
+from starmill.star import fact
+from tests.support import item, order, plan_of, shop, shop_tables, write_tables
 
 
 def test_a_report_reads_and_sorts_no_more_than_it_needs(spark, sample_dir):
@@ -16,3 +27,46 @@ def test_a_report_reads_and_sorts_no_more_than_it_needs(spark, sample_dir):
 def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(reports.top_sellers(spark, sample_dir))
     assert "row_number(), 10, Partial" in plan_of(reports.top_products(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [reports.top_categories, reports.top_sellers])
+def test_top_lists_do_not_sort_the_lines(spark, sample_dir, job):
+    nodes = plan_of(job(spark, sample_dir)).split("\n\n")
+    by_line = [node for node in nodes if re.search(r"Keys .*order_item_id", node)]
+    assert by_line and all("HashAggregate" in node for node in by_line)
+
+
+def test_a_month_is_read_without_the_files_of_other_months(spark, tmp_path):
+    staging = shop(spark, [order("o1"), order("o2", "2017-04-01")], [item("o1"), item("o2")])
+    with layers(spark, str(tmp_path))[1].load() as load:
+        star_load.write_star(load, staging)
+        publish.export_sales(load, star=load)
+    # March is made unreadable for the test, so that opening it would fail.
+    march = tmp_path.glob("**/*mois=*3/*.parquet")
+    assert [file.write_bytes(b"broken" * 9) for file in march] == [54, 54]
+    april = {"fact_sales": "annee_mois = 201704", "sales_wide": "annee = 2017 AND mois = 4"}
+    for table, month in april.items():
+        rows = cli.sql(spark, str(tmp_path), f"SELECT order_id FROM {table} WHERE {month}")
+        assert re.search(r"PartitionFilters: \[.*mois", plan_of(rows))
+        assert rows.collect() == [("o2",)]
+    for report in (periods.from_star, periods.from_export):
+        assert report(load, date(2017, 4, 1), date(2017, 5, 9)).collect() == [("AA", 1, 1, 0, 11)]
+
+
+def test_a_report_runs_on_just_the_tables_it_needs(spark, tmp_path: Path, sample_dir):
+    for name in ("order_items", "orders", "customers", "products", "sellers"):
+        (tmp_path / f"stg_{name}.parquet").symlink_to(f"{sample_dir}/stg_{name}.parquet")
+    alone, among_all = (reports.reconciliation(spark, str(d)) for d in (tmp_path, sample_dir))
+    assert alone.first() == among_all.first()
+
+
+def test_a_doubled_line_stops_the_publishing_of_reports(spark, tmp_path, monkeypatch):
+    def doubled(*arguments, keyed_lines=fact.keyed_lines):
+        lines = keyed_lines(*arguments)
+        return lines.union(lines)
+
+    monkeypatch.setattr(fact, "keyed_lines", doubled)
+    tables = write_tables(tmp_path, shop_tables([order("o1")], [item("o1")]))
+    with pytest.raises(ConstraintViolation):
+        plans.publish_reports(spark, tables, output=f"{tmp_path}/reports")
+    assert not (tmp_path / "reports").exists()
