@@ -4,8 +4,8 @@ One stray quote makes an ordinary CSV reader swallow all the records after it. H
 records only where they are sound: throughout a file that has no fault in them, and elsewhere for
 one correctly quoted record at a time. A well-formed file thus reads exactly as in the normal load.
 
-The other lines are judged by shape. A review starts with ids and ends with two times, and a line
-that completes one ends it, so damage stays inside the record where it happened.
+The other lines are judged by shape. A review starts with ids and ends with two times, and after
+those any line that can start a review does. So damage stays inside the record where it happened.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ _CLOSING = rf'\A{QUOTED_TEXT}"(?:,{_FIELD}){{2,3}}\z'
 _ID = r'"?[^,"\n]*"?'
 _LONG_ID = r' *"? *[\w-]{16,} *"? *'
 _STARTS_WITH_IDS = rf"\A(?:{_LONG_ID},{_ID}|{_ID},{_LONG_ID}),"
+_MAY_START = rf'\A{_ID},{_ID},"? *[^," ]{{0,10}} *"?,'
 _SOME_TIME = r' *\d+[-/]\d+[-/]\d+[^,"\n]*'
 _TIME = rf'("?(?:{_SOME_TIME}| *)"?)'
 _SCORE = r'("[^"\n]*"|[^,\n]*)'
@@ -103,9 +104,10 @@ def _records(lines: DataFrame) -> DataFrame:
     is_whole = text.rlike(_WELL_FORMED) & (is_sound | has_ids)
     ends = ~F.col("goes_on") & (F.col("inside") | is_whole | _ends_in_times(text))
     before = max_before(F.expr("IF(text != '', struct(line_no, ends), NULL)"))
-    follows_an_end = F.expr("before.ends IS NOT FALSE OR before.line_no = header_line")
+    is_first = F.expr("nvl(before.line_no, header_line) = header_line")
+    follows_an_end = F.col("before.ends") & text.rlike(_MAY_START)
     starts = F.expr("NOT inside AND text != ''") & (
-        follows_an_end | has_ids | is_whole | F.col("goes_on")
+        is_first | follows_an_end | has_ids | is_whole | F.col("goes_on")
     )
     marked = running(_with_quoting(lines, running).withColumn("ends", ends), before=before)
     kept = ("file_name", "line_no", "text", "header_line", "ends")

@@ -110,7 +110,7 @@ class StagedSales:
         keys += [code for dimension in labelled for code in _codes(dimension)]
         groups = self.lines(*keys, *_SUMS.values()).groupBy(*keys).agg(*line_totals())
         for dimension in labelled:
-            groups = groups.join(self._members(dimension, by), list(_codes(dimension)))
+            groups = groups.join(self._members(dimension, [*by, *keys]), list(_codes(dimension)))
         groups = groups.select(*by, "nb_lignes", *_SUMS)
         return _regrouped(groups, by) if labelled else groups
 
@@ -141,8 +141,8 @@ class StagedSales:
         }
         (key,) = dimension.natural_key
         members = dimensions.members(cleaned[dimension](self.staging))
-        attributes = _wanted(dimension, columns, but=key)
-        return members.selectExpr(key, *attributes).withColumns(_codes(dimension))
+        codes = [f"{code} AS {name}" for name, code in _codes(dimension).items() if name in columns]
+        return members.selectExpr(key, *_wanted(dimension, columns, but=key), *codes)
 
     @cached_property
     def _hot(self) -> HotKeys:
@@ -168,10 +168,10 @@ def _regrouped(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.groupBy(*by).agg(F.expr("sum(nb_lignes) AS nb_lignes"), *sums)
 
 
-def _codes(dimension: Table) -> dict[str, Column]:
+def _codes(dimension: Table) -> dict[str, str]:
     """Two halves of a 128-bit hash of a member's id, which stand in for a surrogate key."""
     (key,) = dimension.natural_key
-    return {f"{key}_code_{half}": F.xxhash64(F.lit(half), key) for half in (1, 2)}
+    return {f"{key}_code_{half}": f"xxhash64({half}, {key})" for half in (1, 2)}
 
 
 def _order_totals(product: str, seller: str) -> list[Column]:

@@ -151,6 +151,7 @@ def test_damage_stays_inside_its_record(spark):
         '"a 5" screen"': 'a 5" screen',
         '"two\nlines': "two\nlines",
         "bare, comma": "bare, comma",
+        "asked,2018-01-02,2018-01-03\nno answer": "asked,2018-01-02,2018-01-03\nno answer",
     }
     ids, times = f"{'a' * 32},{'b' * 32}", "2018-01-02,2018-01-03 10:00:00"
     records = [f"{ids},5,,{comment},{times}\n r 1,o,1,,fine,{times}\n" for comment in damaged]
