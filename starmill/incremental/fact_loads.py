@@ -29,7 +29,7 @@ from starmill.sources.staging import Staging
 from starmill.sources.store import Load, Snapshot, Store
 from starmill.star.calendar import IN_CALENDAR
 from starmill.star.dimensions import MEMBERS
-from starmill.star.fact import LINE_COLUMNS, accepted, keyed_lines
+from starmill.star.fact import LINE_COLUMNS, PURCHASE_MONTH, accepted, keyed_lines
 from starmill.star.orders import ORDER_TIMES, best_reviews
 
 WATERMARK = "watermark"
@@ -146,7 +146,7 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
         orders = orders_of_period(staging, period)
         lines = accepted(keyed_lines(staging, load, of_orders=orders)).where(period)
         stored = stored_fact.lines_of(load, orders)
-        elsewhere = stored.where(f"{stored_fact.PURCHASE_MONTH} NOT {chosen}")
+        elsewhere = stored.where(f"{PURCHASE_MONTH} NOT {chosen}")
         rows = stored_fact.with_sales_keys(load, stored_fact.not_among(lines, elsewhere), stored)
         load.append(FACT_SALES, rows, replacing=months)
         stored_fact.check_fact(load, orders)

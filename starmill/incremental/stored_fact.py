@@ -13,9 +13,7 @@ from starmill.operators.keys import with_unused_keys
 from starmill.schemas import FACT_SALES, GRAIN
 from starmill.sources.scratch import materialize
 from starmill.sources.store import Load
-from starmill.star.fact import LINE_COLUMNS
-
-PURCHASE_MONTH = FACT_SALES.folders["annee_mois"]
+from starmill.star.fact import LINE_COLUMNS, PURCHASE_MONTH
 
 
 class DuplicateLoad(ConstraintViolation):

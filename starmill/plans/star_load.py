@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.incremental.fact_loads import WATERMARK
@@ -54,10 +54,12 @@ def check_star(load: Load, staging: Staging) -> None:
     load.replace(STAR_COUNTS, small_frame(load.spark, counts, STAR_COUNTS.schema))
 
 
+@working_scope()
 def write_star(load: Load, staging: Staging) -> None:
     """Write the seven tables of the star, without quarantine tables or checks."""
     write_dimensions(load, staging)
-    _write_fact(load, fact.accepted(fact.keyed_lines(staging, load)))
+    lines = fact.accepted(fact.keyed_lines(staging, load))
+    _write_fact(load, materialize(lines.selectExpr(*fact.LINE_COLUMNS, "purchased_at")))
 
 
 def working_star(staging: Staging) -> Store:
@@ -105,12 +107,12 @@ def reconcile_lines(staged: DataFrame, accepted: DataFrame, rejected: DataFrame)
 
 
 def _write_fact(load: Load, lines: DataFrame) -> None:
-    """Replace the fact, and note on the way the latest purchase, from which increments go on."""
-    written = Observation()
-    rows = with_surrogate_key(lines.selectExpr(*fact.LINE_COLUMNS, "purchased_at"), FACT_SALES)
-    load.replace(FACT_SALES, rows.observe(written, F.expr("string(max(purchased_at)) AS latest")))
-    has_rows = load.tables[FACT_SALES.name]["folders"]
-    load.notes[WATERMARK] = written.get["latest"] if has_rows else None
+    """Replace the fact by stored lines, and note the last purchase, from which increments go on."""
+    totals = F.expr("count(*) AS n_lines"), F.expr("string(max(purchased_at)) AS latest")
+    months = lines.groupBy(F.expr(fact.PURCHASE_MONTH)).agg(*totals).collect()
+    rows = fact.numbered_by_month(lines, {month: n_lines for month, n_lines, _ in months})
+    load.replace(FACT_SALES, rows, rebalance=False)
+    load.notes[WATERMARK] = max((month.latest for month in months), default=None)
 
 
 @working_scope()

@@ -167,9 +167,12 @@ class Snapshot:
 class Load(Snapshot):
     """Unpublished writes on top of a snapshot. Reading a load shows its own writes."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, cast to the declared columns, the table's only contents."""
-        self.tables[table.name] = _describe(table, self._write(table, rows))
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows``, cast to the declared columns, the table's only contents.
+
+        Rows that are already arranged by the table's partitions need no ``rebalance``.
+        """
+        self.tables[table.name] = _describe(table, self._write(table, rows, rebalance=rebalance))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several derived tables, given by name, side by side."""
@@ -251,7 +254,9 @@ class Load(Snapshot):
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/load-{self.version:06d}-{uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame, *extra: str) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, *extra: str, rebalance: bool = True
+    ) -> list[str]:
         folder = self._new_folder(table)
         absent = {name: value for name, value in table.defaults.items() if name not in rows.columns}
         rows = rows.selectExpr(
@@ -263,8 +268,8 @@ class Load(Snapshot):
             rows.write.parquet(self.files.path(folder))
             return [folder]
         # Rebalancing splits large partitions and merges small ones, for files of even size.
-        writer = rows.hint("rebalance", *table.folders).write.partitionBy(*table.folders)
-        writer.parquet(self.files.path(folder))
+        rows = rows.hint("rebalance", *table.folders) if rebalance else rows
+        rows.write.partitionBy(*table.folders).parquet(self.files.path(folder))
         return self.files.glob(folder + "/*=*" * len(table.folders))
 
 

@@ -9,8 +9,9 @@ shuffle. The lines meet the finished orders last. Joins on a hot id are salted.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.text import is_blank
@@ -43,6 +44,9 @@ FACT_REJECTS = Table("fact_sales_rejects", {**STG_ITEMS.declared, "reason": "str
 LINE_COLUMNS = [column for column in FACT_SALES.columns if column != FACT_SALES.primary_key]
 ITEM_IDS = ("order_id", "product_id", "seller_id")
 MISSING_KEY, EXACT_COPY = "missing_key", "exact_copy"
+PURCHASE_MONTH = FACT_SALES.folders["annee_mois"]
+# A task numbers and writes a thousandth of the fact, as far as that gives files of a fair size.
+MIN_LANE_ROWS, MAX_LANE_ROWS = 50_000, 5_000_000
 
 # Each reason to reject a line, most telling first, with the column and the test it must pass.
 QUALITY_GATE = {
@@ -91,11 +95,15 @@ def with_members(rows: DataFrame, members: Members, hot: HotKeys, *dimensions: T
 
 
 def candidate_items(items: DataFrame, members: Members, hot: HotKeys) -> DataFrame:
-    """One row per order and position, with its amounts, product and seller."""
+    """One row per order and position, with its amounts, product and seller.
+
+    Unless an order is hot, one shuffle by order serves both this and the join to the orders.
+    """
     raw = with_fingerprint(items.where(~lacks_key()), GRAIN)
+    raw = with_members(raw, members, hot, DIM_SELLER, DIM_PRODUCT)
     names = dict(conflicting="line_conflicting", price="prix_unitaire", freight_value="frais_port")
     return (
-        one_per_key(with_members(raw, members, hot, DIM_SELLER, DIM_PRODUCT), GRAIN)
+        one_per_key(raw if "order_id" in hot else raw.repartition("order_id"), GRAIN)
         .selectExpr(
             "*", "1 AS quantite", f"try_cast(price + freight_value AS {AMOUNT}) AS montant_total"
         )
@@ -139,6 +147,23 @@ def keyed_lines(staging: Staging, star: Snapshot, of_orders: DataFrame | None =
     return candidate_lines(items, candidate_orders(staging, members, hot), hot)
 
 
+def numbered_by_month(lines: DataFrame, n_lines: Mapping[int, int]) -> DataFrame:
+    """Give accepted lines their ``sales_key``, by a shuffle that also arranges them for writing.
+
+    Each month, as yyyymm, is dealt into as many lanes as its ``n_lines`` need, and no file holds
+    less than a lane. A lane numbers its own rows, so a retried task gives the same keys.
+    """
+    lane_rows = min(max(sum(n_lines.values()) // 1000, MIN_LANE_ROWS), MAX_LANE_ROWS)
+    draw, lanes, n_lanes = f"xxhash64({', '.join(GRAIN)})", [], 0
+    for month, count in sorted(n_lines.items()):
+        lanes.append(f"WHEN {month} THEN {n_lanes} + pmod({draw}, {ceil(count / lane_rows)})")
+        n_lanes += ceil(count / lane_rows)
+    lane = F.expr(f"CASE {PURCHASE_MONTH} {' '.join(lanes)} END" if lanes else draw)
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*GRAIN)) - 1
+    key = turn.cast("bigint") * n_lanes + F.col("lane") + 1
+    return lines.withColumn("lane", lane).withColumn("sales_key", key).drop("lane")
+
+
 def passes_gate(columns: Collection[str]) -> Column:
     """Whether a candidate with these columns passes every check that applies to it."""
     tests = [f"{column} {test}" for column, test in QUALITY_GATE.values() if column in columns]

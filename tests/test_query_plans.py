@@ -13,8 +13,11 @@ from starmill.plans import publish, star_load
 from starmill.plans.refresh import layers
 from starmill.reports import jobs as reports
 from starmill.reports import periods
+from starmill.schemas import FACT_SALES
+from starmill.session import changed_settings
+from starmill.sources.staging import Staging
 from starmill.star import fact
-from tests.support import item, order, plan_of, shop, shop_tables, write_tables
+from tests.support import NO_BROADCASTS, item, order, plan_of, shop, shop_tables, write_tables
 
 
 def test_a_report_reads_and_sorts_no_more_than_it_needs(spark, sample_dir):
@@ -36,6 +39,25 @@ def test_top_lists_do_not_sort_the_lines(spark, sample_dir, job):
     assert by_line and all("HashAggregate" in node for node in by_line)
 
 
+def test_lines_take_at_most_four_shuffles_on_their_way_into_the_fact(spark, awkward_dir, monkeypatch):
+    def shuffles_of_lines(node) -> list[int]:
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        if not children:
+            return [0] if "order_item_id" in node.output().toString() else []
+        is_shuffle = node.nodeName() == "Exchange"
+        return [n + is_shuffle for child in children for n in shuffles_of_lines(child)]
+
+    staging = Staging.from_parquet(spark, awkward_dir)
+    star = star_load.working_star(staging).snapshot()
+    months = dict(star.read(FACT_SALES, with_levels=True).groupBy("annee_mois").count().collect())
+    monkeypatch.setattr(fact, "MIN_LANE_ROWS", 2)
+    with changed_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        rows = fact.numbered_by_month(fact.accepted(fact.keyed_lines(staging, star)), months)
+        assert shuffles_of_lines(rows._jdf.queryExecution().executedPlan()) == [4]
+        keys = [row.sales_key for row in rows.collect()]
+    assert len(set(keys)) == star.read(FACT_SALES).count() and min(keys) > 0
+
+
 def test_a_month_is_read_without_the_files_of_other_months(spark, tmp_path):
     staging = shop(spark, [order("o1"), order("o2", "2017-04-01")], [item("o1"), item("o2")])
     with layers(spark, str(tmp_path))[1].load() as load:
