@@ -39,7 +39,7 @@ def test_top_lists_do_not_sort_the_lines(spark, sample_dir, job):
     assert by_line and all("HashAggregate" in node for node in by_line)
 
 
-def test_lines_take_at_most_four_shuffles_on_their_way_into_the_fact(spark, awkward_dir, monkeypatch):
+def test_lines_reach_the_fact_in_four_shuffles(spark, awkward_dir, monkeypatch):
     def shuffles_of_lines(node) -> list[int]:
         children = [node.children().apply(n) for n in range(node.children().size())]
         if not children:
