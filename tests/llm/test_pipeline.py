@@ -26,7 +26,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     clean = [row(n, prose(n)) for n in range(150)] + [row(None, prose(-1, 40_000))]
     toxic = [row(n, f"{prose(n)}\nLo grobnik mi.") for n in range(200, 250)]
     junk = [row(300, None), row(301, ""), row(302, prose(302).replace(" ", " ### "))]
-    copies = [clean[3], row(400, prose(4)), row(401, prose(5).encode().upper().decode())]
+    copies = [clean[3], row(400, prose(4)), row(401, prose(5).replace(" k", "  K"))]
     private, redacted = (row(500, f"{prose(500)} {x}") for x in ("ann@mail.example.com", "[EMAIL]"))
     labels = [(doc[0], int(doc in toxic)) for doc in clean + toxic]
     folder = write_corpus(spark, tmp_path, [*clean, *toxic, *junk, *copies, private], labels)
