@@ -1,8 +1,11 @@
 """The main text of web pages: what is left when the site's template is subtracted.
 
-Pages of one host that are next to each other in the order of their URL paths nearly always come
-from the same template. A page's lines are aligned with those of its nearest such neighbour by a
-longest common subsequence, and the aligned lines are deleted.
+Pages of one host that are next to each other in the order of their URL paths mostly come from the
+same template. A page's lines are aligned with those of its nearest such neighbour by a longest
+common subsequence, and the aligned lines are deleted.
+
+A host may also mix templates under one path, as after a redesign or on a blog platform. So a page
+is paired as well with the nearest ones that have its *frame*: the same first and last line.
 
 Two things differencing cannot know, and there the markup decides. Adverts, comments and some menus
 change from page to page, so lines that are marked as such go even if they are not shared. And
@@ -15,7 +18,6 @@ import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,16 @@ from starmill.operators.windows import SLICE, max_before, min_after, range_slice
 
 # An address's host, without scheme, user, "www." or port, and its path with the query.
 _URL = r"(?i)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*/?([^#]*)"
+_HASH_BYTES = 4
 
 
 def extract_text(pages: DataFrame, max_shared: float = 0.95, use_markup: bool = True) -> DataFrame:
     """Replace each page's whole ``html`` by its main ``text``, one block on each line.
 
     ``n_shared`` counts the lines that differencing found. A neighbour with over ``max_shared``
-    of a page's text is a copy, which tells nothing about the template; the other one is then used.
-    Two equally near neighbours must agree. Without ``use_markup``, only differencing deletes.
+    of a page's text is a copy, which tells nothing about the template; another one is then used.
+    Neighbours that open or close as the page does go before all others, and equally near ones must
+    agree. Without ``use_markup``, only differencing deletes.
 
     Every row gives one row, repeated or not, and a null or empty page an empty text. A page that
     has no ``url``, or is alone on its host, has no neighbour; pages of the same address are not
@@ -68,7 +72,10 @@ def _url_part(number: int) -> Column:
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """For each address, the line hashes of those before and after it, and how near they are."""
+    """For each address, the line hashes of at most four others, and how near they are.
+
+    They come before and after it in two series: its host's pages, and those of its frame there.
+    """
     located = rows.where(~F.col("address").startswith("/"))
     profiles = (
         with_computed(located, _profile, "hashes binary", "html")
@@ -76,9 +83,12 @@ def _neighbours(rows: DataFrame) -> DataFrame:
         .agg(F.max_by("hashes", F.struct(F.length("hashes"), "hashes")).alias("hashes"))
     )
     host, profile = F.substring_index("address", "/", 1), F.struct("address", "hashes")
+    frame = F.substring("hashes", 1, _HASH_BYTES), F.substring("hashes", -_HASH_BYTES, _HASH_BYTES)
+    series = F.explode(F.array(F.xxhash64(host), F.xxhash64(host, *frame)))
+    listed = profiles.where("length(hashes) > 0").withColumn("series", series)
     ordered = with_running(
-        range_slices(profiles, ["address"]).withColumn("host", host),
-        group=["host"],
+        range_slices(listed, ["series", "address"]),
+        group=["series"],
         order=["address"],
         slice_by=F.col(SLICE),
         before=max_before(profile),
@@ -89,17 +99,21 @@ def _neighbours(rows: DataFrame) -> DataFrame:
         same_steps = f"zip_with(split(address, '/'), split({side}.address, '/'), (a, b) -> a <=> b)"
         return f"struct(array_position({same_steps}, false) AS nearness, {side}.hashes)"
 
-    return ordered.selectExpr(
-        "address", f"array({neighbour('before')}, {neighbour('after')}) AS neighbours"
-    )
+    both = F.expr(f"array({neighbour('before')}, {neighbour('after')})")
+    distinct = F.array_distinct(F.flatten(F.collect_list(both)))
+    return ordered.groupBy("address").agg(distinct.alias("neighbours"))
 
 
 def _hashes(lines: Sequence[Line]) -> list[int]:
     return [zlib.crc32(line.text.encode()) for line in lines]
 
 
+def _packed(hashes: Sequence[int]) -> bytes:
+    return np.array(hashes, "<u4").tobytes()
+
+
 def _profile(pages: pa.Array) -> list[list[bytes]]:
-    return [[np.array(_hashes(lines_of(page.as_py())), "<u4").tobytes() for page in pages]]
+    return [[_packed(_hashes(lines_of(page.as_py()))) for page in pages]]
 
 
 def _subtract(max_shared: float, use_markup: bool, pages: pa.Array, neighbours: pa.Array) -> tuple:
@@ -117,7 +131,12 @@ def _subtract(max_shared: float, use_markup: bool, pages: pa.Array, neighbours:
 def _template(lines: Sequence[Line], neighbours: list[dict], max_shared: float) -> set[int]:
     """The places of the lines that the nearest neighbours have too, unless those are copies."""
     hashes, lengths = _hashes(lines), [len(line.text) for line in lines]
-    nearness = itemgetter("nearness")
+    opening, closing = _packed(hashes[:1]), _packed(hashes[-1:])
+
+    def nearness(neighbour: dict) -> tuple[bool, int]:
+        others = neighbour["hashes"]
+        return others.startswith(opening) or others.endswith(closing), neighbour["nearness"]
+
     for _, equally_near in groupby(sorted(neighbours, key=nearness, reverse=True), nearness):
         found = [aligned(hashes, np.frombuffer(n["hashes"], "<u4").tolist()) for n in equally_near]
         telling = [at for at in found if sum(lengths[n] for n in at) <= max_shared * sum(lengths)]

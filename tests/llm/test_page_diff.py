@@ -76,6 +76,24 @@ def test_each_section_of_each_host_loses_its_own_template(spark, hot_from, use_m
     assert texts == ["\n".join(paragraphs(n)) for n in [*range(len(pages)), *[7] * 20]]
 
 
+def test_templates_that_alternate_under_one_path_are_each_found(spark):
+    pages = [(f"//a.example/{n:02}", plain_page(f"blog {n % 5}", paragraphs(n))) for n in range(20)]
+    texts = extracted(spark, pages, use_markup=False)
+    assert texts == ["\n".join(paragraphs(n)) for n in range(20)]
+
+
+def test_a_template_is_not_borrowed_from_another_host(spark):
+    pages = [(f"//{host}.example/1", plain_page("a", paragraphs(n))) for n, host in enumerate("ab")]
+    assert all(text.startswith("Welcome to a") for text in extracted(spark, pages))
+
+
+def test_a_revision_of_the_same_title_does_not_erase_the_article(spark):
+    articles = [["Title", *paragraphs(0)], *map(paragraphs, (1, 2)), ["Title", *paragraphs(0)[:1]]]
+    articles[3] += paragraphs(3)
+    pages = [(f"//a.example/{n}", "<p>".join([*lines, "End"])) for n, lines in enumerate(articles)]
+    assert extracted(spark, pages) == ["\n".join(lines) for lines in articles]
+
+
 def test_a_copy_next_door_does_not_erase_the_article(spark):
     seeds = [1, 2, 2, 3]
     pages = [(f"//a.example/{n}", plain_page("a", paragraphs(s))) for n, s in enumerate(seeds)]
