@@ -14,6 +14,7 @@ articles quote and copy each other, so the prose of a marked article stays even
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.frames import text_of, with_computed
 from starmill.llm.html_lines import ARTICLE, PAGE, Line, lines_of
-from starmill.operators.skew import balanced_join
+from starmill.operators.skew import hot_keys, salted_join
 from starmill.operators.windows import SLICE, max_before, min_after, range_slices, with_running
 
 # An address's host, without scheme, user, "www." or port, and its path with the query.
@@ -46,16 +47,19 @@ def extract_text(pages: DataFrame, max_shared: float = 0.95, use_markup: bool =
     has no ``url``, or is alone on its host, has no neighbour; pages of the same address are not
     compared. Other columns pass through, nulls included, unless a new one takes their name.
 
-    Only hashes of lines are sorted by address, in ranges, so a host may be of any size.
+    Only hashes of lines are sorted by address, in ranges, so a host may be of any size. The lines
+    themselves are shuffled once, compressed and without their markup.
     """
     rows = pages.select(
         F.struct("*").dropFields("html", "text", "n_shared").alias("row"),
         F.concat_ws("/", F.lower(_url_part(1)), _url_part(2)).alias("address"),
         text_of("html").alias("html"),
     )
-    paired = balanced_join(rows, _neighbours(rows), "address", "html")
+    parsed = with_computed(rows, _compressed_lines, "lines binary", "html").drop("html")
+    hot = hot_keys(rows.select("address"))
+    paired = salted_join(parsed, _neighbours(rows), "address", hot, spread_by=["lines"])
     kernel = partial(_subtract, max_shared, use_markup)
-    texts = with_computed(paired, kernel, "text string, n_shared bigint", "html", "neighbours")
+    texts = with_computed(paired, kernel, "text string, n_shared bigint", "lines", "neighbours")
     return texts.select("row.*", "text", "n_shared")
 
 
@@ -116,10 +120,15 @@ def _profile(pages: pa.Array) -> list[list[bytes]]:
     return [[_packed(_hashes(lines_of(page.as_py()))) for page in pages]]
 
 
+def _compressed_lines(pages: pa.Array) -> list[list[bytes]]:
+    listed = (json.dumps(lines_of(page.as_py()), ensure_ascii=False) for page in pages)
+    return [[zlib.compress(lines.encode()) for lines in listed]]
+
+
 def _subtract(max_shared: float, use_markup: bool, pages: pa.Array, neighbours: pa.Array) -> tuple:
     texts, n_shared = [], []
     for page, near in zip(pages, neighbours):
-        lines = lines_of(page.as_py())
+        lines = [*map(Line._make, json.loads(zlib.decompress(page.as_py())))]
         shared = _template(lines, [n for n in near.as_py() or () if n["hashes"]], max_shared)
         own = (line for place, line in enumerate(lines) if place not in shared)
         kept = _content(lines, shared) if use_markup else own
