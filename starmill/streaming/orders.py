@@ -67,7 +67,9 @@ ALERTS = Table(
     dict(order_id=ID, estimated_date="date", resolved="boolean", retard_jours="int"),
     natural_key=("order_id",),
 )
-AWAITED = Table("awaited_orders", dict(order_id=ID, estimated_date="date"))
+AWAITED = Table(
+    "awaited_orders", dict(order_id=ID, estimated_date="date"), natural_key=("order_id",)
+)
 
 
 def _envelopes(changes: DataFrame) -> DataFrame:
@@ -153,7 +155,8 @@ def overdue_alerts(changes: DataFrame) -> StreamJob:
     """Alert on orders past their promised day; resolve on delivery, withdraw if disproved.
 
     The clock is the latest change seen. Orders still awaited are kept in a small table of their
-    own, so that a new day raises their alerts without a look at any settled order.
+    own, so that a new day raises their alerts without a look at any settled order. Within a day,
+    a batch reads no stored order and writes only those that it changes.
     """
     times = order_times()
     verdicts = changes.select(
@@ -176,7 +179,8 @@ def _merge_alerts(load: Load, batch: DataFrame) -> None:
     if new_day:
         load.notes["today"] = latest_day
 
-    orders = stack([changed, load.read(AWAITED).join(changed, "order_id", "left_anti")]).selectExpr(
+    waiting = [load.read(AWAITED).join(changed, "order_id", "anti")] if new_day else []
+    orders = stack([changed, *waiting]).selectExpr(
         "order_id",
         "estimated_date",
         "change_id IS NOT NULL AS changed",
@@ -186,11 +190,10 @@ def _merge_alerts(load: Load, batch: DataFrame) -> None:
         "datediff(counted_until, estimated_date) AS retard_jours",
         "(retard_jours > 0) IS TRUE AS overdue",
     )
-    news = orders.where("changed OR overdue" if new_day else "changed")
     concurrently(
         load.spark,
         [
-            partial(load.upsert, ALERTS, news, removed="NOT overdue"),
-            partial(load.replace, AWAITED, orders.where("awaited")),
+            partial(load.upsert, ALERTS, orders.where("changed OR overdue"), removed="NOT overdue"),
+            partial(load.upsert, AWAITED, orders.where("changed"), removed="NOT awaited"),
         ],
     )

@@ -76,6 +76,20 @@ def test_alerts_rise_with_the_clock_and_are_resolved_or_withdrawn(store, deliver
     ) == bag([("o1", due, True, 3)])
 
 
+def test_a_batch_writes_only_the_awaited_orders_that_it_changes(spark, store, deliver):
+    def shipped(number):
+        row = order(f"o{number}", status="shipped", promised="2017-03-10")
+        return change(number, "I", "2017-03-05", row)
+
+    deliver(orders.overdue_alerts, CDC_ORDERS, [shipped(n) for n in range(5)])
+    before = set(store.read(orders.AWAITED).inputFiles())
+    canceled = change(6, "U", "2017-03-05", order("o0", status="canceled"))
+    deliver(orders.overdue_alerts, CDC_ORDERS, [shipped(5), canceled])
+    awaited = store.read(orders.AWAITED)
+    assert bag(awaited.select("order_id")) == bag((f"o{n}",) for n in range(1, 6))
+    assert spark.read.parquet(*set(awaited.inputFiles()) - before).count() == 2
+
+
 def test_a_contradicting_line_withdraws_the_loaded_one(spark, store, deliver):
     staging = shop(spark, [order("o1")])
     with store.load() as load:
