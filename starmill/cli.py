@@ -25,6 +25,7 @@ from starmill.sources.ingest import LOAD_COUNTS
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
 from starmill.star.dimensions import MEMBERS
+from starmill.star.views import create_views
 
 _JOB_PACKAGES = (
     "sources",
@@ -147,7 +148,7 @@ def period(spark: SparkSession, location: str, first_day: date, last_day: date)
 def sql(spark: SparkSession, location: str, query: str) -> DataFrame:
     """Run Spark SQL over the published tables of both layers."""
     for layer in reversed(layers(spark, location)):
-        layer.snapshot().create_views()
+        create_views(layer.snapshot())
     return spark.sql(query)
 
 

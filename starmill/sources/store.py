@@ -40,6 +40,7 @@ class Store:
         self.spark = spark
         self.files = Files(spark, root or new_folder(spark, "store"))
         self._manifests = manifests
+        self._last_seen = 0
 
     def draft(self, name: str) -> Store:
         """A private line of manifests over the same folder, for work that spans several loads."""
@@ -47,10 +48,12 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as last published. Later loads do not change a snapshot."""
-        latest = self.files.last(f"{literal(self._manifests)}/*.json")
+        latest = self._latest_manifest()
         if latest is None:
             return Snapshot(self, version=0, tables={}, notes={})
-        return Snapshot(self, **json.loads(self.files.read_text(latest)))
+        snapshot = Snapshot(self, **json.loads(self.files.read_text(latest)))
+        self._last_seen = snapshot.version
+        return snapshot
 
     def read(self, table: Table | str) -> DataFrame:
         """A table as last published."""
@@ -68,8 +71,7 @@ class Store:
         yield load
         if (load.tables, load.notes) != (base.tables, base.notes):
             manifest = dict(version=load.version, tables=load.tables, notes=load.notes)
-            name = f"{self._manifests}/{load.version:012d}.json"
-            self.files.create_text(name, json.dumps(manifest, indent=1))
+            self.files.create_text(self._manifest(load.version), json.dumps(manifest, indent=1))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the table ``name`` and return them as stored."""
@@ -87,6 +89,18 @@ class Store:
         }
         return [self.files.path(f) for f in self.files.glob("*/load-*") if f not in in_use]
 
+    def _manifest(self, version: int) -> str:
+        return f"{self._manifests}/{version:012d}.json"
+
+    def _latest_manifest(self) -> str | None:
+        """Only the first look lists the manifests. Later ones count on from the last one seen."""
+        version = self._last_seen
+        if not self.files.exists(self._manifest(version)):
+            return self.files.last(f"{literal(self._manifests)}/*.json")
+        while self.files.exists(self._manifest(version + 1)):
+            version += 1
+        return self._manifest(version)
+
 
 class Snapshot:
     """The tables and notes of a store at one version."""
@@ -126,11 +140,6 @@ class Snapshot:
         """The rows in the partition folders with the given values."""
         return self.with_partitions(table, values).read(table)
 
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, with its partition levels."""
-        for name in self.tables:
-            self.read(name, with_levels=True).createOrReplaceTempView(name)
-
     def _entry(self, table: Table | str) -> dict:
         if isinstance(table, str):
             return self.tables[table]
@@ -204,7 +213,7 @@ class Load(Snapshot):
         entry = self._entry(table)
         marks = f"{removed} AS {REMOVED}", f"{len(entry['upserts'])} AS _turn"
         upserts = entry["upserts"] + self._write(table, rows, *marks)
-        self.tables[table.name] = {**entry, "upserts": upserts}
+        self.tables[table.name] = {**entry, "key": [*table.natural_key], "upserts": upserts}
         if len(upserts) >= MAX_PENDING_UPSERTS:
             self._settle_upserts(table)
 

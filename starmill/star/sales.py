@@ -26,6 +26,7 @@ from starmill.schemas import (
     TOTAL,
     Table,
 )
+from starmill.session import fits_broadcast
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot
 from starmill.star import dimensions, fact
@@ -76,12 +77,15 @@ class StoredSales:
 
     def described(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The named columns of ``rows``, and of the members that their surrogate keys point to."""
-        joined = _joined(columns)
+        joined = {
+            dimension: self.star.read(dimension).selectExpr(dimension.primary_key, *attributes)
+            for dimension, attributes in _joined(columns).items()
+        }
         identity = [column for column in GRAIN if column in rows.columns]
-        keys = [dimension.primary_key for dimension in _GROWING if dimension in joined]
+        # Only a join that shuffles can be skewed, so only that is worth a search for hot keys.
+        keys = [d.primary_key for d in _GROWING if d in joined and not fits_broadcast(joined[d])]
         hot = hot_keys(self.star.read(FACT_SALES).select(*keys)) if identity and keys else {}
-        for dimension, attributes in joined.items():
-            members = self.star.read(dimension).selectExpr(dimension.primary_key, *attributes)
+        for dimension, members in joined.items():
             rows = salted_join(rows, members, dimension.primary_key, hot, spread_by=identity)
         return rows.selectExpr(*columns)
 

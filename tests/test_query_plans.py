@@ -16,7 +16,7 @@ from starmill.reports import periods
 from starmill.schemas import FACT_SALES
 from starmill.session import changed_settings
 from starmill.sources.staging import Staging
-from starmill.star import fact
+from starmill.star import fact, sales
 from tests.support import NO_BROADCASTS, item, order, plan_of, shop, shop_tables, write_tables
 
 
@@ -66,8 +66,14 @@ def test_a_month_is_read_without_the_files_of_other_months(spark, tmp_path):
     # March is made unreadable for the test, so that opening it would fail.
     march = tmp_path.glob("**/*mois=*3/*.parquet")
     assert [file.write_bytes(b"broken" * 9) for file in march] == [54, 54]
-    april = {"fact_sales": "annee_mois = 201704", "sales_wide": "annee = 2017 AND mois = 4"}
-    for table, month in april.items():
+    april = [
+        ("fact_sales", "annee_mois = 201704"),
+        ("fact_sales", "date_key BETWEEN 20170401 AND 20170430"),
+        ("fact_sales", "date_key DIV 100 = 201704"),
+        ("sales_wide", "annee = 2017 AND mois = 4"),
+        ("sales_wide", "full_date BETWEEN '2017-04-01' AND '2017-04-30'"),
+    ]
+    for table, month in april:
         rows = cli.sql(spark, str(tmp_path), f"SELECT order_id FROM {table} WHERE {month}")
         assert re.search(r"PartitionFilters: \[.*mois", plan_of(rows))
         assert rows.collect() == [("o2",)]
@@ -75,6 +81,17 @@ def test_a_month_is_read_without_the_files_of_other_months(spark, tmp_path):
         assert report(load, date(2017, 4, 1), date(2017, 5, 9)).collect() == [("AA", 1, 1, 0, 11)]
 
 
+def test_the_stored_fact_is_searched_for_hot_keys_only_before_a_shuffle(spark, monkeypatch):
+    stored = star_load.working_star(shop(spark, [order("o1")], [item("o1")])).snapshot()
+    searched = []
+    monkeypatch.setattr(sales, "hot_keys", lambda keys: searched.extend(keys.columns) or {})
+    sales.StoredSales(stored).lines("seller_id")
+    assert not searched
+    with changed_settings(spark, NO_BROADCASTS):
+        sales.StoredSales(stored).lines("seller_id")
+    assert searched == ["seller_key"]
+
+
 def test_a_report_runs_on_just_the_tables_it_needs(spark, tmp_path: Path, sample_dir):
     for name in ("order_items", "orders", "customers", "products", "sellers"):
         (tmp_path / f"stg_{name}.parquet").symlink_to(f"{sample_dir}/stg_{name}.parquet")

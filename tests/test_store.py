@@ -8,6 +8,7 @@ import pytest
 from starmill.schemas import Table
 from starmill.session import concurrently
 from starmill.sources import scratch
+from starmill.sources.files import Files
 from starmill.sources.store import MAX_PENDING_UPSERTS, Store
 from tests.support import bag, frame
 
@@ -43,6 +44,16 @@ def test_a_snapshot_outlives_a_fresh_load(spark, store):
     assert bag(before.read(STOCK)) == bag([("a", 1), ("b", 2)])
 
 
+def test_manifests_are_listed_once_however_many_loads_follow(spark, store, monkeypatch):
+    reader = Store(spark, store.files.root)
+    assert reader.snapshot().version == store.snapshot().version == 1
+    monkeypatch.delattr(Files, "last")
+    for bookmark in range(2, 6):
+        with store.load() as load:
+            load.notes["bookmark"] = bookmark
+    assert reader.snapshot().notes == {"bookmark": 5}
+
+
 def test_a_default_fills_an_absent_column_but_not_a_null(spark, store):
     table = Table("counted", STOCK.declared, defaults={"n": 1})
     rows = frame(spark, STOCK, [("a", None)])
