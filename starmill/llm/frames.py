@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 # Kernels hold a multiple of their input, so this and the longest row bound a worker's memory.
 BATCH_BYTES = 8 << 20
+# Kernels that keep several numbers for every word work on a batch in parts of about this size.
+PART_BYTES = 2 << 20
 
 Kernel = Callable[..., Sequence]
 
@@ -37,17 +39,21 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
 
 
-def with_computed(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str, in_parts: bool = False
+) -> DataFrame:
     """Add the columns that ``kernel`` computes for each row, in place of any of the same name.
 
     They are unpacked by a generator, so the kernel runs once however often later filters and
-    projections use them, and filters on the other columns still reach the scan.
+    projections use them, and filters on the other columns still reach the scan. With ``in_parts``
+    it gets about ``PART_BYTES`` at a time, and always whole rows.
     """
     bound_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return _as_batch(kernel(*arrays), fields).to_struct_array()
+        parts = _parts(arrays) if in_parts else [arrays]
+        return pa.concat_arrays([_as_batch(kernel(*p), fields).to_struct_array() for p in parts])
 
     computed = F.arrow_udf(compute, schema)(*inputs)
     temporary = [f"{name}_{max(map(len, rows.columns)) * '_'}" for name in fields.names]
@@ -69,6 +75,12 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return rows.mapInArrow(compute, schema)
 
 
+def _parts(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+    n_rows, n_bytes = len(arrays[0]), sum(array.nbytes for array in arrays)
+    step = max(1, n_rows * PART_BYTES // max(n_bytes, 1))
+    return ([array.slice(start, step) for array in arrays] for start in range(0, n_rows, step))
+
+
 def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -89,7 +89,8 @@ def ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -
     a duplicate equals an earlier line. Repeat words lie in a three-word window that occurs twice.
     """
     schema = ", ".join(f"{name} bigint" for name in MEASURES)
-    return with_failures(with_computed(docs, _measure, schema, text_of(text)), rules)
+    measured = with_computed(docs, _measure, schema, text_of(text), in_parts=True)
+    return with_failures(measured, rules)
 
 
 def with_failures(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -77,7 +77,7 @@ def train(
     n_sampled = _class_sizes(sample)
     features = _telling_features(sample, *n_sampled, max_features)
     schema = "sentences array<binary>"
-    bags = with_computed(sample, partial(_bags, features), schema, "text")
+    bags = with_computed(sample, partial(_bags, features), schema, "text", in_parts=True)
     bags = bags.select("toxic", "sentences", F.xxhash64("text", "toxic").alias("order")).toArrow()
     shares = np.maximum(n_labelled, 1) / np.maximum(np.minimum(n_labelled, max_per_class), 1)
     return _fit(features, bags.sort_by("order"), shares / shares.min())
@@ -95,7 +95,8 @@ def score(
     Other columns pass through, nulls included, unless a new one takes their name.
     """
     schema = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
-    scored = with_computed(docs, partial(_score, model, threshold), schema, text_of(text))
+    kernel = partial(_score, model, threshold)
+    scored = with_computed(docs, kernel, schema, text_of(text), in_parts=True)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

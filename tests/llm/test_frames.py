@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Words
-from starmill.llm.frames import BATCH_BYTES, bounded_sample, text_of, with_computed
+from starmill.llm.frames import BATCH_BYTES, PART_BYTES, bounded_sample, text_of, with_computed
 from tests.llm.support import words_of
 from tests.support import bag, plan_of
 
@@ -34,6 +34,17 @@ def test_batches_are_bounded_in_bytes(spark):
     assert sizes.agg(F.max("n")).first()[0] < BATCH_BYTES + 1_100_000
 
 
+def test_a_kernel_in_parts_sees_every_row_once_and_little_at_a_time(spark):
+    rows = spark.range(70, numPartitions=1).selectExpr("id", "repeat('x', 300000) AS text")
+
+    def kernel(ids, texts):
+        return ids, np.full(len(ids), texts.nbytes)
+
+    found = with_computed(rows, kernel, "seen bigint, n bigint", "id", "text", in_parts=True)
+    checks = found.selectExpr("id", "seen", f"n <= {PART_BYTES}")
+    assert bag(checks) == bag((n, n, True) for n in range(70))
+
+
 def test_bytes_that_are_no_utf8_become_replacement_characters(spark):
     rows = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     assert rows.select(text_of("text")).first()[0] == "a�b"
