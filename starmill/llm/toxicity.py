@@ -7,7 +7,8 @@ score from the features it holds, and a noisy-or combines these:
 
 Features are words, and their beginnings and ends, so that inflected forms count too. Their weights
 cannot be negative, and a sentence without one scores 0. Harmless text thus neither hides an insult
-nor adds up to one, however much of it there is.
+nor adds up to one, however much of it there is. The leak is at most a half, so labels that name
+mainly toxic texts cannot condemn a text in which no sentence offends.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def train(
     It learns from whole texts, at most ``max_per_class`` of each class, weighted back to the true
     shares. Spark picks the ``max_features`` most telling features, and only their occurrences are
     collected. Copies of a text count once. Null ids, and ids whose labels are null or disagree,
-    are left out. Without labels or features, every text gets the smoothed share of toxic ones.
+    are left out. Without labels or features, every text gets the smoothed share of toxic ones, up
+    to a half.
     """
     verdicts = materialize(
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -267,6 +269,6 @@ def _fit(features: pa.Array, bags: pa.Table, class_weights: np.ndarray) -> Toxic
         steps = (steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1)).clip(1e-4, 0.5)
         previous = np.where(agreement < 0, 0, signs)
         values -= steps * previous
-        values[2:] = values[2:].clip(min=0)
+        values[0], values[2:] = min(values[0], 0), values[2:].clip(min=0)
     used = values[2:] > 0
     return ToxicityModel(features.filter(used), values[2:][used], values[1], values[0])

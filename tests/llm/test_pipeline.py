@@ -41,6 +41,14 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert packed.where("crc32(ids) != ids_crc32 OR offset + length > 1024").isEmpty()
 
 
+def test_labels_of_only_toxic_documents_do_not_empty_the_corpus(spark, tmp_path):
+    clean = [row(n, prose(n)) for n in range(20)]
+    toxic = [row(n, f"{prose(n)}\nLo grobnik mi.") for n in range(200, 250)]
+    folder = write_corpus(spark, tmp_path, clean + toxic, [(doc[0], 1) for doc in toxic])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert bag(corpus_pipeline.drop_toxic(spark, docs, folder).where("doc_id < 200")) == bag(clean)
+
+
 @pytest.mark.parametrize("docs", [[], [row(1, prose(1))]], ids=["empty", "one document"])
 def test_the_smallest_corpora_run_through(spark, tmp_path, docs):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [])).count() == len(docs)

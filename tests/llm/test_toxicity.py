@@ -43,7 +43,7 @@ def test_awkward_and_very_long_clean_texts_score_low(spark, model):
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize("labels, share", [([], 0.5), ([(0, 0), (3, 0)], 0.125), ([(0, 1)], 0.75)])
+@pytest.mark.parametrize("labels, share", [([], 0.5), ([(0, 0), (3, 0)], 0.125), ([(0, 1)], 0.5)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels, share):
     docs = documents(spark, ODD_ROWS)
     scored = toxicity.score(docs, toxicity.train(docs, small_frame(spark, labels, LABELS)))
