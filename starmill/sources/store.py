@@ -11,6 +11,7 @@ retention job what is no longer in use.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -132,9 +133,11 @@ class Snapshot:
         The values of nested levels are joined by slashes, as in ``"2017/11"``.
         """
         name, entry = getattr(table, "name", table), self._entry(table)
-        folders = [folder for folder in entry["folders"] if _in_partitions(folder, values)]
-        tables = {**self.tables, name: {**entry, "folders": folders}}
-        return Snapshot(self, self.version, tables, self.notes)
+        chosen = {
+            kind: [folder for folder in entry[kind] if _in_partitions(folder, values)]
+            for kind in ("folders", "upserts")
+        }
+        return Snapshot(self, self.version, {**self.tables, name: entry | chosen}, self.notes)
 
     def read_partitions(self, table: Table | str, values: Collection) -> DataFrame:
         """The rows in the partition folders with the given values."""
@@ -146,10 +149,11 @@ class Snapshot:
         return self.tables.get(table.name) or _describe(table, [])
 
     def _upserts(self, entry: dict) -> DataFrame:
-        return self._scan(entry["upserts"], f"{entry['schema']}, {REMOVED} boolean, _turn int")
+        schema = f"{entry['schema']}, {REMOVED} boolean, _turn int"
+        return self._scan(entry["upserts"], schema, entry.get("levels", ()), with_levels=True)
 
     def _latest_upserts(self, entry: dict) -> DataFrame:
-        if len(entry["upserts"]) == 1:
+        if _n_pending(entry) == 1:
             return self._upserts(entry)
         latest = F.max_by(F.struct("*"), "_turn").alias("latest")
         return self._upserts(entry).groupBy(*entry["key"]).agg(latest).select("latest.*")
@@ -206,15 +210,18 @@ class Load(Snapshot):
         """Insert or overwrite rows by non-null natural key, or drop those that meet ``removed``.
 
         Only these rows are written, so the cost follows the batch and not the table. Reads lay
-        them over the stored rows until enough have gathered to be worth a rewrite.
+        them over the stored rows until enough have gathered to be worth a rewrite. A row must not
+        be able to change its partition, so only the key may decide that.
         """
-        if table.folders:
-            raise ValueError(f"{table.name} is partitioned: replace its partitions instead")
-        entry = self._entry(table)
-        marks = f"{removed} AS {REMOVED}", f"{len(entry['upserts'])} AS _turn"
+        entry, deciding = self._entry(table), re.findall(r"\w+", " ".join(table.folders.values()))
+        if set(table.columns).intersection(deciding).difference(table.natural_key):
+            raise ValueError(f"{table.name} is not partitioned by key: replace partitions instead")
+        if entry.get("levels", []) != list(table.folders):
+            raise ValueError(f"{table.name} is stored in other partitions: compact it first")
+        marks = f"{removed} AS {REMOVED}", f"{_n_pending(entry)} AS _turn"
         upserts = entry["upserts"] + self._write(table, rows, *marks)
         self.tables[table.name] = {**entry, "key": [*table.natural_key], "upserts": upserts}
-        if len(upserts) >= MAX_PENDING_UPSERTS:
+        if _n_pending(self.tables[table.name]) >= MAX_PENDING_UPSERTS:
             self._settle_upserts(table)
 
     def compact(self, table: Table) -> None:
@@ -293,6 +300,11 @@ def _describe(table: Table, folders: list[str]) -> dict:
     return dict(layout, folders=folders, upserts=[])
 
 
+def _n_pending(entry: dict) -> int:
+    """The number of unsettled upserts, each of which may have written to several partitions."""
+    return len({folder.split("/")[1] for folder in entry["upserts"]})
+
+
 def _values(folder: str) -> str:
     return "/".join(step.partition("=")[2] for step in folder.split("/")[2:])
 

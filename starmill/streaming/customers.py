@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ STATES = Table(
     ),
     folders=bucketed_by(ACCOUNT),
 )
+VERSIONS = replace(HISTORY, folders=STATES.folders)
 
 
 def start_history(load: Load, members: DataFrame) -> None:
@@ -40,24 +42,26 @@ def start_history(load: Load, members: DataFrame) -> None:
     load.replace(STATES, initial_states(members))
     always = ("NULL AS valid_from", "NULL AS valid_to", "true AS is_current")
     versions = load.read(STATES).selectExpr(ACCOUNT, "1 AS version_no", "state.*", *always)
-    load.replace(HISTORY, with_surrogate_key(versions, HISTORY))
+    load.replace(VERSIONS, with_surrogate_key(versions, VERSIONS))
 
 
 def customer_history(changes: DataFrame) -> StreamJob:
     """Rebuild the history of just the accounts that a batch touches, from all their states.
 
     A version keeps its key for as long as its account has a version that starts at that time.
+    Of the states and of the versions, a batch reads only the buckets of its own accounts.
     """
     return StreamJob("customer_history", changed_states(changes), _merge_states)
 
 
 def _merge_states(load: Load, batch: DataFrame) -> None:
     accounts = load.append(STATES, batch).select(ACCOUNT).distinct()
-    stored = load.read_partitions(STATES, partitions_of(STATES, accounts)), load.read(HISTORY)
+    buckets = partitions_of(STATES, accounts)
+    stored = [load.read_partitions(table, buckets) for table in (STATES, VERSIONS)]
     touched = [narrowed(rows, accounts, ACCOUNT) for rows in stored]
     states, old = concurrently(load.spark, [partial(materialize, rows) for rows in touched])
 
-    start, slot = [ACCOUNT, "valid_from"], list(HISTORY.natural_key)
+    start, slot = [ACCOUNT, "valid_from"], list(VERSIONS.natural_key)
     new = lookup(dated_versions(states), old.select(*start, "customer_key"), start, "left")
-    versions = with_unused_keys(new, HISTORY, load.notes).join(old.select(*slot), slot, "full")
-    load.upsert(HISTORY, versions, removed="customer_key IS NULL")
+    versions = with_unused_keys(new, VERSIONS, load.notes).join(old.select(*slot), slot, "full")
+    load.upsert(VERSIONS, versions, removed="customer_key IS NULL")

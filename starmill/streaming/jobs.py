@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,10 @@ from starmill.functions.times import parse_time
 from starmill.incremental.customers import HISTORY
 from starmill.plans.star_load import write_dimensions
 from starmill.schemas import CDC_ORDERS, Table
-from starmill.session import concurrently
 from starmill.sources.files import Files
 from starmill.sources.landing import lay_out
 from starmill.sources.replay import in_batches
-from starmill.sources.scratch import materialize, working_folder
+from starmill.sources.scratch import working_folder
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot, Store
 from starmill.star.dimensions import MEMBERS
@@ -104,14 +102,11 @@ def overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep booked revenue by day and customer state from newly placed orders."""
-    staging = Staging.from_parquet(spark, data_dir)
-    stored = (
-        revenue.order_values(staging[schemas.STG_ITEMS]),
-        MEMBERS[schemas.DIM_CUSTOMER](staging).select("customer_id", "etat"),
-    )
-    values, members = concurrently(spark, [partial(materialize, rows) for rows in stored])
-    job = partial(revenue.booked_revenue, values=values, customers=members)
-    return _replay(staging, CDC_ORDERS, job).read(revenue.BOOKED_REVENUE)
+    staging, store = Staging.from_parquet(spark, data_dir), Store(spark)
+    with store.load() as load:
+        members = MEMBERS[schemas.DIM_CUSTOMER](staging)
+        revenue.write_lookups(load, staging[schemas.STG_ITEMS], members)
+    return _replay(staging, CDC_ORDERS, revenue.booked_revenue, store).read(revenue.BOOKED_REVENUE)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,26 @@ from starmill.functions.text import is_filled
 from starmill.incremental.summaries import LINE_TOTALS, ORDER_TOTALS, adjusted
 from starmill.operators.changes import INSERT, POSITION
 from starmill.operators.dedup import undisputed
-from starmill.operators.joins import lookup, with_stored
+from starmill.operators.joins import lookup, narrowed, with_stored
 from starmill.reports.measures import line_count
 from starmill.schemas import GRAIN, ID, Table
 from starmill.session import concurrently
 from starmill.sources.scratch import materialize
-from starmill.sources.store import Load
+from starmill.sources.store import Load, partitions_of
 from starmill.star.fact import lacks_key
-from starmill.streaming.runner import StreamJob
+from starmill.streaming.runner import StreamJob, bucketed_by
 
 _GROUP = dict(booking_date="date", etat="string")
 BOOKED_REVENUE = Table("booked_revenue", _GROUP | ORDER_TOTALS)
 BOOKINGS = Table(
-    "bookings", {"order_id": ID, **POSITION, **_GROUP, **LINE_TOTALS}, natural_key=("order_id",)
+    "bookings",
+    {"order_id": ID, **POSITION, **_GROUP, **LINE_TOTALS},
+    natural_key=("order_id",),
+    folders=bucketed_by("order_id"),
+)
+ORDER_VALUES = Table("order_values", {"order_id": ID, **LINE_TOTALS}, folders=BOOKINGS.folders)
+BUYER_STATES = Table(
+    "buyer_states", dict(customer_id=ID, etat="string"), folders=bucketed_by("customer_id")
 )
 
 
@@ -39,35 +46,43 @@ def order_values(items: DataFrame) -> DataFrame:
     )
 
 
-def booked_revenue(changes: DataFrame, values: DataFrame, customers: DataFrame) -> StreamJob:
-    """Book each order once, on the day of its first insert, at its ``order_values``.
+def write_lookups(load: Load, items: DataFrame, customers: DataFrame) -> None:
+    """Store what a booking needs to know: the value of each order and the state of each buyer."""
+    lookups = {ORDER_VALUES: order_values(items), BUYER_STATES: customers}
+    concurrently(load.spark, [partial(load.replace, *stored) for stored in lookups.items()])
 
-    When an earlier insert turns up late, the stored booking is taken back and made again.
-    """
 
-    def merge(load: Load, batch: DataFrame) -> None:
-        earliest = (
-            batch.groupBy("order_id")
-            .agg(F.min(F.struct(*POSITION, "customer_id")).alias("first"))
-            .selectExpr("order_id", "first.*", "date(first.changed_at) AS booking_date")
-        )
-        booked = load.read(BOOKINGS).selectExpr("order_id", "struct(*) AS old")
-        valued = (
-            with_stored(earliest, ["order_id"], booked, values)
-            .where("old IS NULL OR (changed_at, change_id) < (old.changed_at, old.change_id)")
-            .fillna(0, list(LINE_TOTALS))
-        )
-        states = customers.select("customer_id", "etat")
-        bookings = materialize(lookup(valued, states, "customer_id", "left"), load.spark)
-        withdrawn = bookings.where("old IS NOT NULL").select("old.*")
-        revenue = adjusted(load.read(BOOKED_REVENUE), _GROUP, bookings, withdrawn)
-        concurrently(
-            load.spark,
-            [
-                partial(load.replace, BOOKED_REVENUE, revenue),
-                partial(load.upsert, BOOKINGS, bookings),
-            ],
-        )
+def booked_revenue(changes: DataFrame) -> StreamJob:
+    """Book each order once, on the day of its first insert, at its value from ``write_lookups``.
 
+    When an earlier insert turns up late, the stored booking is taken back and made again. A batch
+    reads only the buckets of its own orders and buyers.
+    """
     inserts = changes.where((F.col("op") == INSERT) & is_filled("order_id"))
-    return StreamJob("booked_revenue", inserts.select("order_id", *POSITION, "customer_id"), merge)
+    placed = inserts.select("order_id", *POSITION, "customer_id")
+    return StreamJob("booked_revenue", placed, _merge_bookings)
+
+
+def _merge_bookings(load: Load, batch: DataFrame) -> None:
+    earliest = materialize(
+        batch.groupBy("order_id")
+        .agg(F.min(F.struct(*POSITION, "customer_id")).alias("first"))
+        .selectExpr("order_id", "first.*", "date(first.changed_at) AS booking_date"),
+        load.spark,
+    )
+    buckets = partitions_of(BOOKINGS, earliest)
+    booked = load.read_partitions(BOOKINGS, buckets).selectExpr("order_id", "struct(*) AS old")
+    valued = (
+        with_stored(earliest, ["order_id"], booked, load.read_partitions(ORDER_VALUES, buckets))
+        .where("old IS NULL OR (changed_at, change_id) < (old.changed_at, old.change_id)")
+        .fillna(0, list(LINE_TOTALS))
+    )
+    states = load.read_partitions(BUYER_STATES, partitions_of(BUYER_STATES, earliest))
+    states = narrowed(states, earliest.select("customer_id").distinct(), "customer_id")
+    bookings = materialize(lookup(valued, states, "customer_id", "left"))
+    withdrawn = bookings.where("old IS NOT NULL").select("old.*")
+    revenue = adjusted(load.read(BOOKED_REVENUE), _GROUP, bookings, withdrawn)
+    concurrently(
+        load.spark,
+        [partial(load.replace, BOOKED_REVENUE, revenue), partial(load.upsert, BOOKINGS, bookings)],
+    )

@@ -1,5 +1,6 @@
 """Publishing: readers see a load whole or not at all."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +15,7 @@ from tests.support import bag, frame
 
 STOCK = Table("stock", dict(id="string", n="int"), natural_key=("id",))
 BY_SIZE = Table("by_size", STOCK.declared, folders={"tens": "n DIV 10"})
+BY_ID = replace(STOCK, folders={"id_length": "length(id)"})
 
 
 @pytest.fixture
@@ -85,6 +87,28 @@ def test_upserts_apply_in_order_before_and_after_they_settle(spark, store, monke
     assert (entry["folders"] != first_folders) == rewritten
 
 
+@pytest.mark.parametrize("rewritten", [True, False])
+def test_a_partition_is_read_with_only_its_own_upserts(spark, store, monkeypatch, rewritten):
+    monkeypatch.setattr("starmill.sources.store.REWRITE_SHARE", 0 if rewritten else 1000)
+    monkeypatch.setattr("starmill.sources.store.MAX_PENDING_UPSERTS", 3)
+    expected = {"a": 1, "b": 2}
+    with store.load() as load:
+        load.compact(BY_ID)
+        for batch in [{"a": 3, "cc": 4}, {"a": None, "cc": 5}, {"dd": 6}, {"a": 7, "dd": None}]:
+            load.upsert(BY_ID, frame(spark, BY_ID, batch.items()), removed="n IS NULL")
+            expected = {key: n for key, n in (expected | batch).items() if n is not None}
+            short = load.read_partitions(BY_ID, [1])
+            assert bag(short) == bag(row for row in expected.items() if len(row[0]) == 1)
+            assert all("id_length=1" in file for file in short.inputFiles())
+    assert bag(load.read(BY_ID, with_levels=True)) == bag([("a", 7, 1), ("b", 2, 1), ("cc", 5, 2)])
+
+
+@pytest.mark.parametrize("table, fault", [(BY_SIZE, "not partitioned by key"), (BY_ID, "compact")])
+def test_an_upsert_that_could_miss_the_stored_row_is_refused(spark, store, table, fault):
+    with pytest.raises(ValueError, match=fault), store.load() as load:
+        load.upsert(replace(table, natural_key=("id",)), frame(spark, table, [("a", 30)]))
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, store):
     with store.load() as load:
         load.replace(BY_SIZE, frame(spark, BY_SIZE, [("a", 1), ("b", 12), ("c", 112)]))

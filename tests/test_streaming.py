@@ -12,10 +12,10 @@ from starmill.schemas import CDC_CUSTOMERS, CDC_ORDERS, DIM_CUSTOMER, FACT_SALES
 from starmill.session import changed_settings
 from starmill.sources.files import Files
 from starmill.sources.ingest import QUARANTINE
-from starmill.sources.store import Store
+from starmill.sources.store import Snapshot, Store
 from starmill.star.dimensions import MEMBERS
 from starmill.star.fact import FACT_REJECTS
-from starmill.streaming import customers, fact, landing, orders
+from starmill.streaming import customers, fact, landing, orders, revenue
 from starmill.streaming.runner import watch_folder
 from tests.support import bag, change, frame, item, order, shop
 
@@ -36,6 +36,20 @@ def deliver(spark, store, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def buckets_read(monkeypatch):
+    """The folders in which lie the files that were last read of each table."""
+    read, found = Snapshot.read, {}
+
+    def recorded_read(snapshot, table):
+        rows = read(snapshot, table)
+        found[table.name] = {Path(file).parent.name for file in rows.inputFiles()}
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", recorded_read)
+    return found
+
+
 def test_a_batch_that_comes_again_after_a_crash_is_stored_once(store, deliver, monkeypatch):
     publish = Files.create_text
 
@@ -123,6 +137,34 @@ def test_a_late_change_splits_a_version_and_others_keep_their_keys(spark, store,
     assert inserted.ville == "serra" and inserted.customer_key not in dict(before).values()
 
 
+def test_a_change_reads_only_its_own_bucket_of_the_history(spark, store, deliver, buckets_read):
+    def move(change_id: int, account: int):
+        state = (f"c{account}", "u1", "01001", f"city {change_id}", "AA")
+        return change(change_id, "U", "2017-03-01", state)
+
+    deliver(customers.customer_history, CDC_CUSTOMERS, [move(n, n) for n in range(20)])
+    deliver(customers.customer_history, CDC_CUSTOMERS, [move(20, 1)])
+    (bucket,) = buckets_read[HISTORY.name] | buckets_read[customers.STATES.name]
+    assert bucket.startswith("bucket=")
+    cities = bag(store.read(HISTORY).select("ville"))
+    assert cities == bag((f"city {n}",) for n in range(21) if n != 1)
+
+
+def test_a_late_insert_moves_a_booking_and_reads_one_bucket(spark, store, deliver, buckets_read):
+    items = frame(spark, STG_ITEMS, [item(f"o{n}") for n in range(20)])
+    buyers = frame(spark, revenue.BUYER_STATES, [(f"c{n}", "AA") for n in range(20)])
+    with store.load() as load:
+        revenue.write_lookups(load, items, buyers)
+    placed = [change(n, "I", "2017-03-05", order(f"o{n}")) for n in range(20)]
+    deliver(revenue.booked_revenue, CDC_ORDERS, placed)
+    deliver(revenue.booked_revenue, CDC_ORDERS, [change(20, "I", "2017-03-01", order("o7"))])
+    for table in (revenue.BOOKINGS, revenue.ORDER_VALUES, revenue.BUYER_STATES):
+        (bucket,) = buckets_read[table.name]
+        assert bucket.startswith("bucket=")
+    days = store.read(revenue.BOOKED_REVENUE).select("booking_date", "etat", "nb_lignes")
+    assert bag(days) == bag([(date(2017, 3, 1), "AA", 1), (date(2017, 3, 5), "AA", 19)])
+
+
 def test_each_file_lands_once_and_bad_records_are_quarantined(spark, store, tmp_path: Path):
     for name, records in [("a.csv", "o1,1,p1,s1,,10,1\nshort\n"), ("b.csv", "o1,1,p1,s1,,10,1\n")]:
         (tmp_path / name).write_text(f"header\n{records}")
