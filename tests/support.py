@@ -1,12 +1,15 @@
 """Building small inputs, and comparing results as bags of rows."""
 
 import csv
+import os
 from collections import Counter
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -28,6 +31,12 @@ NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
 }
+# Every join shuffles, and a stage has more tasks than can start at once.
+MANY_TASKS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": str(2 * os.cpu_count()),
+}
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -59,6 +68,35 @@ def bag(rows) -> Counter:
     )
 
 
+@contextmanager
+def losing_shuffle_output(spark, jobs_apart: int = 3):
+    """Every few jobs, make Spark forget all shuffle files, as it does when their executor is lost.
+
+    The block fails unless a stage really had to be run again.
+    """
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    status, finished = spark.sparkContext.statusTracker(), Event()
+    earlier = set(status.getJobIdsForGroup())
+
+    def lose() -> None:
+        due = 0
+        while not finished.wait(0.002):
+            if (job := max(status.getActiveJobsIds(), default=-1)) >= due:
+                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                due = job + jobs_apart
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+        losing.result()
+    jobs = filter(None, map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier))
+    stages = (status.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert any(stage and stage.currentAttemptId for stage in stages)
+
+
 def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a cross-check statement."""
     with duckdb.connect() as db:
