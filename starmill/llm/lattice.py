@@ -1,7 +1,9 @@
 """The probability of a word as the sum over all the ways to spell it with subword pieces.
 
 A lattice has a node after every byte, and an edge for every piece that fits between two nodes.
-The recursions advance one byte at a time, but through many words at once.
+A *joint* is a node that no edge passes over, so a word's probability is the product of those of
+the stretches between its joints. The recursions advance one byte at a time, but through all
+stretches at once, which keeps them fast on text without spaces.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ class Pieces:
     trie: pd.Index
     # For each trie node, the pieces on the way to it, which all end at the same byte of a word.
     endings: pa.Array
+    # The number of bytes in each piece, and in the longest of each trie node's endings.
     lengths: np.ndarray
+    reaches: np.ndarray
 
     @classmethod
     def from_weights(cls, weights: Mapping[bytes, float]) -> Pieces:
@@ -47,8 +51,9 @@ class Pieces:
                 endings.append(endings[parent] + ([numbers[suffix]] if suffix in numbers else []))
         shares = np.array([*weights.values()]) / sum(weights.values())
         lengths = np.array([*map(len, weights)], np.int32)
+        reaches = np.array([lengths[ending[-1]] if ending else 0 for ending in endings], np.int32)
         endings = pa.array(endings, pa.list_(pa.int32()))
-        return cls(np.log(shares), pd.Index(steps), endings, lengths)
+        return cls(np.log(shares), pd.Index(steps), endings, lengths, reaches)
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> Pieces:
@@ -97,15 +102,18 @@ class _Lattice:
         # Each word gets a start node, and then the space that its first piece begins with.
         data = np.insert(data, np.repeat(bounds[:-1], 2), _SPACE)
         bounds = bounds + 2 * np.arange(len(bounds))
-        depths = np.arange(len(data)) - bounds[runs_of(bounds)]
-        self.finals, self.n_pieces = bounds[1:] - 1, len(pieces.log_probs)
+        self.owners, self.n_pieces = runs_of(bounds), len(pieces.log_probs)
+        matched = _deepest_trie_nodes(pieces.trie, data, np.arange(len(data)) - bounds[self.owners])
+        self.is_joint, depths = _stretches(pieces.reaches[matched])
 
         nodes = np.argsort(depths, kind="stable")[len(words) :]
-        arriving = pieces.endings.take(_deepest_trie_nodes(pieces.trie, data, depths)[nodes])
+        arriving = pieces.endings.take(matched[nodes])
         edges_at = arriving.offsets.to_numpy()
         self.labels = arriving.values.to_numpy()
         self.targets = np.repeat(nodes, np.diff(edges_at))
         self.sources = self.targets - pieces.lengths[self.labels]
+        # Every stretch sets out afresh, from the first word's start node.
+        self.sources[self.is_joint[self.sources]] = 0
         self.weights = pieces.log_probs[self.labels]
         levels = bounds_of(np.bincount(depths)[1:])
         self.levels_at = edges_at[levels]
@@ -118,19 +126,27 @@ class _Lattice:
             self.forward[nodes[first:end]] = np.logaddexp.reduceat(paths, starts)
 
     def log_marginals(self) -> np.ndarray:
-        return self.forward[self.finals]
+        return np.bincount(self.owners, self.forward * self.is_joint)
 
     def flows(self, counts: np.ndarray) -> np.ndarray:
-        """Send each word's count back from its end, dividing it at every node by probability."""
+        """Send a word's count back from each joint, dividing it at every node by probability."""
         flows = np.exp(self.forward[self.sources] + self.weights - self.forward[self.targets])
-        passing = np.zeros(len(self.forward))
-        passing[self.finals] = counts
+        passing = np.where(self.is_joint, counts[self.owners], 0.0)
         for end, first in pairwise(self.levels_at[::-1]):
             flows[first:end] *= passing[self.targets[first:end]]
             passing[self.sources[first:end]] += flows[first:end]
         return np.bincount(self.labels, flows, self.n_pieces)
 
 
+def _stretches(reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the longest edge into each node: the joints, and how far each node lies past one."""
+    nodes = np.arange(len(reaches))
+    earliest_sources = np.minimum.accumulate((nodes - reaches)[::-1])[::-1]
+    is_joint = np.append(earliest_sources[1:] >= nodes[:-1], True)
+    last_joints = np.maximum.accumulate(nodes * is_joint)
+    return is_joint, np.where(reaches > 0, nodes - np.roll(last_joints, 1), 0)
+
+
 def _deepest_trie_nodes(trie: pd.Index, data: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """Walk backwards from every byte, as far as the trie and the byte's own word go."""
     reached, walking = np.zeros(len(data), np.int64), np.arange(len(data))

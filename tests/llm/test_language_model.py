@@ -1,5 +1,6 @@
 """The lattice against an enumeration of segmentations, and the baseline against plain counting."""
 
+import struct
 from collections import Counter
 from math import log, log10, prod
 from zlib import crc32
@@ -66,6 +67,26 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx([log(marginal("b")), long, log(marginal("b"))])
 
 
+def test_expected_pieces_cover_every_byte_of_a_text_without_spaces():
+    words = pa.array(["ababézbab" * 100_000, "ab" * 2000])
+    n_bytes = PIECES.expected_counts(words, np.array([1, 2])) @ PIECES.lengths
+    assert n_bytes == pytest.approx(1_000_001 + 2 * 4001, rel=1e-10)
+
+
+def test_the_scores_of_a_unigram_file_are_its_log_probabilities(tmp_path):
+    def entry(piece: bytes, score: float, kind: int) -> bytes:
+        """One piece in the protocol buffer of a SentencePiece model, made up for the test."""
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(piece), piece, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    shares, normal, unknown = {"▁": 0.1, "a": 0.2, "▁a": 0.3, "ab": 0.4}, 1, 2
+    entries = [entry(piece.encode(), log(share), normal) for piece, share in shares.items()]
+    (tmp_path / "unigram.model").write_bytes(b"".join([entry(b"<unk>", 0, unknown), *entries]))
+    found = Pieces.from_sentencepiece(tmp_path / "unigram.model")
+    expected = Pieces.from_weights({b" ": 1, b"a": 2, b" a": 3, b"ab": 4})
+    assert found.log_probs == pytest.approx(expected.log_probs)
+
+
 def test_a_document_multiplies_its_words_and_its_end(spark):
     docs = documents(spark, [(1, "ABAB  b\néz"), (2, None)])
     scores = language_model.score(docs, language_model.fit(docs, PIECES, em_steps=0))
