@@ -9,6 +9,9 @@ Features are words, and their beginnings and ends, so that inflected forms count
 cannot be negative, and a sentence without one scores 0. Harmless text thus neither hides an insult
 nor adds up to one, however much of it there is. The leak is at most a half, so labels that name
 mainly toxic texts cannot condemn a text in which no sentence offends.
+
+One insult is enough to explain a label, so the likelihood alone would neglect those that mostly
+come in company. Each weight is therefore drawn towards what its feature tells on its own.
 """
 
 from __future__ import annotations
@@ -32,8 +35,12 @@ THRESHOLD = 0.7
 _SLICES = ((0, 64), (0, 5), (0, 6), (0, 7), (0, 8), (-7, None))
 # What a feature needs to be fitted: toxic texts, a G statistic, and a factor on the odds of toxic.
 _MIN_TOXIC_TEXTS, _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3, 10.0, 5.0
-# The penalties on the sum of the weights, and on half the sum of their squares.
-_SPARSITY, _SHRINKAGE = 0.1, 0.01
+# A word has several features, so the prior of each is at most this share of its log odds ratio.
+_PRIOR_SHARE = 0.7
+# Bystanders get little: half of it in this share of the toxic texts, none up to this G statistic.
+_RARE, _DOUBTFUL = 0.01, 15.0
+# The penalty on half the squared distance of the weights from their priors.
+_SHRINKAGE = 0.15
 _STEPS = 400
 
 
@@ -77,12 +84,12 @@ def train(
         .distinct()
     )
     n_sampled = _class_sizes(sample)
-    features = _telling_features(sample, *n_sampled, max_features)
+    features, priors = _telling_features(sample, *n_sampled, max_features)
     schema = "sentences array<binary>"
     bags = with_computed(sample, partial(_bags, features), schema, "text", in_parts=True)
     bags = bags.select("toxic", "sentences", F.xxhash64("text", "toxic").alias("order")).toArrow()
     shares = np.maximum(n_labelled, 1) / np.maximum(np.minimum(n_labelled, max_per_class), 1)
-    return _fit(features, bags.sort_by("order"), shares / shares.min())
+    return _fit(features, priors, bags.sort_by("order"), shares / shares.min())
 
 
 def score(
@@ -106,8 +113,10 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
 
 
-def _telling_features(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) -> pa.Array:
-    """The features that are in more toxic texts than chance explains, the clearest first."""
+def _telling_features(
+    sample: DataFrame, n_clean: int, n_toxic: int, limit: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The features that are in more toxic texts than chance explains, and their prior weights."""
     share = (n_toxic + 0.5) / (n_clean + n_toxic + 1)
     toxic, clean = F.col("toxic"), F.col("n_texts") - F.col("toxic")
     evidence = 2 * sum(
@@ -123,7 +132,11 @@ def _telling_features(sample: DataFrame, n_clean: int, n_toxic: int, limit: int)
         .orderBy(evidence.desc(), "feature")
         .limit(limit)
     )
-    return pa.array(sorted(row.feature for row in telling.collect()), pa.large_string())
+    log_ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
+    trust = toxic / (toxic + _RARE * n_toxic) * (1 - _DOUBTFUL / evidence)
+    prior = _PRIOR_SHARE * log_ratio * trust
+    features, priors = telling.select("feature", prior).toArrow().sort_by("feature").columns
+    return features.combine_chunks().cast(pa.large_string()), priors.to_numpy()
 
 
 def _features_of(spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -240,7 +253,9 @@ def _hazards(by_sentence: np.ndarray, leak: float, owners: np.ndarray, n_texts:
     return _softplus(leak) + np.bincount(owners, by_sentence, n_texts)
 
 
-def _fit(features: pa.Array, bags: pa.Table, class_weights: np.ndarray) -> ToxicityModel:
+def _fit(
+    features: pa.Array, priors: np.ndarray, bags: pa.Table, class_weights: np.ndarray
+) -> ToxicityModel:
     """Maximise the penalised likelihood of the labels, by steps along the gradient's signs."""
     labels, sentences = bags["toxic"].to_numpy(), pc.list_flatten(bags["sentences"])
     owners = runs_of(bounds_of(pc.list_value_length(bags["sentences"])))
@@ -258,7 +273,7 @@ def _fit(features: pa.Array, bags: pa.Table, class_weights: np.ndarray) -> Toxic
         # Half a toxic and half a clean text keep the leak finite, and a wide prior the bias.
         by_leak = by_text.sum() * _logistic(leak) + _logistic(leak) - 0.5
         by_bias = by_sentence.sum() + 0.1 * (bias + 5)
-        return np.append([by_leak, by_bias], by_weight + _SPARSITY + _SHRINKAGE * weights)
+        return np.append([by_leak, by_bias], by_weight + _SHRINKAGE * (weights - priors))
 
     values = np.append([-3.0, -5.0], np.zeros(len(features)))
     steps, previous = np.full(len(values), 0.05), np.zeros(len(values))

@@ -36,6 +36,16 @@ def test_offending_sentences_are_located_wherever_they_stand(spark, model):
     assert [long[start:end] for start, end, _ in scored.offending] == sentences
 
 
+def test_an_insult_that_always_came_with_another_still_counts(spark):
+    def text_of(n: int) -> str:
+        return f"{prose(n, 40)}\n" + "Lo grobnik mi.\n" * (n < 60) + "Ka zwarg." * (n < 30)
+
+    docs = documents(spark, [(n, text_of(n)) for n in range(300)])
+    labels = small_frame(spark, [(n, int(n < 60)) for n in range(300)], LABELS)
+    alone = documents(spark, [(1, "Ka zwarg. Lo mi. Zwarg, ne zwarg! Sa zwarg.")])
+    assert toxicity.score(alone, toxicity.train(docs, labels)).first().predicted
+
+
 def test_awkward_and_very_long_clean_texts_score_low(spark, model):
     scored = toxicity.score(documents(spark, ODD_ROWS, clashing=["score", "predicted"]), model)
     found = scored.selectExpr("doc_id", "score BETWEEN 0 AND 0.3", "predicted", "size(offending)")
@@ -56,4 +66,4 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, large_dir):
     outcomes = bag(scored.select("toxic", "predicted"))
     caught, missed, false_alarms = outcomes[1, 1], outcomes[1, 0], outcomes[0, 1]
     # This sample has only 300 toxic texts to learn from, too few for its rarest insults.
-    assert caught > 0.9 * (caught + false_alarms) and caught > 0.75 * (caught + missed)
+    assert caught > 0.9 * (caught + false_alarms) and caught > 0.85 * (caught + missed)
