@@ -10,6 +10,7 @@ rest of its own piece, and pieces with a common beginning share its entries.
 
 from __future__ import annotations
 
+import re
 from array import array
 from base64 import b64decode
 from collections.abc import Callable, Iterable, Sequence
@@ -27,29 +28,42 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import bounds_of, joined_lists, texts_of, utf8_of
 from starmill.llm.frames import text_of, with_computed
-from starmill.llm.vocabularies import SPLIT_PATTERN
+from starmill.llm.vocabularies import SPLIT_PATTERN, recent_characters
 
 _REMEMBERED_PAIRS = 1 << 17
 
 
 class BytePairs:
-    """A vocabulary of tokens whose ids are their merge ranks, and its pattern for pieces."""
+    """A vocabulary of tokens whose ids are their merge ranks, and its pattern for pieces.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    That pattern takes the characters that ``unassigned`` matches for neither letters nor digits.
+    """
+
+    def __init__(
+        self,
+        ranks: dict[bytes, int],
+        pattern: str = SPLIT_PATTERN,
+        unassigned: re.Pattern | None = None,
+    ):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary must hold every single byte")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
+        self.unassigned = unassigned
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairs:
         """Read a ``.tiktoken`` file: on each line a token in base 64, and its rank."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        return cls(ranks, pattern, recent_characters())
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, which are encoded separately."""
+        if self.unassigned and not text.isascii() and self.unassigned.search(text):
+            masked = self.unassigned.sub("\N{REPLACEMENT CHARACTER}", text)
+            return [text[slice(*piece.span())] for piece in self.pattern.finditer(masked)]
         return self.pattern.findall(text, concurrent=False)
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
@@ -80,7 +94,7 @@ class BytePairs:
         return lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, self.ranks, history))
 
     def __reduce__(self):
-        return type(self), (self.ranks, self.pattern.pattern)
+        return type(self), (self.ranks, self.pattern.pattern, self.unassigned)
 
 
 def encode(docs: DataFrame, vocabulary: BytePairs, text: str = "text") -> DataFrame:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
+from itertools import groupby
 from pathlib import Path
 
+import regex
+import tiktoken
+
 # How byte-level BPE vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -15,3 +20,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     if not folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
     return Path(folder) / name
+
+
+def recent_characters() -> re.Pattern | None:
+    """Matches the letters and digits, if any, that are too new for ``tiktoken``'s Unicode."""
+    kind, single_bytes = r"[\p{L}\p{N}]", {bytes([value]): value for value in range(256)}
+    known = "".join(regex.findall(kind, "".join(map(chr, range(0x110000)))))
+    probe = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    recent = sorted(set(known) - set(probe.decode(probe.encode_ordinary(known))))
+    if not recent:
+        return None
+    runs = ([*run] for _, run in groupby(enumerate(recent), lambda at: ord(at[1]) - at[0]))
+    ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+    # The one wide range rules out most characters before the many narrow ones are tried.
+    return re.compile(f"[{recent[0]}-{recent[-1]}](?<=[{ranges}])")

@@ -52,6 +52,12 @@ def test_an_edit_gives_what_encoding_afresh_gives(vocabulary, ids_of, head, old,
     assert edited == bpe._update(vocabulary, "", [], head + new + tail)[1]
 
 
+def test_characters_of_any_unicode_version_split_as_in_the_library(vocabulary, ids_of):
+    sampled = map(chr, [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 23)])
+    text = "".join(f"{character}'s " for character in sampled)
+    assert tuple(bpe._update(vocabulary, "", [], text)[0]) == ids_of(text)
+
+
 def test_an_append_computes_only_the_new_entries(vocabulary, monkeypatch):
     text, computed = "some words and " + "ab" * 5000, []
     _, table = bpe._update(vocabulary, "", [], text)
