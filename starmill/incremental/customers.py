@@ -20,7 +20,7 @@ from starmill.operators.changes import (
     position_ledger,
 )
 from starmill.operators.constraints import ConstraintViolation
-from starmill.operators.joins import lookup, with_stored
+from starmill.operators.joins import lookup, narrowed
 from starmill.operators.keys import with_surrogate_key, with_unused_keys
 from starmill.schemas import DIM_CUSTOMER, GRAIN, ID, TIME, Table
 from starmill.session import concurrently
@@ -59,9 +59,10 @@ def upsert_customers(store: Store, changes: DataFrame) -> None:
 def overwrite_members(load: Load, changes: DataFrame) -> DataFrame:
     """``upsert_customers`` within a load; returns the accounts it wrote, and which ``is_new``."""
     writes = changes.where(f"op != '{DELETE}'").select(ACCOUNT, *POSITION, *customer_attributes())
-    deciding = materialize(newer_changes(writes, load.read(APPLIED_CHANGES), ACCOUNT))
+    newer = newer_changes(writes, load.read(APPLIED_CHANGES), ACCOUNT)
+    deciding = materialize(newer.drop("stored"))
     keys = load.read(DIM_CUSTOMER).select(ACCOUNT, "customer_key")
-    keyed = with_stored(deciding, [ACCOUNT], keys)
+    keyed = materialize(deciding.join(narrowed(keys, deciding, ACCOUNT), ACCOUNT, "left"))
     if not deciding.isEmpty():
         members = with_unused_keys(keyed, DIM_CUSTOMER, load.notes)
         concurrently(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmill.incremental import stored_fact
 from starmill.incremental.orders import ORDERS, overridden, surviving
-from starmill.operators.changes import newer_changes
+from starmill.operators.changes import POSITION, newer_changes
 from starmill.operators.joins import lookup
 from starmill.operators.keys import with_unused_keys
 from starmill.schemas import DIM_STATUS, FACT_SALES, GRAIN, STG_ORDERS, TIME, Table
@@ -52,7 +52,8 @@ def raise_watermark(load: Load, lines: DataFrame) -> None:
 
 def record_changes(load: Load, changes: DataFrame) -> DataFrame:
     """Record and return the changes that now decide their orders, and add their statuses."""
-    deciding = materialize(newer_changes(changes, load.read(APPLIED_CHANGES), "order_id"))
+    applied = load.read(APPLIED_CHANGES).select("order_id", *POSITION)
+    deciding = materialize(newer_changes(changes, applied, "order_id").drop("stored"))
     if not deciding.isEmpty():
         changed = Staging(load.spark, {STG_ORDERS: surviving(deciding)}.get)
         add_statuses = partial(add_members, load, changed, DIM_STATUS)
@@ -108,6 +109,7 @@ def merge_order_changes(store: Store, staging: Staging, changes: DataFrame) -> N
         changed = staging.replacing({STG_ORDERS: surviving(deciding)})
         old = stored_fact.lines_of(load, deciding)
         new = accepted(keyed_lines(changed, load, of_orders=deciding))
+        new = materialize(new.selectExpr(*LINE_COLUMNS))
         stored_fact.replace_lines(load, old, stored_fact.with_sales_keys(load, new, old))
         stored_fact.check_fact(load, deciding)
 
@@ -145,6 +147,7 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
         period = f"year(purchased_at) * 100 + month(purchased_at) {chosen}"
         orders = orders_of_period(staging, period)
         lines = accepted(keyed_lines(staging, load, of_orders=orders)).where(period)
+        lines = materialize(lines.selectExpr(*LINE_COLUMNS))
         stored = stored_fact.lines_of(load, orders)
         elsewhere = stored.where(f"{PURCHASE_MONTH} NOT {chosen}")
         rows = stored_fact.with_sales_keys(load, stored_fact.not_among(lines, elsewhere), stored)
@@ -153,14 +156,17 @@ def reload_months(store: Store, staging: Staging, months: Collection[int]) -> No
 
 
 def orders_of_period(staging: Staging, period: str) -> DataFrame:
-    """The ids with a row whose ``purchased_at``, read quickly and leniently, meets ``period``.
+    """The distinct ids with a row that was ``purchased_in`` the period.
 
     Narrowing by id keeps all rows of an order, so a conflict with one outside the period is seen.
     """
-    return materialize(
-        staging[STG_ORDERS]
-        .withColumn("purchased_at", F.trim(ORDER_TIMES["purchased_at"]).try_cast(TIME))
+    return materialize(purchased_in(staging[STG_ORDERS], period).distinct())
+
+
+def purchased_in(orders: DataFrame, period: str) -> DataFrame:
+    """The id of each row whose ``purchased_at``, read quickly and leniently, meets ``period``."""
+    return (
+        orders.withColumn("purchased_at", F.trim(ORDER_TIMES["purchased_at"]).try_cast(TIME))
         .where(f"{period} AND date(purchased_at) {IN_CALENDAR}")
         .select("order_id")
-        .distinct()
     )

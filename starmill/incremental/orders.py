@@ -11,7 +11,7 @@ from starmill.operators.changes import (
     latest_changes,
     newer_changes,
 )
-from starmill.operators.joins import lookup
+from starmill.operators.joins import sparse_lookup
 from starmill.schemas import STG_ORDERS, Table
 from starmill.sources.store import Snapshot, Store
 from starmill.star.orders import usable_orders
@@ -52,5 +52,5 @@ def corrected_orders(staged: DataFrame, changes: DataFrame) -> DataFrame:
 
 def overridden(staged: DataFrame, latest: DataFrame) -> DataFrame:
     """Staged orders, of which those with a deciding change are replaced by what it leaves."""
-    unchanged = lookup(staged, latest.select("order_id"), "order_id", "anti")
+    unchanged = sparse_lookup(staged, latest.select("order_id"), "order_id", "anti")
     return unchanged.unionByName(surviving(latest))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import ConstraintViolation, enforce
-from starmill.operators.joins import lookup, narrowed
+from starmill.operators.joins import narrowed, sparse_lookup
 from starmill.operators.keys import with_unused_keys
 from starmill.schemas import FACT_SALES, GRAIN
 from starmill.sources.scratch import materialize
@@ -25,22 +25,25 @@ class DuplicateLoad(ConstraintViolation):
 
 
 def with_sales_keys(load: Load, lines: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
-    """Fact rows from accepted lines. One that succeeds a ``replaced`` row keeps that row's key."""
+    """Fact rows from accepted lines. One that succeeds a ``replaced`` row keeps that row's key.
+
+    With ``replaced``, the lines may be read twice, so they should come from files.
+    """
     lines = lines.selectExpr(*LINE_COLUMNS)
     if replaced is not None:
-        lines = lines.join(replaced.select(*GRAIN, "sales_key"), list(GRAIN), "left")
+        lines = sparse_lookup(lines, replaced.select(*GRAIN, "sales_key"), GRAIN, "left")
     return with_unused_keys(lines, FACT_SALES, load.notes)
 
 
 def lines_of(load: Load, orders: DataFrame) -> DataFrame:
     """The keys and days of the stored lines of the given distinct orders."""
     keys = load.read(FACT_SALES).select(*GRAIN, "date_key", "sales_key")
-    return materialize(lookup(keys, orders.select("order_id"), "order_id", "semi"))
+    return materialize(sparse_lookup(keys, orders.select("order_id"), "order_id", "semi"))
 
 
 def not_among(lines: DataFrame, others: DataFrame) -> DataFrame:
     """The lines whose order and position ``others`` does not hold."""
-    return lines.join(others, list(GRAIN), "anti")
+    return sparse_lookup(lines, others.select(*GRAIN), GRAIN, "anti")
 
 
 def months_of(rows: DataFrame) -> list[int]:
@@ -66,10 +69,13 @@ def append_lines(load: Load, lines: DataFrame) -> None:
 
 
 def replace_lines(load: Load, stale: DataFrame, rows: DataFrame) -> None:
-    """Drop the stored lines in ``stale`` and add ``rows``, rewriting only months that lose one."""
+    """Drop the stored lines in ``stale`` and add ``rows``, rewriting only months that lose one.
+
+    The lines that stay go from file to file, and the new ones are written where they were numbered.
+    """
     months = months_of(stale)
-    kept = load.read_partitions(FACT_SALES, months).join(stale, list(GRAIN), "anti")
-    load.append(FACT_SALES, kept.unionByName(rows), replacing=months)
+    kept = not_among(load.read_partitions(FACT_SALES, months), stale)
+    load.append(FACT_SALES, kept.unionByName(rows), replacing=months, rebalance=False)
 
 
 def check_fact(load: Load, orders: DataFrame, foreign_keys: bool = True) -> None:

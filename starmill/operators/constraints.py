@@ -50,9 +50,10 @@ class _Entry(NamedTuple):
 def key_census(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> Census:
     """Count the keys of ``tables``, and the uses of their parents' keys, in one aggregation.
 
-    Each table is scanned once. A row owns its keys and mentions those of its parents; grouping
-    all of that by key shows repeats and orphans together. A hot foreign key shrinks to one row
-    per task before the shuffle. Natural keys travel as 128-bit hashes, which hide no repeat.
+    A row owns its keys and mentions those of its parents; grouping all of that by key shows
+    repeats and orphans together. A hot foreign key shrinks to one row per task before the shuffle.
+    Natural keys travel as hashes, which hide no repeat. Sound tables are scanned once; any sign of
+    a repeat or an orphan has them counted again, key by key.
     """
     entries = {
         parent: [_Entry((parent, PRIMARY), (parent.primary_key, "0"))]
@@ -70,23 +71,11 @@ def key_census(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> C
         stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (check_no, high, low, owned)"
         return read(table).selectExpr(stacked)
 
-    counted = (
-        stack(map(reported, entries))
-        .where("check_no IS NOT NULL")
-        .groupBy("check_no", "high", "low")
-        .agg(F.expr("sum(owned) AS owners"), F.expr("sum(1 - owned) AS mentions"))
-        .groupBy("check_no")
-        .agg(
-            F.expr("sum(owners) AS n_rows"),
-            F.expr("count_if(owners > 0) AS n_keys"),
-            F.expr("count_if(owners > 1) AS n_repeated"),
-            F.expr("count_if(owners > 0 AND mentions > 0) AS n_used"),
-            F.expr("sum(IF(owners = 0, mentions, 0)) AS n_orphans"),
-        )
-        .collect()
-    )
-    found = {checks[check_no]: KeyCounts(*counts) for check_no, *counts in counted}
-    return {check: found.get(check, KeyCounts()) for check in checks}
+    reports = stack(map(reported, entries)).where("check_no IS NOT NULL")
+    found = _counts_if_sound(reports)
+    if found is None:
+        found = _counts_by_key(reports)
+    return {check: found.get(check_no, KeyCounts()) for check_no, check in enumerate(checks)}
 
 
 def enforce(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> Census:
@@ -106,6 +95,50 @@ def enforce(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> Cens
     return census
 
 
+def _counts_if_sound(reports: DataFrame) -> dict[int, KeyCounts] | None:
+    """Each check's counts, if bitmaps prove that no key is repeated or lacks its owner.
+
+    Surrogate keys are nearly dense, so up to 64 of them share a row of the shuffle.
+    """
+    bit = "shiftleft(1L, int(high & 63))"
+    counted = (
+        reports.groupBy("check_no", F.shiftright("high", 6))
+        .agg(
+            F.expr("sum(owned) AS owners"),
+            F.expr(f"bit_or(IF(owned = 1, {bit}, 0)) AS held"),
+            F.expr(f"bit_or(IF(owned = 0, {bit}, 0)) AS mentioned"),
+        )
+        .groupBy("check_no")
+        .agg(
+            F.expr("sum(owners) AS n_rows"),
+            F.expr("sum(bit_count(held)) AS n_keys"),
+            F.expr("sum(bit_count(mentioned)) AS n_mentioned"),
+            F.expr("sum(bit_count(mentioned & held)) AS n_used"),
+        )
+        .collect()
+    )
+    if any(row.n_keys != row.n_rows or row.n_used != row.n_mentioned for row in counted):
+        return None
+    return {row.check_no: KeyCounts(row.n_rows, row.n_keys, n_used=row.n_used) for row in counted}
+
+
+def _counts_by_key(reports: DataFrame) -> dict[int, KeyCounts]:
+    counted = (
+        reports.groupBy("check_no", "high", "low")
+        .agg(F.expr("sum(owned) AS owners"), F.expr("sum(1 - owned) AS mentions"))
+        .groupBy("check_no")
+        .agg(
+            F.expr("sum(owners) AS n_rows"),
+            F.expr("count_if(owners > 0) AS n_keys"),
+            F.expr("count_if(owners > 1) AS n_repeated"),
+            F.expr("count_if(owners > 0 AND mentions > 0) AS n_used"),
+            F.expr("sum(IF(owners = 0, mentions, 0)) AS n_orphans"),
+        )
+        .collect()
+    )
+    return {check_no: KeyCounts(*counts) for check_no, *counts in counted}
+
+
 def _entries(table: Table) -> Iterator[_Entry]:
     if table.primary_key:
         yield _Entry((table, PRIMARY), (table.primary_key, "0"))

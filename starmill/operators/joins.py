@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.session import fits_broadcast
+from starmill.operators.bloom import bloom_filter
+from starmill.session import fits_broadcast, stack
 
 
 def lookup(
@@ -21,12 +22,26 @@ def lookup(
     which rules out a plain join to members that were just grouped by the key. Null-safe
     equality shuffles on an expression of its own, so the split is always available.
     """
-    aliases = {key: f"_member_{key}" for key in ([on] if isinstance(on, str) else on)}
+    aliases = {key: f"_member_{key}" for key in _columns(on)}
     match = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(members.withColumnsRenamed(aliases), F.expr(match), how)
     return joined.drop(*aliases.values())
 
 
+def sparse_lookup(
+    rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti ``lookup`` that shuffles only the rows that may have a member.
+
+    Both sides are read more than once, so they should be cheap to read.
+    """
+    bloom = None if fits_broadcast(members) else bloom_filter(members, _columns(on))
+    if bloom is None:
+        return lookup(rows, members, on, how)
+    joined = lookup(bloom.passed(rows), members, on, how)
+    return stack([joined, bloom.ruled_out(rows)]) if how in ("left", "anti") else joined
+
+
 def counted_matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The distinct rows that match a member, with its columns and their ``n_copies``.
 
@@ -38,14 +53,18 @@ def counted_matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> D
     return lookup(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")), members, on)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of the keys in ``wanted``, which holds each once, and very rarely of another key.
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """All rows of the keys in ``wanted``, which holds each once, and of a few other keys.
 
-    This is a filter to put before exact work. It compares hashes, so that many more keys fit
-    under Spark's broadcast threshold, and the large side is then never shuffled.
+    This is a filter to put before exact work. It compares hashes while those fit under Spark's
+    broadcast threshold, and then uses a Bloom filter. Only more keys than that can hold make it
+    shuffle the rows.
     """
-    hashes = wanted.selectExpr(f"xxhash64({key}) AS _wanted")
-    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "semi")
+    draw = f"xxhash64({', '.join(_columns(key))})"
+    hashes = wanted.selectExpr(f"{draw} AS _wanted")
+    if not fits_broadcast(hashes) and (bloom := bloom_filter(wanted, _columns(key))):
+        return bloom.passed(rows)
+    return rows.join(hashes, F.expr(f"{draw} = _wanted"), "semi")
 
 
 def with_stored(batch: DataFrame, on: Sequence[str], *tables: DataFrame) -> DataFrame:
@@ -58,3 +77,7 @@ def with_stored(batch: DataFrame, on: Sequence[str], *tables: DataFrame) -> Data
     for table in tables:
         batch = batch.join(table.join(keys, list(on), "semi"), list(on), "left")
     return batch
+
+
+def _columns(on: str | Sequence[str]) -> Sequence[str]:
+    return [on] if isinstance(on, str) else on

@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.numbers import total
 from starmill.plans import publish, refresh, routine, star_load
 from starmill.plans.resumable import load_star_in_stages
 from starmill.reports import periods
-from starmill.reports.measures import line_count, revenue
 from starmill.reports.revenue import sales_by_day
 from starmill.schemas import FACT_SALES, SALES_EXPORT
 from starmill.session import stack
@@ -94,14 +94,14 @@ def routine_runs(spark: SparkSession, data_dir: str, output: str | None = None)
     routine.update_warehouse(store, staging)
     return stack(
         StoredSales(star)
-        .lines("annee", "mois", "etat_client", "order_id", "est_livree", "montant_total")
+        .orders("annee", "mois", "etat_client", "est_livree", "nb_lignes", "ca")
         .selectExpr(f"{run_no} AS run_no", "*", "etat_client AS etat")
         .groupBy("run_no", "annee", "mois", "etat")
         .agg(
-            line_count(),
-            F.count_distinct("order_id").alias("nb_commandes"),
-            F.sum("est_livree").alias("nb_livrees"),
-            revenue(),
+            F.sum("nb_lignes").alias("nb_lignes"),
+            F.count("*").alias("nb_commandes"),
+            F.expr("sum(est_livree * nb_lignes)").alias("nb_livrees"),
+            total("ca").alias("ca"),
         )
         for run_no, star in enumerate([*states, store.snapshot()])
     )

@@ -10,12 +10,14 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.times import time_literal
 from starmill.incremental import customers, fact_loads, stored_fact
+from starmill.incremental.orders import overridden, surviving
 from starmill.operators.constraints import enforce
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, narrowed, sparse_lookup
 from starmill.plans.publish import publish_reports
 from starmill.plans.star_load import load_star
 from starmill.schemas import (
@@ -35,12 +37,14 @@ from starmill.star.fact import LINE_COLUMNS, accepted, keyed_lines
 CUTOFF = "cutoff"
 
 
+@working_scope()
 def start_warehouse(store: Store, staging: Staging, cutoff: date) -> None:
     """Load and check the star with all its members, but only the lines purchased before a day."""
-    later = fact_loads.orders_of_period(staging, f"purchased_at >= '{cutoff}'")
-    items = lookup(staging[STG_ITEMS], later, "order_id", "anti")
+    later = fact_loads.purchased_in(staging[STG_ORDERS], f"purchased_at >= '{cutoff}'")
+    orders = materialize(_ids_except(staging[STG_ITEMS], later))
+    items = materialize(sparse_lookup(staging[STG_ITEMS], orders, "order_id", "semi"))
     with store.load(fresh=True) as load:
-        load_star(load, staging.replacing({STG_ITEMS: items}))
+        load_star(load, staging.replacing({STG_ITEMS: items}), of_orders=orders)
         publish_reports(load, star=load)
         load.notes[CUTOFF] = str(cutoff)
 
@@ -61,25 +65,29 @@ def update_warehouse(store: Store, staging: Staging, cutoff: date | None = None)
                 partial(fact_loads.record_changes, load, staging[CDC_ORDERS].where(seen)),
             ],
         )
-        current = fact_loads.with_recorded_changes(staging, load)
+        # The run reads both tables many times, so their upserts are folded in once.
+        upserted = {DIM_CUSTOMER: accounts, fact_loads.APPLIED_CHANGES: changed}
+        altered = [table for table, rows in upserted.items() if not rows.isEmpty()]
+        concurrently(load.spark, [partial(load.compact, table) for table in altered])
+
+        ledger = load.read(fact_loads.APPLIED_CHANGES)
         before_cutoff = f"purchased_at < '{cutoff or date.max}'"
         period = f"purchased_at > '{fact_loads.watermark(load) or date.min}' AND {before_cutoff}"
         opened = accounts.where("is_new").select("customer_id")
-        waiting = lookup(current[STG_ORDERS], opened, "customer_id", "semi")
-        due = stack([changed, waiting, fact_loads.orders_of_period(current, period)])
-        orders = materialize(due.select("order_id").distinct())
+        orders = materialize(_due_orders(staging[STG_ORDERS], ledger, changed, opened, period))
 
-        ledger = load.read(fact_loads.APPLIED_CHANGES).selectExpr("order_id", "true AS is_changed")
+        deciding = materialize(narrowed(ledger, orders, "order_id"))
+        current = staging.replacing({STG_ORDERS: overridden(staging[STG_ORDERS], deciding)})
         lines = materialize(
-            accepted(keyed_lines(current, load, of_orders=orders))
-            .transform(lookup, orders.join(ledger, "order_id", "left"), "order_id")
-            .where(f"is_changed OR {before_cutoff}")
+            accepted(keyed_lines(current, load, of_orders=orders, carrying=["is_changed"]))
+            .where(f"is_changed IS NOT NULL AND (is_changed OR {before_cutoff})")
             .selectExpr(*LINE_COLUMNS, "IF(is_changed, NULL, purchased_at) AS purchased_at")
         )
-        stored = stored_fact.lines_of(load, orders)
-        stale, settled = (lookup(stored, changed, "order_id", how) for how in ("semi", "anti"))
-        fresh = materialize(stored_fact.not_among(lines, settled))
-        if accounts.isEmpty() and changed.isEmpty() and fresh.isEmpty():
+        marks = changed.selectExpr("order_id", "true AS is_stale")
+        stored = materialize(lookup(stored_fact.lines_of(load, orders), marks, "order_id", "left"))
+        stale, settled = stored.where("is_stale"), stored.where("is_stale IS NULL")
+        fresh = stored_fact.not_among(lines, settled)
+        if not altered and fresh.isEmpty():
             return
 
         stored_fact.replace_lines(load, stale, stored_fact.with_sales_keys(load, fresh, stale))
@@ -91,3 +99,28 @@ def update_warehouse(store: Store, staging: Staging, cutoff: date | None = None)
             partial(publish_reports, load, star=load),
         ]
         concurrently(load.spark, steps)
+
+
+def _due_orders(
+    staged: DataFrame, ledger: DataFrame, changed: DataFrame, opened: DataFrame, period: str
+) -> DataFrame:
+    """The orders that just ``changed``, or are of the period or of an ``opened`` account.
+
+    An order that the ledger holds ``is_changed``, and is judged by its row there alone.
+    """
+
+    def due(orders: DataFrame) -> DataFrame:
+        waiting = sparse_lookup(orders, opened, "customer_id", "semi").select("order_id")
+        return waiting.union(fact_loads.purchased_in(orders, period))
+
+    decided = changed.select("order_id").union(due(surviving(ledger))).distinct()
+    return decided.selectExpr("order_id", "true AS is_changed").union(
+        _ids_except(due(staged), ledger).selectExpr("order_id", "false AS is_changed")
+    )
+
+
+def _ids_except(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct order ids of ``rows`` that ``others`` lacks, in one shuffle."""
+    both = stack([rows.select("order_id"), others.selectExpr("order_id", "true AS excluded")])
+    ids = both.groupBy("order_id").agg(F.max("excluded").alias("excluded"))
+    return ids.where("excluded IS NULL").select("order_id")

@@ -25,20 +25,25 @@ STAR_COUNTS = Table(
 )
 
 
-def load_star(load: Load, staging: Staging) -> None:
-    """Rebuild the whole star from raw staging. A failed check raises, so nothing is published."""
+def load_star(load: Load, staging: Staging, of_orders: DataFrame | None = None) -> None:
+    """Rebuild the whole star from raw staging. A failed check raises, so nothing is published.
+
+    If all staged lines belong to the distinct ``of_orders``, the other orders need not be resolved.
+    """
     staging = cleaned(staging)
     write_dimensions(load, staging)
-    write_fact_and_quarantines(load, staging)
+    write_fact_and_quarantines(load, staging, of_orders)
     check_star(load, staging)
 
 
-def write_fact_and_quarantines(load: Load, staging: Staging) -> None:
+def write_fact_and_quarantines(
+    load: Load, staging: Staging, of_orders: DataFrame | None = None
+) -> None:
     """With the dimensions in place: write the fact, and all that it and they left out."""
     concurrently(
         load.spark,
         [
-            partial(_write_fact_and_rejects, load, staging),
+            partial(_write_fact_and_rejects, load, staging, of_orders),
             *[partial(write_dimension_rejects, load, staging, d) for d in dimensions.STAGED_IN],
         ],
     )
@@ -116,9 +121,9 @@ def _write_fact(load: Load, lines: DataFrame) -> None:
 
 
 @working_scope()
-def _write_fact_and_rejects(load: Load, staging: Staging) -> None:
+def _write_fact_and_rejects(load: Load, staging: Staging, of_orders: DataFrame | None) -> None:
     """Judge each line once, and write it to the fact or to the quarantine."""
-    lines = fact.with_reason(fact.keyed_lines(staging, load))
+    lines = fact.with_reason(fact.keyed_lines(staging, load, of_orders))
     judged = materialize(lines.selectExpr(*fact.LINE_COLUMNS, "purchased_at", "n_rows", "reason"))
 
     def write_rejects() -> None:

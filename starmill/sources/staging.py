@@ -48,7 +48,7 @@ class Staging:
     def for_orders(self, orders: DataFrame) -> Staging:
         """Staging narrowed to the given distinct orders, so that later shuffles stay small.
 
-        Very rarely another order gets through as well, with all its rows.
+        A few other orders get through as well, each with all its rows.
         """
 
         def read(table: Table) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.operators.joins import sparse_lookup
 from starmill.schemas import Table
 from starmill.session import concurrently, small_frame
 from starmill.sources.files import Files, literal
@@ -32,6 +33,8 @@ REMOVED = "_removed"
 MAX_PENDING_APPENDS = 32
 MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.1
+# Text ids are most of a table's bytes, and Snappy leaves them nearly as they are.
+COMPRESSION = "zstd"
 
 
 class Store:
@@ -123,9 +126,11 @@ class Snapshot:
         rows = self._scan(entry["folders"], entry["schema"], entry.get("levels", ()), with_levels)
         if not entry["upserts"]:
             return rows
-        untouched = rows.join(self._upserts(entry), entry["key"], "anti")
-        current = self._latest_upserts(entry).where(f"NOT {REMOVED}")
-        return current.selectExpr(*rows.columns).unionByName(untouched)
+        current = self._latest_upserts(entry).where(f"NOT {REMOVED}").selectExpr(*rows.columns)
+        if not entry["folders"]:
+            return current
+        touched = self._upserts(entry).select(*entry["key"]).dropna()
+        return current.unionByName(sparse_lookup(rows, touched, entry["key"], "anti"))
 
     def with_partitions(self, table: Table | str, values: Collection) -> Snapshot:
         """This snapshot with only some partitions of a table; the others are not even listed.
@@ -194,15 +199,18 @@ class Load(Snapshot):
             [partial(self.replace, Table.like(name, rows), rows) for name, rows in tables.items()],
         )
 
-    def append(self, table: Table, rows: DataFrame, replacing: Collection = ()) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, replacing: Collection = (), rebalance: bool = True
+    ) -> DataFrame:
         """Add rows in place of the partitions in ``replacing``, and return them as stored.
 
         The files of all other partitions stay untouched, unless many appends have gathered there.
+        Without ``rebalance`` nothing is shuffled: a task writes a file for each of its partitions.
         """
         if self._entry(table)["upserts"]:
             self.compact(table)
         kept = [f for f in self._entry(table)["folders"] if not _in_partitions(f, replacing)]
-        written = self._write(table, rows)
+        written = self._write(table, rows, rebalance=rebalance)
         self.tables[table.name] = _describe(table, self._merge_appends(table, kept) + written)
         return self._scan(written, table.schema, table.folders)
 
@@ -281,11 +289,12 @@ class Load(Snapshot):
             *extra,
         )
         if not table.folders:
-            rows.write.parquet(self.files.path(folder))
+            rows.write.parquet(self.files.path(folder), compression=COMPRESSION)
             return [folder]
         # Rebalancing splits large partitions and merges small ones, for files of even size.
         rows = rows.hint("rebalance", *table.folders) if rebalance else rows
-        rows.write.partitionBy(*table.folders).parquet(self.files.path(folder))
+        writer = rows.write.partitionBy(*table.folders)
+        writer.parquet(self.files.path(folder), compression=COMPRESSION)
         return self.files.glob(folder + "/*=*" * len(table.folders))
 
 

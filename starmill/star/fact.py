@@ -135,16 +135,25 @@ def candidate_lines(items: DataFrame, orders: DataFrame, hot: HotKeys) -> DataFr
     return salted_join(items, orders, "order_id", hot, spread_by=["order_item_id"])
 
 
-def keyed_lines(staging: Staging, star: Snapshot, of_orders: DataFrame | None = None) -> DataFrame:
+def keyed_lines(
+    staging: Staging,
+    star: Snapshot,
+    of_orders: DataFrame | None = None,
+    carrying: Collection[str] = (),
+) -> DataFrame:
     """Candidate lines with the surrogate keys of the dimensions stored in ``star``.
 
-    With ``of_orders``, staging is first narrowed to them as by ``Staging.for_orders``.
+    With ``of_orders``, staging is first narrowed to them as by ``Staging.for_orders``. Their lines
+    get the columns named in ``carrying``, which are null on those of any other order.
     """
     members, hot = stored_members(star), staged_hot_keys(staging)
     if of_orders is not None:
         staging = staging.for_orders(of_orders)
     items = candidate_items(staging[STG_ITEMS], members, hot)
-    return candidate_lines(items, candidate_orders(staging, members, hot), hot)
+    orders = candidate_orders(staging, members, hot)
+    if carrying:
+        orders = orders.join(of_orders.select("order_id", *carrying), "order_id", "left")
+    return candidate_lines(items, orders, hot)
 
 
 def numbered_by_month(lines: DataFrame, n_lines: Mapping[int, int]) -> DataFrame:

@@ -72,7 +72,9 @@ class StoredSales:
         return _regrouped(self.described(by_key, *by, "nb_lignes", *_SUMS), by)
 
     def orders(self, *columns: str) -> DataFrame:
-        by_order = self.star.read(FACT_SALES).groupBy(*_fact_columns(("order_id", *columns)))
+        """An order whose id is not asked for travels as a code, which is narrower."""
+        codes = [] if "order_id" in columns else _id_codes("order_id").values()
+        by_order = self.star.read(FACT_SALES).groupBy(*map(F.expr, codes), *_fact_columns(columns))
         return self.described(by_order.agg(*_order_totals("product_key", "seller_key")), *columns)
 
     def described(self, rows: DataFrame, *columns: str) -> DataFrame:
@@ -173,8 +175,11 @@ def _regrouped(groups: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _codes(dimension: Table) -> dict[str, str]:
-    """Two halves of a 128-bit hash of a member's id, which stand in for a surrogate key."""
-    (key,) = dimension.natural_key
+    return _id_codes(*dimension.natural_key)
+
+
+def _id_codes(key: str) -> dict[str, str]:
+    """Two halves of a 128-bit hash of an id, which stand in for a surrogate key."""
     return {f"{key}_code_{half}": f"xxhash64({half}, {key})" for half in (1, 2)}
 
 

@@ -4,7 +4,7 @@ import csv
 import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
@@ -97,6 +97,35 @@ def losing_shuffle_output(spark, jobs_apart: int = 3):
     assert any(stage and stage.currentAttemptId for stage in stages)
 
 
+def shuffled_bytes(spark, action) -> int:
+    """Run an action with no table small enough to broadcast, and size its shuffle files."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, finished = [Path(folder.getPath()) for folder in disk.localDirs()], Event()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), {}
+
+    def watch() -> None:
+        """Spark removes the files of finished shuffles at any time."""
+        is_last_look = False
+        while not is_last_look:
+            is_last_look = finished.wait(0.2)
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+
+    with ThreadPoolExecutor(1) as pool, changed_settings(spark, NO_BROADCASTS):
+        watching = pool.submit(watch)
+        try:
+            action()
+        finally:
+            finished.set()
+        watching.result()
+    return sum(sizes.values())
+
+
 def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a cross-check statement."""
     with duckdb.connect() as db:
