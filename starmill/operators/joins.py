@@ -45,11 +45,13 @@ def sparse_lookup(
 def counted_matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The distinct rows that match a member, with its columns and their ``n_copies``.
 
-    Copies are counted before any shuffle, so a large group of them is no hot key. While the
-    members fit a broadcast, the rows without one are dropped before that.
+    Copies are counted before any shuffle, so a large group of them is no hot key. All or
+    most of the rows without a member are dropped before that.
     """
     if fits_broadcast(members):
         rows = lookup(rows, members, on, "semi")
+    else:
+        rows = sifted(rows, members, on)
     return lookup(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")), members, on)
 
 
@@ -67,6 +69,12 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str | Sequence[str]) -> Da
     return rows.join(hashes, F.expr(f"{draw} = _wanted"), "semi")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Like ``narrowed``, but ``wanted`` may repeat keys, and too many of them let all rows pass."""
+    bloom = bloom_filter(wanted, _columns(key))
+    return bloom.passed(rows) if bloom else rows
+
+
 def with_stored(batch: DataFrame, on: Sequence[str], *tables: DataFrame) -> DataFrame:
     """Left-join a batch to much larger stored tables; all of them hold each key once.
 

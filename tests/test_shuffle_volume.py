@@ -13,15 +13,19 @@ import pytest
 from starmill import schemas
 from starmill.operators import bloom
 from starmill.operators.joins import lookup, narrowed, sparse_lookup
-from starmill.plans import routine
+from starmill.plans import routine, star_load
 from starmill.session import changed_settings
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
+from starmill.star.fact import FACT_REJECTS
 from starmill.star.sales import StoredSales
+from starmill.streaming import fact as streamed
+from starmill.streaming.runner import watch_folder
 from tests.support import (
     NO_BROADCASTS,
     bag,
     change,
+    frame,
     item,
     order,
     shop_tables,
@@ -80,3 +84,24 @@ def test_routine_runs_do_not_shuffle_all_staged_lines(spark, tmp_path):
         (3, "delivered", "AA"): 17,
         (9, "delivered", "AA"): N_ROWS - 21,
     }
+
+
+def test_a_streamed_batch_does_not_shuffle_the_lines_received_before(spark, tmp_path):
+    tables = shop_tables([order(f"o{n}") for n in range(N_ROWS + 1)])
+    staging, store = Staging.from_parquet(spark, write_tables(tmp_path, tables)), Store(spark)
+    with store.load() as load:
+        star_load.write_dimensions(load, staging)
+        streamed.write_resolved_orders(load, staging)
+
+    def deliver(*lines) -> None:
+        inbox = str(tmp_path / "inbox")
+        frame(spark, schemas.STG_ITEMS, lines).write.mode("append").parquet(inbox)
+        streamed.fact_load(watch_folder(spark, inbox, schemas.STG_ITEMS)).catch_up(store)
+
+    deliver(*map(heavy_item, range(N_ROWS)))
+    again = *map(heavy_item, range(20)), heavy_item(20, price="9.00"), heavy_item(N_ROWS)
+    assert shuffled_bytes(spark, partial(deliver, *again)) < ONE_TRIP / 2
+    expected = [(f"o{n}",) for n in range(N_ROWS + 1) if n != 20]
+    assert bag(store.read(schemas.FACT_SALES).select("order_id")) == bag(expected)
+    reasons = bag(store.read(FACT_REJECTS).select("reason"))
+    assert reasons == {("exact_copy",): 20, ("conflicting_line",): 2}
