@@ -91,7 +91,7 @@ def load_increment(store: Store, staging: Staging, before: date = date.max) -> i
             return 0
         raise_watermark(load, lines)
         lines = stored_fact.not_among(lines, stored_fact.lines_of(load, orders))
-        added = load.append(FACT_SALES, stored_fact.with_sales_keys(load, lines))
+        added = load.append(FACT_SALES, stored_fact.with_sales_keys(load, lines), rebalance=False)
         check = partial(stored_fact.check_fact, load, orders, foreign_keys=False)
         n_added, _ = concurrently(load.spark, [added.count, check])
     return n_added

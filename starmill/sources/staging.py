@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,7 @@ class Staging:
         A few other orders get through as well, each with all its rows.
         """
 
+        @cache
         def read(table: Table) -> DataFrame:
             rows = self[table]
             return narrowed(rows, orders, "order_id") if "order_id" in table.columns else rows

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import is_blank
 from starmill.operators.dedup import one_per_key, with_fingerprint
-from starmill.operators.joins import counted_matches
+from starmill.operators.joins import counted_matches, sifted
+from starmill.operators.reconcile import row_counts
 from starmill.operators.repeat import repeat_rows
 from starmill.operators.skew import HotKeys, hot_keys, salted_join
 from starmill.schemas import (
@@ -34,6 +35,7 @@ from starmill.schemas import (
     STG_REVIEWS,
     Table,
 )
+from starmill.session import fits_broadcast
 from starmill.sources.scratch import materialize
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot
@@ -79,6 +81,21 @@ def stored_members(star: Snapshot) -> Members:
     }
 
 
+def members_in_use(members: Members, staging: Staging) -> Members:
+    """The members without most of those that no staged row names, where that spares a shuffle."""
+
+    def in_use(dimension: Table, rows: DataFrame) -> DataFrame:
+        keys = members[dimension]
+        if fits_broadcast(keys):
+            return keys
+        n_members, n_rows = row_counts(keys, rows)
+        return sifted(keys, rows, dimension.natural_key) if 2 * n_rows < n_members else keys
+
+    users = {DIM_CUSTOMER: staging[STG_ORDERS]}
+    users |= dict.fromkeys((DIM_SELLER, DIM_PRODUCT), staging[STG_ITEMS])
+    return {**members, **{dimension: in_use(dimension, rows) for dimension, rows in users.items()}}
+
+
 def staged_hot_keys(staging: Staging) -> HotKeys:
     """The orders, products and sellers with very many lines, and accounts with very many orders."""
     return hot_keys(staging[STG_ITEMS].select(*ITEM_IDS), staging[STG_ORDERS].select("customer_id"))
@@ -149,6 +166,7 @@ def keyed_lines(
     members, hot = stored_members(star), staged_hot_keys(staging)
     if of_orders is not None:
         staging = staging.for_orders(of_orders)
+        members = members_in_use(members, staging)
     items = candidate_items(staging[STG_ITEMS], members, hot)
     orders = candidate_orders(staging, members, hot)
     if carrying:

@@ -11,6 +11,7 @@ from random import Random
 import pytest
 
 from starmill import schemas
+from starmill.incremental import fact_loads
 from starmill.operators import bloom
 from starmill.operators.joins import lookup, narrowed, sparse_lookup
 from starmill.plans import routine, star_load
@@ -105,3 +106,18 @@ def test_a_streamed_batch_does_not_shuffle_the_lines_received_before(spark, tmp_
     assert bag(store.read(schemas.FACT_SALES).select("order_id")) == bag(expected)
     reasons = bag(store.read(FACT_REJECTS).select("reason"))
     assert reasons == {("exact_copy",): 20, ("conflicting_line",): 2}
+
+
+def test_an_increment_shuffles_only_its_own_lines_and_customers(spark, tmp_path):
+    days = ["2017-03-05"] * 10 + ["2017-09-05"] * (N_ROWS - 10)
+    orders = [order(f"o{n}", day, customer=ballast(n)) for n, day in enumerate(days)]
+    tables = shop_tables(orders, [*map(heavy_item, range(N_ROWS))])
+    tables[schemas.STG_CUSTOMERS] = [(ballast(n), "u", None, None, "AA") for n in range(N_ROWS)]
+    staging, store = Staging.from_parquet(spark, write_tables(tmp_path, tables)), Store(spark)
+    with store.load() as load:
+        star_load.write_dimensions(load, staging)
+
+    increment = partial(fact_loads.load_increment, store, staging, date(2017, 7, 1))
+    assert shuffled_bytes(spark, increment) < ONE_TRIP / 2
+    lines = StoredSales(store.snapshot()).lines("order_id", "customer_id")
+    assert bag(lines) == bag((f"o{n}", ballast(n)) for n in range(10))
