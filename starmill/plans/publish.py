@@ -85,11 +85,12 @@ def export_sales(load: Load, star: Snapshot) -> None:
     """Replace the flat sales table, in folders by year and month, and check it against the fact."""
     flat = (
         StoredSales(star)
-        .lines(*EXPORT_COLUMNS)
+        .lines_by_month(*EXPORT_COLUMNS)
         .withColumn("type_paiement", payment_mode())
         .withColumnRenamed("type_paiement", "mode_paiement")
     )
-    load.replace(Table.like(SALES_EXPORT, flat, folders=dict(annee="annee", mois="mois")), flat)
+    table = Table.like(SALES_EXPORT, flat, folders=dict(annee="annee", mois="mois"))
+    load.replace(table, flat, rebalance=False)
     both = star.read(FACT_SALES), load.read(SALES_EXPORT)
     controls = [control_totals(lines).first for lines in both]
     reconcile("exported rows and revenue", *concurrently(load.spark, controls))

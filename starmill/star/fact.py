@@ -174,18 +174,23 @@ def keyed_lines(
     return candidate_lines(items, orders, hot)
 
 
-def numbered_by_month(lines: DataFrame, n_lines: Mapping[int, int]) -> DataFrame:
-    """Give accepted lines their ``sales_key``, by a shuffle that also arranges them for writing.
-
-    Each month, as yyyymm, is dealt into as many lanes as its ``n_lines`` need, and no file holds
-    less than a lane. A lane numbers its own rows, so a retried task gives the same keys.
-    """
+def month_lanes(n_lines: Mapping[int, int]) -> tuple[Column, int]:
+    """Each line's lane, and the number of lanes. A month, as yyyymm, gets what its lines need."""
     lane_rows = min(max(sum(n_lines.values()) // 1000, MIN_LANE_ROWS), MAX_LANE_ROWS)
     draw, lanes, n_lanes = f"xxhash64({', '.join(GRAIN)})", [], 0
     for month, count in sorted(n_lines.items()):
         lanes.append(f"WHEN {month} THEN {n_lanes} + pmod({draw}, {ceil(count / lane_rows)})")
         n_lanes += ceil(count / lane_rows)
-    lane = F.expr(f"CASE {PURCHASE_MONTH} {' '.join(lanes)} END" if lanes else draw)
+    return F.expr(f"CASE {PURCHASE_MONTH} {' '.join(lanes)} END" if lanes else draw), n_lanes
+
+
+def numbered_by_month(lines: DataFrame, n_lines: Mapping[int, int]) -> DataFrame:
+    """Give accepted lines their ``sales_key``, by a shuffle that also arranges them for writing.
+
+    Lines are dealt into ``month_lanes``, and no file holds less than a lane. A lane numbers its own
+    rows, so a retried task gives the same keys.
+    """
+    lane, n_lanes = month_lanes(n_lines)
     turn = F.row_number().over(Window.partitionBy("lane").orderBy(*GRAIN)) - 1
     key = turn.cast("bigint") * n_lanes + F.col("lane") + 1
     return lines.withColumn("lane", lane).withColumn("sales_key", key).drop("lane")

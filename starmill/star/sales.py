@@ -26,7 +26,7 @@ from starmill.schemas import (
     TOTAL,
     Table,
 )
-from starmill.session import fits_broadcast
+from starmill.session import fits_broadcast, stack
 from starmill.sources.staging import Staging
 from starmill.sources.store import Snapshot
 from starmill.star import dimensions, fact
@@ -77,13 +77,36 @@ class StoredSales:
         by_order = self.star.read(FACT_SALES).groupBy(*map(F.expr, codes), *_fact_columns(columns))
         return self.described(by_order.agg(*_order_totals("product_key", "seller_key")), *columns)
 
+    def lines_by_month(self, *columns: str) -> DataFrame:
+        """The ``lines``, arranged for writing in folders by month.
+
+        In a chain of joins, every shuffle carries all that was joined before. Here each dimension
+        that is too large to broadcast meets just the lines' keys. Its attributes then join their
+        line in the one shuffle that also arranges it.
+        """
+        stored = self.star.read(FACT_SALES)
+        months = stored.groupBy(F.expr(fact.PURCHASE_MONTH)).count().collect()
+        lane, _ = fact.month_lanes(dict(months))
+        stored, line = stored.withColumn("lane", lane), ("lane", "sales_key")
+        large = [d for d in _joined(columns) if not fits_broadcast(self._members(d, columns))]
+        parts = [stored]
+        for dimension in large:
+            attributes = [column for column in columns if dimension in _joined([column])]
+            keys = stored.select(*line, dimension.primary_key)
+            parts.append(self.described(keys, *line, *attributes))
+        rows = stack(parts).repartition("lane")
+        if large:
+            values = [F.first(c, ignorenulls=True).alias(c) for c in rows.columns if c not in line]
+            rows = rows.groupBy(*line).agg(*values)
+        return self.described(rows, *columns)
+
     def described(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The named columns of ``rows``, and of the members that their surrogate keys point to."""
-        joined = {
-            dimension: self.star.read(dimension).selectExpr(dimension.primary_key, *attributes)
-            for dimension, attributes in _joined(columns).items()
-        }
+        missing = [column for column in columns if column not in rows.columns]
+        joined = {dimension: self._members(dimension, missing) for dimension in _joined(missing)}
         identity = [column for column in GRAIN if column in rows.columns]
+        if not identity and "sales_key" in rows.columns:
+            identity = ["sales_key"]
         # Only a join that shuffles can be skewed, so only that is worth a search for hot keys.
         keys = [d.primary_key for d in _GROWING if d in joined and not fits_broadcast(joined[d])]
         hot = hot_keys(self.star.read(FACT_SALES).select(*keys)) if identity and keys else {}
@@ -91,6 +114,10 @@ class StoredSales:
             rows = salted_join(rows, members, dimension.primary_key, hot, spread_by=identity)
         return rows.selectExpr(*columns)
 
+    def _members(self, dimension: Table, columns: Sequence[str]) -> DataFrame:
+        key = dimension.primary_key
+        return self.star.read(dimension).selectExpr(key, *_wanted(dimension, columns, but=key))
+
 
 @dataclass(frozen=True)
 class StagedSales:

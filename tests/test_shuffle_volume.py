@@ -14,7 +14,7 @@ from starmill import schemas
 from starmill.incremental import fact_loads
 from starmill.operators import bloom
 from starmill.operators.joins import lookup, narrowed, sparse_lookup
-from starmill.plans import routine, star_load
+from starmill.plans import publish, routine, star_load
 from starmill.session import changed_settings
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
@@ -29,6 +29,7 @@ from tests.support import (
     frame,
     item,
     order,
+    run_sql,
     shop_tables,
     shuffled_bytes,
     write_tables,
@@ -47,6 +48,13 @@ def heavy_item(n: int, **values) -> tuple:
     return (*line[:4], ballast(n), *line[5:])
 
 
+def shop_with_heavy_customers() -> dict:
+    orders = [order(f"o{n}", f"2017-0{n % 3 + 1}-05", customer=f"c{n}") for n in range(N_ROWS)]
+    customers = [(f"c{n}", ballast(n), None, None, "AA") for n in range(N_ROWS)]
+    items = [item(f"o{n}") for n in range(N_ROWS)]
+    return shop_tables(orders, items) | {schemas.STG_CUSTOMERS: customers}
+
+
 @pytest.mark.parametrize("limits", [{}, {"MAX_WORDS": 1}, {"MAX_KEYS": 1}])
 def test_a_sparse_lookup_is_exact_however_full_its_filter(spark, monkeypatch, limits):
     for name, value in limits.items():
@@ -121,3 +129,14 @@ def test_an_increment_shuffles_only_its_own_lines_and_customers(spark, tmp_path)
     assert shuffled_bytes(spark, increment) < ONE_TRIP / 2
     lines = StoredSales(store.snapshot()).lines("order_id", "customer_id")
     assert bag(lines) == bag((f"o{n}", ballast(n)) for n in range(10))
+
+
+def test_an_exported_attribute_travels_to_its_join_and_to_its_month_only(spark, tmp_path, hot_from):
+    folder = write_tables(tmp_path, shop_with_heavy_customers())
+    with star_load.working_star(Staging.from_parquet(spark, folder)).load() as load:
+        hot_from(100)
+        assert shuffled_bytes(spark, partial(publish.export_sales, load, load)) < 2.5 * ONE_TRIP
+    columns, expected = run_sql("sales_export", folder)
+    exported = load.read(schemas.SALES_EXPORT)
+    assert exported.columns == columns and bag(exported) == bag(expected)
+    assert len(exported.inputFiles()) == 3
