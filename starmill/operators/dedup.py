@@ -8,6 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.bloom import bloom_filter
+from starmill.session import fits_broadcast
+from starmill.sources.scratch import materialize
+
 FINGERPRINT = "fingerprint"
 
 
@@ -42,6 +46,20 @@ def undisputed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.where("NOT conflicting").selectExpr(*rows.columns)
 
 
+def lone_and_suspect(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be the only one of their key, and all the rows of the other keys.
+
+    Only hashes of the keys are shuffled to tell them apart. A small table is not worth that, so
+    all its rows are suspects.
+    """
+    if not fits_broadcast(rows):
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+        if bloom := bloom_filter(repeated, ["_hash"]):
+            return bloom.ruled_out(hashed).drop("_hash"), bloom.passed(hashed).drop("_hash")
+    return rows.limit(0), rows
+
+
 def distinct_stream(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key of a stream once, however late its copies come.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import parse_measure
 from starmill.functions.text import blank_to_null, folded, is_blank, is_filled, trimmed
-from starmill.operators.dedup import undisputed
-from starmill.operators.joins import lookup
+from starmill.operators.dedup import lone_and_suspect, undisputed
+from starmill.operators.joins import lookup, sifted
 from starmill.quality.cleaning import clean_category, clean_city
 from starmill.schemas import (
     DIM_CUSTOMER,
@@ -28,6 +28,7 @@ from starmill.schemas import (
     STG_TRANSLATIONS,
     Table,
 )
+from starmill.session import fits_broadcast
 from starmill.sources.staging import Staging
 
 # Labels that the dashboards know: a missing category, a missing translation, the final status.
@@ -98,6 +99,13 @@ def members(candidates: DataFrame) -> DataFrame:
     return undisputed(candidates.where(is_filled(key)), [key])
 
 
+def whole_members(candidates: DataFrame) -> DataFrame:
+    """The ``members`` for a reader of all their columns: only ids that may repeat are shuffled."""
+    key = candidates.columns[0]
+    lone, suspects = lone_and_suspect(candidates.where(is_filled(key)), key)
+    return members(suspects).unionByName(lone)
+
+
 def order_statuses(orders: DataFrame) -> DataFrame:
     """The distinct folded statuses, with a flag on the delivered one."""
     statuses = orders.select(folded("order_status").alias("statut")).distinct().dropna()
@@ -110,9 +118,9 @@ def payment_types(payments: DataFrame) -> DataFrame:
 
 
 MEMBERS = {
-    DIM_CUSTOMER: lambda staging: members(customer_candidates(staging)),
-    DIM_SELLER: lambda staging: members(seller_candidates(staging)),
-    DIM_PRODUCT: lambda staging: members(product_candidates(staging)),
+    DIM_CUSTOMER: lambda staging: whole_members(customer_candidates(staging)),
+    DIM_SELLER: lambda staging: whole_members(seller_candidates(staging)),
+    DIM_PRODUCT: lambda staging: whole_members(product_candidates(staging)),
     DIM_STATUS: lambda staging: order_statuses(staging[STG_ORDERS]),
     DIM_PAYMENT: lambda staging: payment_types(staging[STG_PAYMENTS]),
 }
@@ -124,8 +132,15 @@ STAGED_IN: dict[Table, Table] = {
 
 
 def rejected_rows(staged: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The staged rows whose id, their first column, did not become a member, with the reason."""
+    """The staged rows whose id, their first column, did not become a member, with the reason.
+
+    The dimension was built from these rows, so only a blank or a repeated id can be missing in it.
+    """
     key = staged.columns[0]
+    if not fits_broadcast(dimension.select(key)):
+        lone, suspects = lone_and_suspect(staged, key)
+        dimension = sifted(dimension, suspects, key)
+        staged = suspects.union(lone.where(is_blank(key)))
     reason = F.when(is_blank(key), "blank_id").otherwise("conflicting_id")
     return staged.join(dimension, key, "left_anti").withColumn("reason", reason)
 

@@ -15,6 +15,7 @@ from starmill.incremental import fact_loads
 from starmill.operators import bloom
 from starmill.operators.joins import lookup, narrowed, sparse_lookup
 from starmill.plans import publish, routine, star_load
+from starmill.plans.resumable import load_star_in_stages
 from starmill.session import changed_settings
 from starmill.sources.staging import Staging
 from starmill.sources.store import Store
@@ -140,3 +141,21 @@ def test_an_exported_attribute_travels_to_its_join_and_to_its_month_only(spark,
     exported = load.read(schemas.SALES_EXPORT)
     assert exported.columns == columns and bag(exported) == bag(expected)
     assert len(exported.inputFiles()) == 3
+
+
+def test_a_load_in_stages_shuffles_a_customer_only_to_number_it(spark, tmp_path):
+    tables = shop_with_heavy_customers()
+    customers = tables[schemas.STG_CUSTOMERS]
+    customers += [customers[0], *[(name, "u", None, None, "BB") for name in ("c1", " ", None)]]
+    staging, store = Staging.from_parquet(spark, write_tables(tmp_path, tables)), Store(spark)
+
+    load = partial(load_star_in_stages, store, staging, "run")
+    assert shuffled_bytes(spark, load) < 1.5 * ONE_TRIP
+    assert bag(store.read(schemas.DIM_CUSTOMER).select("customer_id")) == bag(
+        (f"c{n}",) for n in range(N_ROWS) if n != 1
+    )
+    assert bag(store.read("dim_customer_rejects").select("customer_id", "reason")) == {
+        ("c1", "conflicting_id"): 2,
+        (" ", "blank_id"): 1,
+        (None, "blank_id"): 1,
+    }
