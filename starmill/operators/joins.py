@@ -45,16 +45,20 @@ def sparse_lookup(
 def counted_matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The distinct rows that match a member, with its columns and their ``n_copies``.
 
-    Copies are counted before any shuffle, so a large group of them is no hot key. All or
-    most of the rows without a member are dropped before that.
+    Copies are counted before any shuffle, so a large group of them is no hot key. While the
+    members fit a broadcast, the rows without one are dropped before that.
     """
     if fits_broadcast(members):
         rows = lookup(rows, members, on, "semi")
-    else:
-        rows = sifted(rows, members, on)
     return lookup(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")), members, on)
 
 
+def sparse_matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``counted_matches`` for members read from files; few rows without one are ever shuffled."""
+    likely = rows if fits_broadcast(members) else sifted(rows, members, on)
+    return counted_matches(likely, members, on)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """All rows of the keys in ``wanted``, which holds each once, and of a few other keys.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import is_blank
 from starmill.operators.dedup import one_per_key, with_fingerprint
-from starmill.operators.joins import counted_matches, sifted
+from starmill.operators.joins import sifted, sparse_matches
 from starmill.operators.reconcile import row_counts
 from starmill.operators.repeat import repeat_rows
 from starmill.operators.skew import HotKeys, hot_keys, salted_join
@@ -224,7 +224,7 @@ def rejected_lines(items: DataFrame, judged: DataFrame) -> DataFrame:
     """
     troubled = judged.where("reason IS NOT NULL OR n_rows > 1").select(*GRAIN, "reason")
     counted = (
-        counted_matches(items, materialize(troubled), GRAIN)
+        sparse_matches(items, materialize(troubled), GRAIN)
         .selectExpr(*FACT_REJECTS.columns, "n_copies - int(reason IS NULL) AS n_rejected")
         .fillna(EXACT_COPY, "reason")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmill.incremental.stored_fact import months_of, not_among, replace_lines, with_sales_keys
-from starmill.operators.joins import counted_matches, sifted, sparse_lookup
+from starmill.operators.joins import sifted, sparse_lookup, sparse_matches
 from starmill.operators.skew import hot_keys
 from starmill.schemas import FACT_SALES, GRAIN, STG_ITEMS, STG_ORDERS, Table
 from starmill.session import concurrently
@@ -82,7 +82,7 @@ def _earlier_rows(received: DataFrame, batch: DataFrame) -> DataFrame:
     keys = batch.where(~fact.lacks_key()).select(*GRAIN)
     suspects = materialize(sifted(received.select(*GRAIN), keys, GRAIN))
     repeated = materialize(sifted(keys, suspects, GRAIN).distinct())
-    return materialize(counted_matches(received, repeated, GRAIN).drop("n_copies"))
+    return materialize(sparse_matches(received, repeated, GRAIN).drop("n_copies"))
 
 
 def _order_ids(lines: DataFrame) -> DataFrame:
